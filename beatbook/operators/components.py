@@ -1,0 +1,48 @@
+"""Connected components by alternating large-star and small-star steps.
+
+Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows
+with the logarithm of the longest chain, and the number of edges never grows.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from beatbook.operators.joins import with_group_values
+from beatbook.sources.folders import checkpointed
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """For a two-column table of edges, map each ``node`` to the least node of its component, ``root``.
+
+    The roots themselves are not listed.
+    """
+    ends = edges.columns
+    links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    links = checkpointed(links.where(F.col("high") != F.col("low")).distinct())
+    while not _are_stars(links):
+        links = checkpointed(_small_star(_large_star(links)))
+    return links.toDF("node", "root")
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each node's greater neighbours to the least of the node and its neighbours."""
+    around = with_group_values(_both_ways(links), ["node"], {"least": (F.min, "neighbour")})
+    greater = around.where(F.col("neighbour") > F.col("node"))
+    return greater.select(F.col("neighbour").alias("high"), F.least("node", "least").alias("low")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its lesser neighbours to the least of them."""
+    around = with_group_values(links, ["high"], {"least": (F.min, "low")})
+    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    return around.select(moved.alias("high"), F.col("least").alias("low")).distinct()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node with a lesser neighbour has no other neighbour."""
+    nodes = _both_ways(links).groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("least"))
+    return nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()

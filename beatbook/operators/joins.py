@@ -1,0 +1,85 @@
+"""Joins that hold up when a side is too large to broadcast and a key has a third of the rows."""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StringType
+
+from beatbook.sources.folders import checkpointed
+
+BROADCAST_SETTING = "spark.beatbook.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 << 20
+
+# Salting cuts a hot key into pieces of about a quarter of an average shuffle partition.
+PIECES_PER_PARTITION = 4
+MAX_PIECES = 100_000
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], table_bytes: int | None = None) -> DataFrame:
+    """Left-join ``rows`` to ``table``, which has one row per key.
+
+    The table is broadcast if its size, measured here unless given, is within
+    ``spark.beatbook.broadcastBytes``. Otherwise it is joined by :func:`salted_join`.
+    """
+    if table_bytes is None:
+        table_bytes = table.agg(size_in_bytes(table)).first()[0]
+    if table_bytes <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+        return rows.join(F.broadcast(table), list(on), "left")
+    return salted_join(rows, table, on, rows.groupBy(*on).agg(F.count("*").alias("incidents")))
+
+
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], key_counts: DataFrame) -> DataFrame:
+    """Left-join by shuffle, with the rows of each hot key, null included, dealt out over many tasks.
+
+    ``key_counts`` tells how many rows (``incidents``) each key has. Only hot keys are repeated in
+    ``table``. A key is hot if it holds more than a fixed share of the rows, which bounds the list
+    of them; the salt is a hash of the row, so a retried task deals the same way.
+    """
+    keys = list(on)
+    piece_rows = key_counts.agg(F.sum("incidents") / _piece_count(rows))
+    pieces = F.ceil(F.col("incidents") / F.greatest(piece_rows.scalar(), F.lit(1)))
+    hot_keys = checkpointed(
+        key_counts.select(F.struct(*keys).alias("_key"), pieces.alias("_pieces")).where(F.col("_pieces") > 1)
+    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("_key"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    salts = F.coalesce("_pieces", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+
+
+def with_group_values(
+    frame: DataFrame, by: Sequence[str], values: Mapping[str, tuple[Callable[..., Column], str | Column]]
+) -> DataFrame:
+    """Give every row sums, minima or maxima over its non-null group, named as in ``values``.
+
+    A window would bring a hot group together in one task. Here each group is aggregated in
+    salted pieces; only those meet, and each piece is joined back to its own rows.
+    """
+    exact_columns = [field.name for field in frame.schema if not isinstance(field.dataType, DoubleType)]
+    salted = frame.withColumn("_salt", F.pmod(F.xxhash64(*exact_columns), F.lit(_piece_count(frame))))
+    pieces = salted.groupBy(*by, "_salt").agg(*(merge(of).alias(name) for name, (merge, of) in values.items()))
+    group = Window.partitionBy(*by)
+    merged = pieces.withColumns({name: merge(name).over(group) for name, (merge, _) in values.items()})
+    return salted.join(merged, [*by, "_salt"]).select(*frame.columns, *values)
+
+
+def size_in_bytes(table: DataFrame) -> Column:
+    """Aggregate: about how much memory rows of numbers, text and lists of numbers take in a join."""
+    row_bytes = F.lit(32 + 8 * len(table.columns))
+    for field in table.schema:
+        if isinstance(field.dataType, StringType):
+            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, ArrayType):
+            row_bytes += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
+def _piece_count(frame: DataFrame) -> int:
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(PIECES_PER_PARTITION * partitions, MAX_PIECES)

@@ -1,0 +1,69 @@
+"""Numbering rows without bringing them into one task."""
+
+from collections import Counter
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from beatbook.sources.folders import checkpointed
+from beatbook.sources.tables import local_table
+
+
+def numbered(
+    frame: DataFrame,
+    order: Sequence[str | Column],
+    name: str,
+    first: int = 0,
+    section: str | None = None,
+    size: str | None = None,
+) -> DataFrame:
+    """Number all rows in ``order``, without gaps, however many there are.
+
+    The rows are range-sorted and checkpointed, so that a retried task sees the same ranges. A
+    row's number is its place in its range plus the length of all earlier ranges.
+
+    Numbering restarts with each value of ``section``, a text column of a few fixed names such as
+    those of the features; one length is collected per range and section. With ``size``, a row
+    takes up as many numbers as that column says, and gets the first of them.
+    """
+    sections = [section] if section else []
+    marks = {
+        "_section": F.col(section) if section else F.lit(""),
+        "_range": F.spark_partition_id(),
+        "_place": F.monotonically_increasing_id(),
+    }
+    placed = checkpointed(frame.orderBy(*sections, *order).withColumns(marks))
+    if size:
+        so_far = F.sum(size).over(Window.partitionBy("_range").orderBy("_place"))
+        placed = placed.withColumn("_place", so_far - F.col(size))
+    ranges = placed.groupBy("_section", "_range").agg(F.min("_place"), F.sum(size or F.lit(1))).collect()
+
+    shifts, taken = [], Counter()
+    for section_name, range_no, first_place, length in sorted(ranges):
+        shifts.append((section_name, range_no, first + taken[section_name] - first_place))
+        taken[section_name] += length
+
+    shift_table = local_table(frame.sparkSession, shifts, "_section string, _range int, _shift bigint")
+    return placed.join(F.broadcast(shift_table), ["_section", "_range"]).select(
+        *frame.columns, (F.col("_place") + F.col("_shift")).alias(name)
+    )
+
+
+def first_of_each(
+    frame: DataFrame, by: Sequence[str], order: Sequence[str | Column], limit: int, name: str
+) -> DataFrame:
+    """The first ``limit`` rows of each group, numbered from 1.
+
+    For limits up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000), Spark cuts every
+    task's rows down before the shuffle, so a hot group sends only ``limit`` rows from each task.
+    """
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return frame.withColumn(name, place).where(F.col(name) <= limit)
+
+
+def first_overall(frame: DataFrame, order: Sequence[str | Column], limit: int, name: str) -> DataFrame:
+    """The first ``limit`` rows by the ascending keys in ``order``, numbered from 1."""
+    keyed = F.struct(F.struct(*order).alias("key"), F.struct(*frame.columns).alias("row"))
+    ranked = frame.orderBy(*order).limit(limit).agg(F.sort_array(F.collect_list(keyed)).alias("rows"))
+    return ranked.select(F.posexplode("rows")).select("col.row.*", (F.col("pos") + 1).alias(name))

@@ -1,0 +1,30 @@
+"""The Spark session that the command line uses, and running independent actions side by side."""
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+MAX_CONCURRENT_ACTIONS = 12
+
+
+def build_session(app_name: str = "beatbook", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Master, memory and partition counts are left to the cluster."""
+    defaults = {
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.ui.enabled": "false",
+    }
+    return SparkSession.builder.appName(app_name).config(map=defaults | dict(settings or {})).getOrCreate()
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
+    """Run independent Spark actions at once and return their results in order.
+
+    The threads inherit the caller's job group, so cancelling the caller cancels them too.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -1,0 +1,120 @@
+"""Folders and small files on any file system that Spark can write to."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_scoped_folders: ContextVar[list | None] = ContextVar("scoped_folders", default=None)
+
+
+def child(folder: str, *names: str) -> str:
+    """The location of ``names`` below ``folder``, which may be a path or a URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations that match a glob pattern."""
+    file_system, path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a single file."""
+    file_system, path = _resolve(spark, location)
+    return file_system.isFile(path)
+
+
+def write_file(spark: SparkSession, location: str, text: str = "") -> None:
+    """Write one small text file, creating its folders and replacing an earlier file."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_file(spark: SparkSession, location: str) -> str:
+    """The content of one small text file."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints.
+
+    A local session that names none gets a temporary folder. A cluster must name one, since a
+    folder on one machine would be invisible to the others and lost with that machine.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="beatbook-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder within the shared folder. It goes with its :func:`scratch_scope` or the application."""
+    folder = child(shared_folder(spark), f"beatbook-{uuid.uuid4().hex}")
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    if (made := _scoped_folders.get()) is None:
+        file_system.deleteOnExit(path)
+    else:
+        made.append((file_system, path))
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the enclosed block makes, so that a long-running stream leaves none."""
+    made = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for file_system, path in made:
+            file_system.delete(path, True)
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into the shared folder, keeping its partitions and their order."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def saved(frame: DataFrame, location: str) -> DataFrame:
+    """Write ``frame`` as a Parquet table, replacing an earlier one, and read it back."""
+    frame.write.mode("overwrite").parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
+def staged(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but columnar: for large frames that are read again in parts."""
+    return saved(frame, child(scratch_folder(frame.sparkSession), "rows"))
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
