@@ -73,9 +73,9 @@ def logistic_weights(spark: SparkSession, dataset: str, output: str, penalty: fl
     records, lines = numeric_records(spark, dataset, output)
     model = logistic.fit_logistic(logistic.ScaledCodes(records), penalty, tolerance=1e-10, max_iterations=1000)
     coefficients = saved(model.coefficients().coalesce(1), child(output, "coefficients"))
-    progress = model.progress()
+    progress = {"converged": model.converged, "iterations": model.iterations, "objective": model.objective}
     reports.write_summary(spark, output, {"lines": lines, **progress})
-    objective = F.lit(progress["objective"]).cast("double").alias("objective")
+    objective = F.lit(model.objective).cast("double").alias("objective")
     return coefficients.select("label", "feature", "weight", "records", objective)
 
 

@@ -27,11 +27,14 @@ def location_clusters(incidents: DataFrame, clusters: int = CLUSTERS, seed: int
     Distinct points are clustered with their counts as weights, so a hot address is a single row.
     """
     points = checkpointed(tally(incidents.where(is_located()), "x", "y"))
-    areas = []
-    if count := points.count():
+    count = points.count()
+    if count <= clusters:
+        centres = [(point.x, point.y) for point in points.collect()]
+    else:
         vectors = laid_out(points, count).select(array_to_vector(F.array("x", "y")).alias("features"), "incidents")
         fitted = KMeans(k=clusters, weightCol="incidents", seed=seed).fit(vectors)
-        areas = _settled(points, [tuple(centre.tolist()) for centre in fitted.clusterCenters()], clusters)
+        centres = [tuple(centre.tolist()) for centre in fitted.clusterCenters()]
+    areas = _settled(points, centres, clusters) if centres else []
     return local_table(
         incidents.sparkSession,
         [(number, *area.centre, area.incidents, area.cost) for number, area in enumerate(areas, 1)],

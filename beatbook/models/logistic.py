@@ -18,14 +18,18 @@ from beatbook.models.categorical import Classifier, TrainingCells
 from beatbook.models.training import class_number, collect_classes, laid_out
 from beatbook.operators.counting import tally
 from beatbook.session import concurrently
-from beatbook.sources.folders import checkpointed
+from beatbook.sources.folders import checkpointed, child, scratch_folder
 from beatbook.sources.tables import local_table
 
 PENALTY = 1.0
 SWEEP_PENALTIES = tuple(float(f"1e{power}") for power in range(-5, 6))
 
-# Enough for predictions. Asking for more makes L-BFGS crawl under the strongest penalties.
-TOLERANCE = 1e-4
+# Weakly penalised fits settle on their answers long before their last digits, and may stop there.
+ANSWER_TOLERANCE = 1e-4
+
+# MLlib starts each intercept at log(1 + weight of its class). That is far off for rare classes,
+# which then converge slowly, unless weights are large. Their scale does not change the optimum.
+WEIGHT_PER_INCIDENT = 2.0**30
 
 # A lone fit is shared among up to this many tasks even when one could hold its rows.
 GRADIENT_TASKS = 4
@@ -44,7 +48,7 @@ class ScaledCodes:
 
         cells = checkpointed(tally(records, *FEATURE_CODES, "label"))
         class_no = class_number(self.label_list(), "label", len(self.labels))
-        self.rows = checkpointed(_laid_out(cells, cells.count(), tasks).select(self.vector(), class_no, "incidents"))
+        self.rows = checkpointed(_training_rows(cells, cells.count(), tasks).select(self.vector(), class_no, "incidents"))
 
     def vector(self) -> Column:
         """MLlib's ``features``. A constant code becomes 0."""
@@ -61,7 +65,10 @@ class LogisticModel:
     """A fit on :class:`ScaledCodes`; ``fitted`` is None if there was nothing to learn from."""
 
     codes: ScaledCodes
-    fitted: LogisticRegressionModel | None
+    fitted: LogisticRegressionModel | None = None
+    converged: bool = False
+    iterations: int = 0
+    objective: float | None = None
 
     def predict(self, records: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the likeliest label."""
@@ -78,17 +85,6 @@ class LogisticModel:
         answered = self._transformed(self.predict(records), probabilityCol="p_label")
         return answered.withColumn("p_label", F.coalesce(own, F.lit(0.0)))
 
-    def progress(self) -> dict:
-        """Whether the fit ``converged``, in how many ``iterations``, and the ``objective`` it reached."""
-        if self.fitted is None:
-            return {"converged": False, "iterations": 0, "objective": None}
-        summary = self.fitted.summary
-        return {
-            "converged": summary.totalIterations < self.fitted.getMaxIter(),
-            "iterations": summary.totalIterations,
-            "objective": summary.objectiveHistory[-1],
-        }
-
     def coefficients(self) -> DataFrame:
         """One row per label and feature.
 
@@ -118,14 +114,16 @@ def fit_logistic(
     codes: ScaledCodes,
     penalty: float = PENALTY,
     intercept: bool = True,
-    tolerance: float = TOLERANCE,
+    tolerance: float = 1e-6,
     max_iterations: int = 100,
 ) -> LogisticModel:
     """Minimise the mean log loss plus ``penalty`` times half the summed squared weights, by L-BFGS."""
     if not codes.labels:
-        return LogisticModel(codes, None)
+        return LogisticModel(codes)
     learner = _learner(regParam=penalty, fitIntercept=intercept, tol=tolerance, maxIter=max_iterations)
-    return LogisticModel(codes, learner.fit(codes.rows))
+    fitted = learner.fit(codes.rows)
+    iterations, objective = fitted.summary.totalIterations, fitted.summary.objectiveHistory[-1]
+    return LogisticModel(codes, _portable(fitted, codes.rows), iterations < max_iterations, iterations, objective)
 
 
 def sweep(split: DataFrame, penalties: Sequence[float] = SWEEP_PENALTIES) -> DataFrame:
@@ -135,7 +133,8 @@ def sweep(split: DataFrame, penalties: Sequence[float] = SWEEP_PENALTIES) -> Dat
     """
     codes = ScaledCodes(split.where(~F.col("held_out")), tasks=1)
     settings = list(product(penalties, (True, False)))
-    models = concurrently(split.sparkSession, [partial(fit_logistic, codes, *setting) for setting in settings])
+    fits = [partial(fit_logistic, codes, penalty, intercept, ANSWER_TOLERANCE) for penalty, intercept in settings]
+    models = concurrently(split.sparkSession, fits)
 
     answered, errors = split.where("held_out"), []
     for trial, model in enumerate(models):
@@ -163,9 +162,9 @@ def fit_one_hot_logistic(training: TrainingCells, prior_variance: float = 0.2) -
     """
     if not training.count:
         return Classifier(training.vocabulary, [])
-    cells = training.vocabulary.with_vectors(_laid_out(training.cells, training.count, GRADIENT_TASKS), one_hot=True)
-    learner = _learner(regParam=1 / (prior_variance * training.incidents), tol=TOLERANCE)
-    return Classifier(training.vocabulary, [learner.fit(cells)], one_hot=True)
+    cells = training.vocabulary.with_vectors(_training_rows(training.cells, training.count, GRADIENT_TASKS), one_hot=True)
+    learner = _learner(regParam=1 / (prior_variance * training.incidents), tol=ANSWER_TOLERANCE)
+    return Classifier(training.vocabulary, [_portable(learner.fit(cells), cells)], one_hot=True)
 
 
 def _learner(**settings) -> LogisticRegression:
@@ -175,5 +174,15 @@ def _learner(**settings) -> LogisticRegression:
     )
 
 
-def _laid_out(cells: DataFrame, count: int, tasks: int) -> DataFrame:
-    return laid_out(cells, count, max(1, min(tasks, math.ceil(count / ROWS_PER_GRADIENT_TASK))))
+def _portable(fitted: LogisticRegressionModel, rows: DataFrame) -> LogisticRegressionModel:
+    """The training summary of a two-class model holds the session, which tasks cannot be sent. Saving sheds it."""
+    if fitted.numClasses > 2:
+        return fitted
+    location = child(scratch_folder(rows.sparkSession), "model")
+    fitted.save(location)
+    return LogisticRegressionModel.load(location)
+
+
+def _training_rows(cells: DataFrame, count: int, tasks: int) -> DataFrame:
+    rows = laid_out(cells, count, max(1, min(tasks, math.ceil(count / ROWS_PER_GRADIENT_TASK))))
+    return rows.withColumn("incidents", F.col("incidents") * WEIGHT_PER_INCIDENT)

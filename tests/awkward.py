@@ -61,7 +61,7 @@ def _text(rng, field):
     if rng.random() < 0.12:
         return rng.choice(NO_TEXT)
     text = rng.choice(TEXTS[field])
-    spellings = [text.lower(), f' "{text}"　', text.replace(" ", " "), text.replace(" ", " \t")]
+    spellings = [text.lower(), f' "{text}"\u3000', text.replace(" ", "\u00a0"), text.replace(" ", " \t")]
     return rng.choice(spellings) if rng.random() < 0.3 else text
 
 
@@ -75,7 +75,7 @@ def csv_line(incident):
 def _export_lines(rng):
     damages = [
         lambda line: "",
-        lambda line: "  \t",
+        lambda line: " \u00a0\t",
         lambda line: HEADER,
         lambda line: line[: rng.randrange(len(line))],
         lambda line: line + line,

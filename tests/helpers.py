@@ -4,12 +4,15 @@ import json
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from beatbook.plans.sql import statement, statements
+from beatbook.sources.folders import write_file
 from beatbook.sources.tables import SCHEMAS, table_path
 
 ARROW_TYPES = {
@@ -114,3 +117,16 @@ def configured(spark, settings):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@contextmanager
+def crash_before_commit(folder_part):
+    """Stop the enclosed run when it has written the rows of a matching table version but not its marker."""
+
+    def write_marker(spark, location):
+        if folder_part in location:
+            raise RuntimeError("stopped")
+        write_file(spark, location)
+
+    with patch("beatbook.sources.versioned.write_file", write_marker), pytest.raises(Exception, match="stopped"):
+        yield
