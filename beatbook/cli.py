@@ -3,14 +3,27 @@
 import argparse
 import inspect
 import logging
+import typing
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from beatbook.jobs import classifiers, describe, encoding, match_reports, numeric_models, study, tree_tools, upkeep
+from beatbook.core.folders import child
+from beatbook.core.frames import saved
+from beatbook.core.session import build_session
+from beatbook.jobs import (
+    classifiers,
+    comparison,
+    describe,
+    encoding,
+    match_reports,
+    numeric_models,
+    saved_models,
+    study,
+    tree_tools,
+    upkeep,
+)
 from beatbook.plans.catalog import queries
-from beatbook.session import build_session
-from beatbook.sources.folders import child, saved
 from beatbook.streaming import counts, ingest, models
 
 JOBS = {
@@ -35,11 +48,11 @@ JOBS = {
     "validate-forest": classifiers.validate_forest,
     "validate-one-hot-logistic": classifiers.validate_one_hot_logistic,
     "rank-features": classifiers.rank_features,
-    "compare-classifiers": classifiers.compare_classifiers,
+    "compare-classifiers": comparison.compare_classifiers,
     "tune-tree-depth": tree_tools.tune_tree_depth,
     "dump-tree": tree_tools.dump_tree,
-    "train-tree": tree_tools.train_tree,
-    "score-reports": tree_tools.score_reports,
+    "train-model": saved_models.train_model,
+    "score-reports": saved_models.score_reports,
     "report-matches": match_reports.report_matches,
     "merge-feed": upkeep.merge_feed,
     "refresh-counts": upkeep.refresh_counts,
@@ -113,7 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         flag = "--" + parameter.name.replace("_", "-")
-        if parameter.default is parameter.empty:
-            command.add_argument(flag, type=parameter.annotation, required=True)
-        else:
-            command.add_argument(flag, type=parameter.annotation, default=parameter.default, help="default: %(default)s")
+        default = parameter.default
+        need = {"required": True} if default is parameter.empty else {"default": default, "help": f"default: {default}"}
+        value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
+        command.add_argument(flag, type=value_type, **need)

@@ -7,8 +7,8 @@ with the logarithm of the longest chain, and the number of edges never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.operators.joins import with_group_values
-from beatbook.sources.folders import checkpointed
+from beatbook.core.frames import checkpointed
+from beatbook.core.joins import with_group_values
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

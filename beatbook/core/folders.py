@@ -1,12 +1,13 @@
 """Folders and small files on any file system that Spark can write to."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -18,18 +19,13 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The locations that match a glob pattern."""
-    file_system, path = _resolve(spark, pattern)
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The locations below ``folder`` that match a glob pattern."""
+    literal_folder = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", folder)
+    file_system, path = _resolve(spark, child(literal_folder, pattern))
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or folder at ``location``."""
-    file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
-
-
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a single file."""
     file_system, path = _resolve(spark, location)
@@ -98,23 +94,6 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(path, True)
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, keeping its partitions and their order."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
-def saved(frame: DataFrame, location: str) -> DataFrame:
-    """Write ``frame`` as a Parquet table, replacing an earlier one, and read it back."""
-    frame.write.mode("overwrite").parquet(location)
-    return frame.sparkSession.read.schema(frame.schema).parquet(location)
-
-
-def staged(frame: DataFrame) -> DataFrame:
-    """Like :func:`checkpointed`, but columnar: for large frames that are read again in parts."""
-    return saved(frame, child(scratch_folder(frame.sparkSession), "rows"))
-
-
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

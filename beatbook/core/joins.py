@@ -4,9 +4,9 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
-from beatbook.sources.folders import checkpointed
+from beatbook.core.frames import checkpointed
 
 BROADCAST_SETTING = "spark.beatbook.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -26,31 +26,37 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], table_bytes: in
         table_bytes = table.agg(size_in_bytes(table)).first()[0]
     if table_bytes <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
         return rows.join(F.broadcast(table), list(on), "left")
-    return salted_join(rows, table, on, rows.groupBy(*on).agg(F.count("*").alias("incidents")))
+    return salted_join(rows, table, on)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], key_counts: DataFrame) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` that have too many rows for one task, with the number of ``pieces`` to cut each into.
+
+    A key is hot if it has more than a fixed share of the rows, so there are fewer than
+    ``MAX_PIECES`` of them and the result can be broadcast.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    piece_rows = F.greatest(counts.agg(F.sum("_rows") / _piece_count(rows)).scalar(), F.lit(1))
+    sized = counts.select(*keys, F.ceil(F.col("_rows") / piece_rows).alias("pieces"))
+    return checkpointed(sized.where(F.col("pieces") > 1))
+
+
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join by shuffle, with the rows of each hot key, null included, dealt out over many tasks.
 
-    ``key_counts`` tells how many rows (``incidents``) each key has. Only hot keys are repeated in
-    ``table``. A key is hot if it holds more than a fixed share of the rows, which bounds the list
-    of them; the salt is a hash of the row, so a retried task deals the same way.
+    Only hot keys are repeated in ``table``. The salt is a hash of the row, so a retried task deals
+    the same way.
     """
-    keys = list(on)
-    piece_rows = key_counts.agg(F.sum("incidents") / _piece_count(rows))
-    pieces = F.ceil(F.col("incidents") / F.greatest(piece_rows.scalar(), F.lit(1)))
-    hot_keys = checkpointed(
-        key_counts.select(F.struct(*keys).alias("_key"), pieces.alias("_pieces")).where(F.col("_pieces") > 1)
-    )
+    key = F.struct(*on)
+    hot = F.broadcast(hot_keys(rows, on).select(key.alias("_key"), F.col("pieces").alias("_pieces")))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("_key"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+        return side.join(hot, key == F.col("_key"), "left").select(*side.columns, salt.alias("_salt"))
 
     salts = F.coalesce("_pieces", F.lit(1))
     dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+    return dealt.join(repeated, [*on, "_salt"], "left").drop("_salt")
 
 
 def with_group_values(
@@ -70,11 +76,11 @@ def with_group_values(
 
 
 def size_in_bytes(table: DataFrame) -> Column:
-    """Aggregate: about how much memory rows of numbers, text and lists of numbers take in a join."""
+    """Aggregate: about how much memory the rows take in a join. Lists are taken to hold numbers."""
     row_bytes = F.lit(32 + 8 * len(table.columns))
     for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+        if isinstance(field.dataType, StringType | StructType):
+            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         elif isinstance(field.dataType, ArrayType):
             row_bytes += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
     return F.coalesce(F.sum(row_bytes), F.lit(0))

@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.sources.folders import checkpointed
-from beatbook.sources.tables import local_table
+from beatbook.core.frames import checkpointed, local_table
 
 
 def numbered(

@@ -15,6 +15,8 @@ def build_session(app_name: str = "beatbook", settings: Mapping[str, str] | None
     defaults = {
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Small shuffles of distinct spellings are followed by costly tidying, so they are merged less eagerly.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.ui.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | dict(settings or {})).getOrCreate()

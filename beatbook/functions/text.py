@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
+# Latin text without quotes or unusual spaces. Most text is, and recognising it beats rewriting it.
+PLAIN_TEXT = r"\A[ !#-~\xa1-\xff]*+\z"
+
 
 def tidy(text: Column) -> Column:
     """Title-case ``text`` without double quotes or stray white space; an empty result is null.
@@ -12,7 +15,8 @@ def tidy(text: Column) -> Column:
     Only white space starts a new word ("PAPERS/SEALS" gives "Papers/seals"), and "of" stays in
     lower case unless it is the last word. Tidying twice changes nothing.
     """
-    words = F.trim(F.regexp_replace(F.replace(text, F.lit('"')), WHITE_SPACE + "+", " "))
+    respaced = F.regexp_replace(F.replace(text, F.lit('"')), WHITE_SPACE + "+", " ")
+    words = F.trim(F.when(text.rlike(PLAIN_TEXT) & ~text.contains("  "), text).otherwise(respaced))
     return F.nullif(F.replace(F.initcap(words), F.lit("Of "), F.lit("of ")), F.lit(""))
 
 

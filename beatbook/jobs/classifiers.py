@@ -1,22 +1,18 @@
 """The classifiers that read feature values themselves: trees, forests and one-hot logistic regression."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.functions.features import CALENDAR_FEATURES, CODED_FEATURES, PLACE_FEATURES
+from beatbook.core.folders import child
+from beatbook.core.frames import saved
+from beatbook.functions.features import CALENDAR_FEATURES, PLACE_FEATURES
 from beatbook.functions.measures import log_loss
 from beatbook.jobs.figures import Stopwatch, scores_by_side
 from beatbook.jobs.intake import export_examples, incident_examples, read_exports
-from beatbook.models import gaussian, logistic, trees
+from beatbook.models import logistic, trees
 from beatbook.models.categorical import MAX_TERMS, Classifier, TrainingCells
-from beatbook.operators.counting import term_counts
-from beatbook.operators.dictionaries import CodeBook, build_dictionaries
 from beatbook.operators.splits import random_split
-from beatbook.session import concurrently
 from beatbook.sources import reports
-from beatbook.sources.folders import child, saved, staged
 
 
 def decision_tree(spark: SparkSession, exports: str, output: str, max_depth: int = trees.TREE_DEPTH) -> DataFrame:
@@ -72,8 +68,9 @@ def validate_tree(
 ) -> DataFrame:
     """Grow a tree on hour, weekday, district and address of 60% of stored incidents, and judge it on the rest."""
     split, training = _split_incidents(spark, incidents, max_addresses)
-    answers = trees.fit_tree(training, max_depth).predict(split)
-    predictions = saved(answers.select("incident_id", "category", "held_out", "predicted"), child(output, "predictions"))
+    tree = trees.fit_tree(training, max_depth)
+    answers = tree.predict(split).select("incident_id", "category", "held_out", "predicted")
+    predictions = saved(answers, child(output, "predictions"))
     reports.write_summary(spark, output, scores_by_side(predictions, "category", "predicted"))
     return predictions
 
@@ -108,47 +105,6 @@ def rank_features(
     return saved(importance, child(output, "importance"))
 
 
-def compare_classifiers(
-    spark: SparkSession, incidents: str, output: str, max_addresses: int = trees.TREE_ADDRESSES
-) -> DataFrame:
-    """Train all four classifiers on the earlier years, and set their answers for the latest side by side.
-
-    Writes ``predictions``. The summary has each model's accuracy beside that of always answering
-    the commonest training category. The latest year enters no dictionary and no fit.
-    """
-    examples = incident_examples(spark, incidents, [*PLACE_FEATURES, "year"])
-    year = F.col("year").cast("int")
-    first_year, last_year = examples.agg(F.min(year), F.max(year)).first()
-    earlier = examples.where(year < F.lit(last_year))
-    latest = examples.where((year == F.lit(last_year)) & (year > F.lit(first_year)))
-
-    cells = TrainingCells(earlier, PLACE_FEATURES, max_addresses)
-    forest, tree, answers = concurrently(
-        spark,
-        [partial(trees.fit_forest, cells), partial(trees.fit_tree, cells), partial(_numeric_answers, earlier, latest)],
-    )
-    models = ("by_logistic", "by_tree", "by_forest", "by_bayes")
-    answers = forest.predict(tree.predict(answers, "by_tree"), "by_forest")
-    predictions = saved(answers.select("incident_id", "category", *models), child(output, "predictions"))
-
-    guesses = {name: F.col(name) for name in models} | {"baseline": F.lit(next(iter(cells.vocabulary.categories), None))}
-    shares = [F.avg(F.col("category").eqNullSafe(guess).cast("int")) for guess in guesses.values()]
-    scores = predictions.agg(*(F.struct(share.alias("accuracy"), (1 - share).alias("error_rate")) for share in shares))
-    figures = {name: row.asDict() for name, row in zip(guesses, scores.first())}
-    reports.write_summary(spark, output, {"held_out_year": last_year, **figures})
-    return predictions
-
-
-def _numeric_answers(training: DataFrame, held_out: DataFrame) -> DataFrame:
-    """Add ``by_logistic`` and ``by_bayes``, the answers of the models that read codes as numbers."""
-    book = CodeBook(staged(build_dictionaries(term_counts(training, CODED_FEATURES))))
-    records = staged(book.with_codes(training, CODED_FEATURES).drop(*training.columns))
-    answers = logistic.fit_logistic(logistic.ScaledCodes(records)).predict(book.encode(held_out), "logistic_label")
-    answers = gaussian.predict_gaussian(answers, gaussian.fit_gaussian(records))
-    named = book.decode(book.decode(answers, "logistic_label", "by_logistic"), "prediction", "by_bayes")
-    return staged(named.select(*held_out.columns, "by_logistic", "by_bayes"))
-
-
 def _training(split: DataFrame) -> DataFrame:
     return split.where(~F.col("held_out"))
 

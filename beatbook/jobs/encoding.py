@@ -5,17 +5,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.core.folders import child
+from beatbook.core.frames import across_cores, checkpointed, saved
+from beatbook.core.session import concurrently
 from beatbook.functions.features import CODE_COLUMNS, CODED_FEATURES, PLACE_FEATURES
 from beatbook.jobs.intake import export_examples, numeric_records, read_exports
 from beatbook.operators import splits
 from beatbook.operators.counting import feature_counts, term_counts
 from beatbook.operators.dictionaries import CodeBook, build_dictionaries, feature_values
-from beatbook.session import concurrently
-from beatbook.sources.folders import checkpointed, child, saved
 from beatbook.sources.numeric import label_first_line, numeric_line
 from beatbook.sources.quarantine import ACCEPTED, accepted, quarantine
 from beatbook.sources.reports import write_report, write_summary
-from beatbook.sources.tables import across_cores, read_table
+from beatbook.sources.tables import read_table
 
 DECODED_COLUMNS = {
     "hour": "hour_token",

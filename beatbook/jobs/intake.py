@@ -6,14 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.functions.features import CODE_COLUMNS
+from beatbook.core.folders import child
+from beatbook.core.frames import across_cores, staged
+from beatbook.functions.features import CODE_COLUMNS, PLACE_FEATURES
 from beatbook.operators.dictionaries import feature_values
 from beatbook.sources import exports as export_format
 from beatbook.sources import numeric as numeric_format
-from beatbook.sources.folders import child, staged
 from beatbook.sources.lines import read_lines
 from beatbook.sources.quarantine import ACCEPTED, LINE_COLUMNS, accepted, quarantine
-from beatbook.sources.tables import across_cores, read_table
+from beatbook.sources.tables import read_table
 
 INCOMPLETE = "incomplete"
 
@@ -57,6 +58,12 @@ def incident_examples(spark: SparkSession, incidents: str, features: Sequence[st
     return staged(feature_values(stored, ["category", *features], "incident_id").dropna())
 
 
+def unlabeled_values(spark: SparkSession, unlabeled: str) -> DataFrame:
+    """``report_id`` and tidied hour, weekday, district and address of every report that waits for a category."""
+    new_reports = across_cores(read_table(spark, unlabeled, "unlabeled_incidents"))
+    return feature_values(new_reports, PLACE_FEATURES, "report_id")
+
+
 def _take_in(
     parsed: DataFrame, fields: Sequence[str], output: str, reasons: Sequence[str], dropped: Sequence[str] = ()
 ) -> Intake:

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.functions.features import PLACE_FEATURES
+from beatbook.core.folders import child, write_file
+from beatbook.core.frames import saved
 from beatbook.jobs.encoding import read_code_book
 from beatbook.jobs.figures import Stopwatch, scores_by_side
-from beatbook.jobs.intake import numeric_records
+from beatbook.jobs.intake import numeric_records, unlabeled_values
 from beatbook.models import gaussian, logistic
-from beatbook.operators.dictionaries import CodeBook, feature_values
+from beatbook.operators.dictionaries import CodeBook
 from beatbook.operators.evaluation import with_category_names
 from beatbook.operators.splits import exact_split, random_split
 from beatbook.sources import reports
-from beatbook.sources.folders import child, saved, write_file
-from beatbook.sources.tables import across_cores, read_table
 
 
 def logistic_regression(
@@ -113,7 +112,7 @@ def train_gaussian(spark: SparkSession, dataset: str, output: str) -> DataFrame:
 def score_gaussian(spark: SparkSession, dataset: str, code_book: str, unlabeled: str, output: str) -> DataFrame:
     """Give unlabeled reports their likeliest category under the Gaussian model of a numeric dataset."""
     model = train_gaussian(spark, dataset, output)
-    values = feature_values(across_cores(read_table(spark, unlabeled, "unlabeled_incidents")), PLACE_FEATURES, "report_id")
+    values = unlabeled_values(spark, unlabeled)
     scored = gaussian_categories(values, model, read_code_book(spark, code_book))
     return saved(scored.select("report_id", "prediction", "predicted", "log_density"), child(output, "predictions"))
 

@@ -1,17 +1,18 @@
 """The whole study as one run that can be stopped and resumed."""
 
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.core.folders import child, matching, write_file
 from beatbook.jobs.describe import ingest, write_frequency_reports, write_rule_reports
 from beatbook.jobs.encoding import write_dataset
 from beatbook.jobs.numeric_models import logistic_regression
-from beatbook.sources.folders import child, matching, write_file
 from beatbook.sources.quarantine import ACCEPTED
-from beatbook.sources.tables import INCIDENT_SCHEMA, local_table
+from beatbook.sources.tables import INCIDENT_SCHEMA
 
 
 class Stage(NamedTuple):
@@ -43,11 +44,11 @@ def run_study(spark: SparkSession, exports: str, output: str, last_stage: str =
             write_file(spark, child(output, "completed", f"{name}.{attempt}"))
             completed[name] = attempt
 
-    def saved_rows(name: str) -> int:
-        return spark.read.load(child(output, name, stages[name].result), stages[name].result_format).count()
+    def status(name: str) -> DataFrame:
+        rows = spark.read.load(child(output, name, stages[name].result), stages[name].result_format)
+        return rows.agg(F.lit(name), F.count("*"), F.lit(completed[name])).toDF("stage", "output_rows", "attempt")
 
-    rows = [(name, saved_rows(name), completed[name]) for name in wanted]
-    return local_table(spark, rows, "stage string, output_rows bigint, attempt int")
+    return reduce(DataFrame.union, map(status, wanted))
 
 
 def _stages(spark: SparkSession, exports: str, output: str) -> dict[str, Stage]:
@@ -72,5 +73,5 @@ def _stages(spark: SparkSession, exports: str, output: str) -> dict[str, Stage]:
 
 def _completed(spark: SparkSession, output: str) -> dict[str, int]:
     """The attempt that completed each stage. It is part of the marker's name, so it appears atomically."""
-    markers = [path.rpartition("/")[2].split(".") for path in matching(spark, child(output, "completed", "[a-z]*"))]
+    markers = [path.rpartition("/")[2].split(".") for path in matching(spark, child(output, "completed"), "[a-z]*")]
     return {stage: int(attempt) for stage, attempt in markers}

@@ -1,19 +1,17 @@
-"""Working with one decision tree: choosing its depth, reading it, and saving it to score new reports."""
+"""Working with one decision tree: choosing its depth, and reading it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.functions.features import CALENDAR_FEATURES, CODED_FEATURES, FEATURE_CODES, PLACE_FEATURES
+from beatbook.core.folders import child
+from beatbook.core.frames import checkpointed, saved
+from beatbook.functions.features import CALENDAR_FEATURES
 from beatbook.jobs.intake import incident_examples
 from beatbook.models import trees
-from beatbook.models.categorical import Classifier, TrainingCells
+from beatbook.models.categorical import TrainingCells
 from beatbook.models.tree_export import tree_nodes, tree_text
-from beatbook.operators.counting import term_counts
-from beatbook.operators.dictionaries import CodeBook, build_dictionaries, feature_values
 from beatbook.operators.splits import fold
-from beatbook.sources.folders import checkpointed, child, saved, staged
 from beatbook.sources.reports import write_report, write_summary
-from beatbook.sources.tables import across_cores, read_table
 
 
 def tune_tree_depth(spark: SparkSession, incidents: str, output: str, folds: int = 3) -> DataFrame:
@@ -33,36 +31,7 @@ def tune_tree_depth(spark: SparkSession, incidents: str, output: str, folds: int
 def dump_tree(spark: SparkSession, incidents: str, output: str, max_depth: int = trees.TREE_DEPTH) -> DataFrame:
     """Grow the calendar tree on all stored incidents, and write it as ``nodes`` and as if/else ``text``."""
     training = TrainingCells(incident_examples(spark, incidents, CALENDAR_FEATURES), CALENDAR_FEATURES)
-    trees.save_tree(spark, trees.fit_tree(training, max_depth), child(output, "model"))
+    trees.fit_tree(training, max_depth).save(spark, child(output, "model"))
     nodes = saved(tree_nodes(spark, child(output, "model")), child(output, "nodes"))
     write_report(child(output, "text"), tree_text(nodes))
     return nodes
-
-
-def train_tree(
-    spark: SparkSession,
-    incidents: str,
-    model: str,
-    max_depth: int = trees.TREE_DEPTH,
-    max_addresses: int = trees.TREE_ADDRESSES,
-) -> Classifier:
-    """Grow a tree on hour, weekday, district and address of all stored incidents, and save it with its dictionaries."""
-    examples = incident_examples(spark, incidents, PLACE_FEATURES)
-    tree = trees.fit_tree(TrainingCells(examples, PLACE_FEATURES, max_addresses), max_depth)
-    saved(build_dictionaries(term_counts(examples, CODED_FEATURES)), child(model, "dictionaries"))
-    trees.save_tree(spark, tree, model)
-    return tree
-
-
-def score_reports(spark: SparkSession, model: str, unlabeled: str, output: str) -> DataFrame:
-    """Categorise unlabeled reports with a saved tree.
-
-    Writes ``predictions``, where ``unknown_features`` counts the report's values that are missing
-    or were never seen in training.
-    """
-    book = CodeBook(read_table(spark, child(model, "dictionaries"), "code_book"))
-    new_reports = across_cores(read_table(spark, unlabeled, "unlabeled_incidents"))
-    values = staged(feature_values(new_reports, PLACE_FEATURES, "report_id"))
-    answers = book.with_codes(trees.load_tree(spark, model).predict(values), PLACE_FEATURES)
-    unknown = sum(F.isnull(code).cast("int") for code in FEATURE_CODES).alias("unknown_features")
-    return saved(answers.select("report_id", "predicted", unknown), child(output, "predictions"))

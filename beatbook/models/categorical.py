@@ -11,18 +11,20 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.ml.classification import ProbabilisticClassificationModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel, ProbabilisticClassificationModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.core.folders import child, read_file, write_file
+from beatbook.core.frames import across_cores, checkpointed
+from beatbook.core.joins import lookup
+from beatbook.core.ranking import first_of_each
 from beatbook.functions.constants import constant
 from beatbook.models.training import class_number, collect_classes
 from beatbook.operators.counting import tally, term_counts
-from beatbook.operators.joins import lookup
-from beatbook.operators.ranking import first_of_each
-from beatbook.sources.folders import checkpointed
 
 MAX_TERMS = 1000
 
@@ -53,13 +55,13 @@ class Vocabulary:
         return cls(terms, [row.term for row in categories])
 
     @classmethod
-    def from_json(cls, text: str) -> "Vocabulary":
-        """The inverse of :meth:`to_json`."""
-        return cls(**json.loads(text))
+    def load(cls, spark: SparkSession, folder: str) -> "Vocabulary":
+        """The inverse of :meth:`save`."""
+        return cls(**json.loads(read_file(spark, child(folder, "vocabulary.json"))))
 
-    def to_json(self) -> str:
-        """The vocabulary as text, to be saved beside its model."""
-        return json.dumps(asdict(self), ensure_ascii=False, indent=1)
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the vocabulary as readable text."""
+        write_file(spark, child(folder, "vocabulary.json"), json.dumps(asdict(self), ensure_ascii=False, indent=1))
 
     @property
     def slots(self) -> list[str]:
@@ -102,7 +104,16 @@ class Classifier:
 
     vocabulary: Vocabulary
     members: Sequence[ProbabilisticClassificationModel]
-    one_hot: bool = False
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Classifier":
+        """The inverse of :meth:`save`."""
+        return cls(Vocabulary.load(spark, folder), PipelineModel.load(child(folder, "members")).stages)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the models with their vocabulary, replacing earlier ones."""
+        PipelineModel(list(self.members)).write().overwrite().save(child(folder, "members"))
+        self.vocabulary.save(spark, folder)
 
     def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the likeliest training category of each row."""
@@ -124,7 +135,8 @@ class Classifier:
     def _answered(self, rows: DataFrame, name: str, kept: Sequence[str]) -> DataFrame:
         slots = self.vocabulary.slots
         slotted = self.vocabulary.with_slots(rows)
-        voted = self.vocabulary.with_vectors(slotted.select(slots).distinct(), self.one_hot)
+        combinations = across_cores(checkpointed(slotted.select(slots).distinct()), *slots)
+        voted = self.vocabulary.with_vectors(combinations, one_hot=isinstance(self.members[0], LogisticRegressionModel))
         votes = [f"vote_{number}" for number in range(len(self.members))]
         for member, vote in zip(self.members, votes):
             outputs = {member.probabilityCol: vote, member.rawPredictionCol: "", member.predictionCol: ""}

@@ -1,20 +1,19 @@
 """Naive Bayes on the feature values themselves, with add-one smoothing."""
 
-import math
 from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.core.frames import checkpointed, with_computed
+from beatbook.core.joins import lookup, size_in_bytes
 from beatbook.functions.constants import constant
 from beatbook.functions.features import PLACE_FEATURES
 from beatbook.functions.measures import sum_where
 from beatbook.models.training import collect_classes
-from beatbook.operators.counting import feature_counts, with_computed
+from beatbook.operators.counting import feature_counts
 from beatbook.operators.dictionaries import feature_values
-from beatbook.operators.joins import lookup, size_in_bytes
-from beatbook.sources.folders import checkpointed
 
 # Scores this close to the best differ only by floating-point error, and count as tied.
 TIE_TOLERANCE = 1e-14
@@ -45,16 +44,15 @@ def classify_reports(incidents: DataFrame, reports: DataFrame, features: Sequenc
     model = checkpointed(values.select("feature", "term", likelihoods.alias("likelihoods")))
 
     rows = feature_values(reports, features, "report_id")
+    scores = constant([row.prior for row in classes], "array<double>")
+    no_evidence = F.array_repeat(F.lit(1.0), len(classes))
     model_bytes = dict(model.groupBy("feature").agg(size_in_bytes(model)).collect())
     for feature in features:
         table = model.where(F.col("feature") == feature).drop("feature").toDF(feature, f"given_{feature}")
         rows = lookup(rows, table, [feature], model_bytes.get(feature, 0))
+        scores = F.zip_with(scores, F.coalesce(f"given_{feature}", no_evidence), lambda score, factor: score * factor)
 
-    def score(prior, place):
-        return math.prod((F.coalesce(F.get(f"given_{name}", place), F.lit(1.0)) for name in features), start=prior)
-
-    priors = constant([row.prior for row in classes], "array<double>")
-    scored = with_computed(rows.withColumn("scores", F.transform(priors, score)), {"best": F.array_max("scores")})
+    scored = with_computed(rows.withColumn("scores", scores), {"best": F.array_max("scores")})
     is_best = F.transform("scores", lambda own: own >= F.col("best") * (1 - TIE_TOLERANCE))
     return scored.select(
         "report_id",

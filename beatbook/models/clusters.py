@@ -5,13 +5,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from beatbook.core.frames import checkpointed, local_table
 from beatbook.functions.constants import constant
 from beatbook.functions.places import is_located
 from beatbook.models.training import laid_out
 from beatbook.operators.counting import tally
 from beatbook.operators.splits import SEED
-from beatbook.sources.folders import checkpointed
-from beatbook.sources.tables import local_table
 
 CLUSTERS = 10
 

@@ -12,10 +12,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from beatbook.core.frames import staged
 from beatbook.functions.constants import constant
 from beatbook.functions.features import FEATURE_CODES, PLACE_FEATURES
 from beatbook.functions.measures import log_loss, spread
-from beatbook.sources.folders import staged
 
 MODEL_SCHEMA = "label bigint, records bigint, " + ", ".join(
     f"{feature}_mean double, {feature}_stdev double" for feature in PLACE_FEATURES

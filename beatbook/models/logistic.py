@@ -11,15 +11,15 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.core.folders import child, scratch_folder
+from beatbook.core.frames import checkpointed, local_table
+from beatbook.core.session import concurrently
 from beatbook.functions.constants import constant
 from beatbook.functions.features import FEATURE_CODES, PLACE_FEATURES
 from beatbook.functions.measures import spread
 from beatbook.models.categorical import Classifier, TrainingCells
 from beatbook.models.training import class_number, collect_classes, laid_out
 from beatbook.operators.counting import tally
-from beatbook.session import concurrently
-from beatbook.sources.folders import checkpointed, child, scratch_folder
-from beatbook.sources.tables import local_table
 
 PENALTY = 1.0
 SWEEP_PENALTIES = tuple(float(f"1e{power}") for power in range(-5, 6))
@@ -48,7 +48,8 @@ class ScaledCodes:
 
         cells = checkpointed(tally(records, *FEATURE_CODES, "label"))
         class_no = class_number(self.label_list(), "label", len(self.labels))
-        self.rows = checkpointed(_training_rows(cells, cells.count(), tasks).select(self.vector(), class_no, "incidents"))
+        rows = _training_rows(cells, cells.count(), tasks)
+        self.rows = checkpointed(rows.select(self.vector(), class_no, "incidents"))
 
     def vector(self) -> Column:
         """MLlib's ``features``. A constant code becomes 0."""
@@ -162,9 +163,10 @@ def fit_one_hot_logistic(training: TrainingCells, prior_variance: float = 0.2) -
     """
     if not training.count:
         return Classifier(training.vocabulary, [])
-    cells = training.vocabulary.with_vectors(_training_rows(training.cells, training.count, GRADIENT_TASKS), one_hot=True)
+    rows = _training_rows(training.cells, training.count, GRADIENT_TASKS)
+    cells = training.vocabulary.with_vectors(rows, one_hot=True)
     learner = _learner(regParam=1 / (prior_variance * training.incidents), tol=ANSWER_TOLERANCE)
-    return Classifier(training.vocabulary, [_portable(learner.fit(cells), cells)], one_hot=True)
+    return Classifier(training.vocabulary, [_portable(learner.fit(cells), cells)])
 
 
 def _learner(**settings) -> LogisticRegression:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.core.folders import child, matching
+from beatbook.core.frames import across_cores, checkpointed, local_table
 from beatbook.functions.constants import constant
 from beatbook.models.categorical import Vocabulary
-from beatbook.models.trees import TREE_DEPTH, load_vocabulary
-from beatbook.sources.folders import checkpointed, child
+from beatbook.models.trees import TREE_DEPTH
 from beatbook.sources.reports import braced
-from beatbook.sources.tables import local_table
 
 NODE_SCHEMA = (
     "node_path string, feature string, left_terms array<string>, incidents bigint, impurity double, predicted string"
@@ -21,10 +21,13 @@ def tree_nodes(spark: SparkSession, folder: str) -> DataFrame:
     ``node_path`` is "T" for the root, and children append "L" or "R". Incidents whose value of
     ``feature`` is among ``left_terms`` go left; all others, rare and unseen ones included, go right.
     """
-    vocabulary = load_vocabulary(spark, folder)
+    vocabulary = Vocabulary.load(spark, folder)
     if not vocabulary.categories:
         return local_table(spark, [], NODE_SCHEMA)
-    nodes = _named(spark.read.parquet(child(folder, "tree", "data")), vocabulary)
+    saved_trees = matching(spark, child(folder, "members", "stages"), "0_DecisionTree*/data")
+    if not saved_trees:
+        raise ValueError(f"the model in {folder} is not a single decision tree")
+    nodes = checkpointed(_named(across_cores(spark.read.parquet(*saved_trees)), vocabulary))
     return nodes.join(_paths(nodes), "id").select(
         "node_path", "feature", "left_terms", "incidents", "impurity", "predicted"
     )

@@ -4,17 +4,16 @@ import math
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.core.frames import checkpointed, local_table
+from beatbook.core.session import concurrently
 from beatbook.functions.measures import sum_where
-from beatbook.models.categorical import Classifier, TrainingCells, Vocabulary
+from beatbook.models.categorical import Classifier, TrainingCells
 from beatbook.models.training import laid_out
 from beatbook.operators.splits import SEED
-from beatbook.session import concurrently
-from beatbook.sources.folders import checkpointed, child, read_file, write_file
-from beatbook.sources.tables import local_table
 
 TREE_DEPTH = 30
 FOREST_TREES = 50
@@ -128,26 +127,6 @@ def cross_validate_depth(
     )
 
 
-def save_tree(spark: SparkSession, classifier: Classifier, folder: str) -> None:
-    """Save a tree with its vocabulary, replacing an earlier one."""
-    for tree in classifier.members:
-        tree.write().overwrite().save(child(folder, "tree"))
-    write_file(spark, child(folder, "vocabulary.json"), classifier.vocabulary.to_json())
-
-
-def load_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
-    """The vocabulary that :func:`save_tree` saved."""
-    return Vocabulary.from_json(read_file(spark, child(folder, "vocabulary.json")))
-
-
-def load_tree(spark: SparkSession, folder: str) -> Classifier:
-    """The inverse of :func:`save_tree`."""
-    vocabulary = load_vocabulary(spark, folder)
-    if not vocabulary.categories:
-        return Classifier(vocabulary, [])
-    return Classifier(vocabulary, [DecisionTreeClassificationModel.load(child(folder, "tree"))])
-
-
 def _settings(training: TrainingCells) -> dict:
     """Caching node ids spares every task a copy of the growing trees; MLlib checkpoints that cache."""
     return {

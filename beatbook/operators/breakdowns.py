@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatbook.core.frames import across_cores, checkpointed
+from beatbook.core.ranking import numbered
 from beatbook.functions.clock import HOURS_PER_DAY, WEEKDAYS, bin_label, first_hour_of_bin
 from beatbook.functions.measures import commonest, sum_where
 from beatbook.operators.counting import summed, tally
-from beatbook.operators.ranking import numbered
-from beatbook.sources.folders import checkpointed
-from beatbook.sources.tables import across_cores
 
 UNRESOLVED = "None"
 

@@ -4,30 +4,20 @@ Tidying costs far more than counting, so rows are counted by their raw spelling
 distinct spellings are tidied, and a hot value leaves each task as a handful of rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.core.frames import with_computed
+from beatbook.core.joins import with_group_values
 from beatbook.functions.features import feature_columns
 from beatbook.functions.text import tidy
-from beatbook.operators.joins import with_group_values
 from beatbook.sources.tables import TEXT_FIELDS
 
 FREE_TEXT_COLUMNS = frozenset({*TEXT_FIELDS, "day", "district", "term"})
 
 
-def with_computed(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for expressions that are too costly to evaluate twice.
-
-    Catalyst copies a projection into every later filter on it and pushes that down to the scan.
-    It cannot do so with the output of a generator, here one that yields a single row.
-    """
-    row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    kept = [name for name in frame.columns if name not in columns]
-    return frame.select(*kept, F.inline(F.array(row)))
-
-
 def tidied(frame: DataFrame) -> DataFrame:
     """Tidy whichever free-text columns ``frame`` has."""
     texts = {name: tidy(F.col(name)) for name in frame.columns if name in FREE_TEXT_COLUMNS}

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.core.joins import lookup, size_in_bytes
+from beatbook.core.ranking import numbered
 from beatbook.functions.features import CODE_COLUMNS, CODED_FEATURES, PLACE_FEATURES, feature_columns
 from beatbook.operators.counting import feature_counts, tidied
-from beatbook.operators.joins import lookup, size_in_bytes
-from beatbook.operators.ranking import numbered
 
 ENTRY_COLUMNS = ("feature", "code", "term")
 

@@ -6,11 +6,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.core.frames import checkpointed, staged
 from beatbook.functions.places import has_finite_point
 from beatbook.operators.counting import tally, tidied, with_total
-from beatbook.operators.itemsets import BASKET_FIELDS, MIN_SUPPORT, frequent_itemsets, is_frequent, weighted_baskets
+from beatbook.operators.itemsets import (
+    BASKET_FIELDS,
+    BASKET_SOURCES,
+    MIN_SUPPORT,
+    frequent_itemsets,
+    is_frequent,
+    weighted_baskets,
+)
 from beatbook.operators.splits import draw
-from beatbook.sources.folders import checkpointed
 
 PERCENTILES = (1, 25, 50, 75, 99)
 
@@ -55,8 +62,10 @@ def itemset_preview(
     table's: 1.5 million by default (Riondato and Upfal, 2014). Smaller tables are mined exactly.
     """
     needed = (len(BASKET_FIELDS) - math.log(risk)) / (2 * margin**2)
-    drawn = incidents.where(draw("incident_id") * incidents.count() < needed)
-    itemsets = frequent_itemsets(weighted_baskets(drawn, min_support), min_support)
+    total = incidents.count()
+    if total > needed:
+        incidents = staged(incidents.where(draw("incident_id") < needed / total).select(*BASKET_SOURCES))
+    itemsets = frequent_itemsets(weighted_baskets(incidents, min_support), min_support)
     return itemsets.select("items", (F.col("freq") / F.col("total")).alias("support"))
 
 

@@ -9,10 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.operators.ranking import first_of_each
-from beatbook.sources.folders import child
+from beatbook.core.folders import child
+from beatbook.core.frames import local_table
+from beatbook.core.ranking import first_of_each
+from beatbook.sources.tables import INCIDENT_FIELDS, SCHEMAS
 from beatbook.sources.versioned import KeyedTable
-from beatbook.sources.tables import INCIDENT_FIELDS, SCHEMAS, local_table
 
 
 def is_live() -> Column:
@@ -80,7 +81,7 @@ class FeedCounts:
             self.counts.load(self._count(self._stored.withColumn("weight", F.lit(1))))
         self._states.merge(feed)
         counted, latest = self.counts.version(), self._states.table.version()
-        self.counts.upsert(_added_to(self.counts, self._count(self._moves(counted, latest))), latest)
+        self.counts.add(self._count(self._moves(counted, latest)), "incidents", latest)
 
     def _moves(self, after: int, until: int) -> DataFrame:
         new = self._states.table.changes(after, until)
@@ -93,13 +94,5 @@ class FeedCounts:
         return moves.union(_weighted(self._stored.join(first_changed, "incident_id", "left_semi"), -1))
 
 
-def _added_to(table: KeyedTable, increments: DataFrame) -> DataFrame:
-    """The new counts of just the keys in ``increments``."""
-    key = F.struct(*table.keys)
-    saved = table.read().select(key.alias("_key"), F.col("incidents").alias("_saved"))
-    changed = increments.where(F.col("incidents") != 0).join(saved, key == F.col("_key"), "left")
-    return changed.select(*table.keys, (F.col("incidents") + F.coalesce("_saved", F.lit(0))).alias("incidents"))
-
-
 def _weighted(states: DataFrame, weight: int) -> DataFrame:
     return states.select(*INCIDENT_FIELDS, F.lit(weight).alias("weight"))

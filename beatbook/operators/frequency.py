@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatbook.core.frames import local_table
+from beatbook.core.ranking import first_of_each, first_overall, numbered
 from beatbook.functions.clock import WEEKDAYS, bin_label, first_hour_of_bin
 from beatbook.functions.places import has_finite_point
 from beatbook.operators.counting import summed, tally
-from beatbook.operators.ranking import first_of_each, first_overall, numbered
-from beatbook.sources.tables import local_table
 
 TOP_POINTS = 25
 HOUR_BIN_WIDTHS = (1, 2, 3)

@@ -13,29 +13,29 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatbook.core.frames import across_cores, checkpointed
+from beatbook.core.joins import lookup, size_in_bytes
 from beatbook.functions.features import feature_columns
 from beatbook.functions.text import word_set
 from beatbook.operators.counting import summed, tidied, with_total
-from beatbook.operators.joins import lookup, size_in_bytes
-from beatbook.sources.folders import checkpointed
-from beatbook.sources.tables import across_cores
 
 MIN_SUPPORT = 0.015
 BASKET_FIELDS = ("hour", "category", "day_of_week", "pd_district", "resolution", "address")
+BASKET_SOURCES = ("ts", *BASKET_FIELDS[1:])
 
 # Baskets with more frequent items than this have too many subsets to list, and go to FP-growth.
 MAX_LISTED_ITEMS = 12
 
 
 def basket(fields: Sequence[str] = BASKET_FIELDS, tagged: bool = False) -> Column:
-    """The sorted set of the non-null ``fields``. Equal texts are one item unless ``tagged``."""
-    items = [tagged_item(name) if tagged else F.col(name) for name in fields]
+    """The sorted set of the non-null ``fields``. Equal texts are one item, unless ``tagged`` as "field=value"."""
+    items = [F.concat(F.lit(f"{name}="), name) if tagged else F.col(name) for name in fields]
     return F.sort_array(F.array_distinct(F.array_compact(F.array(*items))))
 
 
-def tagged_item(field: str) -> Column:
-    """A field's value as "field=value"."""
-    return F.concat(F.lit(f"{field}="), F.col(field))
+def untagged(item: Column, field: str) -> Column:
+    """The value of a tagged item if it belongs to ``field``, otherwise null."""
+    return F.when(item.startswith(f"{field}="), F.substr(item, F.lit(len(field) + 2)))
 
 
 def is_frequent(count: Column, total: Column, min_support: float) -> Column:

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatbook.core.components import component_roots
+from beatbook.core.frames import checkpointed
+from beatbook.core.joins import with_group_values
 from beatbook.functions.measures import commonest
 from beatbook.functions.places import CELLS_PER_DEGREE, grid_cell, is_located, streets
-from beatbook.operators.components import component_roots
 from beatbook.operators.counting import summed, tally
-from beatbook.operators.joins import with_group_values
-from beatbook.sources.folders import checkpointed
 
 # A cell's id holds cell_x above cell_y, which is raised to be positive, so ids sort like cells.
 CELL_Y_BITS = 32

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.core.frames import checkpointed, local_table
 from beatbook.functions.features import PLACE_FEATURES
 from beatbook.functions.measures import commonest, sum_where
 from beatbook.operators.counting import feature_counts
-from beatbook.sources.tables import local_table
 
 CANDIDATE_FEATURES = ("hour", "month", "year", "day", "district", "address")
 PROFILED_FEATURES = (*CANDIDATE_FEATURES, "category", "resolution")
@@ -32,7 +32,8 @@ def split_gain(incidents: DataFrame, features: Sequence[str] = CANDIDATE_FEATURE
     """Per feature: how much splitting on all its values lowers the Gini impurity and entropy of the category."""
     counts = feature_counts(incidents, features, by=["category"]).dropna()
     # The rows without a term stand for the feature's incidents before the split.
-    sides = counts.groupingSets([["feature", "category", "term"], ["feature", "category"]], "feature", "category", "term")
+    unsplit = ["feature", "category"]
+    sides = counts.groupingSets([unsplit, [*unsplit, "term"]], *unsplit, "term")
     count, size = F.col("count"), F.sum("count")
     nodes = (
         sides.agg(F.sum("incidents").alias("count"))
@@ -61,9 +62,8 @@ def drift(incidents: DataFrame, reports: DataFrame, features: Sequence[str] = PL
         reports.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )
     counts = feature_counts(both, features, by=["is_new"]).dropna()
-    terms = counts.groupBy("feature", "term").agg(
-        sum_where(~F.col("is_new")).alias("old"), sum_where(F.col("is_new")).alias("new")
-    )
+    sides = sum_where(~F.col("is_new")).alias("old"), sum_where(F.col("is_new")).alias("new")
+    terms = checkpointed(counts.groupBy("feature", "term").agg(*sides))
     totals = terms.groupBy("feature").agg(F.sum("old").alias("old_total"), F.sum("new").alias("new_total"))
     unseen = F.col("old") == 0
     difference = F.abs(F.try_divide("old", "old_total") - F.try_divide("new", "new_total"))

@@ -8,25 +8,25 @@ giving at most six rules. That bound is what lets one group's rules be broadcast
 """
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.functions.features import feature_columns
+from beatbook.core.frames import checkpointed, staged
+from beatbook.core.joins import lookup
 from beatbook.functions.measures import sum_where
 from beatbook.functions.text import has_text
 from beatbook.operators.counting import summed, tally, tidied
+from beatbook.operators.dictionaries import feature_values
 from beatbook.operators.itemsets import (
     BASKET_FIELDS,
     MIN_SUPPORT,
+    basket,
     frequent_itemsets,
-    tagged_item,
+    untagged,
     weighted_baskets,
     with_subsets,
 )
-from beatbook.sources.folders import checkpointed
-from beatbook.sources.tables import across_cores
 
 MIN_RULE_ITEMS = 3
 RARE_SUPPORT = 0.001
@@ -69,8 +69,10 @@ def mine_rules(incidents: DataFrame, min_support: float = MIN_SUPPORT, by: Seque
 
 def rule_counts(baskets: DataFrame, rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many weighted baskets of each group ``fired`` a rule and ``confirmed`` it, if any fired it."""
+    rule_items = rules.agg(F.collect_set("consequent")).scalar()
+    relevant = summed(baskets.withColumn("items", F.array_intersect("items", rule_items)), *by, "items")
     sides = F.broadcast(rules.select("antecedent", "consequent"))
-    matches = with_subsets(baskets, "antecedent").join(sides, "antecedent")
+    matches = with_subsets(relevant, "antecedent").join(sides, "antecedent")
     return matches.groupBy("antecedent", "consequent", *by).agg(
         F.sum("incidents").alias("fired"),
         sum_where(F.array_contains("items", F.col("consequent"))).alias("confirmed"),
@@ -79,17 +81,12 @@ def rule_counts(baskets: DataFrame, rules: DataFrame, by: Sequence[str] = ()) ->
 
 def confidence_by_year(incidents: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """The rules of the whole table, each with its confidence in every year."""
-    dated = incidents.withColumn("ts_year", F.year("ts"))
-    baskets = weighted_baskets(dated, min_support, by=["ts_year"])
-    rules = checkpointed(association_rules(checkpointed(frequent_itemsets(baskets, min_support))))
-    years = baskets.agg(F.collect_set("ts_year")).scalar()
+    baskets = weighted_baskets(incidents.withColumn("ts_year", F.year("ts")), min_support, by=["ts_year"])
+    itemsets = frequent_itemsets(checkpointed(summed(baskets, "items")), min_support)
+    rules = checkpointed(association_rules(checkpointed(itemsets)))
     yearly = (
-        rules.withColumn("ts_year", F.explode(years))
-        .join(
-            rule_counts(across_cores(baskets, "items"), rules, ["ts_year"]),
-            ["antecedent", "consequent", "ts_year"],
-            "left",
-        )
+        rules.withColumn("ts_year", F.explode(baskets.agg(F.collect_set("ts_year")).scalar()))
+        .join(rule_counts(baskets, rules, ["ts_year"]), ["antecedent", "consequent", "ts_year"], "left")
         .fillna({"fired": 0, "confirmed": 0})
     )
     return yearly.select(
@@ -107,33 +104,26 @@ def suggest_categories(incidents: DataFrame, reports: DataFrame, min_support: fl
     """For each report, the category of the most confident rule on its hour, weekday, district and address.
 
     Ties go to the more frequent rule, then to the first category. Without a rule all is null.
+    Addresses that no rule names are blanked, and each remaining combination is matched only once.
     """
-    conditions = ("address", "day_of_week", "hour", "pd_district")
-    category_tag = "category="
-
+    conditions = ["hour", "day_of_week", "pd_district", "address"]
     labelled = incidents.where(has_text(F.col("category")))
     baskets = weighted_baskets(labelled, min_support, [*conditions, "category"], tagged=True)
-    rules = association_rules(checkpointed(frequent_itemsets(baskets, min_support)), min_items=2)
-    merit = F.struct(
-        (-F.col("confidence")).alias("doubt"),
-        (-F.col("freq")).alias("rarity"),
-        F.substr("consequent", F.lit(len(category_tag) + 1)).alias("predicted"),
-        "confidence",
-        "freq",
-    )
-    category_rules = rules.where(F.col("consequent").startswith(category_tag))
-    best_rules = category_rules.groupBy("antecedent").agg(F.min(merit).alias("rule"))
-
-    # The conditions are in name order, so each subset of tagged items is sorted like an antecedent.
-    subsets = [chosen for size in range(len(conditions)) for chosen in combinations(conditions, size + 1)]
-    values = tidied(reports.select("report_id", *feature_columns(conditions)))
-    probes = values.withColumns({name: tagged_item(name) for name in conditions}).select(
-        "report_id", F.posexplode(F.array(*(F.array(*chosen) for chosen in subsets))).alias("probe", "antecedent")
-    )
-    matches = probes.join(F.broadcast(best_rules), "antecedent", "left")
-    kept = matches.where(F.col("rule").isNotNull() | (F.col("probe") == 0))
-    best = kept.groupBy("report_id").agg(F.min("rule").alias("rule"))
-    return best.select("report_id", "rule.predicted", "rule.confidence", "rule.freq")
+    itemsets = checkpointed(frequent_itemsets(baskets, min_support))
+    rules = association_rules(itemsets, min_items=2).withColumn("predicted", untagged(F.col("consequent"), "category"))
+
+    single_items = itemsets.where(F.size("items") == 1)
+    named = F.broadcast(single_items.select(untagged(F.get("items", 0), "address").alias("named")))
+    values = feature_values(reports, conditions, "report_id").join(named, F.col("address") == F.col("named"), "left")
+    values = staged(values.drop("address").withColumnRenamed("named", "address"))
+
+    cases = values.select(conditions).distinct().withColumn("items", basket(conditions, tagged=True))
+    matches = with_subsets(cases, "antecedent").join(F.broadcast(rules.dropna(subset="predicted")), "antecedent")
+    merit = F.struct(-F.col("confidence"), -F.col("freq"), "predicted", "confidence", "freq")
+    case = F.struct(*conditions).alias("case")
+    best = matches.groupBy(case).agg(F.min(merit).alias("rule"))
+    answers = checkpointed(best.select("case", "rule.predicted", "rule.confidence", "rule.freq"))
+    return lookup(values.select("report_id", case), answers, ["case"]).drop("case")
 
 
 def co_reported_categories(incidents: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatbook.core.frames import checkpointed, staged
+from beatbook.core.joins import hot_keys, salted_join
 from beatbook.functions.clock import MICROS_PER_SECOND, clock_micros, hour_token, weekday_name
 from beatbook.functions.text import tidy
 from beatbook.operators.counting import tally, tidied
-from beatbook.operators.joins import salted_join
-from beatbook.sources.folders import checkpointed, staged
 
 WEEK_MICROS = 168 * 3600 * MICROS_PER_SECOND
 
@@ -65,17 +65,23 @@ def daily_spikes(incidents: DataFrame, days: int = 28, factor: int = 3, min_inci
 def repeat_intervals(incidents: DataFrame) -> DataFrame:
     """Per incident: seconds since the last one at its address, and how many fell in the week before.
 
-    Incidents at one address and time are answered once and joined back.
+    An ordinary address takes one window over its incidents. At a hot address, incidents of the
+    same time are counted first, answered week by week, and joined back.
     """
     timed = incidents.select("incident_id", "address", clock_micros(F.col("ts")).alias("at"))
     visits = staged(tidied(timed).dropna())
-    moments = checkpointed(visits.groupBy("address", "at").agg(F.count("*").alias("incidents")))
-    answers = salted_join(visits, _look_back(moments), ["address", "at"], key_counts=moments)
+    hot = F.broadcast(hot_keys(visits, ["address"]))
+    ordinary, crowded = (visits.join(hot, "address", how) for how in ("left_anti", "left_semi"))
+
+    moments = checkpointed(crowded.groupBy("address", "at").agg(F.count("*").alias("incidents")))
+    answers = _looking_back(ordinary.withColumn("incidents", F.lit(1)), "address").unionByName(
+        salted_join(crowded, _week_by_week(moments), ["address", "at"])
+    )
     return answers.select("incident_id", "gap_seconds", "prior_week")
 
 
-def _look_back(moments: DataFrame) -> DataFrame:
-    """Cut each address's history into weeks, so that a hot address spreads over many tasks.
+def _week_by_week(moments: DataFrame) -> DataFrame:
+    """Look back within single weeks of an address, so that its history spreads over many tasks.
 
     A week needs two things from before it, and gets copies of both: the moments of the previous
     week, and the address's last earlier moment, however long ago that was.
@@ -89,16 +95,15 @@ def _look_back(moments: DataFrame) -> DataFrame:
         .withColumns({"at": F.lag(at).over(Window.partitionBy("address").orderBy("week")), "incidents": F.lit(0)})
         .where(at < F.col("week") - WEEK_MICROS)
     )
+    answers = _looking_back(recent.unionByName(last_earlier), "address", "week")
+    return answers.where(F.col("week") == own_week).drop("week")
+
 
-    # Two growing frames take linear time; one sliding frame would be summed anew for every row.
-    timeline = Window.partitionBy("address", "week").orderBy(at)
-    earlier = timeline.rangeBetween(Window.unboundedPreceding, -1)
-    too_early = timeline.rangeBetween(Window.unboundedPreceding, -WEEK_MICROS - 1)
+def _looking_back(moments: DataFrame, *timeline: str) -> DataFrame:
+    """Two growing frames take linear time, whereas one sliding frame would be summed anew for every row."""
+    in_order = Window.partitionBy(*timeline).orderBy("at")
+    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    too_early = in_order.rangeBetween(Window.unboundedPreceding, -WEEK_MICROS - 1)
     seen, expired = (F.coalesce(F.sum("incidents").over(frame), F.lit(0)) for frame in (earlier, too_early))
-    gap = F.floor((at - F.max(at).over(earlier)) / MICROS_PER_SECOND)
-    return (
-        recent.unionByName(last_earlier)
-        .withColumns({"gap_seconds": gap, "prior_week": seen - expired})
-        .where(F.col("week") == own_week)
-        .select("address", "at", "gap_seconds", "prior_week")
-    )
+    gap = F.floor((F.col("at") - F.max("at").over(earlier)) / MICROS_PER_SECOND)
+    return moments.withColumns({"gap_seconds": gap, "prior_week": seen - expired})

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.jobs import classifiers, numeric_models, tree_tools
+from beatbook.core.folders import scratch_folder
+from beatbook.core.frames import across_cores
+from beatbook.jobs import classifiers, comparison, numeric_models, saved_models, tree_tools
 from beatbook.models import gaussian
 from beatbook.models.categorical_bayes import classify_reports
 from beatbook.plans.running import run_job
-from beatbook.sources.folders import scratch_folder
-from beatbook.sources.tables import across_cores, load, table_path
+from beatbook.sources.tables import load, table_path
 
 
 def logistic_regression_job(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -74,8 +75,8 @@ def tree_model_dump(spark: SparkSession, warehouse: str) -> DataFrame:
 def saved_model_scoring(spark: SparkSession, warehouse: str) -> DataFrame:
     """The category of each unlabeled report by a tree that was trained, saved and loaded again."""
     model = scratch_folder(spark)
-    tree_tools.train_tree(spark, table_path(warehouse, "incidents"), model)
-    return tree_tools.score_reports(spark, model, table_path(warehouse, "unlabeled_incidents"), scratch_folder(spark))
+    saved_models.train_model(spark, table_path(warehouse, "incidents"), model)
+    return saved_models.score_reports(spark, model, table_path(warehouse, "unlabeled_incidents"), scratch_folder(spark))
 
 
 def random_forest_job(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -95,4 +96,4 @@ def forest_feature_importance(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def classifier_comparison(spark: SparkSession, warehouse: str) -> DataFrame:
     """What all four classifiers, trained on earlier years, answer for the latest year."""
-    return run_job(classifiers.compare_classifiers, spark, warehouse, "incidents")
+    return run_job(comparison.compare_classifiers, spark, warehouse, "incidents")

@@ -26,7 +26,8 @@ def prediction_log_loss(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, warehouse: str) -> DataFrame:
     """Which categories each classifier mistakes for which."""
-    return evaluation.confusion_matrix(load(spark, warehouse, "prediction_log"), CodeBook(load(spark, warehouse, "code_book")))
+    book = CodeBook(load(spark, warehouse, "code_book"))
+    return evaluation.confusion_matrix(load(spark, warehouse, "prediction_log"), book)
 
 
 def per_category_precision_recall(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatbook.core.frames import across_cores
 from beatbook.jobs import encoding
 from beatbook.operators import profiling
 from beatbook.operators.dictionaries import feature_values
 from beatbook.plans.running import run_job
-from beatbook.sources.tables import across_cores, load
+from beatbook.sources.tables import load
 
 
 def classifier_features(spark: SparkSession, warehouse: str) -> DataFrame:

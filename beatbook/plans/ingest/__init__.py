@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatbook.core.folders import scratch_folder
+from beatbook.core.frames import across_cores
 from beatbook.jobs import describe, study
 from beatbook.operators import timelines
 from beatbook.operators.counting import tidied
 from beatbook.plans.running import run_job
 from beatbook.sources.exports import audit_exports
-from beatbook.sources.folders import scratch_folder
-from beatbook.sources.tables import TEXT_FIELDS, across_cores, load, table_path
+from beatbook.sources.tables import TEXT_FIELDS, load, table_path
 
 
 def ingest_incident_csv(spark: SparkSession, warehouse: str) -> DataFrame:

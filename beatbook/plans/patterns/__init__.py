@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.core.frames import across_cores
 from beatbook.jobs import describe
 from beatbook.operators import estimates, itemsets, rules
 from beatbook.plans.running import run_job
-from beatbook.sources.tables import across_cores, load
+from beatbook.sources.tables import load
 
 
 def association_rules_job(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -39,7 +40,8 @@ def maximal_itemsets_low_support(spark: SparkSession, warehouse: str) -> DataFra
 
 def district_association_rules(spark: SparkSession, warehouse: str) -> DataFrame:
     """Rules mined within each district, so that a small district's patterns are not drowned out."""
-    return rules.mine_rules(load(spark, warehouse, "incidents"), by=["pd_district"]).drop("antecedent_freq", "consequent_freq")
+    mined = rules.mine_rules(load(spark, warehouse, "incidents"), by=["pd_district"])
+    return mined.drop("antecedent_freq", "consequent_freq")
 
 
 def rule_confidence_by_year(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatbook.core.frames import across_cores
 from beatbook.models.clusters import location_clusters
 from beatbook.operators import estimates, frequency, places, timelines
-from beatbook.sources.tables import across_cores, load
+from beatbook.sources.tables import load
 
 
 def address_points(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -5,7 +5,7 @@ from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
-from beatbook.sources.folders import scratch_folder
+from beatbook.core.folders import scratch_folder
 from beatbook.sources.tables import table_path
 
 Result = TypeVar("Result")

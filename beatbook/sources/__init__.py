@@ -1 +1 @@
-"""Readers, writers and the shared folders that intermediate results live in."""
+"""Readers and writers: the warehouse tables, CSV exports, the numeric dataset and text reports."""

@@ -7,8 +7,8 @@ fields are cut by a pattern instead. Every line gets exactly one outcome.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.core.frames import with_computed
 from beatbook.functions.text import is_blank
-from beatbook.operators.counting import with_computed
 from beatbook.sources.quarantine import ACCEPTED
 from beatbook.sources.tables import INCIDENT_FIELDS, TEXT_FIELDS
 
@@ -27,7 +27,8 @@ def parse_exports(lines: DataFrame) -> DataFrame:
     Text is left as written, for the operators to tidy as far as they need it.
     """
     line, fields = F.col("line"), F.col("fields")
-    cut = with_computed(lines, {"fields": F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD))})
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD))
+    cut = with_computed(lines, {"fields": F.when(line.contains('"'), matched).otherwise(F.split(line, ","))})
     field = {name: _unquoted(F.get(fields, place)) for place, name in enumerate(INCIDENT_FIELDS)}
     timed = with_computed(cut, {"ts": F.when(field["ts"].rlike(TIME), field["ts"].try_cast("timestamp_ntz"))})
 

@@ -6,10 +6,10 @@ Every job that reads text takes either the files themselves or a Parquet table o
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatbook.operators.joins import lookup
-from beatbook.operators.ranking import numbered
-from beatbook.sources.folders import checkpointed, staged
-from beatbook.sources.tables import across_cores, read_table, stream_files, stream_table
+from beatbook.core.frames import across_cores, checkpointed, staged
+from beatbook.core.joins import lookup
+from beatbook.core.ranking import numbered
+from beatbook.sources.tables import read_table, stream_files, stream_table
 
 
 def read_lines(spark: SparkSession, location: str, table: str) -> DataFrame:

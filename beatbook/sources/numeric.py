@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.core.frames import with_computed
 from beatbook.functions.features import CODE_COLUMNS, FEATURE_CODES
-from beatbook.operators.counting import with_computed
 from beatbook.sources.quarantine import ACCEPTED
 
 MALFORMED = ("bad_fields", "bad_number")

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.sources.folders import child, write_file
+from beatbook.core.folders import child, write_file
 
 log = logging.getLogger(__name__)
 

@@ -1,14 +1,9 @@
 """The Parquet tables of the incident warehouse, read whole or as streams."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
-from beatbook.sources.folders import child, is_file
+from beatbook.core.folders import child, is_file
 
 TEXT_FIELDS = ("category", "descript", "day_of_week", "pd_district", "resolution", "address")
 INCIDENT_FIELDS = ("ts", *TEXT_FIELDS, "x", "y")
@@ -63,23 +58,3 @@ def stream_files(spark: SparkSession, reader: DataStreamReader, location: str) -
         folder, slash, name = location.rpartition("/")
         location = f"{folder}{slash}{{{name}}}"
     return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).load(location)
-
-
-def across_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan out by ``keys``, or its leading id column, if it would leave most cores idle.
-
-    Worth it before costly work on every row. A large table has splits enough and is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores, *(keys or scan.columns[:1]))
-
-
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows as a DataFrame. They travel as Arrow, which needs no Python worker."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    if not records:
-        return spark.createDataFrame([], fields).limit(0)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

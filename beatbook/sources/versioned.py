@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beatbook.sources.folders import child, matching, write_file
-from beatbook.sources.tables import local_table
+from beatbook.core.folders import child, matching, write_file
+from beatbook.core.frames import local_table
 
 COMMIT_MARKER = "_COMMITTED"
 CHANGES_PER_SNAPSHOT = 16
@@ -29,7 +29,7 @@ class AppendedTable:
 
     def versions(self) -> list[int]:
         """The committed versions, in ascending order."""
-        markers = matching(self._spark, child(self._folder("*"), COMMIT_MARKER))
+        markers = matching(self._spark, self._location, f"version=*/{COMMIT_MARKER}")
         return sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
 
     def append(self, rows: DataFrame, version: int) -> None:
@@ -49,7 +49,7 @@ class AppendedTable:
             return local_table(self._spark, [], schema)
         return self._spark.read.schema(schema).option("basePath", self._location).parquet(*map(self._folder, versions))
 
-    def _folder(self, version: int | str) -> str:
+    def _folder(self, version: int) -> str:
         return child(self._location, f"version={version}")
 
 
@@ -96,6 +96,13 @@ class KeyedTable:
         if latest - max(self._snapshots.versions(), default=0) >= self._changes_per_snapshot:
             self._snapshots.append(self.read(), latest)
 
+    def add(self, increments: DataFrame, count: str, version: int) -> None:
+        """Upsert the keys in ``increments``, with their ``count`` added to the saved one."""
+        key = F.struct(*self.keys)
+        saved = self.read().select(key.alias("_key"), F.col(count).alias("_saved"))
+        changed = increments.where(F.col(count) != 0).join(saved, key == F.col("_key"), "left")
+        self.upsert(changed.withColumn(count, F.col(count) + F.coalesce("_saved", F.lit(0))), version)
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""
         version = self.version() if version is None else version

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.core.folders import child
 from beatbook.functions.clock import bin_start
 from beatbook.functions.places import has_finite_point
 from beatbook.operators.counting import tally, tidied
 from beatbook.operators.feed import FeedCounts, new_reports
 from beatbook.operators.frequency import TOP_POINTS, top_points
-from beatbook.sources.folders import child
-from beatbook.sources.versioned import KeyedTable
 from beatbook.sources.tables import stream_table
+from beatbook.sources.versioned import KeyedTable
 from beatbook.streaming.runner import StreamJob
 
 
@@ -71,7 +71,7 @@ def stream_resolutions(spark: SparkSession, feed: str, output: str) -> StreamJob
     keys = ["pd_district", "resolution"]
     tracked = FeedCounts(spark, output, keys, lambda incidents: tally(incidents, *keys, weight="weight"))
     messages = stream_table(spark, feed, "incident_feed")
-    return StreamJob(messages, output, lambda batch, _: tracked.apply(batch), tracked.counts.read)
+    return StreamJob(messages, output, lambda batch, _: tracked.apply(batch), tracked.counts.read, stateful=False)
 
 
 def _saved_aggregate(aggregate: DataFrame, keys: list[str], output: str) -> StreamJob:

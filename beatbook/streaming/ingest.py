@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.core.folders import child
+from beatbook.core.frames import across_cores
 from beatbook.operators.counting import tidied
 from beatbook.sources.exports import MALFORMED, parse_exports
-from beatbook.sources.folders import child
-from beatbook.sources.versioned import AppendedTable
 from beatbook.sources.lines import number_lines, stream_lines
 from beatbook.sources.quarantine import accepted, rejected
-from beatbook.sources.tables import INCIDENT_SCHEMA, across_cores
+from beatbook.sources.tables import INCIDENT_SCHEMA
+from beatbook.sources.versioned import AppendedTable
 from beatbook.streaming.runner import StreamJob
 
 ORIGIN_SCHEMA = "line_id bigint, file_name string, line_no bigint"
@@ -38,4 +39,4 @@ def stream_ingest(spark: SparkSession, exports: str, output: str) -> StreamJob:
             F.max("ts").alias("last_ts"),
         )
 
-    return StreamJob(stream_lines(spark, exports, "incident_lines"), output, save, files)
+    return StreamJob(stream_lines(spark, exports, "incident_lines"), output, save, files, stateful=False)

@@ -3,21 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.core.folders import child
 from beatbook.functions.features import CODED_FEATURES, feature_columns
 from beatbook.jobs.encoding import read_code_book
 from beatbook.jobs.numeric_models import gaussian_categories
 from beatbook.models import gaussian
-from beatbook.operators.counting import summed, tally, tidied
+from beatbook.operators.counting import tally, tidied
 from beatbook.operators.feed import new_reports
 from beatbook.operators.itemsets import BASKET_FIELDS, MIN_SUPPORT, basket
 from beatbook.operators.rules import mine_rules, rule_counts
-from beatbook.sources.folders import child
-from beatbook.sources.versioned import AppendedTable, KeyedTable
 from beatbook.sources.lines import number_lines, read_lines, stream_lines
 from beatbook.sources.numeric import MALFORMED, parse_numeric
 from beatbook.sources.quarantine import accepted, rejected
-from beatbook.sources.reports import write_summary
 from beatbook.sources.tables import read_table, stream_table
+from beatbook.sources.versioned import AppendedTable, KeyedTable
 from beatbook.streaming.runner import StreamJob
 
 RULE_WATCH_SCHEMA = (
@@ -30,18 +29,19 @@ PREDICTION_SCHEMA = "message_id bigint, incident_id bigint, prediction bigint, p
 def stream_refit(spark: SparkSession, dataset: str, output: str) -> StreamJob:
     """Keep the Gaussian ``model`` current as numeric records arrive, without rereading earlier ones.
 
-    Malformed lines go to ``quarantine``, and the summary counts them.
+    Malformed lines go to ``quarantine``, and are counted by reason in ``quarantine_counts``.
     """
     model = KeyedTable(spark, child(output, "model"), gaussian.MODEL_SCHEMA, ["label"])
     quarantine = AppendedTable(spark, child(output, "quarantine"), "line_id bigint, line string, reason string")
+    reasons = KeyedTable(spark, child(output, "quarantine_counts"), "reason string, count bigint", ["reason"])
 
     def save(batch: DataFrame, version: int) -> None:
         parsed = parse_numeric(number_lines(batch))
         model.upsert(gaussian.refit_gaussian(model.read(), accepted(parsed)), version)
         quarantine.append(rejected(parsed, MALFORMED), version)
-        write_summary(spark, output, {"quarantined": quarantine.read().count()})
+        reasons.add(quarantine.read_versions([version]).groupBy("reason").count(), "count", version)
 
-    return StreamJob(stream_lines(spark, dataset, "encoded_lines"), output, save, model.read)
+    return StreamJob(stream_lines(spark, dataset, "encoded_lines"), output, save, model.read, stateful=False)
 
 
 def stream_scores(spark: SparkSession, feed: str, dataset: str, code_book: str, output: str) -> StreamJob:
@@ -79,14 +79,13 @@ def stream_rules(
 
     def save(batch: DataFrame, version: int) -> None:
         watched = rules.read()
-        rule_items = watched.agg(F.collect_set("consequent")).scalar()
-        baskets = tally(batch, "items").withColumn("items", F.array_intersect("items", rule_items))
-        news = rule_counts(summed(baskets, "items"), watched).toDF(*keys, "now_fired", "now_confirmed")
+        baskets = tally(batch, *BASKET_FIELDS).withColumn("items", basket())
+        news = rule_counts(baskets, watched).toDF(*keys, "now_fired", "now_confirmed")
         fired, confirmed = F.col("fired") + F.col("now_fired"), F.col("confirmed") + F.col("now_confirmed")
         rules.upsert(_with_counts(news.join(watched, keys), fired, confirmed), version)
 
-    reports = tidied(new_reports(stream_table(spark, feed, "incident_feed"), *feature_columns(BASKET_FIELDS)))
-    return StreamJob(reports.select(basket().alias("items")), output, save, rules.read)
+    reports = new_reports(stream_table(spark, feed, "incident_feed"), *feature_columns(BASKET_FIELDS))
+    return StreamJob(reports, output, save, rules.read)
 
 
 def _with_counts(rules: DataFrame, fired: Column, confirmed: Column) -> DataFrame:

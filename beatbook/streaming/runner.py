@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from beatbook.sources.folders import child, scratch_scope
+from beatbook.core.folders import child, scratch_scope
 
 # Without a watermark the state grows with the stream, so it is kept on disk, not on the heap.
 STATE_SETTINGS = {
@@ -30,6 +30,7 @@ class StreamJob:
     output: str
     save: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
+    stateful: bool = True
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for input at an interval such as "1 minute"; without one, stop when none is left."""
@@ -44,9 +45,10 @@ class StreamJob:
         return self.read()
 
     def _save_batch(self, batch: DataFrame, batch_no: int) -> None:
-        """Computing a batch commits its state, so that happens once, however often ``save`` reads it."""
+        """Computing a batch commits the stream's state, so that happens once, however often ``save`` reads it."""
         try:
-            batch.persist().count()
+            if self.stateful:
+                batch.persist().count()
             with scratch_scope():
                 self.save(batch, batch_no + 1)
         finally:

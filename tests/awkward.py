@@ -15,7 +15,7 @@ NO_TEXT = [None, "", " \t", '""', "UNKNOWN", "unknown", "07"]
 
 TEXTS = {
     "category": ["THEFT/PETTY"] * 3 + ["BRAWL", "DUMPING, ROADSIDE", "ÉVASION", "LOSS OF GOODS", "ZEAL", "𝔸 RITE", "ｚ"],
-    "descript": ["TAKING OF CART", 'SO-CALLED "LOAN", DISPUTED', "IN\\OUT OF", "of of crêpe", "123", "cart CART taking"],
+    "descript": ["TAKING OF CART", 'SO-CALLED "LOAN", DISPUTED', "IN\\OUT OF", "of of crêpe", "123", "cart CART"],
     "day_of_week": ["Monday", "Monday", "Tuesday", "Friday", "Sunday", "Fri"],
     "pd_district": ["NORTH", "NORTH", "ISLE OF TARN", "MÖRVELL"],
     "resolution": ["NONE", "NONE", "NONE", "DETAINED, CHARGED", "DETAINED", "FINED"],
@@ -54,7 +54,8 @@ def _incident(rng):
         return rng.choice(odd) if rng.random() < 0.15 else round(centre + rng.choice([0, 0, 1, 2, 3, 5, 6]) / 500, 4)
 
     ts = None if rng.random() < 0.05 else rng.choice(MOMENTS) + rng.choice(SHIFTS)
-    return {"ts": ts, **{name: _text(rng, name) for name in TEXT_FIELDS}, "x": coordinate(-33.501), "y": coordinate(41.301)}
+    texts = {name: _text(rng, name) for name in TEXT_FIELDS}
+    return {"ts": ts, **texts, "x": coordinate(-33.501), "y": coordinate(41.301)}
 
 
 def _text(rng, field):

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from beatbook.session import build_session
+from beatbook.core.session import build_session
 from tests import awkward
 from tests.helpers import write_warehouse
 

@@ -11,8 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from beatbook.core.folders import write_file
 from beatbook.plans.sql import statement, statements
-from beatbook.sources.folders import write_file
 from beatbook.sources.tables import SCHEMAS, table_path
 
 ARROW_TYPES = {

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatbook.functions.features import PLACE_FEATURES
-from beatbook.jobs import classifiers, tree_tools
+from beatbook.jobs import classifiers, comparison, saved_models, tree_tools
 from beatbook.models import training, trees
 from beatbook.models.categorical import TrainingCells
 from beatbook.models.tree_export import tree_nodes
@@ -22,9 +22,9 @@ CALENDAR = ["hour", "day", "month", "year", "district"]
 
 
 def examples_of(warehouse, features, view="tidy_incidents", key="incident_id"):
-    columns = "hour, day_of_week AS day, strftime(ts, '%m') AS month, year(ts)::VARCHAR AS year, pd_district AS district"
-    table = ask(warehouse, f"SELECT {key}, category, address, {columns} FROM {view}").to_pandas()
-    return table.set_index(key).sort_index()[["category", *features]].dropna()
+    calendar = "hour, day_of_week AS day, strftime(ts, '%m') AS month, year(ts)::VARCHAR AS year"
+    table = ask(warehouse, f"SELECT {key}, category, pd_district AS district, address, {calendar} FROM {view}")
+    return table.to_pandas().set_index(key).sort_index()[["category", *features]].dropna()
 
 
 def answers(result, examples, *columns):
@@ -118,7 +118,7 @@ def test_comparison_on_the_latest_year(spark, warehouse, output):
     examples = examples_of(warehouse, [*PLACE, "year"])
     is_latest = examples.year == examples.year.max()
     models = ["by_logistic", "by_tree", "by_forest", "by_bayes"]
-    result = classifiers.compare_classifiers(spark, table_path(warehouse, "incidents"), output)
+    result = comparison.compare_classifiers(spark, table_path(warehouse, "incidents"), output)
     table, figures = answers(result, examples[is_latest], *models), summary(output)
 
     baseline = (table.category == examples.category[~is_latest].mode()[0]).mean()
@@ -130,7 +130,7 @@ def test_comparison_on_the_latest_year(spark, warehouse, output):
 
 def test_comparison_needs_an_earlier_year(spark, tmp_path, output):
     warehouse = write_warehouse(tmp_path / "in", incidents=[incident(number, "THEFT", "A ST") for number in range(5)])
-    assert classifiers.compare_classifiers(spark, table_path(warehouse, "incidents"), output).isEmpty()
+    assert comparison.compare_classifiers(spark, table_path(warehouse, "incidents"), output).isEmpty()
 
 
 def test_cross_validation_prefers_a_shallow_tree(spark, warehouse, output):
@@ -146,8 +146,8 @@ def test_cross_validation_prefers_a_shallow_tree(spark, warehouse, output):
 @pytest.mark.parametrize("data", ["small_warehouse", "awkward_warehouse"])
 def test_dumped_tree_replays(spark, request, data, output):
     warehouse = request.getfixturevalue(data)
-    nodes = {row.node_path: row for row in tree_tools.dump_tree(spark, table_path(warehouse, "incidents"), output).collect()}
-    examples = examples_of(warehouse, CALENDAR)
+    dumped = tree_tools.dump_tree(spark, table_path(warehouse, "incidents"), output)
+    nodes, examples = {row.node_path: row for row in dumped.collect()}, examples_of(warehouse, CALENDAR)
     visited, right = replay(nodes, examples)
     assert visited == len(nodes) and right / len(examples) >= 0.95 * best_accuracy(examples, CALENDAR)
 
@@ -162,20 +162,26 @@ def test_dumped_tree_replays(spark, request, data, output):
 
 
 def test_tree_with_pooled_addresses_replays(spark, awkward_warehouse, output):
-    tree_tools.train_tree(spark, table_path(awkward_warehouse, "incidents"), output, max_addresses=3)
+    saved_models.train_model(spark, table_path(awkward_warehouse, "incidents"), output, max_addresses=3)
     nodes = {row.node_path: row for row in tree_nodes(spark, output).collect()}
     assert replay(nodes, examples_of(awkward_warehouse, PLACE))[0] == len(nodes)
 
 
-@pytest.mark.parametrize("data", ["warehouse", "awkward_warehouse"])
-def test_saved_tree_scores_like_the_original(spark, request, data, tmp_path, output):
-    warehouse, model = request.getfixturevalue(data), str(tmp_path / "model")
-    original = tree_tools.train_tree(spark, table_path(warehouse, "incidents"), model)
-    scored = tree_tools.score_reports(spark, model, table_path(warehouse, "unlabeled_incidents"), output)
-    values = feature_values(load(spark, warehouse, "unlabeled_incidents"), PLACE, "report_id")
+@pytest.mark.parametrize("kind", saved_models.KINDS)
+def test_saved_model_scores_like_the_original(spark, awkward_warehouse, tmp_path, output, kind):
+    model = str(tmp_path / "model")
+    original = saved_models.train_model(spark, table_path(awkward_warehouse, "incidents"), model, kind)
+    scored = saved_models.score_reports(spark, model, table_path(awkward_warehouse, "unlabeled_incidents"), output)
+    values = feature_values(load(spark, awkward_warehouse, "unlabeled_incidents"), PLACE, "report_id")
     assert_same(scored.drop("unknown_features"), original.predict(values).select("report_id", "predicted"))
 
-    table, examples = scored.join(values, "report_id").toPandas(), examples_of(warehouse, PLACE)
+
+@pytest.mark.parametrize("data", ["warehouse", "awkward_warehouse"])
+def test_saved_tree_knows_its_training_incidents(spark, request, data):
+    warehouse = request.getfixturevalue(data)
+    values = feature_values(load(spark, warehouse, "unlabeled_incidents"), PLACE, "report_id")
+    table = queries()["saved_model_scoring"](spark, warehouse).join(values, "report_id", "right").toPandas()
+    examples = examples_of(warehouse, PLACE)
     assert table.predicted.isin(examples.category).all()
     assert (table.unknown_features == sum(~table[name].isin(examples[name]) for name in PLACE)).all()
     busy = examples[examples.address.isin(examples.address.value_counts().index[:10])]

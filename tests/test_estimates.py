@@ -63,8 +63,8 @@ def test_heavy_addresses_that_come_early_survive_a_long_tail(spark):
 
 
 def test_itemset_preview_of_a_small_table_is_exact(spark, any_warehouse):
-    expected = ask(any_warehouse, "SELECT items, freq / (SELECT count(*) FROM incidents) AS support FROM incident_itemsets")
-    assert_same(patterns.approx_frequent_itemsets(spark, any_warehouse), expected)
+    exact = "SELECT items, freq / (SELECT count(*) FROM incidents) AS support FROM incident_itemsets"
+    assert_same(patterns.approx_frequent_itemsets(spark, any_warehouse), ask(any_warehouse, exact))
 
 
 def test_itemset_preview_keeps_its_margin(spark):
@@ -88,7 +88,8 @@ def test_coordinate_quantiles(spark, any_warehouse):
 
 
 def test_location_clusters_are_settled(spark, any_warehouse):
-    points = ask(any_warehouse, "SELECT x, y FROM incidents").to_pandas().query("abs(x) <= 180 and abs(y) <= 90").to_numpy()
+    points = ask(any_warehouse, "SELECT x, y FROM incidents").to_pandas()
+    points = points.query("abs(x) <= 180 and abs(y) <= 90").to_numpy()
     clusters = places.incident_location_clusters(spark, any_warehouse).toPandas().sort_values(["centre_x", "centre_y"])
     distances = ((points[:, None] - clusters[["centre_x", "centre_y"]].to_numpy()) ** 2).sum(axis=2)
     nearest = distances.argmin(axis=1)
@@ -96,7 +97,7 @@ def test_location_clusters_are_settled(spark, any_warehouse):
     assert list(clusters.cluster_no) == list(range(1, 11))
     assert list(clusters.incidents) == list(np.bincount(nearest))
     assert list(clusters.squared_distance) == pytest.approx(np.bincount(nearest, distances.min(axis=1)))
-    around_means = sum(points[nearest == place].var(axis=0).sum() * count for place, count in enumerate(clusters.incidents))
+    around_means = clusters.incidents @ [points[nearest == place].var(axis=0).sum() for place in range(10)]
     assert 0.99 * clusters.squared_distance.sum() <= around_means < points.var(axis=0).sum() * len(points) / 4
 
 

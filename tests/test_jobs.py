@@ -27,8 +27,9 @@ def export_files(tmp_path_factory, awkward_warehouse):
 @pytest.fixture
 def four_incidents(tmp_path):
     brawl = {"ts": datetime(2024, 1, 1, 22), "category": "BRAWL", "resolution": "DETAINED, CHARGED"}
-    theft = {"ts": datetime(2024, 1, 1, 1), "category": "THEFT", "day_of_week": "Sunday", "address": "A ST", "x": 1, "y": 2}
-    incidents = [brawl, brawl, {**brawl, "resolution": None, "address": "A ST", "x": 1, "y": 3}, theft]
+    theft = {"ts": datetime(2024, 1, 1, 1), "category": "THEFT", "day_of_week": "Sunday"}
+    street = {"address": "A ST", "x": 1}
+    incidents = [brawl, brawl, {**brawl, **street, "y": 3, "resolution": None}, {**theft, **street, "y": 2}]
     export = tmp_path / "four.csv"
     export.write_text("\n".join([HEADER, *map(csv_line, incidents)]))
     return str(export)
@@ -95,7 +96,8 @@ def test_every_incident_is_encoded_or_rejected(spark, awkward_warehouse, output)
     inputs = table_path(awkward_warehouse, "incidents"), table_path(awkward_warehouse, "code_book")
     encoded = encoding.encode_incidents(spark, *inputs, output).select("incident_id")
     rejected = spark.read.parquet(f"{output}/quarantine")
-    assert_same(encoded.union(rejected.select("incident_id")), ask(awkward_warehouse, "SELECT incident_id FROM incidents"))
+    stored = ask(awkward_warehouse, "SELECT incident_id FROM incidents")
+    assert_same(encoded.union(rejected.select("incident_id")), stored)
     reasons = dict(rows_of(rejected.groupBy("reason").count()))
     assert summary(output)["incidents"] == {"total": 520, "accepted": encoded.count(), **reasons}
 
@@ -159,7 +161,8 @@ def test_command_line_runs_jobs_streams_and_queries(spark, four_incidents, awkwa
 
     cli.main(["query", "category_frequency", "--warehouse", awkward_warehouse, "--output", output])
     assert "Theft/petty" in capsys.readouterr().out
-    assert_same(spark.read.parquet(f"{output}/category_frequency"), defined_result(awkward_warehouse, "category_frequency"))
+    written = spark.read.parquet(f"{output}/category_frequency")
+    assert_same(written, defined_result(awkward_warehouse, "category_frequency"))
 
 
 @pytest.mark.parametrize("command", [[], ["query"], *([name] for name in cli.JOBS | cli.STREAMS)])

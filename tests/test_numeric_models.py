@@ -68,7 +68,8 @@ def check_naive_bayes(spark, warehouse, output):
     assert figures["dropped_labels"] == classes.ngroups - len(stdevs)
     assert (figures["cases"], figures["held_out"]["cases"]) == (len(records), len(held_out))
     assert figures["held_out"]["total_loss"] == pytest.approx(held_out.loss.sum())
-    assert figures["held_out"]["accuracy_percent"] == pytest.approx(100 * (held_out.label == held_out.prediction).mean())
+    accuracy = (held_out.label == held_out.prediction).mean()
+    assert figures["held_out"]["accuracy_percent"] == pytest.approx(100 * accuracy)
     return result
 
 
@@ -88,7 +89,8 @@ def test_naive_bayes_with_more_labels_than_one_pass_takes(spark, tmp_path, outpu
 
 def test_equal_labels_tie_in_favour_of_the_lowest(spark, tmp_path, output):
     records = [[code] * 4 + [label] for label in range(5, gaussian.LABELS_PER_PASS + 10) for code in (1, 3)]
-    model = numeric_models.train_gaussian(spark, table_path(dataset_of(tmp_path / "in", records), "encoded_lines"), output)
+    dataset = table_path(dataset_of(tmp_path / "in", records), "encoded_lines")
+    model = numeric_models.train_gaussian(spark, dataset, output)
     point = spark.sql("SELECT 2 AS hour_code, 2 AS day_code, 2 AS district_code, 9 AS address_code")
     assert gaussian.predict_gaussian(point, model).first().prediction == 5
 
@@ -107,15 +109,17 @@ def test_logistic_weights_reach_the_optimum(spark, request, data, output):
 
     kept = spark.read.parquet(f"{output}/coefficients").toPandas().pivot(index="label", columns="feature")
     weight, mean, scale = (kept[name][CODES].to_numpy() for name in ("weight", "code_mean", "code_scale"))
-    scores = kept["intercept", "hour"].to_numpy() + ((records[CODES].to_numpy()[:, None] - mean) * scale * weight).sum(axis=2)
-    np.testing.assert_allclose(softmax(scores)[records.label.to_numpy()[:, None] == kept.index.to_numpy()], p_label, atol=1e-5)
+    terms = (records[CODES].to_numpy()[:, None] - mean) * scale * weight
+    chances = softmax(kept["intercept", "hour"].to_numpy() + terms.sum(axis=2))
+    np.testing.assert_allclose(chances[records.label.to_numpy()[:, None] == kept.index.to_numpy()], p_label, atol=1e-5)
 
 
 def test_logistic_regression_learns_from_training_records_only(spark, warehouse, output):
     inputs = table_path(warehouse, "encoded_lines"), table_path(warehouse, "code_book")
     result = numeric_models.logistic_regression(spark, *inputs, output).toPandas().set_index("line_id").sort_index()
     training, held_out = result[~result.held_out], result[result.held_out]
-    np.testing.assert_allclose(training.p_label, best_logistic_fit(records_of(warehouse).loc[training.index])[2], atol=1e-3)
+    *_, p_label = best_logistic_fit(records_of(warehouse).loc[training.index])
+    np.testing.assert_allclose(training.p_label, p_label, atol=1e-3)
 
     shares = training.label.value_counts(normalize=True)
     error_rate = (held_out.label != held_out.prediction).mean()
@@ -124,7 +128,8 @@ def test_logistic_regression_learns_from_training_records_only(spark, warehouse,
 
     heading, *cases, trained, predicted, error = report_lines(output, "report")
     assert (heading, error) == ("True Label,  Predicted Label", f"Test error is {round(error_rate, 4)}")
-    assert re.fullmatch(r"Classifier trained in [\d.]+ seconds Prediction made in [\d.]+ seconds", f"{trained} {predicted}")
+    assert re.fullmatch(r"Classifier trained in [\d.]+ seconds", trained)
+    assert re.fullmatch(r"Prediction made in [\d.]+ seconds", predicted)
     names = dict(zip(result.label, result.category.fillna(result.label.astype(str))))
     assert sorted(cases) == sorted(f"{names[row.label]}: {names[row.prediction]}" for row in held_out.itertuples())
 

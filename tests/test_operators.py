@@ -8,11 +8,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from beatbook.core.components import component_roots
+from beatbook.core.frames import local_table
+from beatbook.core.joins import BROADCAST_SETTING, lookup, with_group_values
+from beatbook.core.ranking import numbered
 from beatbook.operators import frequency, itemsets, places, rules, splits, timelines
-from beatbook.operators.components import component_roots
-from beatbook.operators.joins import BROADCAST_SETTING, lookup, with_group_values
-from beatbook.operators.ranking import numbered
-from beatbook.sources.tables import load, local_table
+from beatbook.sources.tables import load
 from tests.helpers import ask, assert_same, configured, frame, rows_of
 
 SHUFFLED = {
@@ -98,7 +99,8 @@ def test_repeat_intervals_at_the_edges_of_the_week(spark):
 
 def test_wider_hour_bins_add_up_narrower_ones(spark):
     rows = [{"ts": datetime(2024, 1, 1, hour, 59)} for hour in range(24) for _ in range(hour + 1)]
-    bins = {(width, name): count for width, _, name, count in rows_of(frequency.hour_bin_frequency(incidents(spark, rows)))}
+    counted = frequency.hour_bin_frequency(incidents(spark, rows))
+    bins = {(width, name): count for width, _, name, count in rows_of(counted)}
     assert len(bins) == 24 + 12 + 8
     assert (bins[1, "0~1"], bins[2, "0~2"], bins[3, "0~3"], bins[3, "21~24"]) == (1, 3, 6, 22 + 23 + 24)
     with pytest.raises(ValueError):
@@ -134,7 +136,7 @@ def test_subset_counting_agrees_with_fp_growth(spark, small_warehouse):
 def test_descriptions_with_many_frequent_words(spark):
     rng, words = random.Random(2), [first + second for first in "abcde" for second in "vwxyz"]
     texts = [rng.sample(words, 4) for _ in range(150)] + [words[:7]] * 4 + [words]
-    found = itemsets.word_itemsets(incidents(spark, [{"descript": " ".join(text)} for text in texts] + [{"descript": "1"}]))
+    found = itemsets.word_itemsets(incidents(spark, [{"descript": " ".join(text)} for text in [*texts, ["1"]]]))
 
     candidates = {chosen for text in texts[:-1] for size in range(7) for chosen in combinations(sorted(text), size + 1)}
     counts = {chosen: sum(set(chosen) <= set(text) for text in texts) for chosen in candidates}

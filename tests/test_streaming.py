@@ -1,5 +1,6 @@
 """Streams give the batch answer, whatever their batches are and wherever they are stopped."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from beatbook.sources.tables import table_path
 from beatbook.streaming import counts, ingest, models
-from beatbook.streaming.runner import STATE_SETTINGS, StreamJob
+from beatbook.streaming.runner import STATE_SETTINGS
 from tests.awkward import HEADER
-from tests.helpers import assert_same, crash_before_commit, defined_result, rows_of, summary
+from tests.helpers import assert_same, crash_before_commit, defined_result, rows_of
 
 # Each stream with the query that defines its result, and its inputs; the starred one arrives in pieces.
 STREAMS = {
@@ -32,7 +33,7 @@ def crashing_after_save(job):
         job.save(batch, version)
         raise RuntimeError("stopped")
 
-    return StreamJob(job.rows, job.output, save, job.read)
+    return replace(job, save=save)
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -78,5 +79,6 @@ def test_csv_files_are_loaded_while_the_stream_runs(spark, tmp_path, output):
 
 def test_refit_counts_malformed_lines_and_leaves_the_session_as_it_was(spark, awkward_warehouse, output):
     models.stream_refit(spark, table_path(awkward_warehouse, "encoded_lines"), output).catch_up()
-    assert summary(output) == {"quarantined": 11}
+    counted = spark.read.parquet(f"{output}/quarantine_counts/changes").drop("version")
+    assert rows_of(counted) == [("bad_fields", 4), ("bad_number", 7)]
     assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)

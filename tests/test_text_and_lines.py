@@ -9,11 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from beatbook.core.frames import local_table
 from beatbook.functions.text import has_text, tidy, word_set
 from beatbook.sources.exports import parse_exports
 from beatbook.sources.lines import read_lines
 from beatbook.sources.numeric import parse_numeric
-from beatbook.sources.tables import TEXT_FIELDS, local_table
+from beatbook.sources.tables import TEXT_FIELDS
 from tests.awkward import HEADER, csv_line
 from tests.helpers import configured, frame, rows_of
 
@@ -74,7 +75,7 @@ def apply(spark, function, texts):
 
 
 def parsed(spark, lines):
-    rows = [{"line_id": place, "file_name": "f", "line_no": place + 2, "line": line} for place, line in enumerate(lines)]
+    rows = [{"line_id": place, "line_no": place + 2, "line": line} for place, line in enumerate(lines)]
     return sorted(parse_exports(frame(spark, "incident_lines", rows)).collect(), key=lambda row: row.line_id)
 
 
@@ -119,7 +120,8 @@ def test_numeric_lines(spark):
 
 @pytest.mark.parametrize("split_bytes", ["300", "128m"])
 def test_lines_of_files_are_numbered_however_they_are_split(spark, tmp_path, split_bytes):
-    files = {"a.csv": [f"a{number}" * (number % 7) for number in range(200)], "b c.csv": ["b", "", "c"], "d.csv.gz": ["d"]}
+    uneven = [f"a{number}" * (number % 7) for number in range(200)]
+    files = {"a.csv": uneven, "b c.csv": ["b", "", "c"], "d.csv.gz": ["d"]}
     for name, lines in files.items():
         text = "".join(f"{line}\r\n" for line in lines).encode()
         (tmp_path / name).write_bytes(gzip.compress(text) if name.endswith(".gz") else text)

@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from beatbook.core import folders
+from beatbook.core.frames import local_table
 from beatbook.jobs import upkeep
 from beatbook.operators.feed import IncidentStates
-from beatbook.sources import folders
-from beatbook.sources.tables import local_table, table_path
+from beatbook.sources.tables import table_path
 from beatbook.sources.versioned import KeyedTable
 from tests.helpers import assert_same, crash_before_commit, defined_result, file_times, rows_of
 
@@ -68,7 +69,8 @@ def test_extending_the_code_book_again_adds_nothing(spark, awkward_warehouse, ou
     with crash_before_commit("changes"):
         upkeep.extend_code_book(spark, *inputs, output)
     for _ in range(2):
-        assert_same(upkeep.extend_code_book(spark, *inputs, output), defined_result(awkward_warehouse, "extend_code_book"))
+        extended = upkeep.extend_code_book(spark, *inputs, output)
+        assert_same(extended, defined_result(awkward_warehouse, "extend_code_book"))
 
 
 def test_scratch_folders_lie_in_the_shared_folder_and_go_with_their_scope(spark):
