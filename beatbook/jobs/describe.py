@@ -11,12 +11,12 @@ from beatbook.core.session import concurrently
 from beatbook.jobs.intake import export_records, read_exports
 from beatbook.operators import frequency
 from beatbook.operators.counting import tidied
-from beatbook.operators.itemsets import BASKET_SOURCES, MIN_SUPPORT, frequent_itemsets, weighted_baskets
+from beatbook.operators.itemsets import MIN_SUPPORT, frequent_itemsets, weighted_baskets
 from beatbook.operators.rules import MIN_RULE_ITEMS, association_rules
 from beatbook.sources import reports
 from beatbook.sources.exports import DROPPED, MALFORMED
 from beatbook.sources.quarantine import accepted, quarantine
-from beatbook.sources.tables import INCIDENT_FIELDS
+from beatbook.sources.tables import COUNTED_FIELDS, INCIDENT_FIELDS
 
 
 def ingest(spark: SparkSession, exports: str, output: str) -> DataFrame:
@@ -42,7 +42,7 @@ def report_frequencies(spark: SparkSession, exports: str, output: str) -> DataFr
 
     Writes "entry: count" lines under ``reports``, and every point's count as ``address_points``.
     """
-    records, lines = export_records(spark, exports, output, [*BASKET_SOURCES, "x", "y"])
+    records, lines = export_records(spark, exports, output, [*COUNTED_FIELDS, "x", "y"])
     entries = write_frequency_reports(records, output)
     reports.write_summary(spark, output, {"lines": lines})
     return entries
@@ -53,7 +53,7 @@ def report_rules(spark: SparkSession, exports: str, output: str, min_support: fl
 
     Writes the table ``rules`` and the text reports ``confidence_report`` and ``interest_report``.
     """
-    records, lines = export_records(spark, exports, output, BASKET_SOURCES)
+    records, lines = export_records(spark, exports, output, COUNTED_FIELDS)
     rules = write_rule_reports(records, output, min_support)
     reports.write_summary(spark, output, {"lines": lines, "min_support": min_support})
     return rules

@@ -4,26 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.core.folders import child
-from beatbook.core.frames import saved, staged
+from beatbook.core.frames import saved
 from beatbook.functions.features import CODED_FEATURES, FEATURE_CODES, PLACE_FEATURES
 from beatbook.jobs.encoding import read_code_book
 from beatbook.jobs.intake import incident_examples, unlabeled_values
-from beatbook.models.categorical import MAX_TERMS, Classifier, TrainingCells
-from beatbook.models.logistic import fit_one_hot_logistic
-from beatbook.models.trees import TREE_ADDRESSES, fit_forest, fit_tree
+from beatbook.models import logistic, trees
+from beatbook.models.categorical import Classifier, TrainingCells
+from beatbook.models.pooling import POOL_SCHEMA, address_pools, pooled
 from beatbook.operators.counting import term_counts
 from beatbook.operators.dictionaries import build_dictionaries
 
-# How each kind of model is fitted, and how many addresses it tells apart unless told otherwise.
+# How each kind of model is fitted, and how many addresses it leaves unpooled unless told otherwise.
 KINDS = {
-    "tree": (fit_tree, TREE_ADDRESSES),
-    "forest": (fit_forest, TREE_ADDRESSES),
-    "logistic": (fit_one_hot_logistic, MAX_TERMS),
+    "tree": (trees.fit_tree, trees.OWN_ADDRESSES),
+    "forest": (trees.fit_forest, trees.OWN_ADDRESSES),
+    "logistic": (logistic.fit_one_hot_logistic, logistic.OWN_ADDRESSES),
 }
 
 
 def train_model(
-    spark: SparkSession, incidents: str, model: str, kind: str = "tree", max_addresses: int | None = None
+    spark: SparkSession, incidents: str, model: str, kind: str = "tree", own_addresses: int | None = None
 ) -> Classifier:
     """Train on hour, weekday, district and address of all stored incidents, and save model and dictionaries.
 
@@ -33,7 +33,9 @@ def train_model(
         raise ValueError(f"the kinds of model are {', '.join(KINDS)}; there is no {kind!r}")
     fit, usual_addresses = KINDS[kind]
     examples = incident_examples(spark, incidents, PLACE_FEATURES)
-    classifier = fit(TrainingCells(examples, PLACE_FEATURES, max_addresses or usual_addresses))
+    pools = address_pools(examples, own_addresses or usual_addresses)
+    classifier = fit(TrainingCells(pooled(examples, pools), PLACE_FEATURES))
+    saved(pools, child(model, "address_pools"))
     saved(build_dictionaries(term_counts(examples, CODED_FEATURES)), child(model, "dictionaries"))
     classifier.save(spark, model)
     return classifier
@@ -45,7 +47,9 @@ def score_reports(spark: SparkSession, model: str, unlabeled: str, output: str)
     Writes ``predictions``, where ``unknown_features`` counts the report's values that are missing
     or were never seen in training.
     """
-    answers = Classifier.load(spark, model).predict(staged(unlabeled_values(spark, unlabeled)))
-    coded = read_code_book(spark, child(model, "dictionaries")).with_codes(answers, PLACE_FEATURES)
+    book = read_code_book(spark, child(model, "dictionaries"))
+    pools = spark.read.schema(POOL_SCHEMA).parquet(child(model, "address_pools"))
+    coded = book.with_codes(unlabeled_values(spark, unlabeled), PLACE_FEATURES)
     unknown = sum(F.isnull(code).cast("int") for code in FEATURE_CODES).alias("unknown_features")
-    return saved(coded.select("report_id", "predicted", unknown), child(output, "predictions"))
+    answers = Classifier.load(spark, model).predict(pooled(coded.select("report_id", *PLACE_FEATURES, unknown), pools))
+    return saved(answers.select("report_id", "predicted", "unknown_features"), child(output, "predictions"))

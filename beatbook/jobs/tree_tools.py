@@ -1,7 +1,6 @@
 """Working with one decision tree: choosing its depth, and reading it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from beatbook.core.folders import child
 from beatbook.core.frames import checkpointed, saved
@@ -10,6 +9,7 @@ from beatbook.jobs.intake import incident_examples
 from beatbook.models import trees
 from beatbook.models.categorical import TrainingCells
 from beatbook.models.tree_export import tree_nodes, tree_text
+from beatbook.operators.counting import counted
 from beatbook.operators.splits import fold
 from beatbook.sources.reports import write_report, write_summary
 
@@ -20,8 +20,7 @@ def tune_tree_depth(spark: SparkSession, incidents: str, output: str, folds: int
     The incidents are read once, into counts per fold that all depths train and are judged on.
     """
     examples = incident_examples(spark, incidents, CALENDAR_FEATURES)
-    cells = examples.groupBy(*CALENDAR_FEATURES, "category", fold("incident_id", folds).alias("fold"))
-    counts = checkpointed(cells.agg(F.count("*").alias("incidents")))
+    counts = checkpointed(counted(examples, *CALENDAR_FEATURES, "category", fold("incident_id", folds).alias("fold")))
     depths = trees.cross_validate_depth(counts, CALENDAR_FEATURES, folds)
     best = depths.where("is_best").first()
     write_summary(spark, output, {"best_depth": best.max_depth, "error_rate": best.error_rate})

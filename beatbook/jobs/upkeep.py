@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from beatbook.operators.counting import feature_counts
 from beatbook.operators.dictionaries import CodeBook
 from beatbook.operators.feed import FeedCounts, IncidentStates
-from beatbook.sources.tables import SCHEMAS, read_table
+from beatbook.sources.tables import COUNTED_FIELDS, SCHEMAS, read_table
 from beatbook.sources.versioned import KeyedTable
 
 # The report that counts each feature.
@@ -39,8 +39,8 @@ def refresh_counts(spark: SparkSession, incidents: str, feed: str, target: str)
 
     Returns each entry's ``old_count``, from before any message, beside its ``new_count``.
     """
-    keys = ["report", "entry"]
-    tracked = FeedCounts(spark, target, keys, _report_counts, stored=read_table(spark, incidents, "incidents"))
+    keys, stored = ["report", "entry"], read_table(spark, incidents, "incidents")
+    tracked = FeedCounts(spark, target, COUNTED_FIELDS, keys, _report_counts, stored)
     tracked.apply(read_table(spark, feed, "incident_feed"))
     old, new = tracked.counts.read(0).toDF(*keys, "old_count"), tracked.counts.read().toDF(*keys, "new_count")
     return old.join(new, keys, "full").fillna(0)

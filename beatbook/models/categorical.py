@@ -1,7 +1,7 @@
 """Training and applying MLlib classifiers on unordered features.
 
 Incidents are reduced to cells: the distinct combinations of feature values and category, weighted
-by their counts. With rare addresses pooled, the number of cells is bounded however large the table
+by their counts. With addresses pooled, the number of cells is bounded however large the table
 is. So the table is scanned a fixed number of times, and only cells go through the many passes of
 a fit. Likewise a model answers each combination once, and rows look their answer up.
 """
@@ -24,8 +24,9 @@ from beatbook.core.joins import lookup
 from beatbook.core.ranking import first_of_each
 from beatbook.functions.constants import constant
 from beatbook.models.training import class_number, collect_classes
-from beatbook.operators.counting import tally, term_counts
+from beatbook.operators.counting import counted
 
+# Far more than hours, weekdays, districts or address pools have; it only guards against a broken column.
 MAX_TERMS = 1000
 
 
@@ -41,16 +42,14 @@ class Vocabulary:
     categories: list[str]
 
     @classmethod
-    def of(
-        cls, examples: DataFrame, features: Sequence[str], max_addresses: int = MAX_TERMS, weight: str | None = None
-    ) -> "Vocabulary":
-        """All categories of ``examples``, their commonest addresses, and the values of the other features."""
-        counts = checkpointed(term_counts(examples, [*features, "category"], weight=weight))
+    def of(cls, examples: DataFrame, features: Sequence[str], weight: str | None = None) -> "Vocabulary":
+        """All categories of ``examples``, and up to ``MAX_TERMS`` values of each feature."""
+        mentions = examples.unpivot([weight] if weight else [], [*features, "category"], "feature", "term")
+        counts = checkpointed(counted(mentions, "feature", "term", weight=weight))
         order = [F.desc("incidents"), "term"]
         categories = collect_classes(counts.where(F.col("feature") == "category").orderBy(*order))
-        ranked = first_of_each(counts, ["feature"], order, max(MAX_TERMS, max_addresses), "rank")
-        kept = ranked.where((F.col("feature") != "address") | (F.col("rank") <= max_addresses))
-        rows = sorted(kept.select("rank", "feature", "term").collect())
+        ranked = first_of_each(counts.dropna(), ["feature"], order, MAX_TERMS, "rank")
+        rows = sorted(ranked.select("rank", "feature", "term").collect())
         terms = {feature: [row.term for row in rows if row.feature == feature] for feature in features}
         return cls(terms, [row.term for row in categories])
 
@@ -87,14 +86,12 @@ class Vocabulary:
 class TrainingCells:
     """Examples reduced to weighted cells: slots, ``class_no`` and the number of ``incidents``."""
 
-    def __init__(
-        self, examples: DataFrame, features: Sequence[str], max_addresses: int = MAX_TERMS, weight: str | None = None
-    ):
-        self.vocabulary = Vocabulary.of(examples, features, max_addresses, weight)
+    def __init__(self, examples: DataFrame, features: Sequence[str], weight: str | None = None):
+        self.vocabulary = Vocabulary.of(examples, features, weight)
         categories = self.vocabulary.categories
         class_no = class_number(constant(categories, "array<string>"), "category", len(categories))
         slotted = self.vocabulary.with_slots(examples).select("*", class_no)
-        self.cells = checkpointed(tally(slotted, *self.vocabulary.slots, "class_no", weight=weight))
+        self.cells = checkpointed(counted(slotted, *self.vocabulary.slots, "class_no", weight=weight))
         self.count, self.incidents = self.cells.agg(F.count("*"), F.sum("incidents")).first()
 
 

@@ -9,7 +9,7 @@ from beatbook.core.frames import checkpointed, local_table
 from beatbook.functions.constants import constant
 from beatbook.functions.places import is_located
 from beatbook.models.training import laid_out
-from beatbook.operators.counting import tally
+from beatbook.operators.counting import counted
 from beatbook.operators.splits import SEED
 
 CLUSTERS = 10
@@ -25,7 +25,7 @@ def location_clusters(incidents: DataFrame, clusters: int = CLUSTERS, seed: int
 
     Distinct points are clustered with their counts as weights, so a hot address is a single row.
     """
-    points = checkpointed(tally(incidents.where(is_located()), "x", "y"))
+    points = checkpointed(counted(incidents.where(is_located()), "x", "y"))
     count = points.count()
     if count <= clusters:
         centres = [(point.x, point.y) for point in points.collect()]

@@ -19,11 +19,14 @@ from beatbook.functions.features import FEATURE_CODES, PLACE_FEATURES
 from beatbook.functions.measures import spread
 from beatbook.models.categorical import Classifier, TrainingCells
 from beatbook.models.training import class_number, collect_classes, laid_out
-from beatbook.operators.counting import tally
+from beatbook.operators.counting import counted
 
 PENALTY = 1.0
 SWEEP_PENALTIES = tuple(float(f"1e{power}") for power in range(-5, 6))
 
+# The addresses that get weights of their own in the one-hot model; the others share those of their pools.
+OWN_ADDRESSES = 500
+
 # Weakly penalised fits settle on their answers long before their last digits, and may stop there.
 ANSWER_TOLERANCE = 1e-4
 
@@ -40,13 +43,13 @@ class ScaledCodes:
     """Encoded records ready for any number of fits: equal ones merged, codes scaled to unit variance."""
 
     def __init__(self, records: DataFrame, tasks: int = GRADIENT_TASKS):
-        self.label_counts = dict(collect_classes(tally(records, "label").orderBy("label")))
+        self.label_counts = dict(collect_classes(counted(records, "label").orderBy("label")))
         self.labels = list(self.label_counts)
         moments = [F.struct(F.avg(code), spread(code)) for code in FEATURE_CODES]
         self.means, stdevs = zip(*records.agg(*moments).first())
         self.scales = [1 / stdev if stdev else 0.0 for stdev in stdevs]
 
-        cells = checkpointed(tally(records, *FEATURE_CODES, "label"))
+        cells = checkpointed(counted(records, *FEATURE_CODES, "label"))
         class_no = class_number(self.label_list(), "label", len(self.labels))
         rows = _training_rows(cells, cells.count(), tasks)
         self.rows = checkpointed(rows.select(self.vector(), class_no, "incidents"))

@@ -1,0 +1,46 @@
+"""Pooling addresses, so that a model of fixed size learns from any number of them."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from beatbook.core.frames import checkpointed, staged
+from beatbook.core.joins import lookup
+from beatbook.functions.constants import constant
+from beatbook.functions.measures import commonest
+from beatbook.models.training import collect_classes
+from beatbook.operators.counting import counted, summed
+
+POOL_SCHEMA = "address string, pool string"
+
+# Fewer incidents than this say too little about an address.
+MIN_POOLED_INCIDENTS = 10
+
+
+def address_pools(examples: DataFrame, own_addresses: int, min_incidents: int = MIN_POOLED_INCIDENTS) -> DataFrame:
+    """The ``pool`` of each training ``address``.
+
+    The ``own_addresses`` busiest are pools of their own. Every other one joins the pool of the
+    category that it has most in excess of the city's mix, unless it is too rare to tell. Such a
+    pool is named like '"Theft" places'; no tidied address has quotes.
+    """
+    counts = checkpointed(counted(examples, "address", "category"))
+    city = dict(collect_classes(summed(counts, "category")))
+    total = sum(city.values())
+    shares = constant({category: incidents / total for category, incidents in city.items()}, "map<string, double>")
+
+    expected = F.sum("incidents").over(Window.partitionBy("address")) * F.element_at(shares, F.col("category"))
+    addresses = (
+        counts.withColumn("excess", F.col("incidents") - expected)
+        .groupBy("address")
+        .agg(F.sum("incidents").alias("incidents"), commonest("category", "excess").alias("typical"))
+    )
+    busiest = summed(counts, "address").orderBy(F.desc("incidents"), "address").limit(own_addresses)
+    own_pools = F.broadcast(busiest.select("address", F.col("address").alias("own_pool")))
+    shared_pool = F.when(F.col("incidents") >= min_incidents, F.format_string('"%s" places', "typical"))
+    pools = addresses.join(own_pools, "address", "left").withColumn("pool", F.coalesce("own_pool", shared_pool))
+    return checkpointed(pools.select("address", "pool").dropna())
+
+
+def pooled(rows: DataFrame, pools: DataFrame) -> DataFrame:
+    """Replace each ``address`` by its pool, and rare or unknown ones by null."""
+    return staged(lookup(rows, pools, ["address"]).drop("address").withColumnRenamed("pool", "address"))

@@ -21,8 +21,8 @@ FOREST_DEPTH = 15
 FEATURES_PER_SPLIT = 2
 CANDIDATE_DEPTHS = (2, 5, 10, 15, 30)
 
-# Every node costs MLlib a histogram of all addresses by all categories, so the rarer ones are pooled.
-TREE_ADDRESSES = 63
+# Every node costs MLlib a histogram of all values by all categories, so few addresses stay unpooled.
+OWN_ADDRESSES = 20
 
 # A single tree is grown by up to this many tasks even when one could hold its cells.
 SPLIT_SEARCH_TASKS = 8

@@ -24,16 +24,18 @@ def tidied(frame: DataFrame) -> DataFrame:
     return with_computed(frame, texts).select(frame.columns) if texts else frame
 
 
-def tally(frame: DataFrame, *keys: str | Column, weight: str | None = None) -> DataFrame:
-    """One row per combination of ``keys``, text tidied, with its count as ``incidents``.
+def counted(frame: DataFrame, *keys: str | Column, weight: str | None = None) -> DataFrame:
+    """One row per combination of ``keys``, with its count as ``incidents``.
 
     Null is a value of its own. With ``weight``, a row counts as much as that column says.
     """
-    spellings = frame.groupBy(*keys).agg((F.sum(weight) if weight else F.count("*")).alias("incidents"))
-    names = spellings.columns[:-1]
-    if FREE_TEXT_COLUMNS.isdisjoint(names):
-        return spellings
-    return summed(tidied(spellings), *names)
+    return frame.groupBy(*keys).agg((F.sum(weight) if weight else F.count("*")).alias("incidents"))
+
+
+def tally(frame: DataFrame, *keys: str | Column, weight: str | None = None) -> DataFrame:
+    """Like :func:`counted`, by the tidied text of the keys."""
+    spellings = counted(frame, *keys, weight=weight)
+    return summed(tidied(spellings), *spellings.columns[:-1])
 
 
 def summed(counts: DataFrame, *keys: str | Column, name: str = "incidents") -> DataFrame:

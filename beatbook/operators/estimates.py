@@ -8,16 +8,10 @@ from pyspark.sql import functions as F
 
 from beatbook.core.frames import checkpointed, staged
 from beatbook.functions.places import has_finite_point
-from beatbook.operators.counting import tally, tidied, with_total
-from beatbook.operators.itemsets import (
-    BASKET_FIELDS,
-    BASKET_SOURCES,
-    MIN_SUPPORT,
-    frequent_itemsets,
-    is_frequent,
-    weighted_baskets,
-)
+from beatbook.operators.counting import counted, tidied, with_total
+from beatbook.operators.itemsets import BASKET_FIELDS, MIN_SUPPORT, frequent_itemsets, is_frequent, weighted_baskets
 from beatbook.operators.splits import draw
+from beatbook.sources.tables import COUNTED_FIELDS
 
 PERCENTILES = (1, 25, 50, 75, 99)
 
@@ -49,7 +43,7 @@ def heavy_addresses(incidents: DataFrame, min_share: float = 0.002) -> DataFrame
     summary = addresses.freqItems(["address"], min_share / 2)
     candidates = summary.select(F.explode(summary.columns[0]).alias("candidate"))
     marked = addresses.join(F.broadcast(candidates), F.col("address") == F.col("candidate"), "left")
-    counts = with_total(checkpointed(tally(marked, "candidate"))).dropna()
+    counts = with_total(checkpointed(counted(marked, "candidate"))).dropna()
     return counts.where(is_frequent(F.col("incidents"), F.col("total"), min_share)).toDF("address", "estimate", "total")
 
 
@@ -64,7 +58,7 @@ def itemset_preview(
     needed = (len(BASKET_FIELDS) - math.log(risk)) / (2 * margin**2)
     total = incidents.count()
     if total > needed:
-        incidents = staged(incidents.where(draw("incident_id") < needed / total).select(*BASKET_SOURCES))
+        incidents = staged(incidents.where(draw("incident_id") < needed / total).select(*COUNTED_FIELDS))
     itemsets = frequent_itemsets(weighted_baskets(incidents, min_support), min_support)
     return itemsets.select("items", (F.col("freq") / F.col("total")).alias("support"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.measures import PROBABILITY_FLOOR, entry_at, leader, log_loss, sum_where
-from beatbook.operators.counting import summed, tally
+from beatbook.operators.counting import counted, summed, tally
 from beatbook.operators.dictionaries import CodeBook
 from beatbook.sources.reports import match_line
 
@@ -127,7 +127,7 @@ def compare_pairs(log: DataFrame) -> DataFrame:
         lambda own: own.withField("prediction", F.array_position(F.col("answers.prediction"), own["prediction"])),
     )
     pairs = (
-        tally(cases, pattern.alias("pattern"))
+        counted(cases, pattern.alias("pattern"))
         .select("*", F.posexplode("pattern").alias("place", "a"))
         .withColumn("b", F.explode(F.slice("pattern", F.col("place") + 2, F.size("pattern"))))
     )

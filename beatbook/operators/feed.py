@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from beatbook.core.folders import child
 from beatbook.core.frames import local_table
 from beatbook.core.ranking import first_of_each
-from beatbook.sources.tables import INCIDENT_FIELDS, SCHEMAS
+from beatbook.sources.tables import INCIDENT_FIELDS, SCHEMAS, schema_of
 from beatbook.sources.versioned import KeyedTable
 
 
@@ -27,10 +27,12 @@ def new_reports(feed: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 class IncidentStates:
-    """The saved state of each incident, with the message that decided it."""
+    """The saved ``fields`` of each incident, with the message that decided them."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.table = KeyedTable(spark, location, SCHEMAS["incident_feed"], ["incident_id"])
+    def __init__(self, spark: SparkSession, location: str, fields: Sequence[str] = INCIDENT_FIELDS):
+        self.fields = list(fields)
+        schema = schema_of("incident_feed", ["message_id", "incident_id", "kind", "sent_at", *fields])
+        self.table = KeyedTable(spark, location, schema, ["incident_id"])
 
     def load(self, incidents: DataFrame) -> None:
         """Start from stored incidents, which any message overrides. Does nothing the second time."""
@@ -38,23 +40,30 @@ class IncidentStates:
         self.table.load(no_messages.unionByName(incidents, allowMissingColumns=True))
 
     def merge(self, feed: DataFrame) -> None:
-        """Save each incident's latest message in ``feed``, unless one as late is saved already."""
+        """Save each incident's latest message in ``feed``, unless one as late is saved already.
+
+        The saved states are first cut down to the feed's incidents, so a small feed shuffles few of them.
+        """
         latest = first_of_each(feed, ["incident_id"], [F.desc("sent_at"), F.desc("message_id")], 1, "age")
         sequence = F.struct("sent_at", "message_id")
-        decided = self.table.read().where(F.col("message_id").isNotNull())
-        decided = decided.select(F.col("incident_id").alias("decided_id"), sequence.alias("decided_by"))
+        decided = (
+            self.table.read()
+            .where(F.col("message_id").isNotNull())
+            .join(feed.select("incident_id").distinct(), "incident_id", "left_semi")
+            .select(F.col("incident_id").alias("decided_id"), sequence.alias("decided_by"))
+        )
         is_outdated = (F.col("incident_id") == F.col("decided_id")) & (sequence <= F.col("decided_by"))
         self.table.upsert(latest.join(decided, is_outdated, "left_anti"))
 
     def incidents(self) -> DataFrame:
         """The current incidents with their deciding ``message_id``, null for those that had no message."""
-        return self.table.read().where(is_live()).select("incident_id", *INCIDENT_FIELDS, "message_id")
+        return self.table.read().where(is_live()).select("incident_id", *self.fields, "message_id")
 
 
 class FeedCounts:
     """Saved counts of the current incidents, corrected by what each delivery changes.
 
-    ``count`` tallies incidents that carry a ``weight``, by ``keys``. A changed incident is counted
+    ``count`` tallies the ``fields`` of incidents by ``keys`` and ``weight``. A changed incident counts
     with weight -1 in its old state and +1 in its new one, so nothing is ever recounted.
 
     The counts carry the version of the states that they reflect. If a run stops between saving
@@ -65,13 +74,14 @@ class FeedCounts:
         self,
         spark: SparkSession,
         folder: str,
+        fields: Sequence[str],
         keys: Sequence[str],
         count: Callable[[DataFrame], DataFrame],
         stored: DataFrame | None = None,
     ):
         schema = ", ".join([*(f"{key} string" for key in keys), "incidents bigint"])
         self.counts = KeyedTable(spark, child(folder, "counts"), schema, keys, keep=F.col("incidents") > 0)
-        self._states = IncidentStates(spark, child(folder, "states"))
+        self._states = IncidentStates(spark, child(folder, "states"), fields)
         self._count = count
         self._stored = stored
 
@@ -84,15 +94,14 @@ class FeedCounts:
         self.counts.add(self._count(self._moves(counted, latest)), "incidents", latest)
 
     def _moves(self, after: int, until: int) -> DataFrame:
+        def weighted(states: DataFrame, weight: int) -> DataFrame:
+            return states.select(*self._states.fields, F.lit(weight).alias("weight"))
+
         new = self._states.table.changes(after, until)
         changed_ids = new.select("incident_id")
         old = self._states.table.read(after).join(changed_ids, "incident_id", "left_semi")
-        moves = _weighted(new.where(is_live()), 1).union(_weighted(old.where(is_live()), -1))
+        moves = weighted(new.where(is_live()), 1).union(weighted(old.where(is_live()), -1))
         if self._stored is None:
             return moves
         first_changed = changed_ids.join(old, "incident_id", "left_anti")
-        return moves.union(_weighted(self._stored.join(first_changed, "incident_id", "left_semi"), -1))
-
-
-def _weighted(states: DataFrame, weight: int) -> DataFrame:
-    return states.select(*INCIDENT_FIELDS, F.lit(weight).alias("weight"))
+        return moves.union(weighted(self._stored.join(first_changed, "incident_id", "left_semi"), -1))

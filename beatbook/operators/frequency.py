@@ -10,7 +10,7 @@ from beatbook.core.frames import local_table
 from beatbook.core.ranking import first_of_each, first_overall, numbered
 from beatbook.functions.clock import WEEKDAYS, bin_label, first_hour_of_bin
 from beatbook.functions.places import has_finite_point
-from beatbook.operators.counting import summed, tally
+from beatbook.operators.counting import counted, summed, tally
 
 TOP_POINTS = 25
 HOUR_BIN_WIDTHS = (1, 2, 3)
@@ -32,7 +32,7 @@ def weekday_frequency(incidents: DataFrame) -> DataFrame:
 
 def hour_bin_frequency(incidents: DataFrame, widths: Sequence[int] = HOUR_BIN_WIDTHS) -> DataFrame:
     """Counts per occupied bin of the day, for each bin ``width`` in hours, from one count by hour."""
-    hours = tally(incidents, F.hour("ts").alias("hour")).dropna()
+    hours = counted(incidents, F.hour("ts").alias("hour")).dropna()
     bins = []
     for width in widths:
         start = first_hour_of_bin(F.col("hour"), width)

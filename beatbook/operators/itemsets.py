@@ -17,11 +17,10 @@ from beatbook.core.frames import across_cores, checkpointed
 from beatbook.core.joins import lookup, size_in_bytes
 from beatbook.functions.features import feature_columns
 from beatbook.functions.text import word_set
-from beatbook.operators.counting import summed, tidied, with_total
+from beatbook.operators.counting import counted, summed, tidied, with_total
 
 MIN_SUPPORT = 0.015
 BASKET_FIELDS = ("hour", "category", "day_of_week", "pd_district", "resolution", "address")
-BASKET_SOURCES = ("ts", *BASKET_FIELDS[1:])
 
 # Baskets with more frequent items than this have too many subsets to list, and go to FP-growth.
 MAX_LISTED_ITEMS = 12
@@ -62,7 +61,7 @@ def weighted_baskets(
     for name in fields:
         found = lookup(rows, spellings.toDF(name, "term"), [name], spelling_bytes)
         rows = found.drop(name).withColumnRenamed("term", name)
-    counts = rows.groupBy(*by, *fields).agg(F.count("*").alias("incidents"))
+    counts = counted(rows, *by, *fields)
     baskets = tidied(counts.select(*by, basket(fields, tagged).alias("items"), "incidents"))
     return checkpointed(summed(baskets, *by, "items"))
 
@@ -90,7 +89,7 @@ def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
 
 def word_itemsets(incidents: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """The frequent sets of words, ``items`` and ``freq``, among the descriptions that have a word."""
-    descriptions = incidents.groupBy("descript").agg(F.count("*").alias("incidents"))
+    descriptions = counted(incidents, "descript")
     worded = checkpointed(summed(descriptions, word_set(F.col("descript")).alias("items"))).where(F.size("items") > 0)
     total = summed(worded).first()[0]
 
@@ -119,8 +118,7 @@ def grown_itemsets(baskets: DataFrame, total: int, min_support: float) -> DataFr
 def _common_spellings(rows: DataFrame, min_support: float, fields: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Each raw ``spelling`` whose tidied ``term`` may be frequent, in whatever fields it stands."""
     mentions = rows.unpivot(list(by), list(fields), "field", "spelling")
-    counts = mentions.groupBy(*by, "spelling").agg(F.count("*").alias("incidents"))
-    counts = checkpointed(tidied(counts.withColumn("term", F.col("spelling"))))
+    counts = checkpointed(tidied(counted(mentions, *by, "spelling").withColumn("term", F.col("spelling"))))
     # Rows that lack a group form one of their own; a struct of nulls is a key like any other.
     group = ["_group"] if by else []
     totals = with_total(counts.withColumn("_group", F.struct(*by)) if by else counts, group).dropna(subset="term")

@@ -1,14 +1,17 @@
 """Where incidents happen: streets, crossings, map cells and hotspot regions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.core.components import component_roots
 from beatbook.core.frames import checkpointed
 from beatbook.core.joins import with_group_values
+from beatbook.core.ranking import numbered
 from beatbook.functions.measures import commonest
 from beatbook.functions.places import CELLS_PER_DEGREE, grid_cell, is_located, streets
-from beatbook.operators.counting import summed, tally
+from beatbook.operators.counting import counted, summed, tally
 
 # A cell's id holds cell_x above cell_y, which is raised to be positive, so ids sort like cells.
 CELL_Y_BITS = 32
@@ -30,6 +33,37 @@ def crossing_frequency(incidents: DataFrame) -> DataFrame:
     return _with_top_category(counts, "street_a", "street_b")
 
 
+def district_conflicts(incidents: DataFrame) -> DataFrame:
+    """The addresses that are filed under several districts, with the usual one and the incidents filed elsewhere."""
+    counts = tally(incidents, "address", "pd_district").dropna()
+    addresses = counts.groupBy("address").agg(
+        F.count("*").alias("districts"),
+        commonest("pd_district").alias("usual_district"),
+        F.sum("incidents").alias("incidents"),
+        (F.sum("incidents") - F.max("incidents")).alias("elsewhere"),
+    )
+    return addresses.where(F.col("districts") > 1)
+
+
+def address_concentration(incidents: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 100)) -> DataFrame:
+    """How many of the busiest ``addresses`` it takes to cover each ``pct`` of the incidents.
+
+    ``least_incidents`` is the count of the last one taken. Addresses with equal counts are ranked
+    as one tier, of which there are at most about the square root of twice the number of incidents.
+    """
+    tiers = tally(incidents, "address").dropna().groupBy("incidents").agg(F.count("*").alias("addresses"))
+    tiers, order = tiers.withColumn("covered", F.col("incidents") * F.col("addresses")), [F.desc("incidents")]
+    ranked = numbered(numbered(tiers, order, "busier", size="addresses"), order, "covered_before", size="covered")
+    wanted = F.ceil(F.col("pct") * ranked.agg(F.sum("covered").cast("decimal(20, 0)")).scalar() / 100).cast("bigint")
+    missing = wanted - F.col("covered_before")
+    goals = ranked.withColumn("pct", F.explode(F.lit(list(percents)))).withColumn("missing", missing)
+    return goals.where(F.col("missing").between(1, F.col("covered"))).select(
+        "pct",
+        (F.col("busier") + F.ceil(F.col("missing") / F.col("incidents"))).alias("addresses"),
+        F.col("incidents").alias("least_incidents"),
+    )
+
+
 def grid_hotspots(incidents: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
     """Per occupied cell: its count, the count ``nearby`` with its eight neighbours, and its top category."""
     counts = tally(incidents.where(is_located()), *grid_cell(cells_per_degree), "category")
@@ -53,7 +87,7 @@ def hotspot_regions(incidents: DataFrame, cells_per_degree: int = CELLS_PER_DEGR
     A region is named after its least cell. Unbroken runs of cells within a map column are merged
     first, which leaves a much smaller graph of runs that touch runs in the next column.
     """
-    occupied = checkpointed(tally(incidents.where(is_located()), *grid_cell(cells_per_degree)))
+    occupied = checkpointed(counted(incidents.where(is_located()), *grid_cell(cells_per_degree)))
     busy = occupied.where(F.col("incidents") >= occupied.agg(F.avg("incidents")).scalar())
 
     column = Window.partitionBy("cell_x").orderBy("cell_y")

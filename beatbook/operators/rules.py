@@ -16,7 +16,7 @@ from beatbook.core.frames import checkpointed, staged
 from beatbook.core.joins import lookup
 from beatbook.functions.measures import sum_where
 from beatbook.functions.text import has_text
-from beatbook.operators.counting import summed, tally, tidied
+from beatbook.operators.counting import counted, summed, tidied
 from beatbook.operators.dictionaries import feature_values
 from beatbook.operators.itemsets import (
     BASKET_FIELDS,
@@ -134,7 +134,7 @@ def co_reported_categories(incidents: DataFrame) -> DataFrame:
     """
     reports = tidied(incidents.select("ts", "address", "category")).dropna()
     occurrences = reports.groupBy("ts", "address").agg(F.sort_array(F.collect_set("category")).alias("items"))
-    kinds = checkpointed(tally(occurrences, "items"))
+    kinds = checkpointed(counted(occurrences, "items"))
 
     members = kinds.withColumn("category", F.explode("items"))
     singles = summed(members, "category", name="occurrences")

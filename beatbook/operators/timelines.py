@@ -7,7 +7,7 @@ from beatbook.core.frames import checkpointed, staged
 from beatbook.core.joins import hot_keys, salted_join
 from beatbook.functions.clock import MICROS_PER_SECOND, clock_micros, hour_token, weekday_name
 from beatbook.functions.text import tidy
-from beatbook.operators.counting import tally, tidied
+from beatbook.operators.counting import counted, tally, tidied
 
 WEEK_MICROS = 168 * 3600 * MICROS_PER_SECOND
 
@@ -73,7 +73,7 @@ def repeat_intervals(incidents: DataFrame) -> DataFrame:
     hot = F.broadcast(hot_keys(visits, ["address"]))
     ordinary, crowded = (visits.join(hot, "address", how) for how in ("left_anti", "left_semi"))
 
-    moments = checkpointed(crowded.groupBy("address", "at").agg(F.count("*").alias("incidents")))
+    moments = checkpointed(counted(crowded, "address", "at"))
     answers = _looking_back(ordinary.withColumn("incidents", F.lit(1)), "address").unionByName(
         salted_join(crowded, _week_by_week(moments), ["address", "at"])
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from beatbook.core.frames import across_cores
 from beatbook.jobs import describe
 from beatbook.operators import estimates, itemsets, rules
+from beatbook.operators.dictionaries import feature_values
 from beatbook.plans.running import run_job
 from beatbook.sources.tables import load
 
@@ -20,6 +21,12 @@ def association_rules(spark: SparkSession, warehouse: str) -> DataFrame:
     return rules.mine_rules(load(spark, warehouse, "incidents"))
 
 
+def incident_baskets(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each incident's basket of items, to trace a rule back to the incidents behind it."""
+    values = feature_values(across_cores(load(spark, warehouse, "incidents")), itemsets.BASKET_FIELDS, "incident_id")
+    return values.select("incident_id", itemsets.basket().alias("items"))
+
+
 def frequent_itemsets(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every frequent combination of hour, category, weekday, district, resolution and address."""
     found = itemsets.frequent_itemsets(itemsets.weighted_baskets(load(spark, warehouse, "incidents")))

@@ -33,6 +33,16 @@ def crossing_frequency(spark: SparkSession, warehouse: str) -> DataFrame:
     return places.crossing_frequency(load(spark, warehouse, "incidents"))
 
 
+def address_concentration(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How few addresses account for a tenth, a quarter, half and more of all incidents."""
+    return places.address_concentration(load(spark, warehouse, "incidents"))
+
+
+def address_district_conflicts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Addresses that are filed under more than one district: border streets, or errors that blur district reports."""
+    return places.district_conflicts(load(spark, warehouse, "incidents"))
+
+
 def address_repeat_intervals(spark: SparkSession, warehouse: str) -> DataFrame:
     """For each incident, how recently and how often its address had trouble before."""
     return timelines.repeat_intervals(across_cores(load(spark, warehouse, "incidents")))

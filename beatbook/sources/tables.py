@@ -1,5 +1,7 @@
 """The Parquet tables of the incident warehouse, read whole or as streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -7,6 +9,7 @@ from beatbook.core.folders import child, is_file
 
 TEXT_FIELDS = ("category", "descript", "day_of_week", "pd_district", "resolution", "address")
 INCIDENT_FIELDS = ("ts", *TEXT_FIELDS, "x", "y")
+COUNTED_FIELDS = ("ts", "category", "day_of_week", "pd_district", "resolution", "address")
 INCIDENT_SCHEMA = (
     "ts timestamp_ntz, category string, descript string, day_of_week string, pd_district string, "
     "resolution string, address string, x double, y double"
@@ -32,6 +35,11 @@ SCHEMAS = {
 BYTES_PER_BATCH = 256 << 30
 
 
+def schema_of(table: str, columns: Sequence[str]) -> str:
+    """The schema of some ``columns`` of ``table``."""
+    return ", ".join(field for field in SCHEMAS[table].split(", ") if field.split()[0] in columns)
+
+
 def table_path(warehouse: str, table: str) -> str:
     """Where a warehouse folder keeps ``table``, as one file or a folder of files."""
     return child(warehouse, f"{table}.parquet")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatbook.core.folders import child, matching, write_file
-from beatbook.core.frames import local_table
+from beatbook.core.frames import local_table, staged
 
 COMMIT_MARKER = "_COMMITTED"
 CHANGES_PER_SNAPSHOT = 16
@@ -99,9 +99,9 @@ class KeyedTable:
     def add(self, increments: DataFrame, count: str, version: int) -> None:
         """Upsert the keys in ``increments``, with their ``count`` added to the saved one."""
         key = F.struct(*self.keys)
-        saved = self.read().select(key.alias("_key"), F.col(count).alias("_saved"))
-        changed = increments.where(F.col(count) != 0).join(saved, key == F.col("_key"), "left")
-        self.upsert(changed.withColumn(count, F.col(count) + F.coalesce("_saved", F.lit(0))), version)
+        changed = staged(increments.where(F.col(count) != 0))
+        saved = self.read().join(changed.select(key.alias("_changed")), key == F.col("_changed"), "left_semi")
+        self.upsert(saved.unionByName(changed).groupBy(*self.keys).agg(F.sum(count).alias(count)), version)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""

@@ -69,7 +69,7 @@ def stream_top_points(spark: SparkSession, feed: str, output: str, limit: int =
 def stream_resolutions(spark: SparkSession, feed: str, output: str) -> StreamJob:
     """Keep ``counts`` of live incidents by district and resolution, through amendments and withdrawals."""
     keys = ["pd_district", "resolution"]
-    tracked = FeedCounts(spark, output, keys, lambda incidents: tally(incidents, *keys, weight="weight"))
+    tracked = FeedCounts(spark, output, keys, keys, lambda incidents: tally(incidents, *keys, weight="weight"))
     messages = stream_table(spark, feed, "incident_feed")
     return StreamJob(messages, output, lambda batch, _: tracked.apply(batch), tracked.counts.read, stateful=False)
 

@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from beatbook.core.frames import local_table
 from beatbook.functions.features import PLACE_FEATURES
 from beatbook.jobs import classifiers, comparison, saved_models, tree_tools
 from beatbook.models import training, trees
 from beatbook.models.categorical import TrainingCells
+from beatbook.models.pooling import address_pools
 from beatbook.models.tree_export import tree_nodes
 from beatbook.operators.dictionaries import feature_values
 from beatbook.operators.splits import random_split
@@ -128,6 +130,22 @@ def test_comparison_on_the_latest_year(spark, warehouse, output):
         assert figures[model]["error_rate"] == pytest.approx(1 - accuracy(table, model))
 
 
+def test_comparison_numbers_values_from_earlier_years_only(spark, awkward_warehouse, output):
+    examples = examples_of(awkward_warehouse, [*PLACE, "year"])
+    is_latest = examples.year == examples.year.max()
+    codes = examples[PLACE].copy()
+    for name in PLACE:
+        known = {term: code for code, term in enumerate(sorted(set(examples[name][~is_latest])))}
+        codes[name] = examples[name].map(known).fillna(len(known))
+    classes = codes[~is_latest].groupby(examples.category)
+    stdevs = classes.std()[(classes.nunique() > 1).all(axis=1)]
+    z = (codes[is_latest].to_numpy()[:, None] - classes.mean().loc[stdevs.index].to_numpy()) / stdevs.to_numpy()
+    likeliest = stdevs.index[(z * z / 2 + np.log(stdevs.to_numpy())).sum(axis=2).argmin(axis=1)]
+
+    result = comparison.compare_classifiers(spark, table_path(awkward_warehouse, "incidents"), output)
+    assert list(answers(result, examples[is_latest], *comparison.ANSWER_COLUMNS).by_bayes) == list(likeliest)
+
+
 def test_comparison_needs_an_earlier_year(spark, tmp_path, output):
     warehouse = write_warehouse(tmp_path / "in", incidents=[incident(number, "THEFT", "A ST") for number in range(5)])
     assert comparison.compare_classifiers(spark, table_path(warehouse, "incidents"), output).isEmpty()
@@ -161,10 +179,19 @@ def test_dumped_tree_replays(spark, request, data, output):
     assert report_lines(output, "text") == text("T")
 
 
+def test_addresses_are_pooled_by_their_most_excessive_category(spark):
+    mixes = {"Hot": (90, 10), "Shop": (10, 0), "Bar": (7, 3), "Inn": (6, 6), "Lane": (0, 9)}
+    rows = [(address, name) for address, (thefts, brawls) in mixes.items() for name in "T" * thefts + "B" * brawls]
+    pools = address_pools(local_table(spark, rows, "address string, category string"), own_addresses=1)
+    assert dict(rows_of(pools)) == {"Hot": "Hot", "Shop": '"T" places', "Bar": '"B" places', "Inn": '"B" places'}
+
+
 def test_tree_with_pooled_addresses_replays(spark, awkward_warehouse, output):
-    saved_models.train_model(spark, table_path(awkward_warehouse, "incidents"), output, max_addresses=3)
+    saved_models.train_model(spark, table_path(awkward_warehouse, "incidents"), output, own_addresses=3)
     nodes = {row.node_path: row for row in tree_nodes(spark, output).collect()}
-    assert replay(nodes, examples_of(awkward_warehouse, PLACE))[0] == len(nodes)
+    examples = examples_of(awkward_warehouse, PLACE)
+    examples.address = examples.address.map(dict(rows_of(spark.read.parquet(f"{output}/address_pools"))))
+    assert examples.address.isna().any() and replay(nodes, examples)[0] == len(nodes)
 
 
 @pytest.mark.parametrize("kind", saved_models.KINDS)
@@ -218,7 +245,6 @@ def test_held_out_incidents_stay_out_of_the_fit(spark, tmp_path, name):
         "decision_tree_job",
         "random_forest_job",
         "one_hot_logistic_regression",
-        "classifier_comparison",
         "tree_depth_cross_validation",
         "logistic_sweep_job",
     ],
