@@ -21,7 +21,7 @@ def decision_tree(spark: SparkSession, exports: str, output: str, max_depth: int
 
     Writes ``predictions`` for all records, and a match ``report`` of the held-out ones.
     """
-    examples, lines = export_examples(read_exports(spark, exports), output, CALENDAR_FEATURES)
+    examples, lines = export_examples(read_exports(spark, exports), CALENDAR_FEATURES, output)
     split, watch = random_split(examples, "line_id"), Stopwatch()
     with watch.timing("training"):
         tree = trees.fit_tree(TrainingCells(_training(split), CALENDAR_FEATURES), max_depth)
@@ -47,7 +47,7 @@ def random_forest(
     Writes ``predictions`` and a match ``report``. The accuracy is training accuracy and flatters
     the forest; :func:`validate_forest` measures it on incidents that it has not seen.
     """
-    examples, lines = export_examples(read_exports(spark, exports), output, PLACE_FEATURES)
+    examples, lines = export_examples(read_exports(spark, exports), PLACE_FEATURES, output)
     watch = Stopwatch()
     with watch.timing("training"):
         examples = pooled(examples, address_pools(examples, own_addresses))

@@ -14,8 +14,7 @@ from beatbook.operators.counting import tidied
 from beatbook.operators.itemsets import MIN_SUPPORT, frequent_itemsets, weighted_baskets
 from beatbook.operators.rules import MIN_RULE_ITEMS, association_rules
 from beatbook.sources import reports
-from beatbook.sources.exports import DROPPED, MALFORMED
-from beatbook.sources.quarantine import accepted, quarantine
+from beatbook.sources.quarantine import accepted
 from beatbook.sources.tables import COUNTED_FIELDS, INCIDENT_FIELDS
 
 
@@ -26,14 +25,9 @@ def ingest(spark: SparkSession, exports: str, output: str) -> DataFrame:
     """
     parsed = read_exports(spark, exports)
     records = tidied(accepted(parsed).select("line_id", *INCIDENT_FIELDS))
-    table, lines = concurrently(
-        spark,
-        [
-            partial(saved, records, child(output, "incidents")),
-            partial(quarantine, parsed, child(output, "quarantine"), MALFORMED, DROPPED),
-        ],
-    )
-    reports.write_summary(spark, output, {"lines": lines})
+    load, set_aside = partial(saved, records, child(output, "incidents")), partial(export_records, parsed, [], output)
+    table, intake = concurrently(spark, [load, set_aside])
+    reports.write_summary(spark, output, {"lines": intake.counts})
     return table
 
 
@@ -42,7 +36,7 @@ def report_frequencies(spark: SparkSession, exports: str, output: str) -> DataFr
 
     Writes "entry: count" lines under ``reports``, and every point's count as ``address_points``.
     """
-    records, lines = export_records(spark, exports, output, [*COUNTED_FIELDS, "x", "y"])
+    records, lines = export_records(read_exports(spark, exports), [*COUNTED_FIELDS, "x", "y"], output)
     entries = write_frequency_reports(records, output)
     reports.write_summary(spark, output, {"lines": lines})
     return entries
@@ -53,7 +47,7 @@ def report_rules(spark: SparkSession, exports: str, output: str, min_support: fl
 
     Writes the table ``rules`` and the text reports ``confidence_report`` and ``interest_report``.
     """
-    records, lines = export_records(spark, exports, output, COUNTED_FIELDS)
+    records, lines = export_records(read_exports(spark, exports), COUNTED_FIELDS, output)
     rules = write_rule_reports(records, output, min_support)
     reports.write_summary(spark, output, {"lines": lines, "min_support": min_support})
     return rules

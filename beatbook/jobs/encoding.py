@@ -9,15 +9,17 @@ from beatbook.core.folders import child
 from beatbook.core.frames import across_cores, checkpointed, saved
 from beatbook.core.session import concurrently
 from beatbook.functions.features import CODE_COLUMNS, CODED_FEATURES, PLACE_FEATURES
-from beatbook.jobs.intake import export_examples, numeric_records, read_exports
+from beatbook.jobs.intake import export_examples, numeric_records, read_code_book, read_exports
 from beatbook.operators import splits
 from beatbook.operators.counting import feature_counts, term_counts
 from beatbook.operators.dictionaries import CodeBook, build_dictionaries, feature_values
 from beatbook.sources.numeric import label_first_line, numeric_line
-from beatbook.sources.quarantine import ACCEPTED, accepted, quarantine
+from beatbook.sources.quarantine import ACCEPTED, sort_out
 from beatbook.sources.reports import write_report, write_summary
 from beatbook.sources.tables import read_table
 
+MISSING_LABEL, UNKNOWN_LABEL = "missing_label", "unknown_label"
+
 DECODED_COLUMNS = {
     "hour": "hour_token",
     "day": "day_of_week",
@@ -27,11 +29,6 @@ DECODED_COLUMNS = {
 }
 
 
-def read_code_book(spark: SparkSession, code_book: str) -> CodeBook:
-    """Open a saved table of dictionaries."""
-    return CodeBook(read_table(spark, code_book, "code_book"))
-
-
 def encode_exports(spark: SparkSession, exports: str, output: str) -> DataFrame:
     """Turn CSV exports into the numeric dataset, with codes that are the same on every run.
 
@@ -44,7 +41,7 @@ def encode_exports(spark: SparkSession, exports: str, output: str) -> DataFrame:
 def write_dataset(parsed: DataFrame, output: str) -> DataFrame:
     """Encode parsed exports. The lines keep their order, so that later splits of them repeat."""
     spark = parsed.sparkSession
-    examples, lines = export_examples(parsed, output, PLACE_FEATURES)
+    examples, lines = export_examples(parsed, PLACE_FEATURES, output)
     book = CodeBook(saved(build_dictionaries(term_counts(examples, CODED_FEATURES)), child(output, "dictionaries")))
     encoded = book.with_codes(examples, CODED_FEATURES).select("line_id", *CODE_COLUMNS.values())
     records = checkpointed(encoded.orderBy("line_id"))
@@ -68,21 +65,12 @@ def encode_incidents(spark: SparkSession, incidents: str, code_book: str, output
     """
     book = read_code_book(spark, code_book)
     stored = across_cores(read_table(spark, incidents, "incidents"))
-    outcome = F.when(F.isnull("category"), "missing_label").when(F.isnull("label"), "unknown_label").otherwise(ACCEPTED)
-
-    def labelled(*features: str) -> DataFrame:
-        values = feature_values(stored, ["category", *features], "incident_id")
-        return book.with_codes(values, ["category"]).withColumn("outcome", outcome)
-
-    encoded = book.encode(accepted(labelled(*PLACE_FEATURES))).select("incident_id", *CODE_COLUMNS.values())
-    reasons = ("missing_label", "unknown_label")
-    table, counts = concurrently(
-        spark,
-        [
-            partial(saved, encoded, child(output, "encoded")),
-            partial(quarantine, labelled(), child(output, "quarantine"), reasons, columns=["incident_id", "category"]),
-        ],
-    )
+    values = feature_values(stored, CODED_FEATURES, "incident_id")
+    outcome = F.when(F.isnull("category"), MISSING_LABEL).when(F.isnull("label"), UNKNOWN_LABEL).otherwise(ACCEPTED)
+    coded = book.encode(book.with_codes(values, ["category"])).withColumn("outcome", outcome)
+    fields, origin = ["incident_id", *CODE_COLUMNS.values()], ["incident_id", "category"]
+    encoded, counts = sort_out(coded, fields, output, [MISSING_LABEL, UNKNOWN_LABEL], origin)
+    table = saved(encoded, child(output, "encoded"))
     write_summary(spark, output, {"incidents": counts})
     return table
 

@@ -1,55 +1,51 @@
-"""The first step of most jobs: parse the input once, and quarantine and count what cannot be used."""
+"""The first step of most jobs: read the input once, and quarantine and count what cannot be used."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.core.folders import child
 from beatbook.core.frames import across_cores, staged
 from beatbook.functions.features import CODE_COLUMNS, PLACE_FEATURES
-from beatbook.operators.dictionaries import feature_values
+from beatbook.operators.dictionaries import CodeBook, feature_values
 from beatbook.sources import exports as export_format
 from beatbook.sources import numeric as numeric_format
 from beatbook.sources.lines import read_lines
-from beatbook.sources.quarantine import ACCEPTED, LINE_COLUMNS, accepted, quarantine
+from beatbook.sources.quarantine import ACCEPTED, LINE_COLUMNS, Intake, sort_out
 from beatbook.sources.tables import read_table
 
 INCOMPLETE = "incomplete"
 
 
-class Intake(NamedTuple):
-    """The usable ``records`` of an input, and its ``lines`` counted by outcome."""
-
-    records: DataFrame
-    lines: dict[str, int]
-
-
 def read_exports(spark: SparkSession, exports: str) -> DataFrame:
     """Every line of the CSV exports, parsed."""
     return export_format.parse_exports(read_lines(spark, exports, "incident_lines"))
 
 
-def export_records(spark: SparkSession, exports: str, output: str, fields: Sequence[str]) -> Intake:
-    """The ``fields`` of the well-formed lines of CSV exports."""
-    return _take_in(read_exports(spark, exports), fields, output, export_format.MALFORMED, export_format.DROPPED)
+def read_code_book(spark: SparkSession, code_book: str) -> CodeBook:
+    """Open a saved table of dictionaries."""
+    return CodeBook(read_table(spark, code_book, "code_book"))
+
 
+def export_records(parsed: DataFrame, fields: Sequence[str], output: str) -> Intake:
+    """The ``fields`` of the well-formed lines of parsed exports."""
+    return sort_out(parsed, fields, output, export_format.MALFORMED)
 
-def export_examples(parsed: DataFrame, output: str, features: Sequence[str]) -> Intake:
+
+def export_examples(parsed: DataFrame, features: Sequence[str], output: str) -> Intake:
     """``line_id``, category and tidied ``features`` of parsed exports. Records that lack one are quarantined too."""
     names = ["category", *features]
     values = feature_values(parsed, names, "outcome", *(name for name in LINE_COLUMNS if name in parsed.columns))
     lacks_value = F.array_contains(F.array(*map(F.isnull, names)), True)
     outcome = F.when((F.col("outcome") == ACCEPTED) & lacks_value, INCOMPLETE).otherwise(F.col("outcome"))
     reasons = (*export_format.MALFORMED, INCOMPLETE)
-    return _take_in(values.withColumn("outcome", outcome), names, output, reasons, export_format.DROPPED)
+    return sort_out(values.withColumn("outcome", outcome), ["line_id", *names], output, reasons)
 
 
 def numeric_records(spark: SparkSession, dataset: str, output: str) -> Intake:
     """``line_id`` and the five codes of the well-formed lines of a numeric dataset."""
     parsed = numeric_format.parse_numeric(read_lines(spark, dataset, "encoded_lines"))
-    return _take_in(parsed, list(CODE_COLUMNS.values()), output, numeric_format.MALFORMED)
+    return sort_out(parsed, ["line_id", *CODE_COLUMNS.values()], output, numeric_format.MALFORMED)
 
 
 def incident_examples(spark: SparkSession, incidents: str, features: Sequence[str]) -> DataFrame:
@@ -62,14 +58,3 @@ def unlabeled_values(spark: SparkSession, unlabeled: str) -> DataFrame:
     """``report_id`` and tidied hour, weekday, district and address of every report that waits for a category."""
     new_reports = across_cores(read_table(spark, unlabeled, "unlabeled_incidents"))
     return feature_values(new_reports, PLACE_FEATURES, "report_id")
-
-
-def _take_in(
-    parsed: DataFrame, fields: Sequence[str], output: str, reasons: Sequence[str], dropped: Sequence[str] = ()
-) -> Intake:
-    """Stage the wanted fields, and the raw text of rejected lines only, so that nothing is parsed twice."""
-    is_rejected = F.col("outcome").isin(*reasons)
-    origin = [F.when(is_rejected, F.col(name)).alias(name) for name in LINE_COLUMNS[1:] if name in parsed.columns]
-    rows = staged(parsed.select("line_id", *origin, "outcome", *fields))
-    lines = quarantine(rows, child(output, "quarantine"), reasons, dropped)
-    return Intake(accepted(rows).select("line_id", *fields), lines)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from beatbook.core.folders import child
 from beatbook.core.frames import saved
-from beatbook.jobs.encoding import read_code_book
+from beatbook.jobs.intake import read_code_book
 from beatbook.operators.evaluation import match_report
 from beatbook.sources import reports
 from beatbook.sources.tables import read_table

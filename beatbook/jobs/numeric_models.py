@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from beatbook.core.folders import child, write_file
 from beatbook.core.frames import saved
-from beatbook.jobs.encoding import read_code_book
 from beatbook.jobs.figures import Stopwatch, scores_by_side
-from beatbook.jobs.intake import numeric_records, unlabeled_values
+from beatbook.jobs.intake import numeric_records, read_code_book, unlabeled_values
 from beatbook.models import gaussian, logistic
 from beatbook.operators.dictionaries import CodeBook
 from beatbook.operators.evaluation import with_category_names
@@ -85,7 +84,7 @@ def naive_bayes(spark: SparkSession, dataset: str, output: str) -> DataFrame:
     """
     records, lines = numeric_records(spark, dataset, output)
     split = exact_split(records, "line_id")
-    model, dropped = _save_gaussian(split.where(~F.col("held_out")), output)
+    model, dropped = _save_gaussian(split.where(~F.col("held_out")), records, output)
     columns = ("line_id", "label", "held_out", "prediction", "log_density", "loss")
     predictions = saved(gaussian.assess_gaussian(split, model).select(*columns), child(output, "predictions"))
     scores = scores_by_side(
@@ -104,7 +103,7 @@ def naive_bayes(spark: SparkSession, dataset: str, output: str) -> DataFrame:
 def train_gaussian(spark: SparkSession, dataset: str, output: str) -> DataFrame:
     """Fit Gaussian naive Bayes on a whole numeric dataset. Writes ``model`` and ``dropped_labels``."""
     records, lines = numeric_records(spark, dataset, output)
-    model, dropped = _save_gaussian(records, output)
+    model, dropped = _save_gaussian(records, records, output)
     reports.write_summary(spark, output, {"lines": lines, "dropped_labels": dropped})
     return model
 
@@ -122,8 +121,9 @@ def gaussian_categories(values: DataFrame, model: DataFrame, book: CodeBook) ->
     return book.decode(gaussian.predict_gaussian(book.encode(values), model), "prediction", "predicted")
 
 
-def _save_gaussian(records: DataFrame, output: str) -> tuple[DataFrame, int]:
-    """Save the model and the labels that it cannot use; return it with the number of those."""
-    model = saved(gaussian.fit_gaussian(records), child(output, "model"))
-    dropped = saved(model.where(~gaussian.is_usable()).select("label", "records"), child(output, "dropped_labels"))
-    return model, dropped.count()
+def _save_gaussian(training: DataFrame, records: DataFrame, output: str) -> tuple[DataFrame, int]:
+    """Save the model, and the labels of ``records`` that it cannot answer; return it with the number of those."""
+    model = saved(gaussian.fit_gaussian(training), child(output, "model"))
+    dropped = records.select("label").distinct().join(model, "label", "left").where(~gaussian.is_usable())
+    listed = dropped.select("label", F.coalesce("records", F.lit(0)).alias("training_records"))
+    return model, saved(listed, child(output, "dropped_labels")).count()

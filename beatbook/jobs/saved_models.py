@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from beatbook.core.folders import child
 from beatbook.core.frames import saved
 from beatbook.functions.features import CODED_FEATURES, FEATURE_CODES, PLACE_FEATURES
-from beatbook.jobs.encoding import read_code_book
-from beatbook.jobs.intake import incident_examples, unlabeled_values
+from beatbook.jobs.intake import incident_examples, read_code_book, unlabeled_values
 from beatbook.models import logistic, trees
 from beatbook.models.categorical import Classifier, TrainingCells
 from beatbook.models.pooling import POOL_SCHEMA, address_pools, pooled

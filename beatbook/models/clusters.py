@@ -13,6 +13,7 @@ from beatbook.operators.counting import counted
 from beatbook.operators.splits import SEED
 
 CLUSTERS = 10
+ASSIGNMENT_TASKS = 4
 
 # Centres are settled once moving them to their means would save less than this share of the cost.
 SETTLED_GAIN = 0.002
@@ -30,7 +31,8 @@ def location_clusters(incidents: DataFrame, clusters: int = CLUSTERS, seed: int
     if count <= clusters:
         centres = [(point.x, point.y) for point in points.collect()]
     else:
-        vectors = laid_out(points, count).select(array_to_vector(F.array("x", "y")).alias("features"), "incidents")
+        rows = laid_out(points, count, ASSIGNMENT_TASKS)
+        vectors = rows.select(array_to_vector(F.array("x", "y")).alias("features"), "incidents")
         fitted = KMeans(k=clusters, weightCol="incidents", seed=seed).fit(vectors)
         centres = [tuple(centre.tolist()) for centre in fitted.clusterCenters()]
     areas = _settled(points, centres, clusters) if centres else []

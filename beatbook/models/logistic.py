@@ -1,6 +1,5 @@
 """Multinomial logistic regression, on codes read as numbers or on one indicator per value."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -35,8 +34,7 @@ ANSWER_TOLERANCE = 1e-4
 WEIGHT_PER_INCIDENT = 2.0**30
 
 # A lone fit is shared among up to this many tasks even when one could hold its rows.
-GRADIENT_TASKS = 4
-ROWS_PER_GRADIENT_TASK = 10_000
+GRADIENT_TASKS = 5
 
 
 class ScaledCodes:
@@ -189,5 +187,4 @@ def _portable(fitted: LogisticRegressionModel, rows: DataFrame) -> LogisticRegre
 
 
 def _training_rows(cells: DataFrame, count: int, tasks: int) -> DataFrame:
-    rows = laid_out(cells, count, max(1, min(tasks, math.ceil(count / ROWS_PER_GRADIENT_TASK))))
-    return rows.withColumn("incidents", F.col("incidents") * WEIGHT_PER_INCIDENT)
+    return laid_out(cells, count, tasks).withColumn("incidents", F.col("incidents") * WEIGHT_PER_INCIDENT)

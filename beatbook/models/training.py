@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 # A model holds numbers per class in memory, so the classes cannot be without bound.
 MAX_CLASSES = 10_000
 
-ROWS_PER_TASK = 250_000
+MIN_ROWS_PER_TASK = 2_500
+MAX_ROWS_PER_TASK = 250_000
 
 
 def collect_classes(classes: DataFrame) -> list[Row]:
@@ -25,11 +26,11 @@ def class_number(classes: Column, column: str, count: int) -> Column:
     return place.cast("double").alias("class_no", metadata={"ml_attr": {"type": "nominal", "num_vals": count}})
 
 
-def laid_out(rows: DataFrame, count: int, min_tasks: int = 1) -> DataFrame:
+def laid_out(rows: DataFrame, count: int, tasks: int = 1, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
     """Divide and order ``count`` rows by their values alone, so that a fit repeats on any cluster.
 
-    Every task of every iteration returns statistics of the model's size, so it pays to use no
-    more tasks than the rows call for.
+    Every task of every iteration returns statistics of the model's size, so more tasks than the
+    wanted ``tasks`` are used only if the rows call for them, and fewer if there are hardly any rows.
     """
-    tasks = max(min_tasks, math.ceil(count / ROWS_PER_TASK))
+    tasks = max(min(tasks, count // MIN_ROWS_PER_TASK), math.ceil(count / max_rows_per_task), 1)
     return rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)

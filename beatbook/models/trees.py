@@ -26,20 +26,19 @@ OWN_ADDRESSES = 20
 
 # A single tree is grown by up to this many tasks even when one could hold its cells.
 SPLIT_SEARCH_TASKS = 8
-CELLS_PER_SEARCH_TASK = 2000
 
 # What one task of one fit may hold in histograms; several fits can share an executor.
 HISTOGRAM_MB = 32
 
 TREES_PER_GROVE = 5
-BOOTSTRAP_SHARDS = 8
+BOOTSTRAP_SHARDS = 4
+SHARDS_PER_TASK = 1_000_000
 
 
 def fit_tree(training: TrainingCells, max_depth: int = TREE_DEPTH, tasks: int = SPLIT_SEARCH_TASKS) -> Classifier:
     """One unpruned Gini tree. Weighted cells give exactly the tree that their incidents would."""
     if not training.count:
         return Classifier(training.vocabulary, [])
-    tasks = min(tasks, math.ceil(training.count / CELLS_PER_SEARCH_TASK))
     cells = training.vocabulary.with_vectors(laid_out(_enough_rows(training), training.count, tasks))
     learner = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, seed=SEED, **_settings(training))
     return Classifier(training.vocabulary, [learner.fit(cells)])
@@ -58,7 +57,7 @@ def fit_forest(
     the cores without multiplying the histograms, which more tasks for one fit would.
 
     A bootstrap draws whole rows, so cells are cut into shards first. Small cells are then drawn
-    incident by incident, and a large one is almost never left out altogether.
+    incident by incident, and a large one is seldom left out altogether.
     """
     if not training.count:
         return Classifier(training.vocabulary, [])
@@ -66,7 +65,8 @@ def fit_forest(
     shard_weights = F.array_repeat(F.col("incidents") / shards, shards)
     sharded = _enough_rows(training).withColumn("incidents", F.explode(shard_weights))
     most_shards = min(training.incidents, training.count * BOOTSTRAP_SHARDS)
-    rows = training.vocabulary.with_vectors(checkpointed(laid_out(sharded, most_shards)))
+    rows = checkpointed(laid_out(sharded, most_shards, max_rows_per_task=SHARDS_PER_TASK))
+    rows = training.vocabulary.with_vectors(rows)
 
     grove_size = math.gcd(trees, TREES_PER_GROVE)
     learners = [
@@ -101,6 +101,8 @@ def cross_validate_depth(
     counts: DataFrame, features: Sequence[str], folds: int, depths: Sequence[int] = CANDIDATE_DEPTHS
 ) -> DataFrame:
     """Held-out and training error per depth, from ``incidents`` counted by features, category and ``fold``."""
+    if folds < 2:
+        raise ValueError("cross-validation needs at least two folds")
     spark = counts.sparkSession
 
     def errors(training: TrainingCells, fold: int, depth: int) -> tuple[int, float]:

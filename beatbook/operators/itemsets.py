@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.core.frames import across_cores, checkpointed
@@ -22,8 +22,9 @@ from beatbook.operators.counting import counted, summed, tidied, with_total
 MIN_SUPPORT = 0.015
 BASKET_FIELDS = ("hour", "category", "day_of_week", "pd_district", "resolution", "address")
 
-# Baskets with more frequent items than this have too many subsets to list, and go to FP-growth.
-MAX_LISTED_ITEMS = 12
+# Baskets with more subsets than this, in one basket or per incident overall, go to FP-growth instead.
+MAX_SUBSETS_OF_BASKET = 4096
+MAX_SUBSETS_PER_INCIDENT = 64
 
 
 def basket(fields: Sequence[str] = BASKET_FIELDS, tagged: bool = False) -> Column:
@@ -102,7 +103,9 @@ def word_itemsets(incidents: DataFrame, min_support: float = MIN_SUPPORT) -> Dat
         return frame.withColumn("items", F.sort_array(F.array_intersect(frequent_words, "items")))
 
     baskets = checkpointed(summed(pruned(worded), "items"))
-    if baskets.where(F.size("items") > MAX_LISTED_ITEMS).isEmpty():
+    subsets = F.pow(2, F.size("items"))
+    most, overall = baskets.agg(F.max(subsets), F.sum(subsets)).first()
+    if not total or (most <= MAX_SUBSETS_OF_BASKET and overall <= MAX_SUBSETS_PER_INCIDENT * total):
         return frequent_itemsets(baskets, min_support).drop("total")
     one_per_incident = pruned(incidents.select(word_set(F.col("descript")).alias("items")).where(F.size("items") > 0))
     return grown_itemsets(one_per_incident, total, min_support)
@@ -120,8 +123,7 @@ def _common_spellings(rows: DataFrame, min_support: float, fields: Sequence[str]
     mentions = rows.unpivot(list(by), list(fields), "field", "spelling")
     counts = checkpointed(tidied(counted(mentions, *by, "spelling").withColumn("term", F.col("spelling"))))
     # Rows that lack a group form one of their own; a struct of nulls is a key like any other.
-    group = ["_group"] if by else []
-    totals = with_total(counts.withColumn("_group", F.struct(*by)) if by else counts, group).dropna(subset="term")
-    term_count = F.sum("incidents").over(Window.partitionBy(*group, "term"))
-    common = totals.withColumn("is_common", is_frequent(term_count * len(fields), F.col("total"), min_support))
-    return common.where("is_common").select("spelling", "term").distinct()
+    group = {"_group": F.struct(*by)} if by else {}
+    terms = with_total(summed(counts.withColumns(group), *group, "term"), list(group))
+    common = terms.where(is_frequent(F.col("incidents") * len(fields), F.col("total"), min_support))
+    return counts.join(common, "term", "left_semi").select("spelling", "term").distinct()

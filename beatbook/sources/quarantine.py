@@ -1,37 +1,58 @@
-"""Setting unusable rows aside, so that every input row is accounted for."""
+"""Setting unusable rows aside, so that every input row is accounted for.
+
+Parsers give each row an ``outcome``: accepted, a reason to reject it, or a reason to drop it.
+"""
 
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.core.folders import child
+from beatbook.core.frames import saved, staged
+from beatbook.core.session import concurrently
+
 ACCEPTED = "accepted"
 
-# The columns that tell where a quarantined line came from, as far as its source has them.
+# The columns that tell where a line came from, as far as its source has them.
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "line")
 
 
+class Intake(NamedTuple):
+    """The usable ``records`` of an input, and the ``counts`` of all its rows by outcome."""
+
+    records: DataFrame
+    counts: dict[str, int]
+
+
 def accepted(rows: DataFrame) -> DataFrame:
-    """The rows whose ``outcome`` is to be used."""
+    """The rows that are to be used."""
     return rows.where(F.col("outcome") == ACCEPTED).drop("outcome")
 
 
-def rejected(rows: DataFrame, reasons: Sequence[str], columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
-    """The rows whose ``outcome`` is one of ``reasons``, unchanged, with that ``reason``."""
-    kept = [name for name in columns if name in rows.columns]
+def rejected(rows: DataFrame, reasons: Sequence[str], origin: Sequence[str] = LINE_COLUMNS) -> DataFrame:
+    """The ``origin`` of the rows whose outcome is one of ``reasons``, with that ``reason``."""
+    kept = [name for name in origin if name in rows.columns]
     return rows.where(F.col("outcome").isin(*reasons)).select(*kept, F.col("outcome").alias("reason"))
 
 
-def quarantine(
+def sort_out(
     rows: DataFrame,
-    location: str,
+    fields: Sequence[str],
+    output: str,
     reasons: Sequence[str],
-    dropped: Sequence[str] = (),
-    columns: Sequence[str] = LINE_COLUMNS,
-) -> dict[str, int]:
-    """Write the rejected rows as a table, and count all rows by outcome in the same pass."""
-    counts = Observation()
-    outcomes = [F.count_if(F.col("outcome") == name).alias(name) for name in (*dropped, *reasons, ACCEPTED)]
-    observed = rows.observe(counts, F.count("*").alias("total"), *outcomes)
-    rejected(observed, reasons, columns).write.mode("overwrite").parquet(location)
-    return counts.get
+    origin: Sequence[str] = LINE_COLUMNS,
+) -> Intake:
+    """Keep the ``fields`` of the accepted rows, write the rejected ones as ``quarantine``, and count all.
+
+    The input is computed once, into a table that has the raw text of rejected rows only.
+    """
+    is_rejected = F.col("outcome").isin(*reasons)
+    raw = [F.when(is_rejected, F.col(name)).alias(name) for name in origin if name in set(rows.columns) - set(fields)]
+    table = staged(rows.select("outcome", *fields, *raw))
+    quarantine = partial(saved, rejected(table, reasons, origin), child(output, "quarantine"))
+    _, outcomes = concurrently(rows.sparkSession, [quarantine, table.groupBy("outcome").count().collect])
+    counts = dict.fromkeys([ACCEPTED, *reasons], 0) | dict(sorted(outcomes))
+    return Intake(accepted(table).select(*fields), {"total": sum(counts.values()), **counts})

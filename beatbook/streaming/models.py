@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from beatbook.core.folders import child
 from beatbook.functions.features import CODED_FEATURES, feature_columns
-from beatbook.jobs.encoding import read_code_book
+from beatbook.jobs.intake import read_code_book
 from beatbook.jobs.numeric_models import gaussian_categories
 from beatbook.models import gaussian
 from beatbook.operators.counting import tally, tidied

@@ -65,7 +65,8 @@ def check_naive_bayes(spark, warehouse, output):
     np.testing.assert_allclose(result.loss, loss, atol=1e-9)
 
     figures, held_out = summary(output), result[result.held_out]
-    assert figures["dropped_labels"] == classes.ngroups - len(stdevs)
+    dropped = [label for label, _ in rows_of(spark.read.parquet(f"{output}/dropped_labels"))]
+    assert dropped == sorted(set(records.label) - set(stdevs.index)) and figures["dropped_labels"] == len(dropped)
     assert (figures["cases"], figures["held_out"]["cases"]) == (len(records), len(held_out))
     assert figures["held_out"]["total_loss"] == pytest.approx(held_out.loss.sum())
     accuracy = (held_out.label == held_out.prediction).mean()

@@ -97,14 +97,23 @@ def test_repeat_intervals_at_the_edges_of_the_week(spark):
     assert rows_of(result) == [(0, None, 0), (1, long_gap, 0), (2, long_gap, 0), (3, 168 * 3600, 2), (4, 0, 1)]
 
 
-def test_wider_hour_bins_add_up_narrower_ones(spark):
-    rows = [{"ts": datetime(2024, 1, 1, hour, 59)} for hour in range(24) for _ in range(hour + 1)]
-    counted = frequency.hour_bin_frequency(incidents(spark, rows))
-    bins = {(width, name): count for width, _, name, count in rows_of(counted)}
-    assert len(bins) == 24 + 12 + 8
-    assert (bins[1, "0~1"], bins[2, "0~2"], bins[3, "0~3"], bins[3, "21~24"]) == (1, 3, 6, 22 + 23 + 24)
+def test_hour_bins_of_a_large_city(spark):
+    # Known incident totals by hour of the day, and the same in two- and three-hour bins.
+    totals = {
+        1: "44865 26173 22296 14014 9863 8637 13133 22048 32900 35555 37806 38373 "
+        "51934 43145 44424 48058 50137 53553 55104 49475 44694 43661 45741 42460",
+        2: "71038 36310 18500 35181 68455 76179 95079 92482 103690 104579 88355 88201",
+        3: "93334 32514 68081 111734 139503 151748 149273 131862",
+    }
+    hours = [(datetime(2024, 3, 10, hour, 59), int(count)) for hour, count in enumerate(totals[1].split())]
+    rows = local_table(spark, hours, "ts timestamp_ntz, n int").selectExpr("explode(array_repeat(ts, n)) AS ts")
+    assert rows_of(frequency.hour_bin_frequency(rows)) == [
+        (width, place * width, f"{place * width}~{(place + 1) * width}", int(count))
+        for width, counts in totals.items()
+        for place, count in enumerate(counts.split())
+    ]
     with pytest.raises(ValueError):
-        frequency.hour_bin_frequency(incidents(spark, rows), [0])
+        frequency.hour_bin_frequency(rows, [0])
 
 
 def test_support_threshold_is_exact(spark):
