@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from beatbook.core.folders import child
+from beatbook.core.folders import child, scratch_folder
 from beatbook.core.frames import saved
 from beatbook.core.session import build_session
 from beatbook.jobs import (
@@ -79,6 +79,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("beatbook").setLevel(logging.INFO)
     spark = build_session(f"beatbook {command}")
+    # In a scratch folder, the run's checkpoints go when it ends.
+    spark.sparkContext.setCheckpointDir(scratch_folder(spark))
 
     if command in JOBS:
         result = JOBS[command](spark, **options)

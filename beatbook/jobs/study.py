@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.core.folders import child, matching, write_file
+from beatbook.core.folders import child, matching, read_file, write_file
 from beatbook.jobs.describe import ingest, write_frequency_reports, write_rule_reports
 from beatbook.jobs.encoding import write_dataset
 from beatbook.jobs.numeric_models import logistic_regression
@@ -37,6 +37,12 @@ def run_study(spark: SparkSession, exports: str, output: str, last_stage: str =
     wanted = list(stages)[: list(stages).index(last_stage) + 1]
 
     completed = _completed(spark, output)
+    source = child(output, "source.txt")
+    if not completed:
+        write_file(spark, source, exports)
+    elif (begun_with := read_file(spark, source)) != exports:
+        raise ValueError(f"{output} holds a study of {begun_with}; give a study of other exports a new folder")
+
     attempt = max(completed.values(), default=0) + 1
     for name in wanted:
         if name not in completed:

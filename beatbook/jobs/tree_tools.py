@@ -1,17 +1,17 @@
 """Working with one decision tree: choosing its depth, and reading it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from beatbook.core.folders import child
 from beatbook.core.frames import checkpointed, saved
-from beatbook.functions.features import CALENDAR_FEATURES
-from beatbook.jobs.intake import incident_examples
+from beatbook.functions.features import CALENDAR_FEATURES, feature_columns
 from beatbook.models import trees
 from beatbook.models.categorical import TrainingCells
 from beatbook.models.tree_export import tree_nodes, tree_text
-from beatbook.operators.counting import counted
+from beatbook.operators.counting import tally
 from beatbook.operators.splits import fold
 from beatbook.sources.reports import write_report, write_summary
+from beatbook.sources.tables import read_table
 
 
 def tune_tree_depth(spark: SparkSession, incidents: str, output: str, folds: int = 3) -> DataFrame:
@@ -19,8 +19,7 @@ def tune_tree_depth(spark: SparkSession, incidents: str, output: str, folds: int
 
     The incidents are read once, into counts per fold that all depths train and are judged on.
     """
-    examples = incident_examples(spark, incidents, CALENDAR_FEATURES)
-    counts = checkpointed(counted(examples, *CALENDAR_FEATURES, "category", fold("incident_id", folds).alias("fold")))
+    counts = checkpointed(_calendar_counts(spark, incidents, fold("incident_id", folds).alias("fold")))
     depths = trees.cross_validate_depth(counts, CALENDAR_FEATURES, folds)
     best = depths.where("is_best").first()
     write_summary(spark, output, {"best_depth": best.max_depth, "error_rate": best.error_rate})
@@ -29,8 +28,14 @@ def tune_tree_depth(spark: SparkSession, incidents: str, output: str, folds: int
 
 def dump_tree(spark: SparkSession, incidents: str, output: str, max_depth: int = trees.TREE_DEPTH) -> DataFrame:
     """Grow the calendar tree on all stored incidents, and write it as ``nodes`` and as if/else ``text``."""
-    training = TrainingCells(incident_examples(spark, incidents, CALENDAR_FEATURES), CALENDAR_FEATURES)
+    training = TrainingCells(_calendar_counts(spark, incidents), CALENDAR_FEATURES, weight="incidents")
     trees.fit_tree(training, max_depth).save(spark, child(output, "model"))
     nodes = saved(tree_nodes(spark, child(output, "model")), child(output, "nodes"))
     write_report(child(output, "text"), tree_text(nodes))
     return nodes
+
+
+def _calendar_counts(spark: SparkSession, incidents: str, *by: Column) -> DataFrame:
+    """Neither job answers single incidents, so one count over the table is all that they read."""
+    stored = read_table(spark, incidents, "incidents")
+    return tally(stored, "category", *feature_columns(CALENDAR_FEATURES), *by).dropna()

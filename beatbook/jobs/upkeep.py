@@ -6,6 +6,8 @@ All of them can be stopped at any point and run again, with the same or a later
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.core.folders import child
+from beatbook.core.frames import saved
 from beatbook.operators.counting import feature_counts
 from beatbook.operators.dictionaries import CodeBook
 from beatbook.operators.feed import FeedCounts, IncidentStates
@@ -23,15 +25,16 @@ REPORT_NAMES = {
 }
 
 
-def merge_feed(spark: SparkSession, incidents: str, feed: str, target: str) -> DataFrame:
+def merge_feed(spark: SparkSession, incidents: str, feed: str, target: str, export: str | None = None) -> DataFrame:
     """Merge new, amended and withdrawn reports into a copy of the stored incidents.
 
-    Returns the incidents as read back from the target.
+    Returns the incidents as read back from the target. Given an ``export`` folder, it also writes
+    them there as the plain table ``incidents``, which the other jobs can read.
     """
     states = IncidentStates(spark, target)
     states.load(read_table(spark, incidents, "incidents"))
     states.merge(read_table(spark, feed, "incident_feed"))
-    return states.incidents()
+    return saved(states.incidents(), child(export, "incidents")) if export else states.incidents()
 
 
 def refresh_counts(spark: SparkSession, incidents: str, feed: str, target: str) -> DataFrame:

@@ -24,7 +24,7 @@ from beatbook.core.joins import lookup
 from beatbook.core.ranking import first_of_each
 from beatbook.functions.constants import constant
 from beatbook.models.training import class_number, collect_classes
-from beatbook.operators.counting import counted
+from beatbook.operators.counting import counted, summed
 
 # Far more than hours, weekdays, districts or address pools have; it only guards against a broken column.
 MAX_TERMS = 1000
@@ -42,16 +42,14 @@ class Vocabulary:
     categories: list[str]
 
     @classmethod
-    def of(cls, examples: DataFrame, features: Sequence[str], weight: str | None = None) -> "Vocabulary":
-        """All categories of ``examples``, and up to ``MAX_TERMS`` values of each feature."""
-        mentions = examples.unpivot([weight] if weight else [], [*features, "category"], "feature", "term")
-        counts = checkpointed(counted(mentions, "feature", "term", weight=weight))
-        order = [F.desc("incidents"), "term"]
-        categories = collect_classes(counts.where(F.col("feature") == "category").orderBy(*order))
-        ranked = first_of_each(counts.dropna(), ["feature"], order, MAX_TERMS, "rank")
+    def of(cls, counts: DataFrame, features: Sequence[str]) -> "Vocabulary":
+        """All categories of counted examples, and up to ``MAX_TERMS`` values of each feature."""
+        categories = collect_classes(summed(counts, "category").orderBy(F.desc("incidents"), "category"))
+        mentions = summed(counts.unpivot("incidents", list(features), "feature", "term"), "feature", "term")
+        ranked = first_of_each(mentions.dropna(), ["feature"], [F.desc("incidents"), "term"], MAX_TERMS, "rank")
         rows = sorted(ranked.select("rank", "feature", "term").collect())
         terms = {feature: [row.term for row in rows if row.feature == feature] for feature in features}
-        return cls(terms, [row.term for row in categories])
+        return cls(terms, [row.category for row in categories])
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Vocabulary":
@@ -87,12 +85,12 @@ class TrainingCells:
     """Examples reduced to weighted cells: slots, ``class_no`` and the number of ``incidents``."""
 
     def __init__(self, examples: DataFrame, features: Sequence[str], weight: str | None = None):
-        self.vocabulary = Vocabulary.of(examples, features, weight)
+        counts = checkpointed(counted(examples, *features, "category", weight=weight))
+        self.vocabulary = Vocabulary.of(counts, features)
         categories = self.vocabulary.categories
         class_no = class_number(constant(categories, "array<string>"), "category", len(categories))
-        slotted = self.vocabulary.with_slots(examples).select("*", class_no)
-        self.cells = checkpointed(counted(slotted, *self.vocabulary.slots, "class_no", weight=weight))
-        self.count, self.incidents = self.cells.agg(F.count("*"), F.sum("incidents")).first()
+        self.cells = self.vocabulary.with_slots(counts).select(*self.vocabulary.slots, class_no, "incidents")
+        self.count, self.incidents = counts.agg(F.count("*"), F.sum("incidents")).first()
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,9 @@ from beatbook.sources.tables import COUNTED_FIELDS
 
 PERCENTILES = (1, 25, 50, 75, 99)
 
+# One task merges all partial sketches of a group, so a huge scan is done in no more tasks than this.
+MAX_PARTIAL_SKETCHES = 8192
+
 
 def distinct_addresses(incidents: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Distinct ``addresses`` per category and year, with subtotals where either is null.
@@ -23,7 +26,7 @@ def distinct_addresses(incidents: DataFrame, sketch_bits: int = 14) -> DataFrame
     addresses, has a standard error of 0.8% beyond by default, and does not depend on row order.
     Subtotals merge the sketches instead of reading the incidents again.
     """
-    visits = tidied(incidents.select("category", F.year("ts").alias("ts_year"), "address")).dropna()
+    visits = _to_sketch(incidents.select("category", F.year("ts").alias("ts_year"), "address"))
     sketches = visits.groupBy("category", "ts_year").agg(
         F.count("*").alias("incidents"), F.theta_sketch_agg(F.xxhash64("address"), sketch_bits).alias("sketch")
     )
@@ -39,7 +42,7 @@ def heavy_addresses(incidents: DataFrame, min_share: float = 0.002) -> DataFrame
     A Misra-Gries summary of fixed size names candidates and never misses a heavy address. A second
     scan counts just those, so the answer is the same in any row order and no address is shuffled.
     """
-    addresses = tidied(incidents.select("address")).dropna()
+    addresses = _to_sketch(incidents.select("address"))
     summary = addresses.freqItems(["address"], min_share / 2)
     candidates = summary.select(F.explode(summary.columns[0]).alias("candidate"))
     marked = addresses.join(F.broadcast(candidates), F.col("address") == F.col("candidate"), "left")
@@ -67,7 +70,7 @@ def coordinate_quantiles(
     incidents: DataFrame, percentiles: Sequence[int] = PERCENTILES, rank_error: float = 0.0005
 ) -> DataFrame:
     """Percentiles of x and y per district: values that occur, off by at most ``rank_error`` of the rows."""
-    points = tidied(incidents.where(has_finite_point()).select("pd_district", "x", "y")).dropna()
+    points = _to_sketch(incidents.where(has_finite_point()).select("pd_district", "x", "y"))
     shares = [pct / 100 for pct in percentiles]
     districts = points.groupBy("pd_district").agg(
         F.count("*").alias("incidents"),
@@ -76,3 +79,7 @@ def coordinate_quantiles(
     axes = districts.unpivot(["pd_district", "incidents"], ["x", "y"], "axis", "coordinates")
     cuts = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "coordinates")).alias("pct", "coordinate")
     return axes.select("*", cuts).select("pd_district", "axis", "pct", "incidents", "coordinate")
+
+
+def _to_sketch(rows: DataFrame) -> DataFrame:
+    return tidied(rows).dropna().coalesce(MAX_PARTIAL_SKETCHES)

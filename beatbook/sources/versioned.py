@@ -1,8 +1,11 @@
 """Appends and upserts on plain Parquet folders.
 
 Each write goes into a folder of its own, which counts once its marker exists. So a stopped write
-leaves the previous version readable, nothing committed is ever rewritten, and writing a version
-that the table has already reached is skipped, which makes replays harmless.
+leaves the previous version readable, nothing committed is ever rewritten, and writing the latest
+version again is skipped, which makes replays harmless.
+
+A table has one writer at a time. An object lists the versions once and then follows its own writes,
+so a batch costs the same however long a stream has run. Open a table anew to see another's writes.
 """
 
 from collections.abc import Sequence
@@ -19,28 +22,29 @@ CHANGES_PER_SNAPSHOT = 16
 
 
 class AppendedTable:
-    """A table that grows by numbered versions."""
+    """A table that grows by numbered ``versions``."""
 
     def __init__(self, spark: SparkSession, location: str, schema: str):
         self.columns = StructType.fromDDL(schema).names
         self._spark = spark
         self._location = location
         self._schema = schema
-
-    def versions(self) -> list[int]:
-        """The committed versions, in ascending order."""
-        markers = matching(self._spark, self._location, f"version=*/{COMMIT_MARKER}")
-        return sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
+        markers = matching(spark, location, f"version=*/{COMMIT_MARKER}")
+        self.versions = sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
 
     def append(self, rows: DataFrame, version: int) -> None:
-        """Add ``rows`` as ``version``, unless the table has reached it."""
-        if all(committed < version for committed in self.versions()):
+        """Add ``rows`` as ``version``, unless that is the latest already."""
+        latest = self.versions[-1] if self.versions else -1
+        if version < latest:
+            raise ValueError(f"{self._location} is at version {latest}, not {version}; was its checkpoint replaced?")
+        if version > latest:
             rows.select(self.columns).write.mode("overwrite").parquet(self._folder(version))
             write_file(self._spark, child(self._folder(version), COMMIT_MARKER))
+            self.versions.append(version)
 
     def read(self) -> DataFrame:
         """All committed rows."""
-        return self.read_versions(self.versions()).drop("version")
+        return self.read_versions(self.versions).drop("version")
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given committed versions, each with its ``version``."""
@@ -58,7 +62,7 @@ class KeyedTable:
 
     An upsert writes only its own rows. Every ``changes_per_snapshot`` versions, a new snapshot
     keeps reads short. Upserting a row that fails the condition ``keep`` deletes its key. Keys may
-    be null. One writer at a time is assumed.
+    be null.
     """
 
     def __init__(
@@ -78,11 +82,11 @@ class KeyedTable:
 
     def is_loaded(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._snapshots.versions() or self.version())
+        return bool(self._snapshots.versions or self.version())
 
     def version(self) -> int:
         """The version of the latest upsert, 0 before the first."""
-        return max(self._changes.versions(), default=0)
+        return max(self._changes.versions, default=0)
 
     def load(self, rows: DataFrame) -> None:
         """Give a new table its first rows, as version 0. Does nothing to a table that is loaded."""
@@ -93,7 +97,7 @@ class KeyedTable:
         """Insert or replace ``rows``, one per key, as ``version`` or else as the next one."""
         self._changes.append(rows, self.version() + 1 if version is None else version)
         latest = self.version()
-        if latest - max(self._snapshots.versions(), default=0) >= self._changes_per_snapshot:
+        if latest - max(self._snapshots.versions, default=0) >= self._changes_per_snapshot:
             self._snapshots.append(self.read(), latest)
 
     def add(self, increments: DataFrame, count: str, version: int) -> None:
@@ -106,7 +110,7 @@ class KeyedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""
         version = self.version() if version is None else version
-        start = [number for number in self._snapshots.versions() if number <= version][-1:]
+        start = [number for number in self._snapshots.versions if number <= version][-1:]
         changed = self.changes(after=max(start, default=0), until=version)
         key = F.struct(*self.keys)
         snapshot = self._snapshots.read_versions(start).drop("version")
@@ -115,7 +119,7 @@ class KeyedTable:
 
     def changes(self, after: int, until: int) -> DataFrame:
         """The last row upserted for each key in the versions ``after`` one and up to another."""
-        versions = [number for number in self._changes.versions() if after < number <= until]
+        versions = [number for number in self._changes.versions if after < number <= until]
         rows = self._changes.read_versions(versions)
         if len(versions) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))

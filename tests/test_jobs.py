@@ -138,6 +138,9 @@ def test_study_resumes_after_a_crash(spark, awkward_warehouse, tmp_path, output,
     everything = file_times(output)
     assert study.run_study(spark, exports, output).collect() == resumed and file_times(output) == everything
 
+    with pytest.raises(ValueError, match="other exports"):
+        study.run_study(spark, str(tmp_path), output)
+
     unbroken = str(tmp_path / "unbroken")
     study.run_study(spark, exports, unbroken)
     assert report_lines(output, "encode", "dataset") == report_lines(unbroken, "encode", "dataset")

@@ -29,7 +29,10 @@ def test_keyed_table_through_upserts_deletes_and_snapshots(spark, output):
         table.upsert(local_table(spark, change.items(), schema))
         states.append({name: n for name, n in (states[-1] | change).items() if n})
 
-    table.upsert(local_table(spark, [("a", 99)], schema), version=2)
+    table = KeyedTable(spark, output, schema, ["name"], keep=F.col("n") > 0)
+    with pytest.raises(ValueError, match="at version 5"):
+        table.upsert(local_table(spark, [("a", 99)], schema), version=2)
+    table.upsert(local_table(spark, [("a", 99)], schema), version=5)
     table.load(local_table(spark, [("a", 99)], schema))
     assert [dict(rows_of(table.read(version))) for version in range(table.version() + 1)] == states
     assert dict(rows_of(spark.read.parquet(f"{output}/snapshots/version=3"))) == states[3]
@@ -56,6 +59,13 @@ def test_a_stopped_merge_leaves_the_previous_table(spark, awkward_warehouse, out
     assert_same(upkeep.merge_feed(spark, incidents, feed, output), defined_result(awkward_warehouse, FEED_JOBS[0][1]))
 
 
+def test_merged_incidents_can_be_exported_for_other_jobs(spark, awkward_warehouse, tmp_path, output):
+    inputs = table_path(awkward_warehouse, "incidents"), table_path(awkward_warehouse, "incident_feed")
+    upkeep.merge_feed(spark, *inputs, output, export=str(tmp_path))
+    exported = spark.read.parquet(str(tmp_path / "incidents"))
+    assert_same(exported, defined_result(awkward_warehouse, "merge_feed_into_incidents"))
+
+
 def test_counts_catch_up_with_messages_saved_before_a_stop(spark, awkward_warehouse, empty_warehouse, output):
     incidents = table_path(awkward_warehouse, "incidents")
     with crash_before_commit("counts/changes"):
