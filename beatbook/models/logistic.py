@@ -83,9 +83,11 @@ class LogisticModel:
         """Add ``prediction``, and ``p_label``: the probability of the record's own label, 0 if untrained."""
         if self.fitted is None:
             return self.predict(records).withColumn("p_label", F.lit(0.0))
-        own = F.get(vector_to_array(F.col("p_label")), F.array_position(self.codes.label_list(), F.col("label")) - 1)
-        answered = self._transformed(self.predict(records), probabilityCol="p_label")
-        return answered.withColumn("p_label", F.coalesce(own, F.lit(0.0)))
+        labels, chances = self.codes.label_list(), F.col("chances")
+        answered = self._transformed(records, probabilityCol="chances").withColumn("chances", vector_to_array(chances))
+        likeliest = F.get(labels, F.array_position(chances, F.array_max(chances)) - 1)
+        own = F.coalesce(F.get(chances, F.array_position(labels, F.col("label")) - 1), F.lit(0.0))
+        return answered.withColumns({"prediction": likeliest, "p_label": own}).drop("chances")
 
     def coefficients(self) -> DataFrame:
         """One row per label and feature.

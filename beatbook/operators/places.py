@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from beatbook.core.components import component_roots
 from beatbook.core.frames import checkpointed
-from beatbook.core.joins import with_group_values
+from beatbook.core.joins import lookup, with_group_values
 from beatbook.core.ranking import numbered
 from beatbook.functions.measures import commonest
 from beatbook.functions.places import CELLS_PER_DEGREE, grid_cell, is_located, streets
@@ -17,6 +17,8 @@ from beatbook.operators.counting import counted, summed, tally
 CELL_Y_BITS = 32
 CELL_Y_RAISE = 1 << (CELL_Y_BITS - 1)
 
+PATCH_SWEEPS = 2
+
 
 def street_frequency(incidents: DataFrame) -> DataFrame:
     """``mentions`` per street. A crossing mentions both of its streets."""
@@ -84,24 +86,25 @@ def grid_hotspots(incidents: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE
 def hotspot_regions(incidents: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
     """Cells with at least the mean count, joined into regions where they touch by side or corner.
 
-    A region is named after its least cell. Unbroken runs of cells within a map column are merged
-    first, which leaves a much smaller graph of runs that touch runs in the next column.
+    A region is named after its least cell. A few sweeps along the map's columns and rows first
+    merge cells into patches, which leaves a much smaller graph of patches that touch.
     """
     occupied = checkpointed(counted(incidents.where(is_located()), *grid_cell(cells_per_degree)))
     busy = occupied.where(F.col("incidents") >= occupied.agg(F.avg("incidents")).scalar())
 
-    column = Window.partitionBy("cell_x").orderBy("cell_y")
-    starts_run = ~(F.col("cell_y") - 1).eqNullSafe(F.lag("cell_y").over(column))
-    cell_id = F.shiftleft("cell_x", CELL_Y_BITS) + F.col("cell_y") + CELL_Y_RAISE
-    cells = checkpointed(busy.withColumn("run", F.max(F.when(starts_run, cell_id)).over(column)))
+    cells = busy.withColumn("patch", F.shiftleft("cell_x", CELL_Y_BITS) + F.col("cell_y") + CELL_Y_RAISE)
+    for _ in range(PATCH_SWEEPS):
+        cells = _swept(_swept(cells, "cell_y", along="cell_x"), "cell_x", along="cell_y")
+    cells = checkpointed(cells)
 
+    # The last sweep has merged neighbours within a column, so patches only touch across columns.
     reach = cells.select(
         (F.col("cell_x") + 1).alias("cell_x"),
         F.explode(_and_adjacent("cell_y")).alias("cell_y"),
-        F.col("run").alias("western_run"),
+        F.col("patch").alias("western_patch"),
     )
-    roots = component_roots(cells.join(reach, ["cell_x", "cell_y"]).select("run", "western_run"))
-    labelled = cells.join(roots, F.col("run") == F.col("node"), "left").withColumn("region", F.coalesce("root", "run"))
+    roots = component_roots(cells.join(reach, ["cell_x", "cell_y"]).select("patch", "western_patch"))
+    labelled = lookup(cells, roots.toDF("patch", "root"), ["patch"]).withColumn("region", F.coalesce("root", "patch"))
 
     totals = {"region_cells": (F.sum, F.lit(1)), "region_incidents": (F.sum, "incidents")}
     return with_group_values(labelled, ["region"], totals).select(
@@ -112,6 +115,13 @@ def hotspot_regions(incidents: DataFrame, cells_per_degree: int = CELLS_PER_DEGR
     )
 
 
+def _swept(cells: DataFrame, line: str, along: str) -> DataFrame:
+    """Give each unbroken run of cells in a row or column its least patch. The map's width bounds the window."""
+    run = F.col(along) - F.row_number().over(Window.partitionBy(line).orderBy(along))
+    least_patch = F.min("patch").over(Window.partitionBy(line, "run"))
+    return cells.withColumn("run", run).withColumn("patch", least_patch).drop("run")
+
+
 def _and_adjacent(axis: str) -> Column:
     return F.sequence(F.col(axis) - 1, F.col(axis) + 1)
 

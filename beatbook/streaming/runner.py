@@ -36,7 +36,7 @@ class StreamJob:
         """Look for input at an interval such as "1 minute"; without one, stop when none is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.outputMode("update").foreachBatch(self._save_batch).trigger(**trigger)
-        with _state_on_disk(self.rows.sparkSession):
+        with _state_defaults(self.rows.sparkSession):
             return writer.option("checkpointLocation", child(self.output, "checkpoint")).start()
 
     def catch_up(self) -> DataFrame:
@@ -56,11 +56,17 @@ class StreamJob:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts. Those that the user has made stand."""
-    added = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts. Those that the user has made stand.
+
+    Every state partition is a store to commit in each batch, so a fixed set of cores gets one each.
+    """
+    defaults = dict(STATE_SETTINGS)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    added = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in added:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
