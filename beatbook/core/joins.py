@@ -67,6 +67,7 @@ def with_group_values(
     A window would bring a hot group together in one task. Here each group is aggregated in
     salted pieces; only those meet, and each piece is joined back to its own rows.
     """
+    # Both sides of the join compute the salt, so it leaves out numbers whose last digits may vary.
     exact_columns = [field.name for field in frame.schema if not isinstance(field.dataType, DoubleType)]
     salted = frame.withColumn("_salt", F.pmod(F.xxhash64(*exact_columns), F.lit(_piece_count(frame))))
     pieces = salted.groupBy(*by, "_salt").agg(*(merge(of).alias(name) for name, (merge, of) in values.items()))

@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from beatbook.core.frames import checkpointed, with_computed
@@ -26,22 +26,8 @@ def classify_reports(incidents: DataFrame, reports: DataFrame, features: Sequenc
     address is pooled, and a report takes one lookup per feature. Unknown values are skipped.
     """
     counts = checkpointed(feature_counts(incidents, features, by=["category"]).dropna(subset="category"))
-    known = F.col("term").isNotNull()
-    sizes = [sum_where(known & (F.col("feature") == feature)).alias(feature) for feature in features]
-    prior = sum_where(F.col("feature") == features[0]).alias("prior")
-    classes = collect_classes(counts.groupBy("category").agg(prior, *sizes).orderBy("category"))
-    categories = constant([row.category for row in classes], "array<string>")
-
-    term_counts = Counter(dict(counts.groupBy("feature").agg(F.count_distinct("term")).collect()))
-    totals = {feature: [row[feature] + term_counts[feature] for row in classes] for feature in features}
-    seen = F.map_from_entries(F.collect_list(F.struct("category", "incidents"))).alias("seen")
-    likelihoods = F.zip_with(
-        categories,
-        F.element_at(constant(totals, "map<string, array<bigint>>"), F.col("feature")),
-        lambda category, total: (F.coalesce(F.try_element_at("seen", category), F.lit(0)) + 1) / total,
-    )
-    values = counts.where(known).groupBy("feature", "term").agg(seen)
-    model = checkpointed(values.select("feature", "term", likelihoods.alias("likelihoods")))
+    classes = _class_sizes(counts, features)
+    model = checkpointed(_likelihoods(counts, classes, features))
 
     rows = feature_values(reports, features, "report_id")
     scores = constant([row.prior for row in classes], "array<double>")
@@ -56,6 +42,31 @@ def classify_reports(incidents: DataFrame, reports: DataFrame, features: Sequenc
     is_best = F.transform("scores", lambda own: own >= F.col("best") * (1 - TIE_TOLERANCE))
     return scored.select(
         "report_id",
-        F.get(categories, F.array_position(is_best, True) - 1).alias("predicted"),
+        F.get(_names(classes), F.array_position(is_best, True) - 1).alias("predicted"),
         F.try_divide("best", F.aggregate("scores", F.lit(0.0), lambda total, own: total + own)).alias("probability"),
     )
+
+
+def _class_sizes(counts: DataFrame, features: Sequence[str]) -> list[Row]:
+    """Each category in order, with its incidents (``prior``) and those that have a value of each feature."""
+    filled = [sum_where(F.isnotnull("term") & (F.col("feature") == feature)).alias(feature) for feature in features]
+    prior = sum_where(F.col("feature") == features[0]).alias("prior")
+    return collect_classes(counts.groupBy("category").agg(prior, *filled).orderBy("category"))
+
+
+def _likelihoods(counts: DataFrame, classes: Sequence[Row], features: Sequence[str]) -> DataFrame:
+    """For each ``feature`` and ``term``, its smoothed share of every category."""
+    distinct_terms = Counter(dict(counts.groupBy("feature").agg(F.count_distinct("term")).collect()))
+    totals = {feature: [row[feature] + distinct_terms[feature] for row in classes] for feature in features}
+    seen = F.map_from_entries(F.collect_list(F.struct("category", "incidents"))).alias("seen")
+    likelihoods = F.zip_with(
+        _names(classes),
+        F.element_at(constant(totals, "map<string, array<bigint>>"), F.col("feature")),
+        lambda category, total: (F.coalesce(F.try_element_at("seen", category), F.lit(0)) + 1) / total,
+    )
+    values = counts.dropna().groupBy("feature", "term").agg(seen)
+    return values.select("feature", "term", likelihoods.alias("likelihoods"))
+
+
+def _names(classes: Sequence[Row]) -> Column:
+    return constant([row.category for row in classes], "array<string>")

@@ -94,6 +94,7 @@ def _scored(rows: DataFrame, model: DataFrame, own_label: Column) -> DataFrame:
     join or shuffle, and a model of more labels than one pass takes gets further passes.
     """
     nothing = F.lit(None).cast("double")
+    # Columns that cannot be null keep the generated code short enough for the JVM to compile.
     points = {f"_{code}": F.coalesce(F.col(code).cast("double"), F.lit(math.nan)) for code in FEATURE_CODES}
     state = {"prediction": nothing.cast("bigint"), "_top": nothing, "_own": nothing, "_mass": nothing}
     rows = rows.withColumns(points | state)

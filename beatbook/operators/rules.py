@@ -69,7 +69,8 @@ def mine_rules(incidents: DataFrame, min_support: float = MIN_SUPPORT, by: Seque
 
 def rule_counts(baskets: DataFrame, rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many weighted baskets of each group ``fired`` a rule and ``confirmed`` it, if any fired it."""
-    rule_items = rules.agg(F.collect_set("consequent")).scalar()
+    mentions = rules.select(F.explode(F.array_append("antecedent", F.col("consequent"))).alias("item"))
+    rule_items = mentions.agg(F.collect_set("item")).scalar()
     relevant = summed(baskets.withColumn("items", F.array_intersect("items", rule_items)), *by, "items")
     sides = F.broadcast(rules.select("antecedent", "consequent"))
     matches = with_subsets(relevant, "antecedent").join(sides, "antecedent")
