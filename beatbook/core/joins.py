@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StringType, StructType
 
 from beatbook.core.frames import checkpointed
 
@@ -22,13 +22,23 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], table_bytes: in
     The table is broadcast if its size, measured here unless given, is within
     ``spark.beatbook.broadcastBytes``. Otherwise it is joined by :func:`salted_join`.
     """
-    if table_bytes is None:
-        table_bytes = table.agg(size_in_bytes(table)).first()[0]
-    if table_bytes <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+    if fits_broadcast(table, table_bytes):
         return rows.join(F.broadcast(table), list(on), "left")
     return salted_join(rows, table, on)
 
 
+def fits_broadcast(table: DataFrame, table_bytes: int | None = None) -> bool:
+    """Whether the size of ``table``, measured here unless given, is within ``spark.beatbook.broadcastBytes``."""
+    if table_bytes is None:
+        table_bytes = table.agg(size_in_bytes(table)).first()[0]
+    return table_bytes <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table``, marked for broadcast if it fits. Measuring reads it, so it should be staged or checkpointed."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``keys`` that have too many rows for one task, with the number of ``pieces`` to cut each into.
 
@@ -80,7 +90,7 @@ def size_in_bytes(table: DataFrame) -> Column:
     """Aggregate: about how much memory the rows take in a join. Lists are taken to hold numbers."""
     row_bytes = F.lit(32 + 8 * len(table.columns))
     for field in table.schema:
-        if isinstance(field.dataType, StringType | StructType):
+        if isinstance(field.dataType, StringType | BinaryType | StructType):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         elif isinstance(field.dataType, ArrayType):
             row_bytes += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
