@@ -39,26 +39,29 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """The ``keys`` that have too many rows for one task, with the number of ``pieces`` to cut each into.
 
     A key is hot if it has more than a fixed share of the rows, so there are fewer than
-    ``MAX_PIECES`` of them and the result can be broadcast.
+    ``MAX_PIECES`` of them and the result can be broadcast. A table that is already counted by
+    ``keys`` names its count as ``weight``.
     """
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    counts = rows.withColumn("_rows", F.col(weight)) if weight else rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     piece_rows = F.greatest(counts.agg(F.sum("_rows") / _piece_count(rows)).scalar(), F.lit(1))
     sized = counts.select(*keys, F.ceil(F.col("_rows") / piece_rows).alias("pieces"))
     return checkpointed(sized.where(F.col("pieces") > 1))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], count: str | None = None) -> DataFrame:
     """Left-join by shuffle, with the rows of each hot key, null included, dealt out over many tasks.
 
     Only hot keys are repeated in ``table``. The salt is a hash of the row, so a retried task deals
-    the same way.
+    the same way. If the column ``count`` of ``table`` holds each key's number of rows, they are not
+    counted again.
     """
     key = F.struct(*on)
-    hot = F.broadcast(hot_keys(rows, on).select(key.alias("_key"), F.col("pieces").alias("_pieces")))
+    hot = hot_keys(table, on, count) if count else hot_keys(rows, on)
+    hot = F.broadcast(hot.select(key.alias("_key"), F.col("pieces").alias("_pieces")))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, key == F.col("_key"), "left").select(*side.columns, salt.alias("_salt"))
@@ -87,13 +90,15 @@ def with_group_values(
 
 
 def size_in_bytes(table: DataFrame) -> Column:
-    """Aggregate: about how much memory the rows take in a join. Lists are taken to hold numbers."""
+    """Aggregate: about how much memory the rows take in a join. Lists are taken to hold numbers or their structs."""
     row_bytes = F.lit(32 + 8 * len(table.columns))
     for field in table.schema:
         if isinstance(field.dataType, StringType | BinaryType | StructType):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         elif isinstance(field.dataType, ArrayType):
-            row_bytes += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
+            item = field.dataType.elementType
+            item_bytes = 16 + 8 * len(item) if isinstance(item, StructType) else 8
+            row_bytes += item_bytes * F.coalesce(F.array_size(field.name).cast("bigint"), F.lit(0))
     return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
