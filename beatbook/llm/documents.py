@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from beatbook.core.folders import child, scratch_folder
 from beatbook.core.frames import across_cores, saved
-from beatbook.core.joins import broadcast_if_small
 from beatbook.core.session import configured
 
 
@@ -19,18 +18,32 @@ def utf8(text: str | Column = "text") -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def document_key() -> Column:
-    """What tells documents apart even if ids are null or repeated. Copies under different ids differ in it."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")
+def document_key(*also_by: str) -> Column:
+    """The ``key`` that tells documents apart even if ids are null or repeated: the id and a hash of the text.
+
+    Copies under different ids differ in it, so they do not meet in one task when joined by it.
+    """
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64("text", *also_by).alias("hash")).alias("key")
+
+
+def wrapped(docs: DataFrame, *also_by: str) -> DataFrame:
+    """Each document's ``key``, and its whole row as the struct ``doc``, where no column name can clash."""
+    return docs.select(document_key(*also_by), F.struct("*").alias("doc"))
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
-    """Join each document, as the struct ``doc``, to a stored table with one row per :func:`document_key`.
+def one_row_each(rows: DataFrame, findings: DataFrame, all_keys: DataFrame) -> DataFrame:
+    """Join each of ``findings`` to exactly one of the ``rows`` with its ``key``.
 
-    Inside the struct, no column of ``docs`` can clash with a finding. Texts are shuffled only if the
-    findings are too large to broadcast.
+    ``all_keys`` is a narrow table with the key of every row. It tells which keys are repeated, so
+    that only their rows need the extra shuffle that picks one.
     """
-    return docs.select(F.struct("*").alias("doc"), document_key()).join(broadcast_if_small(findings), "key", how)
+    repeats = all_keys.groupBy("key").agg((F.count("*") > 1).alias("repeated"))
+    marked = stored(findings.join(repeats, "key"))
+    joined, repeated = rows.join(marked.where(~F.col("repeated")), "key"), marked.where("repeated")
+    if not repeated.isEmpty():
+        joined = joined.union(rows.join(repeated, "key").dropDuplicates(["key"]))
+    return joined.drop("repeated")
 
 
 def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:

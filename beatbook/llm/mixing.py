@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from beatbook.core.joins import broadcast_if_small, lookup
 from beatbook.core.ranking import numbered
-from beatbook.llm.documents import document_key, stored, stored_with_row_ids, with_findings
+from beatbook.llm.documents import document_key, one_row_each, stored, stored_with_row_ids, wrapped
 
 BLOCK_SIZE = 2048
 POINTS_PER_CELL = 4096
@@ -33,7 +33,7 @@ def measure(docs: DataFrame, size: Column | None = None) -> DataFrame:
     source like any other, and repeated rows are separate documents.
     """
     size = F.greatest(word_count() if size is None else size, F.lit(0)).cast("bigint")
-    return stored_with_row_ids(docs.select(document_key(), "source", size.alias("size")))
+    return stored_with_row_ids(docs.select(document_key("source"), "source", size.alias("size")))
 
 
 def source_sizes(measured: DataFrame) -> DataFrame:
@@ -118,11 +118,11 @@ def amounts_taken(measured: DataFrame, targets: DataFrame, stretches: DataFrame)
     )
 
 
-def mixed_documents(docs: DataFrame, stretches: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, measured: DataFrame, stretches: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, once for every epoch in which the mix takes at least half of them."""
     passes = stretches.groupBy("key", "row", "epoch", "size").agg(F.sum("length").alias("taken"))
     copies = passes.where(2 * F.col("taken") >= F.col("size")).groupBy("key").agg(F.count("*").alias("copies"))
-    chosen = with_findings(docs, stored(copies)).dropDuplicates(["key"])
+    chosen = one_row_each(wrapped(docs, "source"), copies, measured)
     return chosen.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.core.ranking import numbered
-from beatbook.llm import languages, mixing, packing, search, tokens
+from beatbook.llm import languages, minhash, mixing, packing, repeats, search, tokens
 from beatbook.llm.documents import load, utf8
 
 SEQUENCE_LENGTH = 2048
@@ -12,6 +12,11 @@ END_ID = 0
 CONTEXT_LIMIT = 4096
 
 
+def near_duplicates(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each document's group of near copies, by five-word shingles and a Jaccard similarity of 0.75 or more."""
+    return minhash.near_duplicate_groups(load(spark, warehouse, "documents"))
+
+
 def nearest_embeddings(spark: SparkSession, warehouse: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product, at 8 bits of precision."""
     embeddings = load(spark, warehouse, "embeddings")
@@ -42,6 +47,18 @@ def token_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_LIMIT)
 
 
+def repeated_passages(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How much of each document lies in strings of 200 bytes that occur twice, and a digest of the rest."""
+    cleaned = repeats.without_repeats(load(spark, warehouse, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each document's language by a model that has not seen the held-out quarter."""
     docs = load(spark, warehouse, "documents")
