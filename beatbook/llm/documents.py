@@ -7,6 +7,13 @@ from beatbook.core.folders import child, scratch_folder
 from beatbook.core.frames import across_cores, saved
 from beatbook.core.session import configured
 
+# Once a result is stored, the shuffle files behind it are of no use. Small Arrow batches keep both
+# the Python workers and the JVM's buffers outside its heap small.
+WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 
 def load(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     """Read ``documents``, ``embeddings``, ``pages`` or ``conversations`` from a warehouse folder."""
@@ -49,7 +56,7 @@ def one_row_each(rows: DataFrame, findings: DataFrame, all_keys: DataFrame) -> D
 def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``frame`` to a new or given scratch folder, and free the shuffle files that led to it."""
     spark = frame.sparkSession
-    with configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with configured(spark, WHILE_STORING):
         return saved(frame, child(folder or scratch_folder(spark), "rows"))
 
 

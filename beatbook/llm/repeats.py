@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.core.folders import scratch_folder, scratch_scope
+from beatbook.core.frames import with_computed
 from beatbook.core.joins import lookup, salted_join
 from beatbook.llm.arrays import flat_bytes, list_array, odd_numbers, places_in_runs, slices_by_bytes
 from beatbook.llm.documents import document_key, one_row_each, stored, stored_with_row_ids, utf8, wrapped
@@ -63,13 +64,14 @@ def without_repeats(
     A null text is empty, and one shorter than ``min_length`` stays whole. Repeated rows are copies of
     each other, rows with null or equal ids are judged by their own texts, and other columns are ignored.
     """
-    spans = repeated_spans(docs, min_length, segments_per_shard)
-    rows = docs.select(document_key(), utf8().alias("text")).join(spans, "key", "left")
+    found = repeated_spans(docs, min_length, segments_per_shard)
+    rows = docs.select(document_key(), utf8().alias("text")).join(found, "key", "left")
+    spans = F.coalesce("spans", F.array())
     return rows.select(
         "key.doc_id",
         F.octet_length("text").cast("bigint").alias("n_bytes"),
-        F.coalesce("spans", F.array()).alias("spans"),
-        _outside(F.col("text"), F.col("spans"), bytes).alias("kept"),
+        spans.alias("spans"),
+        _outside(F.col("text"), spans, whole_characters=False).alias("kept"),
     )
 
 
@@ -81,13 +83,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """
     rows = wrapped(docs).join(repeated_spans(docs, min_length), "key", "left")
     affected = F.col("spans").isNotNull()
-
-    def whole_characters(part: bytes) -> bytes:
-        return part.decode(errors="ignore").encode()
-
-    rest = _outside(utf8(F.when(affected, F.col("doc.text"))), F.col("spans"), whole_characters)
-    # Behind a generator, the filter below cannot make Spark compute the rest a second time.
-    rows = rows.select("doc", "spans", F.explode(F.array(rest.cast("string"))).alias("rest"))
+    rest = _outside(utf8("doc.text"), F.col("spans"), whole_characters=True)
+    rows = with_computed(rows, {"rest": F.when(affected, rest.cast("string"))})
     cut = F.col("doc").withField("text", F.col("rest"))
     if "n_chars" in docs.columns:
         cut = cut.withField("n_chars", F.length("rest").cast(docs.schema["n_chars"].dataType))
@@ -241,17 +238,19 @@ def _merged(runs: DataFrame, gap: int) -> DataFrame:
     return lists.select("row", F.arrays_zip("first", "last").alias("runs"))
 
 
-def _outside(text: Column, spans: Column, trim: Callable[[bytes], bytes]) -> Column:
-    """The bytes of ``text`` that no span covers; each remaining stretch goes through ``trim``."""
+def _outside(text: Column, spans: Column, whole_characters: bool) -> Column:
+    """The bytes of ``text`` that no span covers; with ``whole_characters``, not those of a character that one cuts."""
 
-    def rest(whole: bytes, cuts: list[dict] | None) -> bytes:
-        if not cuts:
-            return whole
-        starts, ends = [0, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), len(whole)]
-        return b"".join(trim(whole[start:end]) for start, end in zip(starts, ends, strict=True))
+    def stretches(data: Column) -> Column:
+        def snapped(offset: Column, step: int, tries: int = 3) -> Column:
+            if not (whole_characters and tries):
+                return offset
+            within_character = F.substring(data, offset + 1, 1).between(b"\x80", b"\xbf")
+            return F.when(within_character, snapped(offset + step, step, tries - 1)).otherwise(offset)
 
-    @F.arrow_udf("binary")
-    def cut_spans(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        return pa.array([rest(one.as_py(), cuts.as_py()) for one, cuts in zip(texts, lists, strict=True)], pa.binary())
+        starts = F.transform(F.array_prepend(spans["end"], 0), lambda offset: snapped(offset, 1))
+        ends = F.transform(F.array_append(spans["start"], F.octet_length(data)), lambda offset: snapped(offset, -1))
+        return F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
 
-    return cut_spans(text, spans)
+    # As a lambda's argument, the text is read from its row once and not again for every span.
+    return F.array_join(F.transform(F.array(text), stretches)[0], "").cast("binary")
