@@ -46,7 +46,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) ->
     ``MAX_PIECES`` of them and the result can be broadcast. A table that is already counted by
     ``keys`` names its count as ``weight``.
     """
-    counts = rows.withColumn("_rows", F.col(weight)) if weight else rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    counts = (rows.select(*keys, weight) if weight else rows.groupBy(*keys).count()).toDF(*keys, "_rows")
     piece_rows = F.greatest(counts.agg(F.sum("_rows") / _piece_count(rows)).scalar(), F.lit(1))
     sized = counts.select(*keys, F.ceil(F.col("_rows") / piece_rows).alias("pieces"))
     return checkpointed(sized.where(F.col("pieces") > 1))
@@ -69,7 +69,7 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], count: str
     salts = F.coalesce("_pieces", F.lit(1))
     dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [*on, "_salt"], "left").drop("_salt")
+    return dealt.join(repeated.hint("merge"), [*on, "_salt"], "left").drop("_salt")
 
 
 def with_group_values(
@@ -90,13 +90,13 @@ def with_group_values(
 
 
 def size_in_bytes(table: DataFrame) -> Column:
-    """Aggregate: about how much memory the rows take in a join. Lists are taken to hold numbers or their structs."""
+    """Aggregate: about how much memory the rows take in a join."""
     row_bytes = F.lit(32 + 8 * len(table.columns))
     for field in table.schema:
-        if isinstance(field.dataType, StringType | BinaryType | StructType):
+        item = field.dataType.elementType if isinstance(field.dataType, ArrayType) else None
+        if isinstance(field.dataType, StringType | BinaryType | StructType) or isinstance(item, StringType):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            item = field.dataType.elementType
+        if item is not None:
             item_bytes = 16 + 8 * len(item) if isinstance(item, StructType) else 8
             row_bytes += item_bytes * F.coalesce(F.array_size(field.name).cast("bigint"), F.lit(0))
     return F.coalesce(F.sum(row_bytes), F.lit(0))
