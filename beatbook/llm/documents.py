@@ -39,6 +39,11 @@ def wrapped(docs: DataFrame, *also_by: str) -> DataFrame:
     return docs.select(document_key(*also_by), F.struct("*").alias("doc"))
 
 
+def with_findings(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join texts by ``key`` to a narrow table that grows with them. It is hashed by partition, so no text is sorted."""
+    return rows.join(findings.hint("shuffle_hash"), "key", how)
+
+
 def one_row_each(rows: DataFrame, findings: DataFrame, all_keys: DataFrame) -> DataFrame:
     """Join each of ``findings`` to exactly one of the ``rows`` with its ``key``.
 
@@ -47,9 +52,9 @@ def one_row_each(rows: DataFrame, findings: DataFrame, all_keys: DataFrame) -> D
     """
     repeats = all_keys.groupBy("key").agg((F.count("*") > 1).alias("repeated"))
     marked = stored(findings.join(repeats, "key"))
-    joined, repeated = rows.join(marked.where(~F.col("repeated")), "key"), marked.where("repeated")
+    joined, repeated = with_findings(rows, marked.where(~F.col("repeated"))), marked.where("repeated")
     if not repeated.isEmpty():
-        joined = joined.union(rows.join(repeated, "key").dropDuplicates(["key"]))
+        joined = joined.union(with_findings(rows, repeated).dropDuplicates(["key"]))
     return joined.drop("repeated")
 
 

@@ -26,7 +26,7 @@ from beatbook.llm.documents import document_key, one_row_each, stored, stored_wi
 
 BLOCK_BYTES = 4 << 20
 # Added to every text's size, so that a block of tiny texts has a bounded number of them too.
-BYTES_PER_TEXT = 4096
+BYTES_PER_TEXT = 16_384
 PROFILED_BYTES = 16 << 20
 
 

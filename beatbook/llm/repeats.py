@@ -24,7 +24,7 @@ from beatbook.core.folders import scratch_folder, scratch_scope
 from beatbook.core.frames import with_computed
 from beatbook.core.joins import lookup, salted_join
 from beatbook.llm.arrays import flat_bytes, list_array, odd_numbers, places_in_runs, slices_by_bytes
-from beatbook.llm.documents import document_key, one_row_each, stored, stored_with_row_ids, utf8, wrapped
+from beatbook.llm.documents import document_key, one_row_each, stored, stored_with_row_ids, utf8, with_findings, wrapped
 from beatbook.llm.suffixes import common_prefixes, suffix_array
 
 MIN_LENGTH = 200
@@ -65,7 +65,7 @@ def without_repeats(
     each other, rows with null or equal ids are judged by their own texts, and other columns are ignored.
     """
     found = repeated_spans(docs, min_length, segments_per_shard)
-    rows = docs.select(document_key(), utf8().alias("text")).join(found, "key", "left")
+    rows = with_findings(docs.select(document_key(), utf8().alias("text")), found, "left")
     spans = F.coalesce("spans", F.array())
     return rows.select(
         "key.doc_id",
@@ -81,7 +81,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     A character that a span cuts through goes whole. ``n_chars``, if there is such a column, is counted
     anew for the changed texts. All other rows and columns stay as they are, null and blank texts too.
     """
-    rows = wrapped(docs).join(repeated_spans(docs, min_length), "key", "left")
+    rows = with_findings(wrapped(docs), repeated_spans(docs, min_length), "left")
     affected = F.col("spans").isNotNull()
     rest = _outside(utf8("doc.text"), F.col("spans"), whole_characters=True)
     rows = with_computed(rows, {"rest": F.when(affected, rest.cast("string"))})
