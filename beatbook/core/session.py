@@ -8,7 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_ACTIONS = 12
+# Concurrent actions beyond one per core, to fill the time that each spends planning.
+SPARE_ACTIONS = 4
 
 
 def build_session(app_name: str = "beatbook", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -44,6 +45,6 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
 
     The threads inherit the caller's job group, so cancelling the caller cancels them too.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism + SPARE_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

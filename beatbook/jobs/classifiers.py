@@ -10,8 +10,7 @@ from beatbook.functions.measures import log_loss
 from beatbook.jobs.figures import Stopwatch, scores_by_side
 from beatbook.jobs.intake import export_examples, incident_examples, read_exports
 from beatbook.models import logistic, trees
-from beatbook.models.categorical import Classifier, TrainingCells
-from beatbook.models.pooling import address_pools, pooled
+from beatbook.models.categorical import RARE_SHARE, Classifier, TrainingCells
 from beatbook.operators.splits import random_split
 from beatbook.sources import reports
 
@@ -40,7 +39,7 @@ def random_forest(
     output: str,
     tree_count: int = trees.FOREST_TREES,
     max_depth: int = trees.FOREST_DEPTH,
-    own_addresses: int = trees.OWN_ADDRESSES,
+    rare_share: float = RARE_SHARE,
 ) -> DataFrame:
     """Grow a forest on hour, weekday, district and address of all CSV exports, and predict those same records.
 
@@ -50,8 +49,7 @@ def random_forest(
     examples, lines = export_examples(read_exports(spark, exports), PLACE_FEATURES, output)
     watch = Stopwatch()
     with watch.timing("training"):
-        examples = pooled(examples, address_pools(examples, own_addresses))
-        forest = trees.fit_forest(TrainingCells(examples, PLACE_FEATURES), tree_count, max_depth)
+        forest = trees.fit_forest(TrainingCells(examples, PLACE_FEATURES, rare_share=rare_share), tree_count, max_depth)
     with watch.timing("prediction"):
         answers = forest.predict(examples).select("line_id", "category", "predicted", _matched().alias("matched"))
         predictions = saved(answers, child(output, "predictions"))
@@ -66,10 +64,10 @@ def validate_tree(
     incidents: str,
     output: str,
     max_depth: int = trees.TREE_DEPTH,
-    own_addresses: int = trees.OWN_ADDRESSES,
+    rare_share: float = RARE_SHARE,
 ) -> DataFrame:
     """Grow a tree on hour, weekday, district and address of 60% of stored incidents, and judge it on the rest."""
-    split, training = _split_incidents(spark, incidents, own_addresses)
+    split, training = _split_incidents(spark, incidents, rare_share)
     tree = trees.fit_tree(training, max_depth)
     answers = tree.predict(split).select("incident_id", "category", "held_out", "predicted")
     predictions = saved(answers, child(output, "predictions"))
@@ -83,27 +81,25 @@ def validate_forest(
     output: str,
     tree_count: int = trees.FOREST_TREES,
     max_depth: int = trees.FOREST_DEPTH,
-    own_addresses: int = trees.OWN_ADDRESSES,
+    rare_share: float = RARE_SHARE,
 ) -> DataFrame:
     """Grow a forest on 60% of stored incidents, and give its accuracy and log loss on the rest."""
-    split, training = _split_incidents(spark, incidents, own_addresses)
+    split, training = _split_incidents(spark, incidents, rare_share)
     return _save_assessment(trees.fit_forest(training, tree_count, max_depth), split, output)
 
 
 def validate_one_hot_logistic(
-    spark: SparkSession, incidents: str, output: str, own_addresses: int = logistic.OWN_ADDRESSES
+    spark: SparkSession, incidents: str, output: str, rare_share: float = RARE_SHARE
 ) -> DataFrame:
     """Fit a weight per feature value on 60% of stored incidents, and give accuracy and log loss on the rest."""
-    split, training = _split_incidents(spark, incidents, own_addresses)
+    split, training = _split_incidents(spark, incidents, rare_share)
     return _save_assessment(logistic.fit_one_hot_logistic(training), split, output)
 
 
-def rank_features(
-    spark: SparkSession, incidents: str, output: str, own_addresses: int = trees.OWN_ADDRESSES
-) -> DataFrame:
+def rank_features(spark: SparkSession, incidents: str, output: str, rare_share: float = RARE_SHARE) -> DataFrame:
     """Rank hour, weekday, district and address by how much a forest of all stored incidents relies on each."""
     examples = incident_examples(spark, incidents, PLACE_FEATURES)
-    training = TrainingCells(pooled(examples, address_pools(examples, own_addresses)), PLACE_FEATURES)
+    training = TrainingCells(examples, PLACE_FEATURES, rare_share=rare_share)
     importance = trees.feature_importance(spark, trees.fit_forest(training))
     return saved(importance, child(output, "importance"))
 
@@ -116,10 +112,9 @@ def _matched() -> Column:
     return F.col("category") == F.col("predicted")
 
 
-def _split_incidents(spark: SparkSession, incidents: str, own_addresses: int) -> tuple[DataFrame, TrainingCells]:
+def _split_incidents(spark: SparkSession, incidents: str, rare_share: float) -> tuple[DataFrame, TrainingCells]:
     split = random_split(incident_examples(spark, incidents, PLACE_FEATURES), "incident_id")
-    split = pooled(split, address_pools(_training(split), own_addresses))
-    return split, TrainingCells(_training(split), PLACE_FEATURES)
+    return split, TrainingCells(_training(split), PLACE_FEATURES, rare_share=rare_share)
 
 
 def _save_assessment(classifier: Classifier, split: DataFrame, output: str) -> DataFrame:

@@ -11,8 +11,7 @@ from beatbook.core.session import concurrently
 from beatbook.functions.features import CODED_FEATURES, PLACE_FEATURES
 from beatbook.jobs.intake import incident_examples
 from beatbook.models import gaussian, logistic, trees
-from beatbook.models.categorical import TrainingCells
-from beatbook.models.pooling import address_pools, pooled
+from beatbook.models.categorical import RARE_SHARE, TrainingCells
 from beatbook.operators.counting import term_counts
 from beatbook.operators.dictionaries import CodeBook, build_dictionaries
 from beatbook.sources.reports import write_summary
@@ -20,9 +19,7 @@ from beatbook.sources.reports import write_summary
 ANSWER_COLUMNS = ("by_logistic", "by_tree", "by_forest", "by_bayes")
 
 
-def compare_classifiers(
-    spark: SparkSession, incidents: str, output: str, own_addresses: int = trees.OWN_ADDRESSES
-) -> DataFrame:
+def compare_classifiers(spark: SparkSession, incidents: str, output: str, rare_share: float = RARE_SHARE) -> DataFrame:
     """Train all four classifiers on the earlier years, and set their answers for the latest side by side.
 
     Writes ``predictions``. The summary has each model's accuracy beside that of always answering
@@ -34,11 +31,10 @@ def compare_classifiers(
     earlier = examples.where(year < F.lit(last_year))
     latest = examples.where((year == F.lit(last_year)) & (year > F.lit(first_year)))
 
-    pools = address_pools(earlier, own_addresses)
-    cells = TrainingCells(pooled(earlier, pools), PLACE_FEATURES)
+    cells = TrainingCells(earlier, PLACE_FEATURES, rare_share=rare_share)
     fits = [partial(trees.fit_forest, cells), partial(trees.fit_tree, cells, tasks=2)]
     forest, tree, answers = concurrently(spark, [*fits, partial(_numeric_answers, earlier, latest)])
-    answers = forest.predict(tree.predict(pooled(answers, pools), "by_tree"), "by_forest")
+    answers = forest.predict(tree.predict(answers, "by_tree"), "by_forest")
     predictions = saved(answers.select("incident_id", "category", *ANSWER_COLUMNS), child(output, "predictions"))
 
     commonest = next(iter(cells.vocabulary.categories), None)

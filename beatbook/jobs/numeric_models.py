@@ -1,9 +1,11 @@
 """The classifiers that read the numeric dataset: logistic regression and Gaussian naive Bayes."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.core.folders import child, write_file
+from beatbook.core.folders import child, read_file, write_file
 from beatbook.core.frames import saved
 from beatbook.jobs.figures import Stopwatch, scores_by_side
 from beatbook.jobs.intake import numeric_records, read_code_book, unlabeled_values
@@ -53,16 +55,35 @@ def logistic_regression(
 def logistic_sweep(spark: SparkSession, dataset: str, output: str) -> DataFrame:
     """Try eleven penalties with and without intercepts on a numeric dataset.
 
-    Writes all ``trials``, and the one with the lowest validation error as ``best_setting.txt``.
+    Writes all ``trials``, and the one with the lowest validation error as ``best_setting.txt``. That
+    trial's ``model`` is saved as it was fitted, with its settings and error rate.
     """
     records, lines = numeric_records(spark, dataset, output)
-    trials = logistic.sweep(random_split(records, "line_id"))
+    trials, winner = logistic.sweep(random_split(records, "line_id"))
     best = trials.where("is_best").first().asDict()
+    winner.save(spark, child(output, "model"))
+    write_file(spark, child(output, "model", "trial.json"), json.dumps(best))
     write_file(spark, child(output, "best_setting.txt"), reports.BEST_SETTING.format(**best))
     reports.write_summary(spark, output, {"lines": lines, "best": best})
     return saved(trials.coalesce(1), child(output, "trials"))
 
 
+def score_with_winner(spark: SparkSession, model: str, dataset: str, output: str) -> DataFrame:
+    """Predict a numeric dataset with the ``model`` that a sweep saved, without another fit.
+
+    Writes ``predictions``, each with the winning trial's settings and its number of ``wrong`` answers.
+    """
+    trial = json.loads(read_file(spark, child(model, "trial.json")))
+    records, lines = numeric_records(spark, dataset, output)
+    assessed = logistic.LogisticModel.load(spark, model).assess(random_split(records, "line_id"))
+    types = {"trial_no": "int", "reg_param": "double", "intercept": "boolean", "wrong": "bigint"}
+    settings = [F.lit(trial[name]).cast(data_type).alias(name) for name, data_type in types.items()]
+    answers = assessed.select("line_id", "label", "held_out", "prediction", "p_label", *settings)
+    predictions = saved(answers, child(output, "predictions"))
+    reports.write_summary(spark, output, {"lines": lines, **scores_by_side(predictions, "label", "prediction")})
+    return predictions
+
+
 def logistic_weights(spark: SparkSession, dataset: str, output: str, penalty: float = logistic.PENALTY) -> DataFrame:
     """Fit a logistic model to convergence on a whole numeric dataset.
 
@@ -70,7 +91,7 @@ def logistic_weights(spark: SparkSession, dataset: str, output: str, penalty: fl
     """
     records, lines = numeric_records(spark, dataset, output)
     model = logistic.fit_logistic(logistic.ScaledCodes(records), penalty, tolerance=1e-10, max_iterations=1000)
-    coefficients = saved(model.coefficients().coalesce(1), child(output, "coefficients"))
+    coefficients = saved(model.coefficients(spark).coalesce(1), child(output, "coefficients"))
     progress = {"converged": model.converged, "iterations": model.iterations, "objective": model.objective}
     reports.write_summary(spark, output, {"lines": lines, **progress})
     objective = F.lit(model.objective).cast("double").alias("objective")

@@ -1,28 +1,31 @@
-"""Training a classifier once and scoring new reports with the saved copy."""
+"""Training a classifier once, scoring new reports with the saved copy, and replacing it by a better one."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.core.folders import child
-from beatbook.core.frames import saved
+from beatbook.core.folders import child, matching, write_file
+from beatbook.core.frames import saved, staged
+from beatbook.core.session import concurrently
 from beatbook.functions.features import CODED_FEATURES, FEATURE_CODES, PLACE_FEATURES
 from beatbook.jobs.intake import incident_examples, read_code_book, unlabeled_values
 from beatbook.models import logistic, trees
-from beatbook.models.categorical import Classifier, TrainingCells
-from beatbook.models.pooling import POOL_SCHEMA, address_pools, pooled
+from beatbook.models.categorical import RARE_SHARE, Classifier, TrainingCells
 from beatbook.operators.counting import term_counts
-from beatbook.operators.dictionaries import build_dictionaries
+from beatbook.operators.dictionaries import build_dictionaries, feature_values
+from beatbook.operators.feed import merged
+from beatbook.sources.reports import write_summary
+from beatbook.sources.tables import read_table
+
+KINDS = {"tree": trees.fit_tree, "forest": trees.fit_forest, "logistic": logistic.fit_one_hot_logistic}
 
-# How each kind of model is fitted, and how many addresses it leaves unpooled unless told otherwise.
-KINDS = {
-    "tree": (trees.fit_tree, trees.OWN_ADDRESSES),
-    "forest": (trees.fit_forest, trees.OWN_ADDRESSES),
-    "logistic": (logistic.fit_one_hot_logistic, logistic.OWN_ADDRESSES),
-}
+# A registry is a folder of numbered models. The current one is the last that has this file.
+PROMOTION_MARKER = "_PROMOTED"
 
 
 def train_model(
-    spark: SparkSession, incidents: str, model: str, kind: str = "tree", own_addresses: int | None = None
+    spark: SparkSession, incidents: str, model: str, kind: str = "tree", rare_share: float = RARE_SHARE
 ) -> Classifier:
     """Train on hour, weekday, district and address of all stored incidents, and save model and dictionaries.
 
@@ -30,25 +33,82 @@ def train_model(
     """
     if kind not in KINDS:
         raise ValueError(f"the kinds of model are {', '.join(KINDS)}; there is no {kind!r}")
-    fit, usual_addresses = KINDS[kind]
-    examples = incident_examples(spark, incidents, PLACE_FEATURES)
-    pools = address_pools(examples, own_addresses or usual_addresses)
-    classifier = fit(TrainingCells(pooled(examples, pools), PLACE_FEATURES))
-    saved(pools, child(model, "address_pools"))
-    saved(build_dictionaries(term_counts(examples, CODED_FEATURES)), child(model, "dictionaries"))
-    classifier.save(spark, model)
-    return classifier
+    return _train(incident_examples(spark, incidents, PLACE_FEATURES), model, kind, rare_share)
 
 
 def score_reports(spark: SparkSession, model: str, unlabeled: str, output: str) -> DataFrame:
-    """Categorise unlabeled reports with a saved model.
+    """Categorise unlabeled reports with a saved model, or with the current one of a registry.
 
-    Writes ``predictions``, where ``unknown_features`` counts the report's values that are missing
-    or were never seen in training.
+    Writes ``predictions`` with their ``probability``, where ``unknown_features`` counts the report's
+    values that are missing or were never seen in training.
     """
+    if current := _current_version(spark, model):
+        model = _version_folder(model, current)
     book = read_code_book(spark, child(model, "dictionaries"))
-    pools = spark.read.schema(POOL_SCHEMA).parquet(child(model, "address_pools"))
     coded = book.with_codes(unlabeled_values(spark, unlabeled), PLACE_FEATURES)
     unknown = sum(F.isnull(code).cast("int") for code in FEATURE_CODES).alias("unknown_features")
-    answers = Classifier.load(spark, model).predict(pooled(coded.select("report_id", *PLACE_FEATURES, unknown), pools))
-    return saved(answers.select("report_id", "predicted", "unknown_features"), child(output, "predictions"))
+    answers = Classifier.load(spark, model).suggest(staged(coded.select("report_id", *PLACE_FEATURES, unknown)))
+    columns = ("report_id", "predicted", "probability", "unknown_features")
+    return saved(answers.select(*columns), child(output, "predictions"))
+
+
+def retrain_and_promote(spark: SparkSession, incidents: str, feed: str, registry: str) -> DataFrame:
+    """Train a new tree on the incidents with the feed merged, and make it current if it beats the current one.
+
+    Both are judged on the feed's new incidents of their latest month, which neither learns from. An
+    empty registry first gets a tree of the stored incidents. A model becomes current only once it is
+    saved in full, so a stopped run leaves the old one usable. Writes ``comparison``, and the error
+    rates and the decision as the summary.
+    """
+    if not _current_version(spark, registry):
+        train_model(spark, incidents, _version_folder(registry, 1))
+        _promote(spark, registry, 1)
+    current = _current_version(spark, registry)
+
+    training, held_out = _latest_month_held_out(spark, incidents, feed)
+    load_old = partial(Classifier.load, spark, _version_folder(registry, current))
+    old, new = concurrently(spark, [load_old, partial(_train, training, _version_folder(registry, current + 1))])
+    judged = held_out if old.members and new.members else held_out.limit(0)
+    answers = staged(new.predict(old.predict(judged, "by_old"), "by_new"))
+    wrong = (F.count_if(F.col(name) != F.col("category")) for name in ("by_old", "by_new"))
+    cases, old_wrong, new_wrong = answers.agg(F.count("*"), *wrong).first()
+
+    promoted = new_wrong < old_wrong
+    rates = {"old_error_rate": old_wrong / cases, "new_error_rate": new_wrong / cases} if cases else {}
+    write_summary(spark, registry, {"held_out": cases, **rates, "promoted": promoted})
+    if promoted:
+        _promote(spark, registry, current + 1)
+
+    in_use = Classifier.load(spark, _version_folder(registry, _current_version(spark, registry)))
+    answers = in_use.predict(answers.withColumn("promoted", F.lit(promoted)), "by_current")
+    columns = ("incident_id", "category", "by_old", "by_new", "promoted", "by_current")
+    return saved(answers.select(*columns), child(registry, "comparison"))
+
+
+def _train(examples: DataFrame, folder: str, kind: str = "tree", rare_share: float = RARE_SHARE) -> Classifier:
+    classifier = KINDS[kind](TrainingCells(examples, PLACE_FEATURES, rare_share=rare_share))
+    saved(build_dictionaries(term_counts(examples, CODED_FEATURES)), child(folder, "dictionaries"))
+    classifier.save(examples.sparkSession, folder)
+    return classifier
+
+
+def _latest_month_held_out(spark: SparkSession, incidents: str, feed: str) -> tuple[DataFrame, DataFrame]:
+    """The usable incidents after the feed: all others, and the new ones of the latest month that has any."""
+    current = merged(read_table(spark, incidents, "incidents"), read_table(spark, feed, "incident_feed"))
+    current = current.withColumn("new_in", F.when(F.col("is_new"), F.year("ts") * 12 + F.month("ts")))
+    examples = staged(feature_values(current, CODED_FEATURES, "incident_id", "new_in").dropna(subset=CODED_FEATURES))
+    is_held_out = F.coalesce(F.col("new_in") == examples.agg(F.max("new_in")).first()[0], F.lit(False))
+    return examples.where(~is_held_out), examples.where(is_held_out)
+
+
+def _current_version(spark: SparkSession, registry: str) -> int:
+    markers = matching(spark, registry, f"version-*/{PROMOTION_MARKER}")
+    return max((int(marker.split("/")[-2].removeprefix("version-")) for marker in markers), default=0)
+
+
+def _promote(spark: SparkSession, registry: str, version: int) -> None:
+    write_file(spark, child(_version_folder(registry, version), PROMOTION_MARKER))
+
+
+def _version_folder(registry: str, version: int) -> str:
+    return child(registry, f"version-{version}")

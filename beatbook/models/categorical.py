@@ -1,18 +1,22 @@
 """Training and applying MLlib classifiers on unordered features.
 
 Incidents are reduced to cells: the distinct combinations of feature values and category, weighted
-by their counts. With addresses pooled, the number of cells is bounded however large the table
-is. So the table is scanned a fixed number of times, and only cells go through the many passes of
-a fit. Likewise a model answers each combination once, and rows look their answer up.
+by their counts. With rare addresses pooled, the number of cells is bounded however large the
+table is. So the table is scanned twice, and only cells go through the many passes of a fit.
+Likewise a model answers each combination once, and rows look their answer up.
 """
 
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel, ProbabilisticClassificationModel
+from functools import partial
+
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    LogisticRegressionModel,
+    ProbabilisticClassificationModel,
+    RandomForestClassificationModel,
+)
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,35 +25,43 @@ from pyspark.sql import functions as F
 from beatbook.core.folders import child, read_file, write_file
 from beatbook.core.frames import across_cores, checkpointed
 from beatbook.core.joins import lookup
-from beatbook.core.ranking import first_of_each
+from beatbook.core.session import concurrently
 from beatbook.functions.constants import constant
-from beatbook.models.training import class_number, collect_classes
+from beatbook.models.training import class_number, collect_for_model
 from beatbook.operators.counting import counted, summed
+from beatbook.operators.itemsets import is_frequent
+
+# An address with less than this share of the training incidents is rare. At most 1,000 are not.
+RARE_SHARE = 0.001
 
-# Far more than hours, weekdays, districts or address pools have; it only guards against a broken column.
-MAX_TERMS = 1000
+MEMBER_TYPES = {
+    model.__name__: model
+    for model in (DecisionTreeClassificationModel, RandomForestClassificationModel, LogisticRegressionModel)
+}
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The values that a model tells apart, commonest first.
 
-    A value's slot is its place in the list. All other values of a feature, whether rare, unseen
-    or missing, share the slot after the last.
+    A value's slot is its place in the list. Rare addresses, and the unseen and missing values of
+    any feature, share the slot after the last.
     """
 
     terms: dict[str, list[str]]
     categories: list[str]
 
     @classmethod
-    def of(cls, counts: DataFrame, features: Sequence[str]) -> "Vocabulary":
-        """All categories of counted examples, and up to ``MAX_TERMS`` values of each feature."""
-        categories = collect_classes(summed(counts, "category").orderBy(F.desc("incidents"), "category"))
-        mentions = summed(counts.unpivot("incidents", list(features), "feature", "term"), "feature", "term")
-        ranked = first_of_each(mentions.dropna(), ["feature"], [F.desc("incidents"), "term"], MAX_TERMS, "rank")
-        rows = sorted(ranked.select("rank", "feature", "term").collect())
-        terms = {feature: [row.term for row in rows if row.feature == feature] for feature in features}
-        return cls(terms, [row.category for row in categories])
+    def of(cls, examples: DataFrame, features: Sequence[str], weight: str | None, rare_share: float) -> "Vocabulary":
+        """All categories and feature values of ``examples``, but for addresses with under ``rare_share`` of them."""
+        names = ["category", *features]
+        mentions = examples.unpivot([weight] if weight else [], names, "feature", "term")
+        counts = checkpointed(counted(mentions, "feature", "term", weight=weight)).dropna()
+        total = summed(counts.where(F.col("feature") == "category")).scalar()
+        kept = counts.where((F.col("feature") != "address") | is_frequent(F.col("incidents"), total, rare_share))
+        rows = sorted(collect_for_model(kept, "classes and values"), key=lambda row: (-row.incidents, row.term))
+        terms = {name: [row.term for row in rows if row.feature == name] for name in names}
+        return cls(categories=terms.pop("category"), terms=terms)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Vocabulary":
@@ -84,13 +96,15 @@ class Vocabulary:
 class TrainingCells:
     """Examples reduced to weighted cells: slots, ``class_no`` and the number of ``incidents``."""
 
-    def __init__(self, examples: DataFrame, features: Sequence[str], weight: str | None = None):
-        counts = checkpointed(counted(examples, *features, "category", weight=weight))
-        self.vocabulary = Vocabulary.of(counts, features)
-        categories = self.vocabulary.categories
+    def __init__(
+        self, examples: DataFrame, features: Sequence[str], weight: str | None = None, rare_share: float = RARE_SHARE
+    ):
+        self.vocabulary = Vocabulary.of(examples, features, weight, rare_share)
+        slots, categories = self.vocabulary.slots, self.vocabulary.categories
+        counts = counted(self.vocabulary.with_slots(examples), *slots, "category", weight=weight)
         class_no = class_number(constant(categories, "array<string>"), "category", len(categories))
-        self.cells = self.vocabulary.with_slots(counts).select(*self.vocabulary.slots, class_no, "incidents")
-        self.count, self.incidents = counts.agg(F.count("*"), F.sum("incidents")).first()
+        self.cells = checkpointed(counts.select(*slots, class_no, "incidents"))
+        self.count, self.incidents = self.cells.agg(F.count("*"), F.sum("incidents")).first()
 
 
 @dataclass(frozen=True)
@@ -103,11 +117,15 @@ class Classifier:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Classifier":
         """The inverse of :meth:`save`."""
-        return cls(Vocabulary.load(spark, folder), PipelineModel.load(child(folder, "members")).stages)
+        types = json.loads(read_file(spark, child(folder, "members.json")))
+        loads = (partial(MEMBER_TYPES[name].load, place) for name, place in zip(types, member_folders(spark, folder)))
+        return cls(Vocabulary.load(spark, folder), concurrently(spark, loads))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Save the models with their vocabulary, replacing earlier ones."""
-        PipelineModel(list(self.members)).write().overwrite().save(child(folder, "members"))
+        """Save the models with their vocabulary, which is all that they need, replacing earlier ones."""
+        write_file(spark, child(folder, "members.json"), json.dumps([type(model).__name__ for model in self.members]))
+        places = zip(self.members, member_folders(spark, folder))
+        concurrently(spark, [partial(member.write().overwrite().save, place) for member, place in places])
         self.vocabulary.save(spark, folder)
 
     def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
@@ -116,6 +134,12 @@ class Classifier:
             return rows.withColumn(name, F.lit(None).cast("string"))
         return self._answered(rows, name, [])
 
+    def suggest(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted`` and its ``probability``."""
+        if not self.members:
+            return self.predict(rows).withColumn("probability", F.lit(None).cast("double"))
+        return self._answered(rows, "predicted", [F.array_max("chances").alias("probability")])
+
     def assess(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, and ``p_category``: the probability of the row's own category, 0 if untrained."""
         if not self.members:
@@ -127,7 +151,7 @@ class Classifier:
     def _categories(self) -> Column:
         return constant(self.vocabulary.categories, "array<string>")
 
-    def _answered(self, rows: DataFrame, name: str, kept: Sequence[str]) -> DataFrame:
+    def _answered(self, rows: DataFrame, name: str, kept: Sequence[str | Column]) -> DataFrame:
         slots = self.vocabulary.slots
         slotted = self.vocabulary.with_slots(rows)
         combinations = across_cores(checkpointed(slotted.select(slots).distinct()), *slots)
@@ -136,7 +160,15 @@ class Classifier:
         for member, vote in zip(self.members, votes):
             outputs = {member.probabilityCol: vote, member.rawPredictionCol: "", member.predictionCol: ""}
             voted = member.transform(voted, outputs)
-        total = reduce(lambda a, b: F.zip_with(a, b, lambda p, q: p + q), map(vector_to_array, votes))
+        ballots = F.array(*map(vector_to_array, votes))
+        nothing = F.array_repeat(F.lit(0.0), len(self.vocabulary.categories))
+        total = F.aggregate(ballots, nothing, lambda so_far, ballot: F.zip_with(so_far, ballot, lambda p, q: p + q))
         likeliest = F.get(self._categories(), F.array_position("chances", F.array_max("chances")) - 1)
         answers = voted.withColumn("chances", F.transform(total, lambda p: p / len(votes))).withColumn(name, likeliest)
         return lookup(slotted, checkpointed(answers.select(*slots, name, *kept)), slots).drop(*slots)
+
+
+def member_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Where the classifier saved in ``folder`` keeps each of its MLlib models."""
+    count = len(json.loads(read_file(spark, child(folder, "members.json"))))
+    return [child(folder, "members", str(number)) for number in range(1, count + 1)]

@@ -11,7 +11,7 @@ from beatbook.core.joins import lookup, size_in_bytes
 from beatbook.functions.constants import constant
 from beatbook.functions.features import PLACE_FEATURES
 from beatbook.functions.measures import sum_where
-from beatbook.models.training import collect_classes
+from beatbook.models.training import collect_for_model
 from beatbook.operators.counting import feature_counts
 from beatbook.operators.dictionaries import feature_values
 
@@ -51,7 +51,7 @@ def _class_sizes(counts: DataFrame, features: Sequence[str]) -> list[Row]:
     """Each category in order, with its incidents (``prior``) and those that have a value of each feature."""
     filled = [sum_where(F.isnotnull("term") & (F.col("feature") == feature)).alias(feature) for feature in features]
     prior = sum_where(F.col("feature") == features[0]).alias("prior")
-    return collect_classes(counts.groupBy("category").agg(prior, *filled).orderBy("category"))
+    return collect_for_model(counts.groupBy("category").agg(prior, *filled).orderBy("category"))
 
 
 def _likelihoods(counts: DataFrame, classes: Sequence[Row], features: Sequence[str]) -> DataFrame:

@@ -17,6 +17,7 @@ ASSIGNMENT_TASKS = 4
 
 # Centres are settled once moving them to their means would save less than this share of the cost.
 SETTLED_GAIN = 0.002
+MAX_SETTLING_PASSES = 200
 
 Point = tuple[float, float]
 
@@ -45,7 +46,7 @@ def location_clusters(incidents: DataFrame, clusters: int = CLUSTERS, seed: int
 
 def _settled(points: DataFrame, centres: list[Point], clusters: int) -> list[Row]:
     """MLlib may stop early or leave centres empty. Refill them from the farthest points, and go on."""
-    while True:
+    for _ in range(MAX_SETTLING_PASSES):
         areas = _areas(points, centres)
         occupied = [tuple(area.centre) for area in areas]
         outliers = sorted((area.farthest for area in areas if area.farthest.distance > 0), reverse=True)
@@ -56,6 +57,7 @@ def _settled(points: DataFrame, centres: list[Point], clusters: int) -> list[Row
         gain = sum(area.incidents * (area.pull_x**2 + area.pull_y**2) for area in areas)
         if centres == occupied or gain <= SETTLED_GAIN * sum(area.cost for area in areas):
             return areas
+    raise RuntimeError(f"the centres have not settled after {MAX_SETTLING_PASSES} passes; try another seed")
 
 
 def _areas(points: DataFrame, centres: list[Point]) -> list[Row]:

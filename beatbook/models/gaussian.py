@@ -6,23 +6,21 @@ The model here is a plain table: per label, its ``records`` and each code's mean
 
 import math
 from functools import reduce
-from itertools import batched
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from beatbook.core.frames import staged
+from beatbook.core.frames import with_computed
 from beatbook.functions.constants import constant
 from beatbook.functions.features import FEATURE_CODES, PLACE_FEATURES
 from beatbook.functions.measures import log_loss, spread
+from beatbook.models.training import collect_for_model
 
 MODEL_SCHEMA = "label bigint, records bigint, " + ", ".join(
     f"{feature}_mean double, {feature}_stdev double" for feature in PLACE_FEATURES
 )
-
-# Labels are scored as constants in generated code, this many in one pass over the rows.
-LABELS_PER_PASS = 64
+DENSITIES_TYPE = "array<struct<peak: double, means: array<double>, scales: array<double>>>"
 
 
 def fit_gaussian(records: DataFrame) -> DataFrame:
@@ -75,57 +73,44 @@ def by_feature(model: DataFrame) -> DataFrame:
 
 def predict_gaussian(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add the likeliest usable label, the lowest on ties, as ``prediction`` with its ``log_density``."""
-    scored = _scored(rows, model, F.lit(None).cast("bigint"))
+    scored, _ = _scored(rows, model)
     return scored.select(*rows.columns, "prediction", F.col("_top").alias("log_density"))
 
 
 def assess_gaussian(records: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``prediction``, and the ``log_density`` and log ``loss`` of each record's own label."""
-    share = F.coalesce(F.exp(F.col("_own") - F.col("_top")) / F.col("_mass"), F.lit(0.0))
-    return _scored(records, model, F.col("label")).select(
-        *records.columns, "prediction", F.col("_own").alias("log_density"), log_loss(share).alias("loss")
-    )
+    """Add ``prediction``, and the ``log_density`` and log ``loss`` of each record's own label.
+
+    Likelihoods are summed relative to the best, so nothing underflows.
+    """
+    scored, labels = _scored(records, model)
+    own, top = F.get("_scores", F.array_position(labels, F.col("label")) - 1), F.col("_top")
+    mass = F.aggregate("_scores", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - top))
+    share = F.coalesce(F.try_divide(F.exp(own - top), mass), F.lit(0.0))
+    return scored.select(*records.columns, "prediction", own.alias("log_density"), log_loss(share).alias("loss"))
 
 
-def _scored(rows: DataFrame, model: DataFrame, own_label: Column) -> DataFrame:
-    """Fold the labels into each row's best score, its own label's score and the sum of its likelihoods.
+def _scored(rows: DataFrame, model: DataFrame) -> tuple[DataFrame, Column]:
+    """Add the log densities of all usable labels, the top one and its label; and give the list of those labels.
 
-    Scores are logarithms and the sum is relative to the best, so nothing underflows. There is no
-    join or shuffle, and a model of more labels than one pass takes gets further passes.
+    The model, whose size is checked, is a constant of the plan. So there is one pass and no join.
     """
-    nothing = F.lit(None).cast("double")
-    # Columns that cannot be null keep the generated code short enough for the JVM to compile.
-    points = {f"_{code}": F.coalesce(F.col(code).cast("double"), F.lit(math.nan)) for code in FEATURE_CODES}
-    state = {"prediction": nothing.cast("bigint"), "_top": nothing, "_own": nothing, "_mass": nothing}
-    rows = rows.withColumns(points | state)
-
-    usable = model.where(is_usable()).orderBy("label").toLocalIterator()
-    for pass_no, classes in enumerate(batched(usable, LABELS_PER_PASS)):
-        labels = constant([row.label for row in classes], "array<bigint>")
-        scores = ", ".join(map(_log_density, classes))
-        top, best = F.col("_top"), F.col("_best")
-        scored = (staged(rows) if pass_no else rows).selectExpr(
-            "*", f"array({scores}) AS _scores", f"greatest(_top, {scores}) AS _best"
-        )
-        winner = F.get(labels, F.array_position("_scores", best) - 1)
-        mass_so_far = F.coalesce(F.col("_mass") * F.exp(top - best), F.lit(0.0))
-        rows = scored.withColumns(
-            {
-                "prediction": F.when(top == best, F.col("prediction")).otherwise(winner),
-                "_top": best,
-                "_own": F.coalesce("_own", F.get("_scores", F.array_position(labels, own_label) - 1)),
-                "_mass": F.aggregate("_scores", mass_so_far, lambda mass, score: mass + F.exp(score - F.col("_best"))),
-            }
-        ).drop("_scores", "_best")
-    return rows
-
-
-def _log_density(label: Row) -> str:
-    """The sum of a label's four normal log densities, as an expression in SQL."""
-    stdevs = [label[f"{feature}_stdev"] for feature in PLACE_FEATURES]
-    peak = -sum(math.log(stdev * math.sqrt(math.tau)) for stdev in stdevs)
-    squares = [
-        f"pow((_{code} - {label[f'{feature}_mean']!r}D) * {1 / stdev!r}D, 2)"
-        for feature, code, stdev in zip(PLACE_FEATURES, FEATURE_CODES, stdevs)
-    ]
-    return f"{peak!r}D - 0.5D * ({' + '.join(squares)})"
+    usable = collect_for_model(model.where(is_usable()).orderBy("label"))
+    labels = constant([row.label for row in usable], "array<bigint>")
+    densities = constant(list(map(_density, usable)), DENSITIES_TYPE)
+
+    def log_density(density: Column) -> Column:
+        score = density["peak"]
+        for place, code in enumerate(FEATURE_CODES):
+            score -= F.pow((F.col(code) - density["means"][place]) * density["scales"][place], 2) * 0.5
+        return score
+
+    scored = with_computed(rows, {"_scores": F.transform(densities, log_density)})
+    scored = with_computed(scored, {"_top": F.array_max("_scores")})
+    return scored.withColumn("prediction", F.get(labels, F.array_position("_scores", F.col("_top")) - 1)), labels
+
+
+def _density(label: Row) -> dict:
+    """A label's log density at its ``peak``, and each code's mean and inverse deviation."""
+    scales = [1 / label[f"{feature}_stdev"] for feature in PLACE_FEATURES]
+    peak = sum(math.log(scale / math.sqrt(math.tau)) for scale in scales)
+    return {"peak": peak, "means": [label[f"{feature}_mean"] for feature in PLACE_FEATURES], "scales": scales}

@@ -1,56 +1,55 @@
 """Multinomial logistic regression, on codes read as numbers or on one indicator per value."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import product
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.core.folders import child, scratch_folder
+from beatbook.core.folders import child, read_file, scratch_folder, write_file
 from beatbook.core.frames import checkpointed, local_table
 from beatbook.core.session import concurrently
 from beatbook.functions.constants import constant
 from beatbook.functions.features import FEATURE_CODES, PLACE_FEATURES
 from beatbook.functions.measures import spread
 from beatbook.models.categorical import Classifier, TrainingCells
-from beatbook.models.training import class_number, collect_classes, laid_out
+from beatbook.models.training import class_number, collect_for_model, laid_out
 from beatbook.operators.counting import counted
 
 PENALTY = 1.0
 SWEEP_PENALTIES = tuple(float(f"1e{power}") for power in range(-5, 6))
-
-# The addresses that get weights of their own in the one-hot model; the others share those of their pools.
-OWN_ADDRESSES = 500
-
-# Weakly penalised fits settle on their answers long before their last digits, and may stop there.
-ANSWER_TOLERANCE = 1e-4
+TOLERANCE = 1e-6
 
 # MLlib starts each intercept at log(1 + weight of its class). That is far off for rare classes,
 # which then converge slowly, unless weights are large. Their scale does not change the optimum.
 WEIGHT_PER_INCIDENT = 2.0**30
 
-# A lone fit is shared among up to this many tasks even when one could hold its rows.
+# A fit is shared among up to this many tasks even when one could hold its rows.
 GRADIENT_TASKS = 5
 
 
-class ScaledCodes:
-    """Encoded records ready for any number of fits: equal ones merged, codes scaled to unit variance."""
+@dataclass(frozen=True)
+class Scaling:
+    """The ``labels`` of the training records with their ``counts``, and each code's mean and scale."""
 
-    def __init__(self, records: DataFrame, tasks: int = GRADIENT_TASKS):
-        self.label_counts = dict(collect_classes(counted(records, "label").orderBy("label")))
-        self.labels = list(self.label_counts)
-        moments = [F.struct(F.avg(code), spread(code)) for code in FEATURE_CODES]
-        self.means, stdevs = zip(*records.agg(*moments).first())
-        self.scales = [1 / stdev if stdev else 0.0 for stdev in stdevs]
+    labels: list[int]
+    counts: list[int]
+    means: list[float]
+    scales: list[float]
 
-        cells = checkpointed(counted(records, *FEATURE_CODES, "label"))
-        class_no = class_number(self.label_list(), "label", len(self.labels))
-        rows = _training_rows(cells, cells.count(), tasks)
-        self.rows = checkpointed(rows.select(self.vector(), class_no, "incidents"))
+    @classmethod
+    def of(cls, records: DataFrame) -> "Scaling":
+        """All of it from one aggregation, whose total row, without a label, comes first."""
+        moments = [F.struct(F.avg(code), spread(code)) for code in FEATURE_CODES]
+        rows = collect_for_model(records.rollup("label").agg(F.count("*"), *moments).orderBy("label"))
+        means, stdevs = zip(*rows[0][2:]) if rows else ([], [])
+        scales = [1 / stdev if stdev else 0.0 for stdev in stdevs]
+        return cls([row[0] for row in rows[1:]], [row[1] for row in rows[1:]], list(means), scales)
 
     def vector(self) -> Column:
         """MLlib's ``features``. A constant code becomes 0."""
@@ -62,47 +61,70 @@ class ScaledCodes:
         return constant(self.labels, "array<bigint>")
 
 
+class ScaledCodes:
+    """Encoded records ready for any number of fits: equal ones merged, codes scaled to unit variance."""
+
+    def __init__(self, records: DataFrame):
+        self.scaling = Scaling.of(records)
+        if self.scaling.labels:
+            class_no = class_number(self.scaling.label_list(), "label", len(self.scaling.labels))
+            rows = _training_rows(counted(records, *FEATURE_CODES, "label"), sum(self.scaling.counts))
+            self.rows = checkpointed(rows.select(self.scaling.vector(), class_no, "incidents"))
+
+
 @dataclass(frozen=True)
 class LogisticModel:
     """A fit on :class:`ScaledCodes`; ``fitted`` is None if there was nothing to learn from."""
 
-    codes: ScaledCodes
+    scaling: Scaling
     fitted: LogisticRegressionModel | None = None
     converged: bool = False
     iterations: int = 0
     objective: float | None = None
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LogisticModel":
+        """The inverse of :meth:`save`."""
+        scaling = Scaling(**json.loads(read_file(spark, child(folder, "scaling.json"))))
+        return cls(scaling, LogisticRegressionModel.load(child(folder, "weights")) if scaling.labels else None)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the weights with their scaling, replacing earlier ones."""
+        if self.fitted is not None:
+            self.fitted.write().overwrite().save(child(folder, "weights"))
+        write_file(spark, child(folder, "scaling.json"), json.dumps(asdict(self.scaling)))
+
     def predict(self, records: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the likeliest label."""
         if self.fitted is None:
             return records.withColumn(name, F.lit(None).cast("bigint"))
         answered = self._transformed(records, predictionCol=name)
-        return answered.withColumn(name, F.get(self.codes.label_list(), F.col(name).cast("int")))
+        return answered.withColumn(name, F.get(self.scaling.label_list(), F.col(name).cast("int")))
 
     def assess(self, records: DataFrame) -> DataFrame:
         """Add ``prediction``, and ``p_label``: the probability of the record's own label, 0 if untrained."""
         if self.fitted is None:
             return self.predict(records).withColumn("p_label", F.lit(0.0))
-        labels, chances = self.codes.label_list(), F.col("chances")
+        labels, chances = self.scaling.label_list(), F.col("chances")
         answered = self._transformed(records, probabilityCol="chances").withColumn("chances", vector_to_array(chances))
         likeliest = F.get(labels, F.array_position(chances, F.array_max(chances)) - 1)
         own = F.coalesce(F.get(chances, F.array_position(labels, F.col("label")) - 1), F.lit(0.0))
         return answered.withColumns({"prediction": likeliest, "p_label": own}).drop("chances")
 
-    def coefficients(self) -> DataFrame:
+    def coefficients(self, spark: SparkSession) -> DataFrame:
         """One row per label and feature.
 
         A label's score is its ``intercept`` plus the sum of ``weight * (code - code_mean) * code_scale``.
         """
-        codes, rows = self.codes, []
+        scaling, rows = self.scaling, []
         if self.fitted is not None:
-            fitted = zip(codes.labels, self.fitted.coefficientMatrix.toArray().tolist(), self.fitted.interceptVector)
-            for label, weights, intercept in fitted:
-                terms = list(zip(PLACE_FEATURES, weights, codes.means, codes.scales))
+            matrix, intercepts = self.fitted.coefficientMatrix.toArray().tolist(), self.fitted.interceptVector
+            for label, count, weights, intercept in zip(scaling.labels, scaling.counts, matrix, intercepts):
+                terms = list(zip(PLACE_FEATURES, weights, scaling.means, scaling.scales))
                 centred = float(intercept) + sum(weight * mean * scale for _, weight, mean, scale in terms)
-                rows += [(label, *term, centred, codes.label_counts[label]) for term in terms]
+                rows += [(label, *term, centred, count) for term in terms]
         return local_table(
-            codes.rows.sparkSession,
+            spark,
             rows,
             "label bigint, feature string, weight double, code_mean double, code_scale double, "
             "intercept double, records bigint",
@@ -111,33 +133,35 @@ class LogisticModel:
     def _transformed(self, records: DataFrame, **wanted: str) -> DataFrame:
         outputs = {"predictionCol": "", "probabilityCol": "", "rawPredictionCol": ""} | wanted
         params = {self.fitted.getParam(param): column for param, column in outputs.items()}
-        return self.fitted.transform(records.select("*", self.codes.vector()), params).drop("features")
+        return self.fitted.transform(records.select("*", self.scaling.vector()), params).drop("features")
 
 
 def fit_logistic(
     codes: ScaledCodes,
     penalty: float = PENALTY,
     intercept: bool = True,
-    tolerance: float = 1e-6,
+    tolerance: float = TOLERANCE,
     max_iterations: int = 100,
 ) -> LogisticModel:
     """Minimise the mean log loss plus ``penalty`` times half the summed squared weights, by L-BFGS."""
-    if not codes.labels:
-        return LogisticModel(codes)
+    if not codes.scaling.labels:
+        return LogisticModel(codes.scaling)
     learner = _learner(regParam=penalty, fitIntercept=intercept, tol=tolerance, maxIter=max_iterations)
     fitted = learner.fit(codes.rows)
     iterations, objective = fitted.summary.totalIterations, fitted.summary.objectiveHistory[-1]
-    return LogisticModel(codes, _portable(fitted, codes.rows), iterations < max_iterations, iterations, objective)
+    converged = iterations < max_iterations
+    return LogisticModel(codes.scaling, _portable(fitted, codes.rows), converged, iterations, objective)
 
 
-def sweep(split: DataFrame, penalties: Sequence[float] = SWEEP_PENALTIES) -> DataFrame:
+def sweep(split: DataFrame, penalties: Sequence[float] = SWEEP_PENALTIES) -> tuple[DataFrame, LogisticModel]:
     """Fit every penalty with and without intercepts, and count each trial's errors on the held-out records.
 
     The trials share one prepared training set, run side by side, and are validated in one scan.
+    Returns them with the model of the best one.
     """
-    codes = ScaledCodes(split.where(~F.col("held_out")), tasks=1)
+    codes = ScaledCodes(split.where(~F.col("held_out")))
     settings = list(product(penalties, (True, False)))
-    fits = [partial(fit_logistic, codes, penalty, intercept, ANSWER_TOLERANCE) for penalty, intercept in settings]
+    fits = [partial(fit_logistic, codes, penalty, intercept) for penalty, intercept in settings]
     models = concurrently(split.sparkSession, fits)
 
     answered, errors = split.where("held_out"), []
@@ -146,8 +170,8 @@ def sweep(split: DataFrame, penalties: Sequence[float] = SWEEP_PENALTIES) -> Dat
         errors.append(F.count_if(~F.col(f"trial_{trial}").eqNullSafe(F.col("label"))))
     validated, *wrong = answered.agg(F.count("*"), *errors).first()
 
-    records, best = validated + sum(codes.label_counts.values()), wrong.index(min(wrong))
-    return local_table(
+    records, best = validated + sum(codes.scaling.counts), wrong.index(min(wrong))
+    trials = local_table(
         split.sparkSession,
         [
             (trial + 1, *setting, records, validated, count, count / validated if validated else None, trial == best)
@@ -156,6 +180,7 @@ def sweep(split: DataFrame, penalties: Sequence[float] = SWEEP_PENALTIES) -> Dat
         "trial_no int, reg_param double, intercept boolean, records bigint, validated bigint, wrong bigint, "
         "error_rate double, is_best boolean",
     )
+    return trials, models[best]
 
 
 def fit_one_hot_logistic(training: TrainingCells, prior_variance: float = 0.2) -> Classifier:
@@ -166,9 +191,9 @@ def fit_one_hot_logistic(training: TrainingCells, prior_variance: float = 0.2) -
     """
     if not training.count:
         return Classifier(training.vocabulary, [])
-    rows = _training_rows(training.cells, training.count, GRADIENT_TASKS)
+    rows = _training_rows(training.cells, training.count)
     cells = training.vocabulary.with_vectors(rows, one_hot=True)
-    learner = _learner(regParam=1 / (prior_variance * training.incidents), tol=ANSWER_TOLERANCE)
+    learner = _learner(regParam=1 / (prior_variance * training.incidents), tol=TOLERANCE)
     return Classifier(training.vocabulary, [_portable(learner.fit(cells), cells)])
 
 
@@ -188,5 +213,5 @@ def _portable(fitted: LogisticRegressionModel, rows: DataFrame) -> LogisticRegre
     return LogisticRegressionModel.load(location)
 
 
-def _training_rows(cells: DataFrame, count: int, tasks: int) -> DataFrame:
-    return laid_out(cells, count, tasks).withColumn("incidents", F.col("incidents") * WEIGHT_PER_INCIDENT)
+def _training_rows(cells: DataFrame, count: int) -> DataFrame:
+    return laid_out(cells, count, GRADIENT_TASKS).withColumn("incidents", F.col("incidents") * WEIGHT_PER_INCIDENT)

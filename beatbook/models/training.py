@@ -5,19 +5,21 @@ import math
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# A model holds numbers per class in memory, so the classes cannot be without bound.
-MAX_CLASSES = 10_000
+# A model holds numbers per class and per feature value in memory, so neither can be without bound.
+MODEL_SIZE_SETTING = "spark.beatbook.maxModelValues"
+DEFAULT_MODEL_SIZE = 100_000
 
 MIN_ROWS_PER_TASK = 2_500
 MAX_ROWS_PER_TASK = 250_000
 
 
-def collect_classes(classes: DataFrame) -> list[Row]:
-    """Collect a table of one row per class, refusing a label column that cannot be one."""
-    rows = classes.limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"a classifier takes at most {MAX_CLASSES} classes")
-    return rows
+def collect_for_model(rows: DataFrame, what: str = "classes") -> list[Row]:
+    """Collect a table of one row per class or value. Too many are an error, never a reason to drop some."""
+    limit = int(rows.sparkSession.conf.get(MODEL_SIZE_SETTING, str(DEFAULT_MODEL_SIZE)))
+    collected = rows.limit(limit + 1).collect()
+    if len(collected) > limit:
+        raise ValueError(f"a model cannot hold over {limit} {what}; check the column or raise {MODEL_SIZE_SETTING}")
+    return collected
 
 
 def class_number(classes: Column, column: str, count: int) -> Column:

@@ -1,82 +1,90 @@
-"""A saved decision tree as a table of nodes and as if/else text, in names instead of slots."""
+"""Saved trees and forests as tables of nodes and as if/else text, in names instead of slots."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.core.folders import child, matching
-from beatbook.core.frames import across_cores, checkpointed, local_table
+from beatbook.core.folders import child
+from beatbook.core.frames import across_cores, checkpointed, local_table, staged
 from beatbook.functions.constants import constant
-from beatbook.models.categorical import Vocabulary
-from beatbook.models.trees import TREE_DEPTH
+from beatbook.models.categorical import Vocabulary, member_folders
 from beatbook.sources.reports import braced
 
 NODE_SCHEMA = (
-    "node_path string, feature string, left_terms array<string>, incidents bigint, impurity double, predicted string"
+    "tree_no int, node_path string, feature string, left_terms array<string>, draws array<bigint>, "
+    "incidents bigint, impurity double, predicted string"
 )
 
 
 def tree_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per node of the tree saved in ``folder``.
+    """One row per node of the tree or forest saved in ``folder``; its trees are numbered from 1.
 
-    ``node_path`` is "T" for the root, and children append "L" or "R". Incidents whose value of
+    ``node_path`` is "T" for a root, and children append "L" or "R". Incidents whose value of
     ``feature`` is among ``left_terms`` go left; all others, rare and unseen ones included, go right.
+    ``draws`` counts the training incidents that reach the node, per category in code-point order.
     """
-    vocabulary = Vocabulary.load(spark, folder)
-    if not vocabulary.categories:
-        return local_table(spark, [], NODE_SCHEMA)
-    saved_trees = matching(spark, child(folder, "members", "stages"), "0_DecisionTree*/data")
-    if not saved_trees:
-        raise ValueError(f"the model in {folder} is not a single decision tree")
-    nodes = checkpointed(_named(across_cores(spark.read.parquet(*saved_trees)), vocabulary))
-    return nodes.join(_paths(nodes), "id").select(
-        "node_path", "feature", "left_terms", "incidents", "impurity", "predicted"
-    )
+    no_nodes = local_table(spark, [], NODE_SCHEMA)
+    members = [child(member, "data") for member in member_folders(spark, folder)]
+    if not members:
+        return no_nodes
+    tree_no = F.regexp_extract("_metadata.file_path", r"/(\d+)/data/[^/]*$", 1).cast("int").alias("tree_no")
+    saved = spark.read.parquet(*members)
+    saved = saved.select("nodeData.*" if "nodeData" in saved.columns else "*", tree_no)
+    if "leftChild" not in saved.columns:
+        raise ValueError(f"the model in {folder} is neither a tree nor a forest")
+    nodes = staged(_named(across_cores(saved), Vocabulary.load(spark, folder)))
+    return nodes.join(_paths(nodes), ["tree_no", "id"]).select(no_nodes.columns)
 
 
 def tree_text(nodes: DataFrame) -> DataFrame:
-    """The lines of the tree's if/else text, in order."""
+    """Each ``tree_no`` with the lines of its if/else text, in order."""
     path = F.col("node_path")
     condition = F.format_string("if %s in %s:", "feature", braced(F.col("left_terms")))
     answer = F.format_string("predict %s (%d incidents)", "predicted", "incidents")
     # In path order a branch's heading comes just before its subtree, and a leaf after its heading.
     branches = F.create_map(F.concat(path, F.lit("L")), condition, F.concat(path, F.lit("R")), F.lit("else:"))
     leaf = F.create_map(F.concat(path, F.lit(".")), answer)
-    lines = F.explode(F.when(F.col("feature").isNull(), leaf).otherwise(branches)).alias("position", "text")
+    texts = F.explode(F.when(F.col("feature").isNull(), leaf).otherwise(branches)).alias("position", "text")
     indent = F.repeat(F.lit("  "), F.length(path) - 1).alias("indent")
-    return nodes.select(indent, lines).orderBy("position").select(F.concat("indent", "text"))
+    lines = nodes.select("tree_no", indent, texts).orderBy("tree_no", "position")
+    return lines.select("tree_no", F.concat("indent", "text").alias("line"))
 
 
 def _named(saved_nodes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Name features, values and categories. Where the pooled slot goes left, the sides change places."""
+    """Name features, values and categories. Where the shared slot goes left, the sides change places."""
     is_split = F.col("leftChild") >= 0
     left_slots = F.col("split.leftCategoriesOrThreshold").cast("array<int>")
     terms = F.get(constant(list(vocabulary.terms.values()), "array<array<string>>"), "split.featureIndex")
     mirrored = F.array_contains(left_slots, F.size(terms))
-    left_terms = F.filter(terms, lambda _, slot: F.array_contains(left_slots, slot) != mirrored)
+    named_slots = F.when(mirrored, F.array_except(F.sequence(F.lit(0), F.size(terms)), left_slots)).otherwise(left_slots)
     children = F.array("leftChild", "rightChild")
 
+    def pick(values: Column, places: Column) -> Column:
+        return F.transform(places, lambda place: F.get(values, place))
+
+    categories = vocabulary.categories
+    by_name = constant(sorted(range(len(categories)), key=categories.__getitem__), "array<int>")
     size = F.aggregate("impurityStats", F.lit(0.0), lambda total, count: total + count)
     squares = F.aggregate("impurityStats", F.lit(0.0), lambda total, count: total + count * count)
     return saved_nodes.select(
+        "tree_no",
         "id",
         F.when(is_split, F.when(mirrored, F.reverse(children)).otherwise(children)).alias("children"),
         F.get(F.lit(list(vocabulary.terms)), "split.featureIndex").alias("feature"),
-        F.when(is_split, F.sort_array(left_terms)).alias("left_terms"),
+        F.when(is_split, F.sort_array(pick(terms, named_slots))).alias("left_terms"),
+        pick(F.col("impurityStats"), by_name).cast("array<bigint>").alias("draws"),
         size.cast("bigint").alias("incidents"),
         (1 - squares / F.pow(size, 2)).alias("impurity"),
-        F.get(constant(vocabulary.categories, "array<string>"), F.col("prediction").cast("int")).alias("predicted"),
+        F.get(constant(categories, "array<string>"), F.col("prediction").cast("int")).alias("predicted"),
     )
 
 
 def _paths(nodes: DataFrame) -> DataFrame:
-    """Each node's path from the root. Every self-join doubles the length of the known part."""
-    children = nodes.select(F.col("id").alias("above"), F.posexplode("children").alias("side", "id"))
-    steps = children.select("id", "above", F.get(F.lit(["L", "R"]), "side").alias("node_path"))
-    root = local_table(nodes.sparkSession, [(0, 0, "")], "id int, above int, node_path string")
-    paths = steps.union(root)
-    for _ in range(TREE_DEPTH.bit_length()):
-        paths = checkpointed(paths)
-        unfinished = paths.where(F.col("above") != 0).join(paths.toDF("above", "further", "start"), "above")
-        extended = unfinished.select("id", "further", F.concat("start", "node_path"))
-        paths = paths.where(F.col("above") == 0).union(extended)
-    return paths.select("id", F.concat(F.lit("T"), "node_path").alias("node_path"))
+    """Each node's path from its root, which has the id 0. Every self-join doubles the length of the known part."""
+    children = nodes.select("tree_no", F.col("id").alias("above"), F.posexplode("children").alias("side", "id"))
+    steps = children.select("tree_no", "id", "above", F.get(F.lit(["L", "R"]), "side").alias("node_path"))
+    paths = checkpointed(steps.union(nodes.where(F.col("id") == 0).select("tree_no", "id", "id", F.lit(""))))
+    while not (unfinished := paths.where(F.col("above") != 0)).isEmpty():
+        extended = unfinished.join(paths.toDF("tree_no", "above", "further", "start"), ["tree_no", "above"])
+        extended = extended.select("tree_no", "id", "further", F.concat("start", "node_path"))
+        paths = checkpointed(paths.where(F.col("above") == 0).union(extended))
+    return paths.select("tree_no", "id", F.concat(F.lit("T"), "node_path").alias("node_path"))

@@ -1,10 +1,12 @@
 """Decision trees and random forests on unordered features."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,25 +23,22 @@ FOREST_DEPTH = 15
 FEATURES_PER_SPLIT = 2
 CANDIDATE_DEPTHS = (2, 5, 10, 15, 30)
 
-# Every node costs MLlib a histogram of all values by all categories, so few addresses stay unpooled.
-OWN_ADDRESSES = 20
-
 # A single tree is grown by up to this many tasks even when one could hold its cells.
 SPLIT_SEARCH_TASKS = 8
 
 # What one task of one fit may hold in histograms; several fits can share an executor.
 HISTOGRAM_MB = 32
 
-TREES_PER_GROVE = 5
-BOOTSTRAP_SHARDS = 4
-SHARDS_PER_TASK = 1_000_000
+# Each tree of a forest gets a task for so many cells.
+CELLS_PER_TASK = 25_000
 
 
 def fit_tree(training: TrainingCells, max_depth: int = TREE_DEPTH, tasks: int = SPLIT_SEARCH_TASKS) -> Classifier:
     """One unpruned Gini tree. Weighted cells give exactly the tree that their incidents would."""
     if not training.count:
         return Classifier(training.vocabulary, [])
-    cells = training.vocabulary.with_vectors(laid_out(_enough_rows(training), training.count, tasks))
+    rows = _enough_rows(training, training.cells, training.count)
+    cells = training.vocabulary.with_vectors(laid_out(rows, training.count, tasks))
     learner = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, seed=SEED, **_settings(training))
     return Classifier(training.vocabulary, [learner.fit(cells)])
 
@@ -53,43 +52,61 @@ def fit_forest(
 ) -> Classifier:
     """A forest of entropy trees, each on its own bootstrap sample.
 
-    Trees are independent, so the forest is grown as equal groves at the same time. That occupies
-    the cores without multiplying the histograms, which more tasks for one fit would.
-
-    A bootstrap draws whole rows, so cells are cut into shards first. Small cells are then drawn
-    incident by incident, and a large one is seldom left out altogether.
+    Trees are independent, so each is a fit of its own, and as many run side by side as there are
+    cores. That fills a cluster without multiplying the histograms, as more tasks for one fit would.
     """
     if not training.count:
         return Classifier(training.vocabulary, [])
-    shards = F.greatest(F.least("incidents", F.lit(BOOTSTRAP_SHARDS)), F.lit(1)).cast("int")
-    shard_weights = F.array_repeat(F.col("incidents") / shards, shards)
-    sharded = _enough_rows(training).withColumn("incidents", F.explode(shard_weights))
-    most_shards = min(training.incidents, training.count * BOOTSTRAP_SHARDS)
-    rows = checkpointed(laid_out(sharded, most_shards, max_rows_per_task=SHARDS_PER_TASK))
-    rows = training.vocabulary.with_vectors(rows)
-
-    grove_size = math.gcd(trees, TREES_PER_GROVE)
-    learners = [
-        RandomForestClassifier(
-            numTrees=grove_size,
+    samples = bootstrap(laid_out(training.cells, training.count, max_rows_per_task=CELLS_PER_TASK), trees, seed)
+    drawn_cells = samples.agg(*(F.count_if(F.col("draws")[tree] > 0) for tree in range(trees))).first()
+    vectors = training.vocabulary.with_vectors(samples)
+
+    def grow(tree: int) -> RandomForestClassificationModel:
+        drawn = vectors.select("features", "class_no", F.col("draws")[tree].alias("incidents")).where("incidents > 0")
+        learner = RandomForestClassifier(
+            numTrees=1,
+            bootstrap=False,
             impurity="entropy",
             maxDepth=max_depth,
             featureSubsetStrategy=str(features_per_split),
-            # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
-            seed=seed + (grove << 32),
+            seed=seed + (tree << 32),
             **_settings(training),
         )
-        for grove in range(trees // grove_size)
-    ]
-    groves = concurrently(rows.sparkSession, [partial(learner.fit, rows) for learner in learners])
-    return Classifier(training.vocabulary, groves)
+        return learner.fit(_enough_rows(training, drawn, drawn_cells[tree]))
+
+    members = concurrently(samples.sparkSession, [partial(grow, tree) for tree in range(trees)])
+    return Classifier(training.vocabulary, members)
+
+
+def bootstrap(cells: DataFrame, samples: int, seed: int) -> DataFrame:
+    """Add ``draws``: how often each of ``samples`` draws one of a cell's ``incidents``.
+
+    A sample draws as many incidents as there are, singly and with replacement. That is a multinomial
+    distribution over the cells, taken in two steps: among the partitions, and then within each.
+    """
+    marked = checkpointed(cells.withColumn("part", F.spark_partition_id()))
+    parts, sizes = zip(*sorted(marked.groupBy("part").agg(F.sum("incidents")).collect()))
+    shared_out = np.random.default_rng(seed).multinomial(sum(sizes), np.divide(sizes, sum(sizes)), samples)
+    quotas = dict(zip(parts, shared_out.T))
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if gathered := list(batches):
+            rows = pa.concat_batches(gathered)
+            part, incidents = rows["part"][0].as_py(), rows["incidents"].to_numpy()
+            draws = np.random.default_rng([seed, 1 + part]).multinomial(quotas[part], incidents / incidents.sum())
+            lists = pa.FixedSizeListArray.from_arrays(draws.T.ravel(), samples).cast(pa.list_(pa.int64()))
+            yield rows.drop_columns("part").append_column("draws", lists)
+
+    schema = cells.withColumn("draws", F.lit(None).cast("array<bigint>")).schema
+    return checkpointed(marked.mapInArrow(draw, schema))
 
 
 def feature_importance(spark: SparkSession, classifier: Classifier) -> DataFrame:
     """Rank the features by their share of the impurity that the trees' splits remove."""
     shares = [member.featureImportances.toArray() for member in classifier.members]
+    shares = [tree for tree in shares if tree.any()]
     importance = {
-        feature: float(sum(grove[place] for grove in shares)) / max(len(shares), 1)
+        feature: float(sum(tree[place] for tree in shares)) / max(len(shares), 1)
         for place, feature in enumerate(classifier.vocabulary.terms)
     }
     ranked = sorted(importance, key=lambda feature: (-importance[feature], feature))
@@ -144,8 +161,10 @@ def _most_slots(training: TrainingCells) -> int:
     return max(map(len, training.vocabulary.terms.values())) + 1
 
 
-def _enough_rows(training: TrainingCells) -> DataFrame:
-    """MLlib wants a row for every slot of a feature. Weightless copies make up for a tiny table."""
-    if training.count >= _most_slots(training):
-        return training.cells
-    return training.cells.union(training.cells.withColumn("incidents", F.lit(0)))
+def _enough_rows(training: TrainingCells, cells: DataFrame, count: int) -> DataFrame:
+    """MLlib wants a row for every slot of a feature. Weightless copies make up for too few ``cells``."""
+    spare_copies = math.ceil(_most_slots(training) / count) - 1
+    if not spare_copies:
+        return cells
+    weightless = F.array_repeat(F.lit(0).cast("bigint"), spare_copies)
+    return cells.withColumn("incidents", F.explode(F.array_append(weightless, F.col("incidents"))))

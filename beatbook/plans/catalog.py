@@ -11,10 +11,10 @@ TOPICS = (ingest, reports, places, patterns, features, classifiers, evaluation,
 
 
 def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function that a topic defines, by name."""
+    """Every public function that a topic defines, by name."""
     return {
         name: member
         for topic in TOPICS
         for name, member in vars(topic).items()
-        if inspect.isfunction(member) and member.__module__ == topic.__name__
+        if inspect.isfunction(member) and member.__module__ == topic.__name__ and not name.startswith("_")
     }

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.core.folders import scratch_folder
+from beatbook.core.folders import child, scratch_folder
 from beatbook.core.frames import across_cores
 from beatbook.jobs import classifiers, comparison, numeric_models, saved_models, tree_tools
 from beatbook.models import gaussian
@@ -21,6 +21,13 @@ def logistic_sweep_job(spark: SparkSession, warehouse: str) -> DataFrame:
     return run_job(numeric_models.logistic_sweep, spark, warehouse, "encoded_lines")
 
 
+def saved_sweep_winner(spark: SparkSession, warehouse: str) -> DataFrame:
+    """What the sweep's best model, saved and loaded again, answers for every record."""
+    dataset, sweep = table_path(warehouse, "encoded_lines"), scratch_folder(spark)
+    numeric_models.logistic_sweep(spark, dataset, sweep)
+    return numeric_models.score_with_winner(spark, child(sweep, "model"), dataset, scratch_folder(spark))
+
+
 def logistic_coefficients(spark: SparkSession, warehouse: str) -> DataFrame:
     """The weights of a logistic model fitted to convergence on the whole numeric dataset."""
     return run_job(numeric_models.logistic_weights, spark, warehouse, "encoded_lines")
@@ -74,9 +81,12 @@ def tree_model_dump(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def saved_model_scoring(spark: SparkSession, warehouse: str) -> DataFrame:
     """The category of each unlabeled report by a tree that was trained, saved and loaded again."""
-    model = scratch_folder(spark)
-    saved_models.train_model(spark, table_path(warehouse, "incidents"), model)
-    return saved_models.score_reports(spark, model, table_path(warehouse, "unlabeled_incidents"), scratch_folder(spark))
+    return _scored_by_saved_model(spark, warehouse, "tree").drop("probability")
+
+
+def retrain_and_promote_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """What the saved tree and one retrained with the feed answer for the latest month, and which is now current."""
+    return run_job(saved_models.retrain_and_promote, spark, warehouse, "incidents", "incident_feed")
 
 
 def random_forest_job(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -89,6 +99,16 @@ def random_forest_holdout(spark: SparkSession, warehouse: str) -> DataFrame:
     return run_job(classifiers.validate_forest, spark, warehouse, "incidents")
 
 
+def saved_forest_scoring(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The category of each unlabeled report, with its probability, by a forest that was saved and loaded again."""
+    return _scored_by_saved_model(spark, warehouse, "forest")
+
+
+def forest_model_dump(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The nodes of all trees of the forest, as a table from which its predictions can be replayed."""
+    return run_job(tree_tools.dump_forest, spark, warehouse, "incidents")
+
+
 def forest_feature_importance(spark: SparkSession, warehouse: str) -> DataFrame:
     """Hour, weekday, district and address, ranked by how much the forest relies on each."""
     return run_job(classifiers.rank_features, spark, warehouse, "incidents")
@@ -97,3 +117,9 @@ def forest_feature_importance(spark: SparkSession, warehouse: str) -> DataFrame:
 def classifier_comparison(spark: SparkSession, warehouse: str) -> DataFrame:
     """What all four classifiers, trained on earlier years, answer for the latest year."""
     return run_job(comparison.compare_classifiers, spark, warehouse, "incidents")
+
+
+def _scored_by_saved_model(spark: SparkSession, warehouse: str, kind: str) -> DataFrame:
+    model = scratch_folder(spark)
+    saved_models.train_model(spark, table_path(warehouse, "incidents"), model, kind)
+    return saved_models.score_reports(spark, model, table_path(warehouse, "unlabeled_incidents"), scratch_folder(spark))

@@ -2,7 +2,7 @@
 
 import json
 import math
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
@@ -107,26 +107,17 @@ def file_times(folder):
 
 
 @contextmanager
-def configured(spark, settings):
-    """Change session settings for the enclosed block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
-@contextmanager
-def crash_before_commit(folder_part):
-    """Stop the enclosed run when it has written the rows of a matching table version but not its marker."""
-
-    def write_marker(spark, location):
-        if folder_part in location:
-            raise RuntimeError("stopped")
-        write_file(spark, location)
-
-    with patch("beatbook.sources.versioned.write_file", write_marker), pytest.raises(Exception, match="stopped"):
+def crash_before_commit(location_part):
+    """Stop the enclosed run when it has written the rows of a matching table version but not committed them."""
+
+    def commit(spark, location, text=""):
+        if location_part not in location:
+            return write_file(spark, location, text)
+        if text:
+            write_file(spark, location, text[: len(text) // 2])
+        raise RuntimeError("stopped")
+
+    with ExitStack() as patches, pytest.raises(Exception, match="stopped"):
+        for module in ("sources.versioned", "sources.keyed", "jobs.saved_models"):
+            patches.enter_context(patch(f"beatbook.{module}.write_file", commit))
         yield

@@ -7,17 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatbook.core.frames import local_table
+from beatbook.core.session import configured
 from beatbook.functions.features import PLACE_FEATURES
 from beatbook.jobs import classifiers, comparison, saved_models, tree_tools
 from beatbook.models import training, trees
-from beatbook.models.categorical import TrainingCells
-from beatbook.models.pooling import address_pools
+from beatbook.models.categorical import Classifier, TrainingCells
 from beatbook.models.tree_export import tree_nodes
 from beatbook.operators.dictionaries import feature_values
 from beatbook.operators.splits import random_split
 from beatbook.plans.catalog import queries
 from beatbook.sources.tables import load, table_path
-from tests.helpers import ask, assert_same, report_lines, rows_of, summary, write_warehouse
+from tests.helpers import ask, assert_same, crash_before_commit, report_lines, rows_of, summary, write_warehouse
 
 PLACE = list(PLACE_FEATURES)
 CALENDAR = ["hour", "day", "month", "year", "district"]
@@ -179,28 +179,112 @@ def test_dumped_tree_replays(spark, request, data, output):
     assert report_lines(output, "text") == text("T")
 
 
-def test_addresses_are_pooled_by_their_most_excessive_category(spark):
-    mixes = {"Hot": (90, 10), "Shop": (10, 0), "Bar": (7, 3), "Inn": (6, 6), "Lane": (0, 9)}
-    rows = [(address, name) for address, (thefts, brawls) in mixes.items() for name in "T" * thefts + "B" * brawls]
-    pools = address_pools(local_table(spark, rows, "address string, category string"), own_addresses=1)
-    assert dict(rows_of(pools)) == {"Hot": "Hot", "Shop": '"T" places', "Bar": '"B" places', "Inn": '"B" places'}
+def test_only_addresses_under_a_thousandth_are_pooled(spark):
+    rows = [("Hot", "T")] * 1997 + [("Just", "T")] * 2 + [("Rare", "B")]
+    vocabulary = TrainingCells(local_table(spark, rows, "address string, category string"), ["address"]).vocabulary
+    assert (vocabulary.terms, vocabulary.categories) == ({"address": ["Hot", "Just"]}, ["T", "B"])
 
 
-def test_tree_with_pooled_addresses_replays(spark, awkward_warehouse, output):
-    saved_models.train_model(spark, table_path(awkward_warehouse, "incidents"), output, own_addresses=3)
+@pytest.mark.parametrize("feature, values", [("address", 100), ("district", 1400)])
+def test_no_busy_address_and_no_district_is_lost(spark, feature, values):
+    examples = spark.range(40 * values).selectExpr(
+        f"string(id % {values}) AS {feature}",
+        f"string(id div {values} % 2) AS hour",
+        f"string(hash({feature}) > 0 AND hour = '1' OR pmod(hash({feature}), 5) = 0) AS category",
+    )
+    tree = trees.fit_tree(TrainingCells(examples, [feature, "hour"]))
+    assert len(tree.vocabulary.terms[feature]) == values
+    assert tree.predict(examples).where("predicted != category").isEmpty()
+
+
+def test_bootstrap_draws_single_incidents(spark):
+    cells = spark.range(100, numPartitions=4).withColumn("incidents", F.expr("if(id < 50, 1000000L, 1L)"))
+    draws = np.array([row[2] for row in rows_of(trees.bootstrap(cells, 400, seed=1))])
+    assert set(draws.sum(axis=0)) == {50_000_050}
+    assert (draws[:50].mean(), draws[:50].var()) == (pytest.approx(1e6, rel=1e-5), pytest.approx(1e6, rel=0.06))
+    assert (draws[50:].mean(), draws[50:].var()) == pytest.approx((1, 1), rel=0.06)
+
+
+def test_tree_with_pooled_addresses_replays(spark, small_warehouse, output):
+    tree = saved_models.train_model(spark, table_path(small_warehouse, "incidents"), output)
     nodes = {row.node_path: row for row in tree_nodes(spark, output).collect()}
-    examples = examples_of(awkward_warehouse, PLACE)
-    examples.address = examples.address.map(dict(rows_of(spark.read.parquet(f"{output}/address_pools"))))
-    assert examples.address.isna().any() and replay(nodes, examples)[0] == len(nodes)
+    examples = examples_of(small_warehouse, PLACE)
+    assert set(tree.vocabulary.terms["address"]) < set(examples.address) and replay(nodes, examples)[0] == len(nodes)
+
+
+def test_dumped_forest_replays_to_the_forests_probabilities(spark, small_warehouse, output):
+    dumped = tree_tools.dump_forest(spark, table_path(small_warehouse, "incidents"), output)
+    nodes = {(row.tree_no, row.node_path): row for row in dumped.toArrow().to_pandas().itertuples()}
+    examples = examples_of(small_warehouse, PLACE)
+    categories, own = np.unique(examples.category, return_inverse=True)
+    values, shares = examples.to_dict("list"), np.zeros((len(examples), len(categories)))
+
+    def visit(tree_no, path, reaching):
+        node = nodes.pop((tree_no, path))
+        assert node.draws[categories == node.predicted] == node.draws.max() > 0
+        assert set(np.flatnonzero(node.draws)) <= set(own[reaching])
+        if node.feature is None:
+            shares[reaching] += node.draws / node.draws.sum() / 50
+        else:
+            terms = set(node.left_terms)
+            left = np.array([values[node.feature][row] in terms for row in reaching])
+            below = visit(tree_no, path + "L", reaching[left]) + visit(tree_no, path + "R", reaching[~left])
+            assert (below == node.draws).all()
+        return node.draws
+
+    roots = {tuple(visit(tree_no, "T", np.arange(len(examples)))) for tree_no in range(1, 51)}
+    assert not nodes and len(roots) == 50 and set(map(sum, roots)) == {len(examples)}
+    assessed = Classifier.load(spark, f"{output}/model").assess(spark.createDataFrame(examples.reset_index()))
+    p_category = [chance for _, chance in rows_of(assessed.select("incident_id", "p_category"))]
+    assert p_category == pytest.approx(shares[np.arange(len(own)), own])
+    assert all(report_lines(output, "text", f"tree_no={number}")[0].startswith("if ") for number in range(1, 51))
 
 
 @pytest.mark.parametrize("kind", saved_models.KINDS)
-def test_saved_model_scores_like_the_original(spark, awkward_warehouse, tmp_path, output, kind):
+def test_saved_model_scores_like_the_original(spark, warehouse, tmp_path, output, kind):
     model = str(tmp_path / "model")
-    original = saved_models.train_model(spark, table_path(awkward_warehouse, "incidents"), model, kind)
-    scored = saved_models.score_reports(spark, model, table_path(awkward_warehouse, "unlabeled_incidents"), output)
-    values = feature_values(load(spark, awkward_warehouse, "unlabeled_incidents"), PLACE, "report_id")
-    assert_same(scored.drop("unknown_features"), original.predict(values).select("report_id", "predicted"))
+    original = saved_models.train_model(spark, table_path(warehouse, "incidents"), model, kind)
+    scored = saved_models.score_reports(spark, model, table_path(warehouse, "unlabeled_incidents"), output)
+    values = feature_values(load(spark, warehouse, "unlabeled_incidents"), PLACE, "report_id")
+    assert_same(scored.drop("unknown_features"), original.suggest(values).drop(*PLACE))
+    if kind == "forest":
+        table = scored.join(values, "report_id").toPandas()
+        assert 0.2 < table.probability.mean() < 0.6 and share_given_their_commonest(table, warehouse) >= 0.8
+
+
+def test_a_better_tree_is_promoted_but_not_before_it_is_saved(spark, tmp_path, output):
+    def opened(number, month):
+        sent = {"message_id": number, "kind": "open", "sent_at": datetime(2025, 3, 1)}
+        return {**incident(number, "BRAWL", "B ST"), "ts": datetime(2025, month, 1), **sent}
+
+    # The last message amends a stored incident, which therefore trains although it is the latest.
+    feed = [opened(10, 1), opened(11, 2), {**opened(12, 2), "category": "SECRET"}, opened(0, 3)]
+    stored, reports = [incident(number, "THEFT", "A ST") for number in range(5)], [{"report_id": 1, **feed[0]}]
+    warehouse = write_warehouse(tmp_path / "in", incidents=stored, incident_feed=feed, unlabeled_incidents=reports)
+    inputs = table_path(warehouse, "incidents"), table_path(warehouse, "incident_feed")
+
+    def current_answer():
+        unlabeled = table_path(warehouse, "unlabeled_incidents")
+        return saved_models.score_reports(spark, output, unlabeled, str(tmp_path / "scored")).first().predicted
+
+    with crash_before_commit("version-2"):
+        saved_models.retrain_and_promote(spark, *inputs, output)
+    assert current_answer() == "Theft"
+    assert rows_of(saved_models.retrain_and_promote(spark, *inputs, output)) == [
+        (11, "Brawl", "Theft", "Brawl", True, "Brawl"),
+        (12, "Secret", "Theft", "Brawl", True, "Brawl"),
+    ]
+    assert summary(output) == {"held_out": 2, "old_error_rate": 1.0, "new_error_rate": 0.5, "promoted": True}
+    assert current_answer() == "Brawl"
+    assert not saved_models.retrain_and_promote(spark, *inputs, output).first().promoted
+
+
+def share_given_their_commonest(table, warehouse):
+    """Among reports at the ten busiest addresses whose four values occur together in training."""
+    examples = examples_of(warehouse, PLACE)
+    busy = examples[examples.address.isin(examples.address.value_counts().index[:10])]
+    known = table.join(busy.groupby(PLACE).category.agg(lambda names: set(names.mode())), on=PLACE, how="inner")
+    return np.mean([row.predicted in row.category for row in known.itertuples()])
 
 
 @pytest.mark.parametrize("data", ["warehouse", "awkward_warehouse"])
@@ -211,9 +295,7 @@ def test_saved_tree_knows_its_training_incidents(spark, request, data):
     examples = examples_of(warehouse, PLACE)
     assert table.predicted.isin(examples.category).all()
     assert (table.unknown_features == sum(~table[name].isin(examples[name]) for name in PLACE)).all()
-    busy = examples[examples.address.isin(examples.address.value_counts().index[:10])]
-    known = table.join(busy.groupby(PLACE).category.agg(lambda names: set(names.mode())), on=PLACE, how="inner")
-    assert np.mean([row.predicted in row.category for row in known.itertuples()]) >= 0.85
+    assert share_given_their_commonest(table, warehouse) >= 0.85
 
 
 def test_forest_relies_on_the_feature_that_decides(spark, tmp_path, output):
@@ -223,11 +305,23 @@ def test_forest_relies_on_the_feature_that_decides(spark, tmp_path, output):
     assert ranking == [(1, "address", pytest.approx(1)), (2, "day", 0), (3, "district", 0), (4, "hour", 0)]
 
 
+def test_importance_follows_what_each_varying_feature_tells(spark):
+    """The address tells two bits of the category, the hour one, and weekday and district nothing."""
+    examples = spark.range(20_000).selectExpr(
+        *(f"string(pmod(xxhash64(id, '{feature}'), 4)) AS {feature}" for feature in PLACE),
+        "concat(address, hour < '2') AS category",
+    )
+    forest = trees.fit_forest(TrainingCells(examples, PLACE), trees=16)
+    _, features, shares = zip(*rows_of(trees.feature_importance(spark, forest)))
+    assert features[:2] == ("address", "hour") and sum(shares) == pytest.approx(1)
+    assert shares == pytest.approx([2 / 3, 1 / 3, 0, 0], abs=0.1)
+
+
 def test_forest_has_its_trees_and_ignores_layout(spark, awkward_warehouse):
     examples = feature_values(load(spark, awkward_warehouse, "incidents"), ["category", *PLACE], "incident_id").dropna()
     one, other = (trees.fit_forest(TrainingCells(rows, PLACE)) for rows in (examples, examples.repartition(7)))
-    assert sum(grove.getNumTrees for grove in one.members) == 50
-    assert len({grove.totalNumNodes for grove in one.members}) > 1
+    assert sum(tree.getNumTrees for tree in one.members) == 50
+    assert len({tree.totalNumNodes for tree in one.members}) > 1
     assert_same(one.assess(examples), other.assess(examples))
 
 
@@ -254,6 +348,7 @@ def test_awkward_data_gets_an_answer_everywhere(spark, awkward_warehouse, name):
     assert rows and not any(None in row for row in rows)
 
 
-def test_a_label_column_of_ids_is_refused(spark):
-    with pytest.raises(ValueError, match="classes"):
-        training.collect_classes(spark.range(training.MAX_CLASSES + 1).select(F.col("id").alias("label")))
+def test_values_that_a_model_cannot_hold_are_refused_and_not_dropped(spark):
+    examples = spark.range(20).selectExpr("string(id) AS district", "'Theft' AS category")
+    with configured(spark, {training.MODEL_SIZE_SETTING: "20"}), pytest.raises(ValueError, match="cannot hold over 20"):
+        TrainingCells(examples, ["district"])

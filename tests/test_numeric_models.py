@@ -30,11 +30,11 @@ def softmax(scores):
     return shifted / shifted.sum(axis=1, keepdims=True)
 
 
-def best_logistic_fit(records):
+def best_logistic_fit(records, penalty=1.0):
     """Weights, intercepts and objective at the optimum, by Newton's method."""
     labels, label_places = np.unique(records.label, return_inverse=True)
     design = np.c_[((records[CODES] - records[CODES].mean()) / records[CODES].std()).fillna(0), np.ones(len(records))]
-    penalised = np.tile([1.0, 1, 1, 1, 0], len(labels))
+    penalised = penalty * np.tile([1.0, 1, 1, 1, 0], len(labels))
     flat = np.c_[np.zeros((len(labels), 4)), np.log(np.bincount(label_places))].ravel()
     for _ in range(12):
         p = softmax(design @ flat.reshape(-1, 5).T)
@@ -79,21 +79,22 @@ def test_naive_bayes(spark, request, data, output):
     check_naive_bayes(spark, request.getfixturevalue(data), output)
 
 
-def test_naive_bayes_with_more_labels_than_one_pass_takes(spark, tmp_path, output):
+def test_naive_bayes_with_hundreds_of_labels(spark, tmp_path, output):
     rng = random.Random(4)
-    labels = range(2 * gaussian.LABELS_PER_PASS + 5)
+    labels = range(200)
     records = [[label + rng.randrange(9) for _ in CODES] + [label] for label in labels for _ in range(9)]
     far_off = [[999_999_999 - label, 0, 0, 0, 1000 + label] for label in range(3)]
     result = check_naive_bayes(spark, dataset_of(tmp_path / "in", records + far_off), output)
-    assert result.prediction.nunique() > gaussian.LABELS_PER_PASS
+    assert result.prediction.nunique() > 100
 
 
-def test_equal_labels_tie_in_favour_of_the_lowest(spark, tmp_path, output):
-    records = [[code] * 4 + [label] for label in range(5, gaussian.LABELS_PER_PASS + 10) for code in (1, 3)]
+def test_equal_labels_tie_in_favour_of_the_lowest_and_no_row_is_staged(spark, tmp_path, output):
+    records = [[code] * 4 + [label] for label in range(5, 205) for code in (1, 3)]
     dataset = table_path(dataset_of(tmp_path / "in", records), "encoded_lines")
     model = numeric_models.train_gaussian(spark, dataset, output)
     point = spark.sql("SELECT 2 AS hour_code, 2 AS day_code, 2 AS district_code, 9 AS address_code")
-    assert gaussian.predict_gaussian(point, model).first().prediction == 5
+    answer = gaussian.predict_gaussian(point, model)
+    assert answer.first().prediction == 5 and not answer.inputFiles()
 
 
 @pytest.mark.parametrize("data", ["small_warehouse", "awkward_warehouse"])
@@ -164,3 +165,12 @@ def test_logistic_sweep(spark, warehouse, output):
         f"Best RegParam = {best.reg_param:g}",
         f"Best Intercept = {best.intercept}",
     ]
+
+    dataset = table_path(warehouse, "encoded_lines")
+    scored = numeric_models.score_with_winner(spark, f"{output}/model", dataset, f"{output}/scored").toPandas()
+    scored = scored.set_index("line_id").sort_index()
+    settings = scored[["trial_no", "reg_param", "intercept", "wrong"]].drop_duplicates()
+    assert settings.to_numpy().tolist() == [[best.name, best.reg_param, best.intercept, best.wrong]]
+    assert (scored.held_out & (scored.prediction != records.label)).sum() == best.wrong
+    *_, p_label = best_logistic_fit(records[~scored.held_out], best.reg_param)
+    assert np.log(scored.p_label[~scored.held_out]).mean() == pytest.approx(np.log(p_label).mean(), abs=0.002)
