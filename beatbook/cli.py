@@ -25,6 +25,7 @@ from beatbook.jobs import (
 )
 from beatbook.plans.catalog import queries
 from beatbook.streaming import counts, ingest, models
+from beatbook.streaming.runner import STATE_PARTITIONS
 
 JOBS = {
     "ingest": describe.ingest,
@@ -38,6 +39,7 @@ JOBS = {
     "split-exactly": encoding.split_exactly,
     "logistic-regression": numeric_models.logistic_regression,
     "logistic-sweep": numeric_models.logistic_sweep,
+    "score-with-winner": numeric_models.score_with_winner,
     "logistic-weights": numeric_models.logistic_weights,
     "naive-bayes": numeric_models.naive_bayes,
     "train-gaussian": numeric_models.train_gaussian,
@@ -51,11 +53,14 @@ JOBS = {
     "compare-classifiers": comparison.compare_classifiers,
     "tune-tree-depth": tree_tools.tune_tree_depth,
     "dump-tree": tree_tools.dump_tree,
+    "dump-forest": tree_tools.dump_forest,
     "train-model": saved_models.train_model,
     "score-reports": saved_models.score_reports,
+    "retrain-and-promote": saved_models.retrain_and_promote,
     "report-matches": match_reports.report_matches,
     "merge-feed": upkeep.merge_feed,
     "refresh-counts": upkeep.refresh_counts,
+    "refresh-rules": upkeep.refresh_rules,
     "extend-code-book": upkeep.extend_code_book,
     "run-study": study.run_study,
 }
@@ -85,9 +90,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if command in JOBS:
         result = JOBS[command](spark, **options)
     elif command in STREAMS:
-        every = options.pop("every")
+        every, state_partitions = options.pop("every"), options.pop("state_partitions")
         stream = STREAMS[command](spark, **options)
-        stream.start(every).awaitTermination()
+        stream.start(every, state_partitions).awaitTermination()
         result = stream.read()
     else:
         result = queries()[options["name"]](spark, options["warehouse"])
@@ -116,6 +121,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_parameters(command, job)
         if name in STREAMS:
             command.add_argument("--every", help='keep running, looking for input at an interval such as "1 minute"')
+            command.add_argument("--state-partitions", type=int, default=STATE_PARTITIONS, help="fixed at first start")
 
     listing = "\n".join(f"  {name}: {inspect.getdoc(query)}" for name, query in queries().items())
     command = add_command("query", f"Run a named query on a warehouse folder.\n\n{listing}", rows_to_show=20)

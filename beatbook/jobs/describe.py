@@ -14,7 +14,6 @@ from beatbook.operators.counting import tidied
 from beatbook.operators.itemsets import MIN_SUPPORT, frequent_itemsets, weighted_baskets
 from beatbook.operators.rules import MIN_RULE_ITEMS, association_rules
 from beatbook.sources import reports
-from beatbook.sources.quarantine import accepted
 from beatbook.sources.tables import COUNTED_FIELDS, INCIDENT_FIELDS
 
 
@@ -23,11 +22,9 @@ def ingest(spark: SparkSession, exports: str, output: str) -> DataFrame:
 
     Writes ``incidents`` and ``quarantine``. The summary accounts for every line.
     """
-    parsed = read_exports(spark, exports)
-    records = tidied(accepted(parsed).select("line_id", *INCIDENT_FIELDS))
-    load, set_aside = partial(saved, records, child(output, "incidents")), partial(export_records, parsed, [], output)
-    table, intake = concurrently(spark, [load, set_aside])
-    reports.write_summary(spark, output, {"lines": intake.counts})
+    records, lines = export_records(read_exports(spark, exports), ["line_id", *INCIDENT_FIELDS], output)
+    table = saved(tidied(records), child(output, "incidents"))
+    reports.write_summary(spark, output, {"lines": lines})
     return table
 
 

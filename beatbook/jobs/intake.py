@@ -10,7 +10,7 @@ from beatbook.functions.features import CODE_COLUMNS, PLACE_FEATURES
 from beatbook.operators.dictionaries import CodeBook, feature_values
 from beatbook.sources import exports as export_format
 from beatbook.sources import numeric as numeric_format
-from beatbook.sources.lines import read_lines
+from beatbook.sources.lines import POSITION_COLUMNS, read_lines
 from beatbook.sources.quarantine import ACCEPTED, LINE_COLUMNS, Intake, sort_out
 from beatbook.sources.tables import read_table
 
@@ -29,17 +29,18 @@ def read_code_book(spark: SparkSession, code_book: str) -> CodeBook:
 
 def export_records(parsed: DataFrame, fields: Sequence[str], output: str) -> Intake:
     """The ``fields`` of the well-formed lines of parsed exports."""
-    return sort_out(parsed, fields, output, export_format.MALFORMED)
+    return sort_out(parsed, fields, output, export_format.MALFORMED, has_headers=True)
 
 
 def export_examples(parsed: DataFrame, features: Sequence[str], output: str) -> Intake:
     """``line_id``, category and tidied ``features`` of parsed exports. Records that lack one are quarantined too."""
     names = ["category", *features]
-    values = feature_values(parsed, names, "outcome", *(name for name in LINE_COLUMNS if name in parsed.columns))
+    origin = [name for name in parsed.columns if name in (*LINE_COLUMNS, *POSITION_COLUMNS)]
+    values = feature_values(parsed, names, "outcome", *origin)
     lacks_value = F.array_contains(F.array(*map(F.isnull, names)), True)
     outcome = F.when((F.col("outcome") == ACCEPTED) & lacks_value, INCOMPLETE).otherwise(F.col("outcome"))
     reasons = (*export_format.MALFORMED, INCOMPLETE)
-    return sort_out(values.withColumn("outcome", outcome), ["line_id", *names], output, reasons)
+    return sort_out(values.withColumn("outcome", outcome), ["line_id", *names], output, reasons, has_headers=True)
 
 
 def numeric_records(spark: SparkSession, dataset: str, output: str) -> Intake:

@@ -1,8 +1,11 @@
 """Keeping saved tables current. Each job fills its target the first time, and only upserts after that.
 
 All of them can be stopped at any point and run again, with the same or a later delivery.
+The incidents' states are kept in ``parts`` by id, and a delivery reads only the parts that it touches.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +13,17 @@ from beatbook.core.folders import child
 from beatbook.core.frames import saved
 from beatbook.operators.counting import feature_counts
 from beatbook.operators.dictionaries import CodeBook
-from beatbook.operators.feed import FeedCounts, IncidentStates
+from beatbook.operators.feed import IDS_PER_RUN, STATE_PARTS, FeedCounts, IncidentStates
+from beatbook.operators.itemsets import MIN_SUPPORT
+from beatbook.operators.live_itemsets import LiveItemsets
+from beatbook.operators.rules import association_rules
+from beatbook.sources.keyed import KeyedTable, Partitioning
 from beatbook.sources.tables import COUNTED_FIELDS, SCHEMAS, read_table
-from beatbook.sources.versioned import KeyedTable
+from beatbook.sources.versioned import AppendedTable
+
+RULE_KEYS = ["antecedent", "consequent"]
+RULE_MEASURES = ["freq", "confidence", "interest"]
+RULE_SCHEMA = "antecedent array<string>, consequent string, freq bigint, confidence double, interest double"
 
 # The report that counts each feature.
 REPORT_NAMES = {
@@ -25,28 +36,60 @@ REPORT_NAMES = {
 }
 
 
-def merge_feed(spark: SparkSession, incidents: str, feed: str, target: str, export: str | None = None) -> DataFrame:
+def merge_feed(
+    spark: SparkSession, incidents: str, feed: str, target: str, export: str | None = None, parts: int = STATE_PARTS
+) -> DataFrame:
     """Merge new, amended and withdrawn reports into a copy of the stored incidents.
 
     Returns the incidents as read back from the target. Given an ``export`` folder, it also writes
     them there as the plain table ``incidents``, which the other jobs can read.
     """
-    states = IncidentStates(spark, target)
+    states = IncidentStates(spark, target, partitioning=Partitioning(parts, IDS_PER_RUN))
     states.load(read_table(spark, incidents, "incidents"))
     states.merge(read_table(spark, feed, "incident_feed"))
     return saved(states.incidents(), child(export, "incidents")) if export else states.incidents()
 
 
-def refresh_counts(spark: SparkSession, incidents: str, feed: str, target: str) -> DataFrame:
+def refresh_counts(spark: SparkSession, incidents: str, feed: str, target: str, parts: int = STATE_PARTS) -> DataFrame:
     """Bring the saved frequency counts of the stored incidents up to date with the feed.
 
     Returns each entry's ``old_count``, from before any message, beside its ``new_count``.
     """
-    keys, stored = ["report", "entry"], read_table(spark, incidents, "incidents")
-    tracked = FeedCounts(spark, target, COUNTED_FIELDS, keys, _report_counts, stored)
+    keys, key_schema = ["report", "entry"], "report string, entry string"
+    tracked = FeedCounts(spark, target, COUNTED_FIELDS, key_schema, _report_counts, parts)
+    tracked.load(read_table(spark, incidents, "incidents"))
+    old = _saved_once(spark, child(target, "old_counts"), f"{key_schema}, incidents bigint", tracked.counts.read)
     tracked.apply(read_table(spark, feed, "incident_feed"))
-    old, new = tracked.counts.read(0).toDF(*keys, "old_count"), tracked.counts.read().toDF(*keys, "new_count")
-    return old.join(new, keys, "full").fillna(0)
+    return old.toDF(*keys, "old_count").join(tracked.counts.read().toDF(*keys, "new_count"), keys, "full").fillna(0)
+
+
+def refresh_rules(
+    spark: SparkSession,
+    incidents: str,
+    feed: str,
+    target: str,
+    min_support: float = MIN_SUPPORT,
+    parts: int = STATE_PARTS,
+) -> DataFrame:
+    """Bring the saved itemset ``counts`` and association ``rules`` of the stored incidents up to date with the feed.
+
+    Returns each rule's figures from before any message beside its current ones, null where it is no rule.
+    """
+    itemsets = LiveItemsets(spark, target, min_support, parts)
+    rules = KeyedTable(spark, child(target, "rules"), RULE_SCHEMA, RULE_KEYS, keep=F.col("freq").isNotNull())
+
+    def mined() -> DataFrame:
+        return association_rules(itemsets.frequent()).select(rules.columns)
+
+    def side(rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.withColumnsRenamed({name: f"{prefix}_{name}" for name in RULE_MEASURES})
+
+    itemsets.load(read_table(spark, incidents, "incidents"))
+    old = _saved_once(spark, child(target, "old_rules"), RULE_SCHEMA, mined)
+    rules.load(old)
+    itemsets.apply(read_table(spark, feed, "incident_feed"))
+    rules.upsert(mined().join(rules.read().select(RULE_KEYS), RULE_KEYS, "full"))
+    return side(old, "old").join(side(rules.read(), "new"), RULE_KEYS, "full")
 
 
 def extend_code_book(spark: SparkSession, code_book: str, incidents: str, target: str) -> DataFrame:
@@ -58,6 +101,13 @@ def extend_code_book(spark: SparkSession, code_book: str, incidents: str, target
     return book.read()
 
 
+def _saved_once(spark: SparkSession, location: str, schema: str, rows: Callable[[], DataFrame]) -> DataFrame:
+    table = AppendedTable(spark, location, schema)
+    if not table.versions:
+        table.append(rows(), 0)
+    return table.read()
+
+
 def _report_counts(incidents: DataFrame) -> DataFrame:
     counts = feature_counts(incidents, list(REPORT_NAMES), weight="weight").dropna()
     return counts.replace(REPORT_NAMES, subset=["feature"]).toDF("report", "entry", "incidents")

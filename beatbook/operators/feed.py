@@ -8,12 +8,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from beatbook.core.folders import child
-from beatbook.core.frames import local_table
+from beatbook.core.frames import local_table, staged
 from beatbook.core.ranking import first_of_each
-from beatbook.sources.tables import INCIDENT_FIELDS, SCHEMAS, schema_of
-from beatbook.sources.versioned import KeyedTable
+from beatbook.sources.keyed import KeyedTable, Partitioning
+from beatbook.sources.tables import INCIDENT_FIELDS, schema_of
+
+# Ids are given in order of loading, so a delivery's incidents mostly lie in a few runs.
+STATE_PARTS = 4096
+IDS_PER_RUN = 1 << 22
 
 
 def is_live() -> Column:
@@ -26,48 +31,76 @@ def new_reports(feed: DataFrame, *columns: str | Column) -> DataFrame:
     return feed.where(F.col("kind") == "open").select("message_id", *columns).dropDuplicates(["message_id"])
 
 
+def latest_messages(feed: DataFrame) -> DataFrame:
+    """Each incident's deciding message."""
+    return first_of_each(feed, ["incident_id"], [F.desc("sent_at"), F.desc("message_id")], 1, "age").drop("age")
+
+
+def merged(incidents: DataFrame, feed: DataFrame) -> DataFrame:
+    """The incidents as the feed leaves them, without saving anything; ``is_new`` marks those that were not stored."""
+    stored, latest = incidents.withColumn("is_new", F.lit(False)), latest_messages(feed)
+    changed = latest.where(is_live()).join(stored.select("incident_id", "is_new"), "incident_id", "left")
+    return stored.join(latest, "incident_id", "left_anti").union(changed.fillna(True, "is_new").select(stored.columns))
+
+
 class IncidentStates:
-    """The saved ``fields`` of each incident, with the message that decided them."""
+    """The saved ``fields`` of each incident, with the message that decided them.
+
+    With ``keep_before``, a state also holds the fields that it replaced, null if no incident was there.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, fields: Sequence[str] = INCIDENT_FIELDS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        fields: Sequence[str] = INCIDENT_FIELDS,
+        keep_before: bool = False,
+        partitioning: Partitioning = Partitioning(STATE_PARTS, IDS_PER_RUN),
+    ):
         self.fields = list(fields)
-        schema = schema_of("incident_feed", ["message_id", "incident_id", "kind", "sent_at", *fields])
-        self.table = KeyedTable(spark, location, schema, ["incident_id"])
+        self._schema = schema_of("incident_feed", ["message_id", "incident_id", "kind", "sent_at", *fields])
+        if keep_before:
+            self._schema += f", before struct<{schema_of('incident_feed', fields)}>"
+        self.table = KeyedTable(spark, location, self._schema, ["incident_id"], partitioning=partitioning)
 
     def load(self, incidents: DataFrame) -> None:
         """Start from stored incidents, which any message overrides. Does nothing the second time."""
-        no_messages = local_table(incidents.sparkSession, [], SCHEMAS["incident_feed"])
+        no_messages = local_table(incidents.sparkSession, [], self._schema)
         self.table.load(no_messages.unionByName(incidents, allowMissingColumns=True))
 
     def merge(self, feed: DataFrame) -> None:
         """Save each incident's latest message in ``feed``, unless one as late is saved already.
 
-        The saved states are first cut down to the feed's incidents, so a small feed shuffles few of them.
+        Only the parts of the table that hold the feed's incidents are read, and only once.
         """
-        latest = first_of_each(feed, ["incident_id"], [F.desc("sent_at"), F.desc("message_id")], 1, "age")
+        latest = staged(latest_messages(feed.select("message_id", "incident_id", "kind", "sent_at", *self.fields)))
         sequence = F.struct("sent_at", "message_id")
-        decided = (
-            self.table.read()
-            .where(F.col("message_id").isNotNull())
-            .join(feed.select("incident_id").distinct(), "incident_id", "left_semi")
-            .select(F.col("incident_id").alias("decided_id"), sequence.alias("decided_by"))
+        saved = self.table.read_keys(latest).select(
+            "incident_id", sequence.alias("decided_by"), F.when(is_live(), F.struct(*self.fields)).alias("before")
         )
-        is_outdated = (F.col("incident_id") == F.col("decided_id")) & (sequence <= F.col("decided_by"))
-        self.table.upsert(latest.join(decided, is_outdated, "left_anti"))
+        is_news = F.col("decided_by").isNull() | (sequence > F.col("decided_by"))
+        self.table.upsert(latest.join(saved, "incident_id", "left").where(is_news))
 
     def incidents(self) -> DataFrame:
         """The current incidents with their deciding ``message_id``, null for those that had no message."""
         return self.table.read().where(is_live()).select("incident_id", *self.fields, "message_id")
 
+    def latest_moves(self) -> DataFrame:
+        """The fields that the latest version brought, with ``weight`` 1, and those that it replaced, with -1."""
+        arrived = F.when(is_live(), F.struct(*self.fields)).alias("after")
+        sides = self.table.latest_changes().select(arrived, "before")
+        moves = sides.selectExpr("stack(2, after, 1, before, -1) AS (fields, weight)")
+        return moves.where(F.col("fields").isNotNull()).select("fields.*", "weight")
+
 
 class FeedCounts:
     """Saved counts of the current incidents, corrected by what each delivery changes.
 
-    ``count`` tallies the ``fields`` of incidents by ``keys`` and ``weight``. A changed incident counts
-    with weight -1 in its old state and +1 in its new one, so nothing is ever recounted.
+    ``count`` tallies the ``fields`` of incidents by their ``weight``, under the keys of ``key_schema``.
+    A changed incident counts with -1 in its old state and +1 in its new one, so nothing is recounted.
 
     The counts carry the version of the states that they reflect. If a run stops between saving
-    the two, the next one catches up from there.
+    the two, the next one catches up before it goes on.
     """
 
     def __init__(
@@ -75,33 +108,27 @@ class FeedCounts:
         spark: SparkSession,
         folder: str,
         fields: Sequence[str],
-        keys: Sequence[str],
+        key_schema: str,
         count: Callable[[DataFrame], DataFrame],
-        stored: DataFrame | None = None,
+        parts: int = STATE_PARTS,
     ):
-        schema = ", ".join([*(f"{key} string" for key in keys), "incidents bigint"])
+        keys, schema = StructType.fromDDL(key_schema).names, f"{key_schema}, incidents bigint"
         self.counts = KeyedTable(spark, child(folder, "counts"), schema, keys, keep=F.col("incidents") > 0)
-        self._states = IncidentStates(spark, child(folder, "states"), fields)
+        self.states = IncidentStates(spark, child(folder, "states"), fields, True, Partitioning(parts, IDS_PER_RUN))
         self._count = count
-        self._stored = stored
+
+    def load(self, incidents: DataFrame) -> None:
+        """Start from stored incidents. The second time, they are not even read."""
+        self.states.load(incidents)
+        if not self.counts.is_loaded():
+            self.counts.load(self._count(self.states.latest_moves()))
 
     def apply(self, feed: DataFrame) -> None:
-        """Bring the counts up to date with a delivery, after counting the stored incidents the first time."""
-        if self._stored is not None:
-            self.counts.load(self._count(self._stored.withColumn("weight", F.lit(1))))
-        self._states.merge(feed)
-        counted, latest = self.counts.version(), self._states.table.version()
-        self.counts.add(self._count(self._moves(counted, latest)), "incidents", latest)
-
-    def _moves(self, after: int, until: int) -> DataFrame:
-        def weighted(states: DataFrame, weight: int) -> DataFrame:
-            return states.select(*self._states.fields, F.lit(weight).alias("weight"))
-
-        new = self._states.table.changes(after, until)
-        changed_ids = new.select("incident_id")
-        old = self._states.table.read(after).join(changed_ids, "incident_id", "left_semi")
-        moves = weighted(new.where(is_live()), 1).union(weighted(old.where(is_live()), -1))
-        if self._stored is None:
-            return moves
-        first_changed = changed_ids.join(old, "incident_id", "left_anti")
-        return moves.union(weighted(self._stored.join(first_changed, "incident_id", "left_semi"), -1))
+        """Bring the counts up to date with a delivery."""
+        self._catch_up()
+        self.states.merge(feed)
+        self._catch_up()
+
+    def _catch_up(self) -> None:
+        if self.counts.version() < self.states.table.version():
+            self.counts.add(self._count(self.states.latest_moves()), "incidents", self.states.table.version())

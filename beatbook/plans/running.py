@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.core.folders import scratch_folder
 from beatbook.sources.tables import table_path
+from beatbook.streaming.runner import StreamJob
 
 Result = TypeVar("Result")
 
@@ -14,3 +15,8 @@ Result = TypeVar("Result")
 def run_job(job: Callable[..., Result], spark: SparkSession, warehouse: str, *tables: str) -> Result:
     """Call ``job`` with the locations of ``tables`` as its inputs and a new scratch folder as its output."""
     return job(spark, *(table_path(warehouse, table) for table in tables), scratch_folder(spark))
+
+
+def run_stream(stream: Callable[..., StreamJob], spark: SparkSession, warehouse: str, *tables: str) -> DataFrame:
+    """Let ``stream`` work off ``tables``. Its state lasts for this run only, so it gets one partition per core."""
+    return run_job(stream, spark, warehouse, *tables).catch_up(spark.sparkContext.defaultParallelism)

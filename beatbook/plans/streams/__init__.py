@@ -2,45 +2,45 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.plans.running import run_job
+from beatbook.plans.running import run_stream
 from beatbook.streaming import counts, ingest, models
 
 
 def stream_csv_ingest(spark: SparkSession, warehouse: str) -> DataFrame:
     """Loaded and quarantined lines per export file."""
-    return run_job(ingest.stream_ingest, spark, warehouse, "incident_lines").catch_up()
+    return run_stream(ingest.stream_ingest, spark, warehouse, "incident_lines")
 
 
 def stream_hour_bin_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """New reports per district and three-hour bin of each day, and how many came late."""
-    return run_job(counts.stream_hour_bins, spark, warehouse, "incident_feed").catch_up()
+    return run_stream(counts.stream_hour_bins, spark, warehouse, "incident_feed")
 
 
 def stream_top_addresses(spark: SparkSession, warehouse: str) -> DataFrame:
     """The 25 address points with the most new reports."""
-    return run_job(counts.stream_top_points, spark, warehouse, "incident_feed").catch_up()
+    return run_stream(counts.stream_top_points, spark, warehouse, "incident_feed")
 
 
 def stream_resolution_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """The feed's live incidents by district and resolution."""
-    return run_job(counts.stream_resolutions, spark, warehouse, "incident_feed").catch_up()
+    return run_stream(counts.stream_resolutions, spark, warehouse, "incident_feed")
 
 
 def stream_model_error_monitor(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each classifier's daily error rate and failures."""
-    return run_job(counts.stream_model_errors, spark, warehouse, "prediction_log").catch_up()
+    return run_stream(counts.stream_model_errors, spark, warehouse, "prediction_log")
 
 
 def stream_rule_confidence(spark: SparkSession, warehouse: str) -> DataFrame:
     """Whether the rules of the stored incidents still hold on new reports."""
-    return run_job(models.stream_rules, spark, warehouse, "incidents", "incident_feed").catch_up()
+    return run_stream(models.stream_rules, spark, warehouse, "incidents", "incident_feed")
 
 
 def stream_score_incidents(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each new report's predicted category, and whether it is the stated one."""
-    return run_job(models.stream_scores, spark, warehouse, "incident_feed", "encoded_lines", "code_book").catch_up()
+    return run_stream(models.stream_scores, spark, warehouse, "incident_feed", "encoded_lines", "code_book")
 
 
 def stream_gaussian_refit(spark: SparkSession, warehouse: str) -> DataFrame:
     """The Gaussian naive Bayes model of all numeric records that have arrived."""
-    return run_job(models.stream_refit, spark, warehouse, "encoded_lines").catch_up()
+    return run_stream(models.stream_refit, spark, warehouse, "encoded_lines")

@@ -16,6 +16,11 @@ def refresh_frequency_reports(spark: SparkSession, warehouse: str) -> DataFrame:
     return run_job(upkeep.refresh_counts, spark, warehouse, "incidents", "incident_feed")
 
 
+def refresh_association_rules(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The association rules before and after the feed's changes."""
+    return run_job(upkeep.refresh_rules, spark, warehouse, "incidents", "incident_feed")
+
+
 def extend_code_book(spark: SparkSession, warehouse: str) -> DataFrame:
     """The code book with entries added for the values that it lacks."""
     return run_job(upkeep.extend_code_book, spark, warehouse, "code_book", "incidents")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from beatbook.core.frames import with_computed
 from beatbook.functions.text import is_blank
-from beatbook.sources.quarantine import ACCEPTED
+from beatbook.sources.quarantine import ACCEPTED, HEADER
 from beatbook.sources.tables import INCIDENT_FIELDS, TEXT_FIELDS
 
-DROPPED = ("headers", "blanks")
+DROPPED = (HEADER, "blanks")
 MALFORMED = ("bad_fields", "bad_ts", "bad_number")
 
 # One field and its comma. Matching stops at the first field whose quoting is broken.
@@ -24,7 +24,8 @@ COORDINATE = r"\A(?:[+-]?\d++(?:\.\d++)?)?\z"
 def parse_exports(lines: DataFrame) -> DataFrame:
     """Add each line's ``outcome`` and its nine typed fields, which hold only if it is accepted.
 
-    Text is left as written, for the operators to tidy as far as they need it.
+    Text is left as written, for the operators to tidy as far as they need it. Lines that have no
+    number yet are all parsed; :func:`~beatbook.sources.quarantine.land` finds the headers among them.
     """
     line, fields = F.col("line"), F.col("fields")
     matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD))
@@ -34,7 +35,7 @@ def parse_exports(lines: DataFrame) -> DataFrame:
 
     is_whole = (F.size(fields) == len(INCIDENT_FIELDS)) & (F.array_join(fields, ",") == line)
     outcome = (
-        F.when(F.col("line_no") == 1, "headers")
+        F.when(F.col("line_no") == 1 if "line_no" in lines.columns else F.lit(False), HEADER)
         .when(is_blank(line), "blanks")
         .when(~is_whole, "bad_fields")
         .when(F.col("ts").isNull(), "bad_ts")
@@ -51,7 +52,7 @@ def parse_exports(lines: DataFrame) -> DataFrame:
 
 
 def audit_exports(lines: DataFrame) -> DataFrame:
-    """Per file, the number of lines in ``total`` and with each outcome."""
+    """Per file of a line table, the number of lines in ``total`` and with each outcome."""
     outcomes = [F.count_if(F.col("outcome") == name).alias(name) for name in (*DROPPED, *MALFORMED, ACCEPTED)]
     return parse_exports(lines).groupBy("file_name").agg(F.count("*").alias("total"), *outcomes)
 

@@ -1,47 +1,56 @@
 """Text files as tables of numbered lines.
 
 Every job that reads text takes either the files themselves or a Parquet table of their lines.
+Lines of files are numbered only after they are parsed and staged, so no raw copy of them is made.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatbook.core.frames import across_cores, checkpointed, staged
+from beatbook.core.frames import across_cores, checkpointed
 from beatbook.core.joins import lookup
 from beatbook.core.ranking import numbered
 from beatbook.sources.tables import read_table, stream_files, stream_table
 
+# Where a line of a text file stands until it is numbered.
+POSITION_COLUMNS = ("file_name", "block", "place")
+
 
 def read_lines(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Read a ``*.parquet`` location as the line table ``table``, and any other as text files."""
     if _is_line_table(location):
         return across_cores(read_table(spark, location, table))
-    return number_lines(_with_origin(spark.read.text(location)))
+    return with_places(_with_origin(spark.read.text(location)))
 
 
 def stream_lines(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """Follow what :func:`read_lines` reads. Pass each batch through :func:`number_lines`."""
+    """Follow what :func:`read_lines` reads. Pass each batch of text files through :func:`with_places`."""
     if _is_line_table(location):
         return stream_table(spark, location, table)
     return _with_origin(stream_files(spark, spark.readStream.format("text"), location))
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give lines that come from text files a ``line_no`` in their file and a ``line_id`` over all files.
+def with_places(lines: DataFrame) -> DataFrame:
+    """Note the order in which the lines of text files are read."""
+    return lines.withColumn("place", F.monotonically_increasing_id())
+
+
+def number_lines(landed: DataFrame, first_id: int = 1) -> DataFrame:
+    """Replace the positions in a staged table of all lines by a ``line_no`` in the file and a ``line_id``.
 
     Large files are read in blocks by many tasks. A line's number is its place in its block plus
     the lines of all earlier blocks, so it does not depend on how Spark split the files.
     """
-    if "line_id" in lines.columns:
-        return lines
-    landed = staged(lines.withColumn("place", F.monotonically_increasing_id()))
     blocks = landed.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
-    starts = numbered(blocks, ["file_name", "block"], "first_id", first=1, size="lines").withColumn(
+    starts = numbered(blocks, ["file_name", "block"], "first_id", first=first_id, size="lines").withColumn(
         "first_id_of_file", F.min("first_id").over(Window.partitionBy("file_name"))
     )
     line_id = F.col("first_id") + (F.col("place") - F.col("first_place"))
     return lookup(landed, checkpointed(starts), ["file_name", "block"]).select(
-        line_id.alias("line_id"), "file_name", (line_id - F.col("first_id_of_file") + 1).alias("line_no"), "line"
+        line_id.alias("line_id"),
+        "file_name",
+        (line_id - F.col("first_id_of_file") + 1).alias("line_no"),
+        *(name for name in landed.columns if name not in POSITION_COLUMNS),
     )
 
 

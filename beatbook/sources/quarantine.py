@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from beatbook.core.folders import child
 from beatbook.core.frames import saved, staged
 from beatbook.core.session import concurrently
+from beatbook.sources.lines import POSITION_COLUMNS, number_lines
 
 ACCEPTED = "accepted"
+HEADER = "headers"
 
 # The columns that tell where a line came from, as far as its source has them.
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "line")
@@ -38,20 +40,39 @@ def rejected(rows: DataFrame, reasons: Sequence[str], origin: Sequence[str] = LI
     return rows.where(F.col("outcome").isin(*reasons)).select(*kept, F.col("outcome").alias("reason"))
 
 
-def sort_out(
+def land(
     rows: DataFrame,
     fields: Sequence[str],
-    output: str,
     reasons: Sequence[str],
     origin: Sequence[str] = LINE_COLUMNS,
-) -> Intake:
-    """Keep the ``fields`` of the accepted rows, write the rejected ones as ``quarantine``, and count all.
+    has_headers: bool = False,
+    first_id: int = 1,
+) -> DataFrame:
+    """Compute ``rows`` once, into a table of ``outcome``, ``fields`` and, for rejected rows only, their ``origin``.
 
-    The input is computed once, into a table that has the raw text of rejected rows only.
+    Lines of text files are numbered from ``first_id`` on. Only that shows which of them are headers.
     """
+    is_numbered = not set(POSITION_COLUMNS) <= set(rows.columns)
+    whole = {"outcome", *fields, *(() if is_numbered else POSITION_COLUMNS)}
     is_rejected = F.col("outcome").isin(*reasons)
-    raw = [F.when(is_rejected, F.col(name)).alias(name) for name in origin if name in set(rows.columns) - set(fields)]
-    table = staged(rows.select("outcome", *fields, *raw))
+    raw = [F.when(is_rejected, F.col(name)).alias(name) for name in origin if name in set(rows.columns) - whole]
+    table = staged(rows.select(*(name for name in rows.columns if name in whole), *raw))
+    if is_numbered:
+        return table
+    is_header = (F.col("line_no") == 1) & F.lit(has_headers)
+    return number_lines(table, first_id).withColumn("outcome", F.when(is_header, HEADER).otherwise(F.col("outcome")))
+
+
+def sort_out(
+    rows: DataFrame,
+    fields: Sequence[str],
+    output: str,
+    reasons: Sequence[str],
+    origin: Sequence[str] = LINE_COLUMNS,
+    has_headers: bool = False,
+) -> Intake:
+    """Keep the ``fields`` of the accepted rows, write the rejected ones as ``quarantine``, and count all."""
+    table = land(rows, fields, reasons, origin, has_headers)
     quarantine = partial(saved, rejected(table, reasons, origin), child(output, "quarantine"))
     _, outcomes = concurrently(rows.sparkSession, [quarantine, table.groupBy("outcome").count().collect])
     counts = dict.fromkeys([ACCEPTED, *reasons], 0) | dict(sorted(outcomes))

@@ -1,4 +1,4 @@
-"""Appends and upserts on plain Parquet folders.
+"""Appends to plain Parquet folders.
 
 Each write goes into a folder of its own, which counts once its marker exists. So a stopped write
 leaves the previous version readable, nothing committed is ever rewritten, and writing the latest
@@ -10,15 +10,13 @@ so a batch costs the same however long a stream has run. Open a table anew to se
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from beatbook.core.folders import child, matching, write_file
-from beatbook.core.frames import local_table, staged
+from beatbook.core.frames import local_table
 
 COMMIT_MARKER = "_COMMITTED"
-CHANGES_PER_SNAPSHOT = 16
 
 
 class AppendedTable:
@@ -55,73 +53,3 @@ class AppendedTable:
 
     def _folder(self, version: int) -> str:
         return child(self._location, f"version={version}")
-
-
-class KeyedTable:
-    """A table with one row per key, kept as a snapshot and the changed rows of each later version.
-
-    An upsert writes only its own rows. Every ``changes_per_snapshot`` versions, a new snapshot
-    keeps reads short. Upserting a row that fails the condition ``keep`` deletes its key. Keys may
-    be null.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: str,
-        keys: Sequence[str],
-        keep: Column | None = None,
-        changes_per_snapshot: int = CHANGES_PER_SNAPSHOT,
-    ):
-        self.keys = list(keys)
-        self._snapshots = AppendedTable(spark, child(location, "snapshots"), schema)
-        self._changes = AppendedTable(spark, child(location, "changes"), schema)
-        self._keep = F.lit(True) if keep is None else keep
-        self._changes_per_snapshot = changes_per_snapshot
-
-    def is_loaded(self) -> bool:
-        """Whether anything has been committed."""
-        return bool(self._snapshots.versions or self.version())
-
-    def version(self) -> int:
-        """The version of the latest upsert, 0 before the first."""
-        return max(self._changes.versions, default=0)
-
-    def load(self, rows: DataFrame) -> None:
-        """Give a new table its first rows, as version 0. Does nothing to a table that is loaded."""
-        if not self.is_loaded():
-            self._snapshots.append(rows, 0)
-
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace ``rows``, one per key, as ``version`` or else as the next one."""
-        self._changes.append(rows, self.version() + 1 if version is None else version)
-        latest = self.version()
-        if latest - max(self._snapshots.versions, default=0) >= self._changes_per_snapshot:
-            self._snapshots.append(self.read(), latest)
-
-    def add(self, increments: DataFrame, count: str, version: int) -> None:
-        """Upsert the keys in ``increments``, with their ``count`` added to the saved one."""
-        key = F.struct(*self.keys)
-        changed = staged(increments.where(F.col(count) != 0))
-        saved = self.read().join(changed.select(key.alias("_changed")), key == F.col("_changed"), "left_semi")
-        self.upsert(saved.unionByName(changed).groupBy(*self.keys).agg(F.sum(count).alias(count)), version)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the latest."""
-        version = self.version() if version is None else version
-        start = [number for number in self._snapshots.versions if number <= version][-1:]
-        changed = self.changes(after=max(start, default=0), until=version)
-        key = F.struct(*self.keys)
-        snapshot = self._snapshots.read_versions(start).drop("version")
-        unchanged = snapshot.join(changed.select(key.alias("_key")), key == F.col("_key"), "left_anti")
-        return unchanged.union(changed.where(self._keep))
-
-    def changes(self, after: int, until: int) -> DataFrame:
-        """The last row upserted for each key in the versions ``after`` one and up to another."""
-        versions = [number for number in self._changes.versions if after < number <= until]
-        rows = self._changes.read_versions(versions)
-        if len(versions) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.select(self._changes.columns)

@@ -7,10 +7,10 @@ from beatbook.core.folders import child
 from beatbook.functions.clock import bin_start
 from beatbook.functions.places import has_finite_point
 from beatbook.operators.counting import tally, tidied
-from beatbook.operators.feed import FeedCounts, new_reports
+from beatbook.operators.feed import STATE_PARTS, FeedCounts, new_reports
 from beatbook.operators.frequency import TOP_POINTS, top_points
-from beatbook.sources.tables import stream_table
-from beatbook.sources.versioned import KeyedTable
+from beatbook.sources.keyed import KeyedTable
+from beatbook.sources.tables import schema_of, stream_table
 from beatbook.streaming.runner import StreamJob
 
 
@@ -66,10 +66,17 @@ def stream_top_points(spark: SparkSession, feed: str, output: str, limit: int =
     return StreamJob(counts, output, save, top.read)
 
 
-def stream_resolutions(spark: SparkSession, feed: str, output: str) -> StreamJob:
-    """Keep ``counts`` of live incidents by district and resolution, through amendments and withdrawals."""
+def stream_resolutions(spark: SparkSession, feed: str, output: str, parts: int = STATE_PARTS) -> StreamJob:
+    """Keep ``counts`` of live incidents by district and resolution, through amendments and withdrawals.
+
+    The incidents' ``states`` are kept in ``parts`` by id, and a batch reads only those that it touches.
+    """
     keys = ["pd_district", "resolution"]
-    tracked = FeedCounts(spark, output, keys, keys, lambda incidents: tally(incidents, *keys, weight="weight"))
+
+    def count(incidents: DataFrame) -> DataFrame:
+        return tally(incidents, *keys, weight="weight")
+
+    tracked = FeedCounts(spark, output, keys, schema_of("incident_feed", keys), count, parts)
     messages = stream_table(spark, feed, "incident_feed")
     return StreamJob(messages, output, lambda batch, _: tracked.apply(batch), tracked.counts.read, stateful=False)
 

@@ -1,5 +1,7 @@
 """Loading CSV exports as they arrive."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,8 @@ from beatbook.core.folders import child
 from beatbook.core.frames import across_cores
 from beatbook.operators.counting import tidied
 from beatbook.sources.exports import MALFORMED, parse_exports
-from beatbook.sources.lines import number_lines, stream_lines
-from beatbook.sources.quarantine import accepted, rejected
+from beatbook.sources.lines import stream_lines, with_places
+from beatbook.sources.quarantine import accepted, land, rejected
 from beatbook.sources.tables import INCIDENT_SCHEMA
 from beatbook.sources.versioned import AppendedTable
 from beatbook.streaming.runner import StreamJob
@@ -16,17 +18,40 @@ from beatbook.streaming.runner import StreamJob
 ORIGIN_SCHEMA = "line_id bigint, file_name string, line_no bigint"
 
 
+class LineDeliveries:
+    """Parses each batch of a stream of lines once. Ids of lines from text files go on where the last batch's ended."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        parse: Callable[[DataFrame], DataFrame],
+        reasons: Sequence[str],
+        has_headers: bool = False,
+    ):
+        self._totals = AppendedTable(spark, child(output, "lines_so_far"), "lines bigint")
+        self._parse, self._reasons, self._has_headers = parse, reasons, has_headers
+
+    def land(self, batch: DataFrame, fields: Sequence[str], version: int) -> DataFrame:
+        """The staged ``fields`` and outcomes of a batch. A batch that comes again gets the same ids."""
+        earlier = self._totals.read_versions([version - 1]).first().lines if version > 1 else 0
+        parsed = self._parse(across_cores(batch) if "line_id" in batch.columns else with_places(batch))
+        table = land(parsed, fields, self._reasons, has_headers=self._has_headers, first_id=earlier + 1)
+        self._totals.append(table.agg((F.count("*") + earlier).alias("lines")), version)
+        return table
+
+
 def stream_ingest(spark: SparkSession, exports: str, output: str) -> StreamJob:
     """Append arriving CSV exports to the tables ``incidents`` and ``quarantine``.
 
     The result tells, per file, how many lines were loaded and quarantined, and their span of time.
-    Lines of text files are identified by file name and line number; their ids start anew in each batch.
     """
     incidents = AppendedTable(spark, child(output, "incidents"), f"{ORIGIN_SCHEMA}, {INCIDENT_SCHEMA}")
     quarantine = AppendedTable(spark, child(output, "quarantine"), f"{ORIGIN_SCHEMA}, line string, reason string")
+    deliveries = LineDeliveries(spark, output, parse_exports, MALFORMED, has_headers=True)
 
     def save(batch: DataFrame, version: int) -> None:
-        parsed = parse_exports(across_cores(number_lines(batch)))
+        parsed = deliveries.land(batch, incidents.columns, version)
         incidents.append(tidied(accepted(parsed)), version)
         quarantine.append(rejected(parsed, MALFORMED), version)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.core.folders import child
-from beatbook.functions.features import CODED_FEATURES, feature_columns
+from beatbook.functions.features import CODE_COLUMNS, CODED_FEATURES, feature_columns
 from beatbook.jobs.intake import read_code_book
 from beatbook.jobs.numeric_models import gaussian_categories
 from beatbook.models import gaussian
@@ -12,11 +12,13 @@ from beatbook.operators.counting import tally, tidied
 from beatbook.operators.feed import new_reports
 from beatbook.operators.itemsets import BASKET_FIELDS, MIN_SUPPORT, basket
 from beatbook.operators.rules import mine_rules, rule_counts
-from beatbook.sources.lines import number_lines, read_lines, stream_lines
+from beatbook.sources.keyed import KeyedTable
+from beatbook.sources.lines import read_lines, stream_lines
 from beatbook.sources.numeric import MALFORMED, parse_numeric
 from beatbook.sources.quarantine import accepted, rejected
 from beatbook.sources.tables import read_table, stream_table
-from beatbook.sources.versioned import AppendedTable, KeyedTable
+from beatbook.sources.versioned import AppendedTable
+from beatbook.streaming.ingest import ORIGIN_SCHEMA, LineDeliveries
 from beatbook.streaming.runner import StreamJob
 
 RULE_WATCH_SCHEMA = (
@@ -29,19 +31,23 @@ PREDICTION_SCHEMA = "message_id bigint, incident_id bigint, prediction bigint, p
 def stream_refit(spark: SparkSession, dataset: str, output: str) -> StreamJob:
     """Keep the Gaussian ``model`` current as numeric records arrive, without rereading earlier ones.
 
-    Malformed lines go to ``quarantine``, and are counted by reason in ``quarantine_counts``.
+    Malformed lines go to ``quarantine``, with file and line number if they come from text files, and
+    are counted by reason in ``quarantine_counts``.
     """
     model = KeyedTable(spark, child(output, "model"), gaussian.MODEL_SCHEMA, ["label"])
-    quarantine = AppendedTable(spark, child(output, "quarantine"), "line_id bigint, line string, reason string")
+    lines = stream_lines(spark, dataset, "encoded_lines")
+    origin = ORIGIN_SCHEMA if "file_name" in lines.columns else "line_id bigint"
+    quarantine = AppendedTable(spark, child(output, "quarantine"), f"{origin}, line string, reason string")
     reasons = KeyedTable(spark, child(output, "quarantine_counts"), "reason string, count bigint", ["reason"])
+    deliveries = LineDeliveries(spark, output, parse_numeric, MALFORMED)
 
     def save(batch: DataFrame, version: int) -> None:
-        parsed = parse_numeric(number_lines(batch))
+        parsed = deliveries.land(batch, list(CODE_COLUMNS.values()), version)
         model.upsert(gaussian.refit_gaussian(model.read(), accepted(parsed)), version)
         quarantine.append(rejected(parsed, MALFORMED), version)
         reasons.add(quarantine.read_versions([version]).groupBy("reason").count(), "count", version)
 
-    return StreamJob(stream_lines(spark, dataset, "encoded_lines"), output, save, model.read, stateful=False)
+    return StreamJob(lines, output, save, model.read, stateful=False)
 
 
 def stream_scores(spark: SparkSession, feed: str, dataset: str, code_book: str, output: str) -> StreamJob:

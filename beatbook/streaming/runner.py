@@ -1,13 +1,15 @@
 """Running a stream into saved tables, exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from beatbook.core.folders import child, scratch_scope
+from beatbook.core.session import configured
+
+STATE_PARTITIONS = 200
 
 # Without a watermark the state grows with the stream, so it is kept on disk, not on the heap.
 STATE_SETTINGS = {
@@ -32,16 +34,23 @@ class StreamJob:
     read: Callable[[], DataFrame]
     stateful: bool = True
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Look for input at an interval such as "1 minute"; without one, stop when none is left."""
+    def start(self, every: str | None = None, state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
+        """Look for input at an interval such as "1 minute"; without one, stop when none is left.
+
+        Spark keeps the ``state_partitions`` of the first start for as long as the checkpoint lives, so
+        choose them for the state that the stream will come to have. State store settings that the
+        user has made stand.
+        """
+        spark = self.rows.sparkSession
+        settings = {name: spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.outputMode("update").foreachBatch(self._save_batch).trigger(**trigger)
-        with _state_defaults(self.rows.sparkSession):
+        with configured(spark, settings | {"spark.sql.shuffle.partitions": str(state_partitions)}):
             return writer.option("checkpointLocation", child(self.output, "checkpoint")).start()
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int = STATE_PARTITIONS) -> DataFrame:
         """Process everything that has arrived, and return the saved result."""
-        self.start().awaitTermination()
+        self.start(state_partitions=state_partitions).awaitTermination()
         return self.read()
 
     def _save_batch(self, batch: DataFrame, batch_no: int) -> None:
@@ -53,22 +62,3 @@ class StreamJob:
                 self.save(batch, batch_no + 1)
         finally:
             batch.unpersist()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts. Those that the user has made stand.
-
-    Every state partition is a store to commit in each batch, so a fixed set of cores gets one each.
-    """
-    defaults = dict(STATE_SETTINGS)
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    added = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)

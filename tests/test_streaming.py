@@ -7,12 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from beatbook.sources.keyed import KeyedTable
 from beatbook.sources.tables import table_path
 from beatbook.streaming import counts, ingest, models
 from beatbook.streaming.runner import STATE_SETTINGS
 from tests.awkward import HEADER
 from tests.helpers import assert_same, crash_before_commit, defined_result, rows_of
 
+STATE_PARTITIONS = 3
+
 # Each stream with the query that defines its result, and its inputs; the starred one arrives in pieces.
 STREAMS = {
     "stream_csv_ingest": (ingest.stream_ingest, "*incident_lines"),
@@ -52,19 +55,19 @@ def test_three_deliveries_and_two_crashes(spark, awkward_warehouse, empty_wareho
         return define(spark, *inputs, output)
 
     first = after_delivery(0, awkward_warehouse)
-    with crash_before_commit("version=1"):
-        first.catch_up()
-    first.catch_up()
+    with crash_before_commit("quarantine" if name == "stream_csv_ingest" else output):
+        first.catch_up(STATE_PARTITIONS)
+    first.catch_up(STATE_PARTITIONS)
     with pytest.raises(StreamingQueryException, match="stopped"):
-        crashing_after_save(after_delivery(1)).catch_up()
-    assert_same(after_delivery(2).catch_up(), defined_result(awkward_warehouse, name))
+        crashing_after_save(after_delivery(1)).catch_up(STATE_PARTITIONS)
+    assert_same(after_delivery(2).catch_up(STATE_PARTITIONS), defined_result(awkward_warehouse, name))
 
 
 def test_csv_files_are_loaded_while_the_stream_runs(spark, tmp_path, output):
     inbox, record = tmp_path / "inbox", "2024-01-01 10:00:00,THEFT,,,,,,,"
     inbox.mkdir()
     job = ingest.stream_ingest(spark, str(inbox), output)
-    query = job.start(every="100 milliseconds")
+    query = job.start(every="100 milliseconds", state_partitions=STATE_PARTITIONS)
     try:
         for name, lines in {"a.csv": [HEADER, record, "", record], "b.csv": [HEADER, "broken", record]}.items():
             (tmp_path / name).write_text("\n".join(lines))
@@ -73,12 +76,34 @@ def test_csv_files_are_loaded_while_the_stream_runs(spark, tmp_path, output):
     finally:
         query.stop()
     assert [(Path(row[0]).name, *row[1:3]) for row in rows_of(job.read())] == [("a.csv", 2, 0), ("b.csv", 1, 1)]
-    quarantined = spark.read.parquet(f"{output}/quarantine").select("line_no", "line", "reason")
-    assert rows_of(quarantined) == [(2, "broken", "bad_fields")]
+    quarantined = spark.read.parquet(f"{output}/quarantine").select("line_id", "line_no", "line", "reason")
+    assert rows_of(quarantined) == [(6, 2, "broken", "bad_fields")]
+    assert rows_of(spark.read.parquet(f"{output}/incidents").select("line_id")) == [(2,), (4,), (7,)]
+
+
+def test_bad_numeric_lines_can_be_traced_across_restarts(spark, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name in ("a.txt", "b.txt"):
+        (inbox / name).write_text("1, 2, 3, 4, 5\nbroken\n")
+        with crash_before_commit("quarantine/"):
+            models.stream_refit(spark, str(inbox), output).catch_up(STATE_PARTITIONS)
+        model = models.stream_refit(spark, str(inbox), output).catch_up(STATE_PARTITIONS)
+    quarantined = rows_of(spark.read.parquet(f"{output}/quarantine").select("line_id", "file_name", "line_no"))
+    assert [(line_id, Path(name).name, line_no) for line_id, name, line_no in quarantined] == [
+        (2, "a.txt", 2),
+        (4, "b.txt", 2),
+    ]
+    assert model.first().records == 2
+
+
+def test_state_has_the_partitions_asked_for(spark, awkward_warehouse, output):
+    counts.stream_hour_bins(spark, table_path(awkward_warehouse, "incident_feed"), output).catch_up(state_partitions=2)
+    assert {path.name for path in Path(output).glob("checkpoint/state/0/[0-9]*")} == {"0", "1"}
 
 
 def test_refit_counts_malformed_lines_and_leaves_the_session_as_it_was(spark, awkward_warehouse, output):
-    models.stream_refit(spark, table_path(awkward_warehouse, "encoded_lines"), output).catch_up()
-    counted = spark.read.parquet(f"{output}/quarantine_counts/changes").drop("version")
+    models.stream_refit(spark, table_path(awkward_warehouse, "encoded_lines"), output).catch_up(STATE_PARTITIONS)
+    counted = KeyedTable(spark, f"{output}/quarantine_counts", "reason string, count bigint", ["reason"]).read()
     assert rows_of(counted) == [("bad_fields", 4), ("bad_number", 7)]
     assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)

@@ -9,14 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from beatbook.core.frames import local_table
+from beatbook.core.frames import local_table, staged
+from beatbook.core.session import configured
 from beatbook.functions.text import has_text, tidy, word_set
 from beatbook.sources.exports import parse_exports
-from beatbook.sources.lines import read_lines
+from beatbook.sources.lines import number_lines, read_lines
 from beatbook.sources.numeric import parse_numeric
 from beatbook.sources.tables import TEXT_FIELDS
 from tests.awkward import HEADER, csv_line
-from tests.helpers import configured, frame, rows_of
+from tests.helpers import frame, rows_of
 
 TIDIED = {
     "FALSE PAPERS/SEALS": "False Papers/seals",
@@ -93,6 +94,11 @@ def test_tidy_agrees_with_plain_python(spark, texts):
     assert apply(spark, has_text, texts) == [text is not None for text in expected]
 
 
+def test_first_letters_take_their_title_case_so_that_tidying_twice_changes_nothing(spark):
+    titled = ["\u01c5ep", "Sse", "Fin"]
+    assert apply(spark, tidy, ["\u01c6ep", "\xdfe", "\ufb01n"]) == titled == apply(spark, tidy, titled)
+
+
 def test_words_are_runs_of_letters(spark):
     assert apply(spark, word_set, ["CRÊPE-stall, crêpe 2nd_of", "42"]) == [["crêpe", "nd", "of", "stall"], []]
 
@@ -127,7 +133,7 @@ def test_lines_of_files_are_numbered_however_they_are_split(spark, tmp_path, spl
         (tmp_path / name).write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
 
     with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        rows = rows_of(read_lines(spark, str(tmp_path), "incident_lines"))
+        rows = rows_of(number_lines(staged(read_lines(spark, str(tmp_path), "incident_lines"))))
 
     assert [row[0] for row in rows] == list(range(1, 205))
     assert [row[2:] for row in rows] == [entry for lines in files.values() for entry in enumerate(lines, 1)]

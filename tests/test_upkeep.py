@@ -1,5 +1,7 @@
 """Saved tables under repeated, reordered and interrupted deliveries."""
 
+import random
+from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,32 +12,86 @@ from pyspark.sql import functions as F
 from beatbook.core import folders
 from beatbook.core.frames import local_table
 from beatbook.jobs import upkeep
-from beatbook.operators.feed import IncidentStates
+from beatbook.operators.feed import IDS_PER_RUN, IncidentStates
+from beatbook.sources.keyed import KeyedTable, Partitioning
 from beatbook.sources.tables import table_path
-from beatbook.sources.versioned import KeyedTable
-from tests.helpers import assert_same, crash_before_commit, defined_result, file_times, rows_of
-
-FEED_JOBS = [(upkeep.merge_feed, "merge_feed_into_incidents"), (upkeep.refresh_counts, "refresh_frequency_reports")]
-
-
-def test_keyed_table_through_upserts_deletes_and_snapshots(spark, output):
-    schema = "name string, n bigint"
-    table = KeyedTable(spark, output, schema, ["name"], keep=F.col("n") > 0, changes_per_snapshot=3)
-    assert rows_of(table.read()) == [] and not table.is_loaded()
-
-    states = [{"a": 1, "b": 1, None: 1}]
-    table.load(local_table(spark, states[0].items(), schema))
-    for change in [{"a": 2, None: 2}, {"b": 0, "c": 1}, {"a": 3}, {"b": 4, None: 0}, {}]:
-        table.upsert(local_table(spark, change.items(), schema))
-        states.append({name: n for name, n in (states[-1] | change).items() if n})
-
-    table = KeyedTable(spark, output, schema, ["name"], keep=F.col("n") > 0)
-    with pytest.raises(ValueError, match="at version 5"):
-        table.upsert(local_table(spark, [("a", 99)], schema), version=2)
-    table.upsert(local_table(spark, [("a", 99)], schema), version=5)
-    table.load(local_table(spark, [("a", 99)], schema))
-    assert [dict(rows_of(table.read(version))) for version in range(table.version() + 1)] == states
-    assert dict(rows_of(spark.read.parquet(f"{output}/snapshots/version=3"))) == states[3]
+from tests.helpers import assert_same, crash_before_commit, defined_result, file_times, rows_of, write_warehouse
+
+FEED_JOBS = [
+    (upkeep.merge_feed, "merge_feed_into_incidents"),
+    (upkeep.refresh_counts, "refresh_frequency_reports"),
+    (upkeep.refresh_rules, "refresh_association_rules"),
+]
+
+
+def message(number, incident_id, kind="amend", **fields):
+    return {"message_id": number, "incident_id": incident_id, "kind": kind, "sent_at": datetime(2025, 1, 1), **fields}
+
+
+def inputs_of(warehouse):
+    return table_path(warehouse, "incidents"), table_path(warehouse, "incident_feed")
+
+
+def test_keyed_table_follows_a_dictionary_in_bounded_storage(spark, output):
+    schema, chooser = "name bigint, n bigint", random.Random(0)
+
+    def opened(partitioning=Partitioning()):
+        return KeyedTable(spark, output, schema, ["name"], F.col("n") > 0, partitioning)
+
+    assert rows_of(opened().read()) == [] and not opened().is_loaded()
+    state = dict.fromkeys([None, *range(99)], 1)
+    opened(Partitioning(parts=2)).load(local_table(spark, state.items(), schema))
+    for version in range(1, 31):
+        names = chooser.sample([None, *range(99)], chooser.choice([0, 1, 3, 3, 20]))
+        change = {name: chooser.randrange(4) for name in names}
+        if version % 10 == 0:
+            with crash_before_commit("manifest"):
+                opened().upsert(local_table(spark, [(name, 99) for name in range(version * 3)], schema))
+        opened().upsert(local_table(spark, change.items(), schema))
+        state = {name: n for name, n in (state | change).items() if n}
+        assert dict(rows_of(opened().read())) == state
+        assert dict(rows_of(opened().latest_changes())) == change
+
+    table, late = opened(), local_table(spark, [(1, 99)], schema)
+    with pytest.raises(ValueError, match="at version 30"):
+        table.upsert(late, version=2)
+    table.upsert(late, version=30)
+    table.load(late)
+    assert dict(rows_of(table.read())) == state
+    assert spark.read.parquet(f"{output}/rows").count() <= 3 * 100
+
+
+@pytest.mark.parametrize("job, table", [(upkeep.merge_feed, "rows"), (upkeep.refresh_counts, "states/rows")])
+def test_a_small_delivery_reads_and_writes_only_its_own_part(spark, tmp_path, empty_warehouse, output, job, table):
+    stored = [{"incident_id": run * IDS_PER_RUN + n, "category": "THEFT"} for run in range(3) for n in range(50)]
+    job(spark, *inputs_of(write_warehouse(tmp_path / "first", incidents=stored)), output)
+    elsewhere = {path: path.read_bytes() for path in Path(output, table).glob("part=[02]/*/*.parquet")}
+    for path in elsewhere:
+        path.write_bytes(b"made unreadable for the test")
+    before = file_times(Path(output, table))
+
+    delivery = write_warehouse(tmp_path / "second", incident_feed=[message(1, IDS_PER_RUN, category="BRAWL")])
+    job(spark, *inputs_of(delivery), output)
+    written = file_times(Path(output, table)).items() - before.items()
+    assert {path.parts[-3:-1] for path, _ in written if path.suffix == ".parquet"} == {("part=1", "slot=2")}
+
+    for path, content in elsewhere.items():
+        path.write_bytes(content)
+    result = rows_of(job(spark, *inputs_of(empty_warehouse), output))
+    assert elsewhere and sum(bool({"BRAWL", "Brawl"} & set(row)) for row in result) == 1
+
+
+def test_rules_appear_with_new_items_and_lapse_with_withdrawals(spark, tmp_path, output):
+    old, new = ({"category": name, "pd_district": "NORTH", "resolution": "NONE"} for name in ("THEFT", "BRAWL"))
+    stored = [{"incident_id": n, **(old if n < 2 else new if n == 2 else {})} for n in range(100)]
+    feed = [message(1, 0, "void"), message(2, 7, **new)]
+    warehouse = write_warehouse(tmp_path / "in", incidents=stored, incident_feed=feed)
+    result = upkeep.refresh_rules(spark, *inputs_of(warehouse), output)
+    assert result.count() == 6
+    assert rows_of(result.where(F.col("antecedent") == F.lit(["None", "North"])).drop("antecedent")) == [
+        ("Brawl", None, None, None, 2, 2 / 3, pytest.approx(2 / 3 - 2 / 99)),
+        ("Theft", 2, 2 / 3, pytest.approx(2 / 3 - 2 / 100), None, None, None),
+    ]
 
 
 @pytest.mark.parametrize("job, name", FEED_JOBS)
@@ -52,9 +108,9 @@ def test_deliveries_may_come_newest_first_and_twice(spark, awkward_warehouse, tm
 
 def test_a_stopped_merge_leaves_the_previous_table(spark, awkward_warehouse, output):
     incidents, feed = table_path(awkward_warehouse, "incidents"), table_path(awkward_warehouse, "incident_feed")
-    with crash_before_commit("changes"):
+    with crash_before_commit("manifest-0"):
         upkeep.merge_feed(spark, incidents, feed, output)
-    assert list(Path(output).glob("changes/*/part-*"))
+    assert list(Path(output).glob("rows/*/slot=[12]/part-*"))
     assert_same(IncidentStates(spark, output).incidents().drop("message_id"), pq.read_table(incidents))
     assert_same(upkeep.merge_feed(spark, incidents, feed, output), defined_result(awkward_warehouse, FEED_JOBS[0][1]))
 
@@ -68,7 +124,7 @@ def test_merged_incidents_can_be_exported_for_other_jobs(spark, awkward_warehous
 
 def test_counts_catch_up_with_messages_saved_before_a_stop(spark, awkward_warehouse, empty_warehouse, output):
     incidents = table_path(awkward_warehouse, "incidents")
-    with crash_before_commit("counts/changes"):
+    with crash_before_commit("counts/manifest-0"):
         upkeep.refresh_counts(spark, incidents, table_path(awkward_warehouse, "incident_feed"), output)
     result = upkeep.refresh_counts(spark, incidents, table_path(empty_warehouse, "incident_feed"), output)
     assert_same(result, defined_result(awkward_warehouse, "refresh_frequency_reports"))
@@ -76,7 +132,7 @@ def test_counts_catch_up_with_messages_saved_before_a_stop(spark, awkward_wareho
 
 def test_extending_the_code_book_again_adds_nothing(spark, awkward_warehouse, output):
     inputs = table_path(awkward_warehouse, "code_book"), table_path(awkward_warehouse, "incidents")
-    with crash_before_commit("changes"):
+    with crash_before_commit("manifest-0"):
         upkeep.extend_code_book(spark, *inputs, output)
     for _ in range(2):
         extended = upkeep.extend_code_book(spark, *inputs, output)
