@@ -1,4 +1,8 @@
-"""Estimates with stated error bounds, for when exact counts would shuffle too much."""
+"""Estimates with stated error bounds, for when exact counts would shuffle too much.
+
+Sketches are merged in two levels: those of a few hundred tasks first, and then the results. So a
+scan may have any number of tasks, and no task merges the sketches of them all.
+"""
 
 import math
 from collections.abc import Sequence
@@ -7,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.core.frames import checkpointed, staged
+from beatbook.core.joins import lookup
 from beatbook.functions.places import has_finite_point
 from beatbook.operators.counting import counted, tidied, with_total
 from beatbook.operators.itemsets import BASKET_FIELDS, MIN_SUPPORT, frequent_itemsets, is_frequent, weighted_baskets
@@ -15,8 +20,10 @@ from beatbook.sources.tables import COUNTED_FIELDS
 
 PERCENTILES = (1, 25, 50, 75, 99)
 
-# One task merges all partial sketches of a group, so a huge scan is done in no more tasks than this.
-MAX_PARTIAL_SKETCHES = 8192
+TASKS_PER_MERGE = 512
+
+# With so many counters per address that could be heavy, a summary is off by under half a heavy one's count.
+COUNTERS_PER_HEAVY_ADDRESS = 8
 
 
 def distinct_addresses(incidents: DataFrame, sketch_bits: int = 14) -> DataFrame:
@@ -27,13 +34,16 @@ def distinct_addresses(incidents: DataFrame, sketch_bits: int = 14) -> DataFrame
     Subtotals merge the sketches instead of reading the incidents again.
     """
     visits = _to_sketch(incidents.select("category", F.year("ts").alias("ts_year"), "address"))
-    sketches = visits.groupBy("category", "ts_year").agg(
+    sketches = visits.groupBy("category", "ts_year", "batch").agg(
         F.count("*").alias("incidents"), F.theta_sketch_agg(F.xxhash64("address"), sketch_bits).alias("sketch")
     )
-    return sketches.cube("category", "ts_year").agg(
-        F.sum("incidents").alias("incidents"),
+    sketches = checkpointed(sketches)
+    figures = (
+        F.coalesce(F.sum("incidents"), F.lit(0)).alias("incidents"),
         F.theta_sketch_estimate(F.theta_union_agg("sketch", sketch_bits)).alias("addresses"),
     )
+    parts = sketches.groupingSets([["category", "ts_year"], ["category"], ["ts_year"]], "category", "ts_year")
+    return parts.agg(*figures).unionByName(sketches.agg(*figures), allowMissingColumns=True)
 
 
 def heavy_addresses(incidents: DataFrame, min_share: float = 0.002) -> DataFrame:
@@ -43,9 +53,11 @@ def heavy_addresses(incidents: DataFrame, min_share: float = 0.002) -> DataFrame
     scan counts just those, so the answer is the same in any row order and no address is shuffled.
     """
     addresses = _to_sketch(incidents.select("address"))
-    summary = addresses.freqItems(["address"], min_share / 2)
-    candidates = summary.select(F.explode(summary.columns[0]).alias("candidate"))
-    marked = addresses.join(F.broadcast(candidates), F.col("address") == F.col("candidate"), "left")
+    tracked = math.ceil(COUNTERS_PER_HEAVY_ADDRESS / min_share)
+    sketches = addresses.groupBy("batch").agg(F.expr(f"approx_top_k_accumulate(address, {tracked})").alias("sketch"))
+    summary = sketches.selectExpr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked}) AS top")
+    candidates = checkpointed(summary.select(F.explode("top.item").alias("address")))
+    marked = lookup(addresses.drop("batch"), candidates.withColumn("candidate", F.col("address")), ["address"])
     counts = with_total(checkpointed(counted(marked, "candidate"))).dropna()
     return counts.where(is_frequent(F.col("incidents"), F.col("total"), min_share)).toDF("address", "estimate", "total")
 
@@ -56,25 +68,30 @@ def itemset_preview(
     """Frequent itemsets whose ``support`` is within ``margin`` of the truth, all at once but for ``risk``.
 
     They are mined from a uniform draw over the whole table, of a size that does not depend on the
-    table's: 1.5 million by default (Riondato and Upfal, 2014). Smaller tables are mined exactly.
+    table's: 1.5 million by default (Riondato and Upfal, 2014). Of a smaller table, all rows are drawn.
     """
     needed = (len(BASKET_FIELDS) - math.log(risk)) / (2 * margin**2)
-    total = incidents.count()
-    if total > needed:
-        incidents = staged(incidents.where(draw("incident_id") < needed / total).select(*COUNTED_FIELDS))
-    itemsets = frequent_itemsets(weighted_baskets(incidents, min_support), min_support)
+    rate = needed / max(incidents.count(), 1)
+    drawn = staged(incidents.where(draw("incident_id") < rate).select(*COUNTED_FIELDS))
+    itemsets = frequent_itemsets(weighted_baskets(drawn, min_support), min_support)
     return itemsets.select("items", (F.col("freq") / F.col("total")).alias("support"))
 
 
 def coordinate_quantiles(
-    incidents: DataFrame, percentiles: Sequence[int] = PERCENTILES, rank_error: float = 0.0005
+    incidents: DataFrame, percentiles: Sequence[int] = PERCENTILES, sketch_size: int = 16_384
 ) -> DataFrame:
-    """Percentiles of x and y per district: values that occur, off by at most ``rank_error`` of the rows."""
+    """Percentiles of x and y per district, as values that occur.
+
+    A KLL sketch is exact up to ``sketch_size`` values. Beyond, the default is off by about 0.02% of the rows.
+    """
     points = _to_sketch(incidents.where(has_finite_point()).select("pd_district", "x", "y"))
-    shares = [pct / 100 for pct in percentiles]
-    districts = points.groupBy("pd_district").agg(
-        F.count("*").alias("incidents"),
-        *(F.percentile_approx(axis, shares, math.ceil(1 / rank_error)).alias(axis) for axis in ("x", "y")),
+    sketches = points.groupBy("pd_district", "batch").agg(
+        F.count("*").alias("incidents"), *(F.kll_sketch_agg_double(axis, sketch_size).alias(axis) for axis in "xy")
+    )
+    shares = F.lit([pct / 100 for pct in percentiles])
+    districts = sketches.groupBy("pd_district").agg(
+        F.sum("incidents").alias("incidents"),
+        *(F.kll_sketch_get_quantile_double(F.kll_merge_agg_double(axis), shares).alias(axis) for axis in "xy"),
     )
     axes = districts.unpivot(["pd_district", "incidents"], ["x", "y"], "axis", "coordinates")
     cuts = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "coordinates")).alias("pct", "coordinate")
@@ -82,4 +99,4 @@ def coordinate_quantiles(
 
 
 def _to_sketch(rows: DataFrame) -> DataFrame:
-    return tidied(rows).dropna().coalesce(MAX_PARTIAL_SKETCHES)
+    return tidied(rows).dropna().withColumn("batch", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))

@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.core.frames import local_table
+from beatbook.core.frames import checkpointed, local_table
 from beatbook.core.ranking import first_of_each, first_overall, numbered
 from beatbook.functions.clock import WEEKDAYS, bin_label, first_hour_of_bin
 from beatbook.functions.places import has_finite_point
-from beatbook.operators.counting import counted, summed, tally
+from beatbook.operators.counting import counted, feature_counts, summed, tally
 
 TOP_POINTS = 25
 HOUR_BIN_WIDTHS = (1, 2, 3)
@@ -23,8 +23,12 @@ def frequency(incidents: DataFrame, field: str) -> DataFrame:
 
 def weekday_frequency(incidents: DataFrame) -> DataFrame:
     """Counts by stated weekday: always Monday (``day_no`` 1) to Sunday, and no other value."""
-    week = local_table(incidents.sparkSession, enumerate(WEEKDAYS, 1), "day_no int, day_of_week string")
-    counts = tally(incidents, "day_of_week").where(F.col("day_of_week").isin(*WEEKDAYS))
+    return _whole_week(tally(incidents, "day_of_week"))
+
+
+def _whole_week(days: DataFrame) -> DataFrame:
+    week = local_table(days.sparkSession, enumerate(WEEKDAYS, 1), "day_no int, day_of_week string")
+    counts = days.where(F.col("day_of_week").isin(*WEEKDAYS))
     return week.join(F.broadcast(counts), "day_of_week", "left").select(
         *week.columns, F.coalesce("incidents", F.lit(0)).alias("incidents")
     )
@@ -32,7 +36,10 @@ def weekday_frequency(incidents: DataFrame) -> DataFrame:
 
 def hour_bin_frequency(incidents: DataFrame, widths: Sequence[int] = HOUR_BIN_WIDTHS) -> DataFrame:
     """Counts per occupied bin of the day, for each bin ``width`` in hours, from one count by hour."""
-    hours = counted(incidents, F.hour("ts").alias("hour")).dropna()
+    return _hour_bins(counted(incidents, F.hour("ts").alias("hour")).dropna(), widths)
+
+
+def _hour_bins(hours: DataFrame, widths: Sequence[int]) -> DataFrame:
     bins = []
     for width in widths:
         start = first_hour_of_bin(F.col("hour"), width)
@@ -74,21 +81,26 @@ def top_points_per_category(incidents: DataFrame, limit: int = TOP_POINTS) -> Da
 def frequency_reports(incidents: DataFrame, points: DataFrame) -> DataFrame:
     """The eight standard reports as ``report``, ``entry_no``, ``entry`` and ``incidents``.
 
-    ``points`` are the :func:`point_counts` of the same incidents.
+    ``points`` are the :func:`point_counts` of the same incidents. All else comes from one more scan.
     """
+    ranked_features = {"categories": "category", "districts": "district", "resolutions": "resolution"}
+    terms = checkpointed(feature_counts(incidents, [*ranked_features.values(), "day", "hour"]).dropna())
+
+    def counts_of(feature: str) -> DataFrame:
+        return terms.where(F.col("feature") == feature).select("term", "incidents")
 
     def entries(counts: DataFrame, report: Column, entry: str, position: str | Column) -> DataFrame:
         return counts.select(report, entry, "incidents", position).toDF("report", "entry", "incidents", "position")
 
-    ranked_fields = {"categories": "category", "districts": "pd_district", "resolutions": "resolution"}
+    hour_bins = _hour_bins(counts_of("hour").withColumn("hour", F.col("term").cast("int")), HOUR_BIN_WIDTHS)
     reports = [
-        entries(tally(incidents, field).dropna(), F.lit(report), field, -F.col("incidents"))
-        for report, field in ranked_fields.items()
+        entries(counts_of(feature), F.lit(report), "term", -F.col("incidents"))
+        for report, feature in ranked_features.items()
     ]
     reports += [
-        entries(weekday_frequency(incidents), F.lit("days"), "day_of_week", "day_no"),
+        entries(_whole_week(counts_of("day").toDF("day_of_week", "incidents")), F.lit("days"), "day_of_week", "day_no"),
         entries(top_points(points), F.lit("addresses"), "address", "point_no"),
-        entries(hour_bin_frequency(incidents), F.format_string("hours_%d", "width"), "hour_bin", "first_hour"),
+        entries(hour_bins, F.format_string("hours_%d", "width"), "hour_bin", "first_hour"),
     ]
     listed = numbered(reduce(DataFrame.union, reports), ["position", "entry"], "entry_no", first=1, section="report")
     return listed.select("report", F.col("entry_no").cast("int"), "entry", "incidents")

@@ -2,14 +2,14 @@
 
 Incident baskets are short and, once rare items are gone, mostly repeats of each other. So equal
 baskets are counted first and only the distinct ones are expanded into their subsets. That work
-stops growing with the table, and it mines many groups at once as easily as one.
+stops growing with the table, and it mines many groups at once as easily as one. Long baskets, such
+as the words of a description, are grown level by level instead.
 """
 
-import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +22,6 @@ from beatbook.operators.counting import counted, summed, tidied, with_total
 MIN_SUPPORT = 0.015
 BASKET_FIELDS = ("hour", "category", "day_of_week", "pd_district", "resolution", "address")
 
-# Baskets with more subsets than this, in one basket or per incident overall, go to FP-growth instead.
-MAX_SUBSETS_OF_BASKET = 4096
-MAX_SUBSETS_PER_INCIDENT = 64
-
 
 def basket(fields: Sequence[str] = BASKET_FIELDS, tagged: bool = False) -> Column:
     """The sorted set of the non-null ``fields``. Equal texts are one item, unless ``tagged`` as "field=value"."""
@@ -92,30 +88,30 @@ def word_itemsets(incidents: DataFrame, min_support: float = MIN_SUPPORT) -> Dat
     """The frequent sets of words, ``items`` and ``freq``, among the descriptions that have a word."""
     descriptions = counted(incidents, "descript")
     worded = checkpointed(summed(descriptions, word_set(F.col("descript")).alias("items"))).where(F.size("items") > 0)
-    total = summed(worded).first()[0]
-
-    words = summed(worded.withColumn("word", F.explode("items")), "word")
-    frequent = words.where(is_frequent(F.col("incidents"), F.lit(total), min_support))
-    # At most 1 / min_support times as many words are frequent as the average description has.
-    frequent_words = checkpointed(frequent.agg(F.sort_array(F.collect_list("word")))).scalar()
-
-    def pruned(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("items", F.sort_array(F.array_intersect(frequent_words, "items")))
-
-    baskets = checkpointed(summed(pruned(worded), "items"))
-    subsets = F.pow(2, F.size("items"))
-    most, overall = baskets.agg(F.max(subsets), F.sum(subsets)).first()
-    if not total or (most <= MAX_SUBSETS_OF_BASKET and overall <= MAX_SUBSETS_PER_INCIDENT * total):
-        return frequent_itemsets(baskets, min_support).drop("total")
-    one_per_incident = pruned(incidents.select(word_set(F.col("descript")).alias("items")).where(F.size("items") > 0))
-    return grown_itemsets(one_per_incident, total, min_support)
-
-
-def grown_itemsets(baskets: DataFrame, total: int, min_support: float) -> DataFrame:
-    """``items`` and ``freq`` by FP-growth, from ``total`` unweighted baskets of any length."""
-    min_count = math.ceil(Fraction(str(min_support)) * total)
-    miner = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / total)
-    return miner.fit(baskets).freqItemsets.select(F.sort_array("items").alias("items"), "freq")
+    return grown_itemsets(worded, min_support)
+
+
+def grown_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
+    """``items`` and ``freq`` from sorted baskets of any length, weighted by ``incidents``, one size at a time.
+
+    For each frequent ``prefix``, the baskets that hold it are kept with only their later items, and
+    only those that are frequent after that prefix. Equal remainders merge, so the work follows the
+    number of frequent itemsets and not the number of subsets of a basket.
+    """
+    total = F.lit(summed(baskets).first()[0])
+    rows, levels = baskets.withColumn("prefix", F.array().cast("array<string>")), []
+    longer = F.array_append("prefix", F.col("item"))
+    while not levels or not rows.isEmpty():
+        counts = summed(rows.withColumn("item", F.explode("items")), "prefix", "item", name="freq")
+        frequent = checkpointed(counts.where(is_frequent(F.col("freq"), total, min_support)))
+        levels.append(frequent.select(longer.alias("items"), "freq"))
+
+        followers = frequent.groupBy("prefix").agg(F.collect_list("item").alias("followers"))
+        pruned = lookup(rows, followers, ["prefix"]).withColumn("items", F.array_intersect("items", "followers"))
+        grown = pruned.select("*", F.posexplode("items").alias("place", "item"))
+        later = F.slice("items", F.col("place") + 2, F.size("items"))
+        rows = checkpointed(summed(grown.where(F.size(later) > 0), longer.alias("prefix"), later.alias("items")))
+    return reduce(DataFrame.union, levels)
 
 
 def _common_spellings(rows: DataFrame, min_support: float, fields: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -2,9 +2,6 @@
 
 Confidence is the share of the baskets holding the antecedent that also hold the consequent.
 Interest is how far that lies above the consequent's share of all baskets.
-
-A basket of six items has 63 subsets, so at most 63 / min_support itemsets are frequent, each
-giving at most six rules. That bound is what lets one group's rules be broadcast.
 """
 
 from collections.abc import Sequence
@@ -13,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.core.frames import checkpointed, staged
-from beatbook.core.joins import lookup
+from beatbook.core.joins import broadcast_if_small, fits_broadcast, lookup
 from beatbook.functions.measures import sum_where
 from beatbook.functions.text import has_text
 from beatbook.operators.counting import counted, summed, tidied
@@ -69,11 +66,14 @@ def mine_rules(incidents: DataFrame, min_support: float = MIN_SUPPORT, by: Seque
 
 def rule_counts(baskets: DataFrame, rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many weighted baskets of each group ``fired`` a rule and ``confirmed`` it, if any fired it."""
+    rules = checkpointed(rules.select("antecedent", "consequent"))
     mentions = rules.select(F.explode(F.array_append("antecedent", F.col("consequent"))).alias("item"))
-    rule_items = mentions.agg(F.collect_set("item")).scalar()
-    relevant = summed(baskets.withColumn("items", F.array_intersect("items", rule_items)), *by, "items")
-    sides = F.broadcast(rules.select("antecedent", "consequent"))
-    matches = with_subsets(relevant, "antecedent").join(sides, "antecedent")
+    if fits_broadcast(rules):
+        # Without the items that no rule names, most baskets merge before they are expanded.
+        rule_items = mentions.agg(F.collect_set("item")).scalar()
+        baskets = summed(baskets.withColumn("items", F.array_intersect("items", rule_items)), *by, "items")
+        rules = F.broadcast(rules)
+    matches = with_subsets(baskets, "antecedent").join(rules, "antecedent")
     return matches.groupBy("antecedent", "consequent", *by).agg(
         F.sum("incidents").alias("fired"),
         sum_where(F.array_contains("items", F.col("consequent"))).alias("confirmed"),
@@ -114,12 +114,14 @@ def suggest_categories(incidents: DataFrame, reports: DataFrame, min_support: fl
     rules = association_rules(itemsets, min_items=2).withColumn("predicted", untagged(F.col("consequent"), "category"))
 
     single_items = itemsets.where(F.size("items") == 1)
-    named = F.broadcast(single_items.select(untagged(F.get("items", 0), "address").alias("named")))
-    values = feature_values(reports, conditions, "report_id").join(named, F.col("address") == F.col("named"), "left")
+    named = single_items.select(untagged(F.get("items", 0), "address").alias("named")).dropna()
+    values = feature_values(reports, conditions, "report_id")
+    values = lookup(values, named.withColumn("address", F.col("named")), ["address"])
     values = staged(values.drop("address").withColumnRenamed("named", "address"))
 
     cases = values.select(conditions).distinct().withColumn("items", basket(conditions, tagged=True))
-    matches = with_subsets(cases, "antecedent").join(F.broadcast(rules.dropna(subset="predicted")), "antecedent")
+    category_rules = broadcast_if_small(checkpointed(rules.dropna(subset="predicted")))
+    matches = with_subsets(cases, "antecedent").join(category_rules, "antecedent")
     merit = F.struct(-F.col("confidence"), -F.col("freq"), "predicted", "confidence", "freq")
     case = F.struct(*conditions).alias("case")
     best = matches.groupBy(case).agg(F.min(merit).alias("rule"))

@@ -68,10 +68,10 @@ def test_itemset_preview_of_a_small_table_is_exact(spark, any_warehouse):
 
 
 def test_itemset_preview_keeps_its_margin(spark):
-    incidents, support, margin = many_incidents(spark), 0.06, 0.02
+    incidents, support, margin = many_incidents(spark, rows=1_800_000), 0.015, 0.003
     exact = itemsets.frequent_itemsets(itemsets.weighted_baskets(incidents, 0.01), 0.01)
     truth = {tuple(items): freq / total for items, freq, total in rows_of(exact)}
-    preview = {tuple(items): share for items, share in rows_of(estimates.itemset_preview(incidents, support, margin))}
+    preview = {tuple(items): share for items, share in rows_of(estimates.itemset_preview(incidents))}
     assert {items for items in truth if truth[items] >= support + margin} <= set(preview)
     assert 0 < max(abs(share - truth[items]) for items, share in preview.items()) <= margin
 
@@ -87,6 +87,22 @@ def test_coordinate_quantiles(spark, any_warehouse):
         assert np.abs(positions - count * pct / 100).min() <= 0.001 * count + 1
 
 
+def test_sketches_of_many_tasks_merge_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr(estimates, "TASKS_PER_MERGE", 2)
+    incidents = many_incidents(spark, rows=400_000).withColumns({"x": F.col("incident_id") / 4000, "y": F.lit(0.0)})
+    for _, axis, pct, count, coordinate in rows_of(estimates.coordinate_quantiles(incidents.repartition(7))):
+        assert (count, coordinate) == (100_000, pytest.approx(pct * (axis == "x"), abs=0.05))
+    assert rows_of(estimates.heavy_addresses(incidents.repartition(7))) == [("Hot", 133_134, 400_000)]
+    overall = rows_of(estimates.distinct_addresses(incidents.repartition(7)))[0]
+    assert overall == (None, None, 400_000, pytest.approx(266_270, rel=0.04))
+
+
+def test_centres_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("beatbook.models.clusters.MAX_SETTLING_PASSES", 0)
+    with pytest.raises(RuntimeError, match="not settled"):
+        location_clusters(frame(spark, "incidents", [{"x": 1.0, "y": 1.0}]))
+
+
 def test_location_clusters_are_settled(spark, any_warehouse):
     points = ask(any_warehouse, "SELECT x, y FROM incidents").to_pandas()
     points = points.query("abs(x) <= 180 and abs(y) <= 90").to_numpy()

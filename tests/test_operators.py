@@ -6,15 +6,17 @@ from datetime import datetime
 from itertools import combinations
 
 import pytest
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from beatbook.core.components import component_roots
 from beatbook.core.frames import local_table
 from beatbook.core.joins import BROADCAST_SETTING, lookup, with_group_values
 from beatbook.core.ranking import numbered
+from beatbook.core.session import configured
 from beatbook.operators import frequency, itemsets, places, rules, splits, timelines
 from beatbook.sources.tables import load
-from tests.helpers import ask, assert_same, configured, frame, rows_of
+from tests.helpers import ask, assert_same, frame, rows_of
 
 SHUFFLED = {
     BROADCAST_SETTING: "0",
@@ -136,10 +138,14 @@ def test_rule_measures(spark):
     assert len(mined) == 3
 
 
-def test_subset_counting_agrees_with_fp_growth(spark, small_warehouse):
+def test_both_miners_agree_with_fp_growth(spark, small_warehouse):
     baskets = spark.createDataFrame(ask(small_warehouse, "SELECT basket AS items FROM incident_baskets"))
     counted = itemsets.frequent_itemsets(itemsets.weighted_baskets(load(spark, small_warehouse, "incidents")))
-    assert_same(counted.drop("total"), itemsets.grown_itemsets(baskets, baskets.count(), itemsets.MIN_SUPPORT))
+    mined = FPGrowth(minSupport=itemsets.MIN_SUPPORT).fit(baskets).freqItemsets
+    expected = mined.withColumn("items", F.sort_array("items"))
+    assert_same(counted.drop("total"), expected)
+    weighted = baskets.select(F.sort_array("items").alias("items"), F.lit(1).alias("incidents"))
+    assert_same(itemsets.grown_itemsets(weighted, itemsets.MIN_SUPPORT), expected)
 
 
 def test_descriptions_with_many_frequent_words(spark):

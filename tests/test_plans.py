@@ -6,11 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatbook.core.joins import BROADCAST_SETTING, lookup
+from beatbook.core.session import configured
+from beatbook.jobs import describe
+from beatbook.operators import frequency
 from beatbook.plans.catalog import queries
+from beatbook.sources import exports
 from beatbook.sources.exports import parse_exports
 from beatbook.sources.quarantine import accepted
-from beatbook.sources.tables import load
-from tests.helpers import configured
+from beatbook.sources.tables import load, table_path
+from beatbook.streaming import ingest, models
 
 
 @pytest.fixture
@@ -66,3 +70,39 @@ def test_lookups_broadcast_only_within_the_limit(spark, plan_of, limit, join):
     table = spark.range(100).withColumn("text", F.repeat(F.col("id").cast("string"), 100))
     with configured(spark, {BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert re.search(r"\w+Join", plan_of(lookup(spark.range(500), table, ["id"])))[0] == join
+
+
+@pytest.mark.parametrize("name", ["rule_confidence_by_year", "rule_based_category", "description_word_itemsets"])
+def test_rules_and_words_are_not_broadcast_beyond_the_limit(spark, small_warehouse, monkeypatch, name):
+    broadcast, sent = F.broadcast, []
+    monkeypatch.setattr(F, "broadcast", lambda table: sent.append(tuple(table.columns)) or broadcast(table))
+    with configured(spark, {BROADCAST_SETTING: "0"}):
+        assert not queries()[name](spark, small_warehouse).isEmpty()
+    hot_keys, no_followers = ("_key", "_pieces"), ("prefix", "followers")
+    assert set(sent) <= {hot_keys, no_followers} and sent.count(no_followers) <= 1
+
+
+def with_row_counter(rows, counter):
+    """``rows``, adding to an accumulator whenever one of them is computed."""
+    return rows.where(F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()())
+
+
+@pytest.mark.parametrize(
+    "module, parser, table, run",
+    [
+        (exports, "parse_exports", "incident_lines", describe.ingest),
+        (ingest, "parse_exports", "incident_lines", lambda *given: ingest.stream_ingest(*given).catch_up(2)),
+        (models, "parse_numeric", "encoded_lines", lambda *given: models.stream_refit(*given).catch_up(2)),
+    ],
+)
+def test_each_line_is_parsed_once(spark, small_warehouse, output, monkeypatch, module, parser, table, run):
+    parse, parsed = getattr(module, parser), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(module, parser, lambda lines: parse(with_row_counter(lines, parsed)))
+    run(spark, table_path(small_warehouse, table), output)
+    assert parsed.value == load(spark, small_warehouse, table).count()
+
+
+def test_all_reports_but_that_of_points_take_one_scan(spark, small_warehouse):
+    incidents, scanned = load(spark, small_warehouse, "incidents"), spark.sparkContext.accumulator(0)
+    frequency.frequency_reports(with_row_counter(incidents, scanned), frequency.point_counts(incidents)).collect()
+    assert scanned.value == incidents.count()
