@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Sequence
+from string import digits
 
 from beatbook.llm.pages.dom import HEADINGS, TEXT, Node, Page
 
@@ -24,6 +25,8 @@ _STATE_NAMES = re.compile(r"\S*\b(?:has|with|no|without)[-_]\S+")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOTICE_WORDS = re.compile(r"©|cookie|advertis|sponsored|newsletter|subscribe|rights reserved|sign (?:in|up)|log in")
 NOTICE_CHARS = 300
+_SECTION_TITLES = re.compile(r"\b(?:comments?|repl(?:y|ies)|responses|related|most read|popular|read (?:also|more))\b")
+SECTION_TITLE_CHARS = 30
 
 
 def describe(page: Page) -> list[tuple[str, ...]]:
@@ -47,6 +50,8 @@ def describe(page: Page) -> list[tuple[str, ...]]:
                 f"blocks {kind} {min(blocks.bit_length(), 3)} {outline.openers[number]} {place}",
                 f"series {outline.in_series[number]} {outline.holds_series[number]} {outline.openers[number]} {story}",
                 f"wording {kind} {outline.wording[number]} {place}",
+                f"setting {kind} {story} {outline.story_kind}",
+                f"promise {outline.promise[number] > 0 or outline.titled[number]} {kind in ('heading', 'text')}",
             )
         )
     return described
@@ -64,11 +69,13 @@ class _Outline:
         self.kinds = [_kind(node, nodes) for node in nodes]
         self.hints = [_hint(node.names) if node.names else "none" for node in nodes]
         self._add_up()
+        self._find_paragraph_boxes()
         self._find_series()
-        promise = self._promise()
-        self.headline = self._headline(page.title, promise)
-        self.core = self._core(promise)
+        self.promise = self._promise()
+        self.headline = self._headline(page.title)
+        self.core = self._core()
         self.story = self._story()
+        self.story_kind = None if self.story is None else self.kinds[self.story]
 
     def relation(self, number: int, landmark: int | None) -> str:
         if landmark is None:
@@ -88,9 +95,10 @@ class _Outline:
         if node.parent == self.core:
             return "child"
         if node.parent == core.parent:
-            return "twin" if (node.tag, node.names) == (core.tag, core.names) else f"sibling {relation}"
+            is_twin = (node.tag, node.names) == (core.tag, core.names) and (node.names or node.tag == "section")
+            return "twin" if is_twin else f"sibling {relation}"
         if relation in ("before", "after") and self.relation(node.parent, self.core) != "around":
-            return "nested"
+            return "in series" if self.within_series[number] else "nested"
         return relation
 
     def _add_up(self) -> None:
@@ -113,10 +121,18 @@ class _Outline:
                 if self.openers[parent] == "other":
                     self.openers[parent] = self.openers[number]
 
+    def _find_paragraph_boxes(self) -> None:
+        """Count as prose the boxes of one block that stand in a row with their like, as some sites write paragraphs."""
+        for number, node in enumerate(self.nodes):
+            following = self.ends[number]
+            if node.tag == "div" and self.blocks[number] == 1 and following < len(self.nodes):
+                if self.nodes[following] == node and self.blocks[following] == 1 and node.parent > 0:
+                    self.kinds[number] = self.kinds[following] = "prose"
+
     def _find_series(self) -> None:
         """Mark siblings of one make with several blocks each, as comments, teasers and chapters are."""
         makes = {
-            number: (node.parent, node.tag, node.names.partition(" ")[0].rstrip("0123456789"), self.nodes[number + 1].tag)
+            number: (node.parent, node.tag, node.names.partition(" ")[0].rstrip(digits), self.nodes[number + 1].tag)
             for number, node in enumerate(self.nodes)
             if self.blocks[number] > 1 and (self.kinds[number] in ("box", "article") or node.tag == "li")
         }
@@ -125,6 +141,9 @@ class _Outline:
         for number, make in makes.items():
             if counts[make] > 1:
                 self.in_series[number] = self.holds_series[make[0]] = True
+        self.within_series = list(self.in_series)
+        for number, node in enumerate(self.nodes[1:], 1):
+            self.within_series[number] |= self.within_series[node.parent] or self.wording[node.parent] == "section"
 
     def _promise(self) -> list[float]:
         """How much prose counts in each node, going by the markup around it."""
@@ -132,37 +151,44 @@ class _Outline:
         for number, node in enumerate(self.nodes[1:], 1):
             promise[number] = inherited = promise[node.parent]
             if self.kinds[number] == "surrounding" or self.hints[number] in ("surrounding", "mixed"):
-                wraps_page = 2 * self.chars[number] > self.chars[0] or self.hints[number] == "mixed"
-                promise[number] = inherited if self.titled[number] and wraps_page else 0.0
-            elif self.in_series[number] and not self.titled[number]:
+                promise[number] = inherited if self._is_wrapper(number) else 0.0
+            elif (self.in_series[number] or self.wording[number] == "section") and not self.titled[number]:
                 promise[number] = inherited / 4
             elif self.kinds[number] == "article" or self.hints[number] == "content":
                 promise[number] = min(inherited * 4, 64.0)
         return promise
 
-    def _headline(self, title: str, promise: Sequence[float]) -> int | None:
+    def _is_wrapper(self, number: int) -> bool:
+        """Whether an element that is named like boilerplate holds the article, as a form around a whole page does."""
+        if self.titled[number]:
+            return 3 * self.chars[number] > self.chars[0] or self.hints[number] == "mixed"
+        return self.nodes[number].tag == "form" and self.chars[number] == self.chars[0]
+
+    def _headline(self, title: str) -> int | None:
         def merit(number: int) -> tuple:
             text, outer = self.nodes[number + 1].text, self.nodes[number].parent
             if self.nodes[outer].tag == "header":
                 outer = self.nodes[outer].parent
             in_title = bool(text and title) and (text in title or title in text)
-            return promise[outer] > 0, not self.linked[number], in_title, promise[outer], len(text)
+            return self.promise[outer] > 0, not self.linked[number], in_title, self.promise[outer], len(text)
 
         headings = (number for number, kind in enumerate(self.kinds) if kind == "heading")
         titles = [n for n in headings if self.nodes[n].tag == "h1" or title.startswith(self.nodes[n + 1].text or "\n")]
         return max(titles, key=merit, default=None)
 
-    def _core(self, promise: Sequence[float]) -> int | None:
+    def _core(self) -> int | None:
         scores, holders, first_after_headline = Counter(), [0] * len(self.nodes), None
         for number, node in enumerate(self.nodes[1:], 1):
             is_running_text = node.tag == TEXT or self.kinds[number] in ("prose", "heading")
             holder = holders[number] = holders[node.parent] if is_running_text else number
-            if prose := (len(node.text) - node.linked) * promise[number]:
+            if prose := (len(node.text) - node.linked) * self.promise[number]:
                 scores[holder] += prose
                 follows = self.relation(number, self.headline) == "after" and self.nodes[node.parent].tag == "p"
                 if follows and first_after_headline is None:
                     first_after_headline = holder
-        return max(scores, key=lambda holder: scores[holder] * (8 if holder == first_after_headline else 1), default=None)
+        if first_after_headline is not None:
+            scores[first_after_headline] *= 8
+        return max(scores, key=scores.get, default=None)
 
     def _story(self) -> int | None:
         if self.core is None:
@@ -199,6 +225,8 @@ def _hint(names: str) -> str:
 
 
 def _wording(text: str) -> str:
+    if len(text) <= SECTION_TITLE_CHARS and _SECTION_TITLES.search(text.lower()):
+        return "section"
     if len(text) <= NOTICE_CHARS and _NOTICE_WORDS.search(text.lower()):
         return "notice"
     return "sentence" if text.endswith((".", "!", "?", "。", '"', "”")) else "phrase"
