@@ -1,6 +1,6 @@
 """Moving between Arrow and NumPy inside tasks."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,19 @@ def slices_by_bytes(values: pa.Array, limit: int) -> Iterator[slice]:
         first = last
 
 
+def batches_by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut or gathered into batches with up to ``limit`` bytes in ``column``, or else a single row."""
+    waiting, size = [], 0
+    for part in (batch[rows] for batch in batches for rows in slices_by_bytes(batch[column], limit)):
+        if waiting and size + part[column].nbytes > limit:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+        waiting.append(part)
+        size += part[column].nbytes
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def odd_numbers(count: int, seed: int) -> np.ndarray:
     """Fixed random 64-bit multipliers, for combining hashes."""
     return np.random.PCG64(seed).random_raw(count) | np.uint64(1)

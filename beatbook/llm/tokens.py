@@ -2,7 +2,7 @@
 
 Texts are cut at safe boundaries, where the tokenizer itself never joins across, and the parts are
 gathered into batches of equal bytes, so that a long text spreads over many batches. The tokenizer
-sees each distinct part of a task once, which is several times faster than encoding whole texts and
+sees each distinct part of a batch once, which is several times faster than encoding whole texts and
 gives the same tokens.
 """
 
@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,12 +22,11 @@ import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.llm.arrays import cut_bytes, flat_bytes, offsets_of, places_in_runs
+from beatbook.llm.arrays import batches_by_bytes, cut_bytes, flat_bytes, offsets_of, places_in_runs
 from beatbook.llm.documents import utf8
 
-BATCH_BYTES = 2 << 20
-REMEMBERED_BYTES = 48 << 20
-BYTES_PER_ENTRY = 150
+BATCH_BYTES = 16 << 20
+PARTS_PER_CALL = 1024
 ID_TYPE = np.dtype("<u4")
 
 SPACE = ord(" ")
@@ -51,14 +51,14 @@ def token_count(spark: SparkSession, text: str | Column, tokenizer: str, batch_b
 
     @F.arrow_udf("bigint")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _PartEncoder(load_codec(), batch_bytes, len, pa.int64())
+        codec = load_codec()
         for texts in batches:
             counts = np.zeros(len(texts), np.int64)
-            for lengths, borders in encoder.batches(texts):
-                counts += np.diff(offsets_of(lengths.to_numpy())[borders])
+            for _, _, counts_in_batch in _encoded_batches(texts, codec, batch_bytes):
+                counts += counts_in_batch
             yield pa.array(counts)
 
-    return count_tokens(utf8(text))
+    return count_tokens(utf8(F.make_valid_utf8(text)))
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, max_length: int, end_id: int) -> DataFrame:
@@ -71,17 +71,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_length: int, end_id: int)
     load_codec = _shipped(docs.sparkSession, tokenizer)
 
     def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _PartEncoder(load_codec(), BATCH_BYTES, lambda ids: np.array(ids, ID_TYPE).tobytes(), pa.binary())
-        for batch in batches:
+        codec = load_codec()
+        for batch in batches_by_bytes(batches, "text", BATCH_BYTES):
             runs, counts = [np.empty(0, ID_TYPE)], np.zeros(len(batch), np.int64)
-            for encoded, borders in encoder.batches(batch["text"]):
-                data, offsets = flat_bytes(encoded)
-                runs.append(data.view(ID_TYPE))
-                counts += np.diff(offsets[borders]) // ID_TYPE.itemsize
+            for distinct, order, counts_in_batch in _encoded_batches(batch["text"], codec, BATCH_BYTES):
+                runs.append(distinct.take(order).flatten().to_numpy())
+                counts += counts_in_batch
             ids = np.insert(np.concatenate(runs), np.cumsum(counts), end_id)
             yield _pieces(batch["doc_id"], ids, counts + 1, max_length)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), utf8().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), utf8(F.make_valid_utf8("text")).alias("text"))
     return texts.mapInArrow(encode_pieces, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
@@ -97,9 +96,12 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_length:
 
 @dataclass(frozen=True)
 class _Codec:
-    """A tokenizer. ``encode`` expects each text after ``lead``; if ``separable``, it may get parts instead."""
+    """A tokenizer. ``encode`` expects each text after ``lead``; if ``separable``, it may get parts instead.
 
-    encode: Callable[[list[str]], list[list[int]]]
+    It returns all ids end to end, and how many each input has.
+    """
+
+    encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
     lead: bytes
     separable: bool
 
@@ -119,7 +121,11 @@ def _sentencepiece_codec(content: bytes) -> _Codec:
     vocabulary = "\n".join(model.id_to_piece(list(range(model.get_piece_size()))))
     joins_words = re.search(f"[^{WORD_MARK}\n]{WORD_MARK}", vocabulary)
     separable = not joins_words and model.encode("a b") == model.encode("a") + model.encode("b")
-    return _Codec(lambda parts: model.encode([part[1:] for part in parts], num_threads=1), b" ", separable)
+
+    def encode(parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return _flat(model.encode([part[1:] for part in _strings(parts)], num_threads=1))
+
+    return _Codec(encode, b" ", separable)
 
 
 def _tokenizers_codec(content: bytes) -> _Codec:
@@ -134,56 +140,75 @@ def _tokenizers_codec(content: bytes) -> _Codec:
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not any(" " in added["content"] or added["rstrip"] for added in settings["added_tokens"])
+        and not splitter["add_prefix_space"]
+        and not any(" " in added["content"] or added["lstrip"] or added["rstrip"] for added in settings["added_tokens"])
     )
 
-    def encode(parts: list[str]) -> list[list[int]]:
-        return [found.ids for found in model.encode_batch_fast(parts, add_special_tokens=False)]
-
-    return _Codec(encode, b"", separable)
-
-
-class _PartEncoder:
-    """Encodes the parts of texts, and remembers ``keep`` of each part's ids in a bounded memory."""
-
-    PARTS_PER_CALL = 4096
-
-    def __init__(self, codec: _Codec, batch_bytes: int, keep: Callable[[list[int]], object], kept_type: pa.DataType):
-        self.codec, self.batch_bytes, self.keep, self.kept_type = codec, batch_bytes, keep, kept_type
-        self.known, self.known_bytes = {}, 0
-
-    def batches(self, texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
-        """For each batch, what is kept of its parts, and the places among them at which the texts meet."""
-        lead, nothing = pa.scalar(self.codec.lead, texts.type), pa.scalar(b"", texts.type)
-        data, starts = flat_bytes(pc.binary_join_element_wise(lead, texts, nothing))
-        done = 0
-        for low in range(0, len(data), self.batch_bytes):
-            cuts = np.concatenate([[done], self._cuts(data, starts, low, min(low + self.batch_bytes, len(data)))])
-            parts = cut_bytes(data, cuts).dictionary_encode()
-            borders = np.searchsorted(cuts, starts.clip(done, cuts[-1]))
-            yield self._encoded(parts.dictionary.to_pylist()).take(parts.indices), borders
-            done = cuts[-1]
-
-    def _cuts(self, data: np.ndarray, starts: np.ndarray, low: int, high: int) -> np.ndarray:
-        """The offsets in ``(low, high]`` that end a text, or hold a lone space between two words of one text."""
-        is_cut = np.zeros(high - low + 1, bool)
-        if self.codec.separable:
-            around = data[low : high + 2]
-            before, after = around[:-2], around[2:]
-            word_ends = (before > SPACE) & (before != WORD_MARK.encode()[-1])
-            word_begins = (after > SPACE) & ~np.isin(after, WIDE_SPACE_LEADS, kind="sort")
-            is_cut[1 : 1 + len(after)] = word_ends & (around[1:-1] == SPACE) & word_begins
-            is_cut[starts[(starts > low) & (starts <= high + 1)] - low - 1] = False
-        is_cut[starts[(starts > low) & (starts <= high)] - low] = True
-        return np.flatnonzero(is_cut) + low
-
-    def _encoded(self, parts: list[bytes]) -> pa.Array:
-        if self.known_bytes > REMEMBERED_BYTES:
-            self.known, self.known_bytes = {}, 0
-        new = [part for part in parts if part not in self.known]
-        for first in range(0, len(new), self.PARTS_PER_CALL):
-            some = new[first : first + self.PARTS_PER_CALL]
-            ids = self.codec.encode([part.decode(errors="replace") for part in some])
-            self.known.update(zip(some, map(self.keep, ids), strict=True))
-        self.known_bytes += sum(map(len, new)) + BYTES_PER_ENTRY * len(new)
-        return pa.array([self.known[part] for part in parts], self.kept_type)
+    def encode_each(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return _flat([found.ids for found in model.encode_batch_fast(_strings(texts), add_special_tokens=False)])
+
+    if not separable:
+        return _Codec(encode_each, b"", False)
+
+    # A byte-level token is spelt with one character per byte.
+    lengths = {number: len(token) for token, number in model.get_vocab().items()}
+    lengths |= {added["id"]: len(added["content"].encode()) for added in settings["added_tokens"]}
+    token_bytes = np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
+
+    def encode_joined(parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A call costs the library more than a word does, so parts are joined where a safe boundary results."""
+        data, offsets = flat_bytes(parts)
+        starts, second_bytes = offsets[:-1], data.take(offsets[:-1] + 1, mode="clip")
+        joinable = (starts > 0) & (np.diff(offsets) > 1) & (data[starts] == SPACE) & _begins_word(second_bytes)
+        ids, _ = encode_each(cut_bytes(data, np.append(starts[~joinable], len(data))))
+        return ids, np.diff(np.searchsorted(offsets_of(token_bytes[ids]), offsets))
+
+    return _Codec(encode_joined, b"", True)
+
+
+def _strings(parts: pa.Array) -> list[str]:
+    return parts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+
+
+def _flat(id_lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(id_lists), ID_TYPE), np.fromiter(map(len, id_lists), np.int64)
+
+
+def _encoded_batches(
+    texts: pa.Array, codec: _Codec, batch_bytes: int
+) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
+    """For each batch: the ids of its distinct parts, the order in which they occur, and each text's tokens in it."""
+    if codec.lead:
+        texts = pc.binary_join_element_wise(pa.scalar(codec.lead, texts.type), texts, pa.scalar(b"", texts.type))
+    data, starts = flat_bytes(texts)
+    done = 0
+    for low, high in pairwise(np.linspace(0, len(data), -(-len(data) // batch_bytes) + 1, dtype=np.int64)):
+        cuts = np.concatenate([[done], _cuts(data, starts, low, high, codec.separable)])
+        parts = cut_bytes(data, cuts).dictionary_encode()
+        calls = (parts.dictionary[first:][:PARTS_PER_CALL] for first in range(0, len(parts.dictionary), PARTS_PER_CALL))
+        ids, lengths = map(np.concatenate, zip(_flat([]), *map(codec.encode, calls), strict=True))
+        borders = np.searchsorted(cuts, starts.clip(done, cuts[-1]))
+        counts = np.diff(offsets_of(lengths[parts.indices.to_numpy()])[borders])
+        yield pa.LargeListArray.from_arrays(offsets_of(lengths), ids), parts.indices, counts
+        done = cuts[-1]
+
+
+def _cuts(data: np.ndarray, starts: np.ndarray, low: int, high: int, separable: bool) -> np.ndarray:
+    """The offsets in ``(low, high]`` that end a text, or hold a lone space between two words of one text."""
+    is_cut = np.zeros(high - low + 1, bool)
+    if separable:
+        around = data[low : high + 2]
+        before, after = around[:-2], around[2:]
+        ends_word = (before > SPACE) & (before != WORD_MARK.encode()[-1])
+        is_cut[1 : 1 + len(after)] = ends_word & (around[1:-1] == SPACE) & _begins_word(after)
+        is_cut[starts[(starts > low) & (starts <= high + 1)] - low - 1] = False
+    is_cut[starts[(starts > low) & (starts <= high)] - low] = True
+    return np.flatnonzero(is_cut) + low
+
+
+def _begins_word(first_bytes: np.ndarray) -> np.ndarray:
+    """Whether a character with such a first byte is sure not to be white space."""
+    begins = first_bytes > SPACE
+    for lead in WIDE_SPACE_LEADS:
+        begins &= first_bytes != lead
+    return begins
