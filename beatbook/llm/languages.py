@@ -93,9 +93,10 @@ def fit(
     """
     spark = labelled.sparkSession
     usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    drawn = usable.withColumn("draw", F.xxhash64("text"))
-    lowest = first_of_each(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], texts_per_language, "place")
-    last_draws = lowest.groupBy("lang").agg(F.max("draw")).limit(MAX_MACHINES + 2).collect()
+    drawn = usable.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1) / 2.0**63)
+    # Only the draws that can be among a language's lowest are ranked, so no language fills a task.
+    last_draw = (2 * texts_per_language + 50) / F.approx_count_distinct("draw")
+    last_draws = drawn.groupBy("lang").agg(last_draw).limit(MAX_MACHINES + 2).collect()
 
     grouped = _by_family([lang for lang, _ in last_draws], families)
     levels = [grouped, *([[lang] for lang in family] for family in grouped)]
@@ -105,7 +106,7 @@ def fit(
 
     weights = np.zeros((1 << FEATURE_BITS, len(contests)), np.float32)
     if contests:
-        bounds = F.broadcast(local_table(spark, last_draws, "lang string, last_draw bigint"))
+        bounds = F.broadcast(local_table(spark, last_draws, "lang string, last_draw double"))
         sample = drawn.join(bounds, "lang").where(F.col("draw") <= F.col("last_draw")).dropDuplicates(["lang", "draw"])
         sample = first_of_each(sample, ["lang"], ["draw"], texts_per_language, "place")
         for machine, trained in _train_machines(sample, contests, texts_per_language).collect():
