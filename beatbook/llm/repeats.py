@@ -24,7 +24,15 @@ from beatbook.core.folders import scratch_folder, scratch_scope
 from beatbook.core.frames import with_computed
 from beatbook.core.joins import lookup, salted_join
 from beatbook.llm.arrays import flat_bytes, list_array, odd_numbers, places_in_runs, slices_by_bytes
-from beatbook.llm.documents import document_key, one_row_each, stored, stored_with_row_ids, utf8, with_findings, wrapped
+from beatbook.llm.documents import (
+    document_key,
+    one_row_each,
+    stored,
+    stored_with_row_ids,
+    utf8,
+    with_findings,
+    wrapped,
+)
 from beatbook.llm.suffixes import common_prefixes, suffix_array
 
 MIN_LENGTH = 200
@@ -95,8 +103,9 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 def segments(text: bytes, length: int, slack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut the windows of ``text`` into runs with one anchor: the first offset, window count and anchor of each.
 
-    Anchors are hashes of strings ``slack`` bytes shorter than a window. No run exceeds ``slack + 1``
-    windows, not even in periodic text.
+    Anchors are hashes of strings ``slack`` bytes shorter than a window. Periodic text keeps its anchor, but
+    is cut all the same: no run exceeds ``slack + 1`` windows, and a window that repeats always has
+    its anchor in two runs or more.
     """
     data, windows = np.frombuffer(text, np.uint8), len(text) - length + 1
     firsts, anchors = [np.empty(0, np.intp)], [np.empty(0, np.uint64)]
@@ -105,6 +114,10 @@ def segments(text: bytes, length: int, slack: int) -> tuple[np.ndarray, np.ndarr
         hashes = _over_windows(hashes, length - slack, lambda left, right, level: left * _MULTIPLIERS[level] + right)
         least = _over_windows(hashes, slack + 1, lambda left, right, _: np.minimum(left, right))
         changes = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+        # If an anchor stays although its string has left the window, that string occurs again.
+        recurs = np.flatnonzero(hashes[: len(least) - 1] == least[1:]) + 1
+        if len(recurs):
+            changes = np.union1d(changes, recurs[np.searchsorted(recurs, changes[changes < recurs[-1]], "right")])
         firsts.append(changes + low)
         anchors.append(least[changes])
     first, anchor = np.concatenate(firsts), np.concatenate(anchors)

@@ -1,11 +1,12 @@
 """Suffix arrays equal plain sorting, and removed bytes equal those found by counting every window."""
 
 import os
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from beatbook.llm import repeats
@@ -38,15 +39,20 @@ def test_two_stage_sorting_equals_plain_sorting(text, depth, every):
 
 
 @settings(deadline=None)
+@example(b"xyabababab12", 4)
+@example(b"aaaaaaa", 4)
 @given(FEW_BYTES, st.integers(0, 5))
 def test_segments_cover_every_window_and_equal_windows_share_an_anchor(text, slack):
-    anchors, starts = {}, []
+    anchors, starts, uses = {}, [], Counter()
     for first, count, anchor in zip(*repeats.segments(text, 6, slack), strict=True):
         assert 1 <= count <= slack + 1
+        uses[anchor] += 1
         for start in range(first, first + count):
             starts.append(start)
             assert anchors.setdefault(text[start : start + 6], anchor) == anchor
     assert starts == list(range(len(text) - 5))
+    windows = Counter(text[start : start + 6] for start in starts)
+    assert all(uses[anchors[window]] > 1 for window in windows if windows[window] > 1)
 
 
 def test_removed_bytes_equal_those_of_counting_all_windows(spark):
@@ -56,6 +62,7 @@ def test_removed_bytes_equal_those_of_counting_all_windows(spark):
     texts += [essay, with_other_words(essay, 8, "edit"), f"{prose(50, 'own')} twice " * 2, prose(100, "clean")]
     texts += [f"{mark}{digits}{mark}" for mark in "<>" for digits in (just_enough, too_short[:-1])]
     texts.append(f"{prose(5200, 'long')} {essay} {prose(9000, 'longer')}")
+    texts += [f"{prose(9, (count, 0))} {f'{count}th. ' * count}{prose(9, (count, 1))}" for count in range(30, 70)]
     found, expected = found_and_expected(spark, with_odd_rows(texts), 200)
     assert found == expected
 
@@ -67,6 +74,15 @@ def test_crowded_anchors_are_split_without_loss(spark):
     assert found == expected
 
 
+def test_texts_of_two_letters(spark):
+    """They are full of short periods and overlapping repeats."""
+    chooser = random.Random(0)
+    units = ["".join(chooser.choices("ab", k=chooser.randint(1, 9))) * chooser.randint(1, 5) for _ in range(1500)]
+    rows = [(first, "".join(units[first : first + 10])) for first in range(0, len(units), 10)]
+    found, expected = found_and_expected(spark, rows, 24, segments_per_shard=40)
+    assert found == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_nothing_to_remove(spark, rows):
     found, expected = found_and_expected(spark, rows, 200)
