@@ -7,19 +7,24 @@ from beatbook.core.folders import child, scratch_folder
 from beatbook.core.frames import across_cores, saved
 from beatbook.core.session import configured
 
-# Once a result is stored, the shuffle files behind it are of no use. Small Arrow batches keep both
-# the Python workers and the JVM's buffers outside its heap small.
-WHILE_STORING = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+# Arrow batches below Spark's 64 MB keep both the Python workers and the JVM's buffers outside its heap small.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Once a result is stored, the shuffle files behind it are of no use.
+WHILE_STORING = {BATCH_SETTING: "4m", "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def load(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     """Read ``documents``, ``embeddings``, ``pages`` or ``conversations`` from a warehouse folder."""
+    prefer_small_batches(spark)
     return across_cores(spark.read.parquet(child(warehouse, f"{table}.parquet")))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in batches of 16 MB, unless its user has chosen a size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, "16m")
+
+
 def utf8(text: str | Column = "text") -> Column:
     """The UTF-8 bytes of a text; none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.core.folders import scratch_folder, scratch_scope
 from beatbook.llm import languages, minhash, mixing, queries, repeats
-from beatbook.llm.documents import load, stored
+from beatbook.llm.documents import load, prefer_small_batches, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters, and those that no language learned from the labelled ones clearly fits."""
+    prefer_small_batches(spark)
     return languages.keep_identified(docs, languages.fit(docs.where(~queries.held_out())))
 
 
