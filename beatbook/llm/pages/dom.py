@@ -37,7 +37,7 @@ _END_TAGS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in
 
 @dataclass(slots=True)
 class Node:
-    """An element with its class, id and role ``names``, or a block of ``text`` of which ``linked`` characters are links."""
+    """An element with its class, id and role ``names``, or a block of ``text`` with so many characters ``linked``."""
 
     parent: int
     tag: str

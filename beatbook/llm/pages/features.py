@@ -44,9 +44,10 @@ def describe(page: Page) -> list[tuple[str, ...]]:
                 f"hint {hint} {place in ('core', 'around')}",
                 f"place {kind} {place}",
                 f"story {kind} {story} {place}",
-                f"headline {kind} {outline.relation(number, outline.headline)} {story}",
+                f"headline {kind} {outline.relation(number, outline.headline or outline.core)} {story}",
                 f"length {kind} {min(chars.bit_length() // 2, 6)}",
                 f"links {kind} {links}",
+                f"linked {links} {story}",
                 f"blocks {kind} {min(blocks.bit_length(), 3)} {outline.openers[number]} {place}",
                 f"series {outline.in_series[number]} {outline.holds_series[number]} {outline.openers[number]} {story}",
                 f"wording {kind} {outline.wording[number]} {place}",
@@ -122,12 +123,17 @@ class _Outline:
                     self.openers[parent] = self.openers[number]
 
     def _find_paragraph_boxes(self) -> None:
-        """Count as prose the boxes of one block that stand in a row with their like, as some sites write paragraphs."""
+        """Count as prose the like boxes of one block each that follow one another, whether closed or not."""
+        previous, blocks_since = 0, 0
         for number, node in enumerate(self.nodes):
-            following = self.ends[number]
-            if node.tag == "div" and self.blocks[number] == 1 and following < len(self.nodes):
-                if self.nodes[following] == node and self.blocks[following] == 1 and node.parent > 0:
-                    self.kinds[number] = self.kinds[following] = "prose"
+            blocks_since += node.tag == TEXT
+            if node.tag == "div":
+                before = self.nodes[previous]
+                is_next = node.parent == before.parent or node.parent == previous == number - 2
+                if is_next and blocks_since == 1 and before.parent > 0 and node.names == before.names:
+                    self.kinds[previous] = "prose"
+                    self.kinds[number] = "prose" if self.blocks[number] == 1 else "box"
+                previous, blocks_since = number, 0
 
     def _find_series(self) -> None:
         """Mark siblings of one make with several blocks each, as comments, teasers and chapters are."""
@@ -187,7 +193,8 @@ class _Outline:
                 if follows and first_after_headline is None:
                     first_after_headline = holder
         if first_after_headline is not None:
-            scores[first_after_headline] *= 8
+            is_site_name = self.nodes[self.headline + 1].text.count(" ") < 2 or self.linked[self.headline]
+            scores[first_after_headline] *= 2 if is_site_name else 32
         return max(scores, key=scores.get, default=None)
 
     def _story(self) -> int | None:

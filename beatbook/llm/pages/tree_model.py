@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-PENALTY = 0.3
+PENALTY = 1.5
 STEPS = 250
 STEP_SIZE = 0.15
 
@@ -57,7 +57,9 @@ class Forest:
         return _chance(overall), (pairs / pairs.sum(axis=0)).sum(axis=1).reshape(2, 2)
 
 
-def train(forest: Forest, features: np.ndarray, labels: np.ndarray, feature_count: int) -> tuple[np.ndarray, np.ndarray]:
+def train(
+    forest: Forest, features: np.ndarray, labels: np.ndarray, feature_count: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The weights and the potential under which ``labels`` are likeliest, less a penalty on their squares.
 
     ``features`` has a row of feature numbers per node. The gradient is the labelled counts less the
