@@ -21,7 +21,7 @@ TURNS_TYPE = "array<struct<role: string, text: string>>"
 
 @dataclass(frozen=True)
 class Turn:
-    """One turn of a fixed ``role``: the non-empty texts at ``paths``, a blank line apart. Left out if all are missing."""
+    """One turn of a fixed ``role``: the non-empty texts at ``paths``, a blank line apart; none if all are missing."""
 
     role: str
     paths: tuple[str, ...]

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from beatbook.core.frames import with_computed
 
+CHUNK_CHARS = 512
+
 
 @dataclass(frozen=True)
 class Template:
@@ -50,8 +52,18 @@ class Template:
 
     def masked_text(self, formatted: Column, spans: Column) -> Column:
         """All text under the loss mask, unescaped."""
-        parts = F.transform(spans, lambda span: F.substring(formatted, span["start"] + 1, span["length"]))
-        return F.array_join(F.transform(parts, lambda part: self.unescape(part)), "")
+
+        def masked_parts(chunks: Column) -> Column:
+            def part(span: Column) -> Column:
+                first, skipped = F.floor(span["start"] / CHUNK_CHARS).cast("int"), span["start"] % CHUNK_CHARS
+                around = F.slice(chunks, first + 1, F.ceil((skipped + span["length"]) / CHUNK_CHARS).cast("int"))
+                return self.unescape(F.substring(F.array_join(around, ""), skipped + 1, span["length"]))
+
+            return F.transform(spans, part)
+
+        # Finding a code point takes a scan from the start, so spans are looked up in chunks of the text.
+        chunks = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{CHUNK_CHARS}}}+"), 0)
+        return F.array_join(F.transform(F.array(chunks), masked_parts)[0], "")
 
     def _openings(self, backslashes: str) -> str:
         """A pattern for the first character of a control string that has such backslashes after it."""
@@ -72,20 +84,28 @@ def format_conversations(
     def written(turn: Column) -> Column:
         role, text = (template.escape(F.coalesce(turn[name], F.lit(""))) for name in ("role", "text"))
         head = F.concat(F.lit(template.begin), role, F.lit(template.separator))
-        return F.struct(head.alias("head"), F.concat(text, F.lit(template.end)).alias("body"), turn["role"].alias("role"))
-
-    def advance(starts: Column, part: Column) -> Column:
-        return F.array_append(starts, F.element_at(starts, -1) + F.length(part["head"]) + F.length(part["body"]))
+        body = F.concat(text, F.lit(template.end))
+        return F.struct(head.alias("head"), body.alias("body"), turn["role"].alias("role"))
 
-    def span(part: Column, start: Column) -> Column:
+    def span(part: Column, end: Column) -> Column:
         length = F.length(part["body"]) - (0 if learn_end else len(template.end))
-        masked = F.struct((start + F.length(part["head"])).alias("start"), length.alias("length"))
+        masked = F.struct((end - F.length(part["body"])).alias("start"), length.alias("length"))
         return F.when(part["role"] == learned_role, masked)
 
     parts = with_computed(conversations.select("conv_id", "turns"), {"parts": F.transform("turns", written)})
-    starts = F.aggregate("parts", F.array(F.lit(0)), advance)
+    ends = _running_totals(F.transform("parts", lambda part: F.length(part["head"]) + F.length(part["body"])))
     return parts.select(
         "conv_id",
         F.array_join(F.transform("parts", lambda part: F.concat(part["head"], part["body"])), "").alias("formatted"),
-        F.array_compact(F.zip_with("parts", starts, span)).alias("loss_spans"),
+        F.array_compact(F.zip_with("parts", ends, span)).alias("loss_spans"),
     )
+
+
+def _running_totals(numbers: Column) -> Column:
+    """The sums of all prefixes of an array, by steps that double their reach."""
+
+    def step(sums: Column, level: Column) -> Column:
+        reach = F.pow(2, level).cast("int")
+        return F.transform(sums, lambda own, place: own + F.coalesce(F.get(sums, place - reach), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.array_size(numbers) + 1))), numbers, step)

@@ -17,7 +17,7 @@ RECORDS = [
     ({"prompt": "Q", "response": "A", "completion": None}, "prompt_response", EXCHANGE),
     ({"instruction": "Q", "input": "", "output": "A"}, "instruction_output", EXCHANGE),
     ({"instruction": "Q", "context": "C", "response": "A"}, "instruction_response", [("user", "Q\n\nC"), EXCHANGE[1]]),
-    ({"system": "S", "question": "Q", "answer": 42}, "question_answer", [("system", "S"), EXCHANGE[0], ("assistant", "42")]),
+    ({"system": 42, "question": "Q", "answer": "A"}, "question_answer", [("system", "42"), *EXCHANGE]),
     ({"messages": MESSAGES, "prompt": "Q"}, "messages", EXCHANGE),
     ({"messages": [{"role": "tool"}, {"content": "Q"}]}, "messages", [("tool", ""), ("", "Q")]),
     ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "from_value", EXCHANGE),
@@ -52,8 +52,9 @@ def test_the_paths_of_an_unknown_record_are_all_that_a_new_layout_needs(spark):
 
 
 def test_rows_are_gathered_in_order(spark):
-    rows = [(1, None, "user", "last"), (1, 10, None, None), (1, 2, "user", "b"), (1, 2, "user", "a"), (None, 0, "user", "?")]
-    table = documents(spark, [*rows, rows[3]], "conv_id bigint, turn bigint, role string, text string")
+    rows = [(1, None, "user", "last"), (1, 10, None, None), (1, 2, "user", "b"), (1, 2, "user", "a")]
+    rows += [rows[3], (None, 0, "user", "?")]
+    table = documents(spark, rows, "conv_id bigint, turn bigint, role string, text string")
     assert dict(canonical_turns(records_from_rows(table)).select("conv_id", "turns").collect()) == {
         1: [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")],
         None: [("user", "?")],
@@ -72,7 +73,7 @@ def test_any_turns_read_back_exactly(spark, template):
     def turn() -> dict:
         return {"role": chooser.choice(["user", "assistant", text()]), "text": text()}
 
-    conversations = [[turn() for _ in range(count)] for count in [*range(6)] * 60 + [2000]]
+    conversations = [[turn() for _ in range(count)] for count in [*range(6)] * 60 + [40_000]]
     conversations.append([{"role": "assistant", "text": "long <\\ " * 100_000}])
     table = documents(spark, list(enumerate(conversations)), f"conv_id bigint, turns {TURNS_TYPE}")
     formatted, spans = F.col("formatted"), F.col("loss_spans")
@@ -82,7 +83,7 @@ def test_any_turns_read_back_exactly(spark, template):
     for conv_id, written, turns, learned in read.collect():
         assert [one.asDict() for one in turns] == conversations[conv_id]
         assert learned == "".join(one.text for one in turns if one.role == "assistant")
-        assert [written.count(control) for control in template.controls] == [len(turns)] * 3 + [0] * len(template.reserved)
+        assert list(map(written.count, template.controls)) == [len(turns)] * 3 + [0] * len(template.reserved)
 
 
 def test_written_form_and_mask(spark):
