@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.core.ranking import numbered
-from beatbook.llm import languages, minhash, mixing, packing, repeats, search, tokens
+from beatbook.llm import fingerprints, languages, minhash, mixing, packing, repeats, search, tokens
 from beatbook.llm.documents import load, utf8
 
 SEQUENCE_LENGTH = 2048
@@ -17,6 +17,11 @@ def near_duplicates(spark: SparkSession, warehouse: str) -> DataFrame:
     return minhash.near_duplicate_groups(load(spark, warehouse, "documents"))
 
 
+def edit_distance_groups(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each document's group of texts that a few character edits lead to, found by banded edit fingerprints."""
+    return fingerprints.edit_groups(load(spark, warehouse, "documents"))
+
+
 def nearest_embeddings(spark: SparkSession, warehouse: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product, at 8 bits of precision."""
     embeddings = load(spark, warehouse, "embeddings")

@@ -15,13 +15,14 @@ from beatbook.core.frames import local_table
 CLASHING_NAMES = (
     "key doc row node size first hash rank spans found rest copies repeated vector score turns offset group".split()
 )
-ODD_TEXTS = [None, "", " \t\n", "one", "12 34", "ÉCOLE école\xa0École", "a\x00b \U0001f600 漢字", "x" * 5000, "ab " * 3000]
+ODD_TEXTS = [None, "", " \t\n", "one", "12 34", "ÉCOLE école\xa0École", "a\x00b \U0001f600 漢字"]
+ODD_TEXTS += ["x" * 5000, "ab " * 3000]
 
 
 def prose(words: int, seed: object) -> str:
     """Invented words that no other seed repeats in the same order."""
-    chooser = random.Random(str(seed))
-    return " ".join("".join(chooser.choices("abcdefghijklmnopqrstuvwxyzé", k=chooser.randint(2, 8))) for _ in range(words))
+    chooser, letters = random.Random(str(seed)), "abcdefghijklmnopqrstuvwxyzé"
+    return " ".join("".join(chooser.choices(letters, k=chooser.randint(2, 8))) for _ in range(words))
 
 
 def with_other_words(text: str, changes: int, seed: object) -> str:

@@ -31,7 +31,8 @@ def mistyped(text: str, edits: int, seed: int) -> str:
 
 
 def test_fingerprints_sample_a_plain_walk():
-    walks, texts = Walks(seed=0), [text.encode() for text in ("a", prose(300, 1), "漢字\U0001f600" * 43, prose(21, 2))]
+    walks = Walks(seed=0)
+    texts = [text.encode() for text in ("a", prose(300, 1), "漢字\U0001f600" * 43, prose(21, 2))]
     for text, found in zip(texts, walks.fingerprints(texts), strict=True):
         symbols, expected = symbols_of(text), []
         for walk, samples in enumerate(walks.steps):

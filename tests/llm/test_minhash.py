@@ -11,8 +11,8 @@ from tests.llm.corpora import are_near, bag, documents, prose, shingles, smalles
 
 def expected_groups(rows) -> Counter:
     ids, sets = [doc_id for doc_id, _ in rows], [shingles(text) for _, text in rows]
-    components = smallest_ids(ids, sets, are_near)
-    return Counter((i, len(members), first, i == first) for i, members, first in zip(ids, sets, components, strict=True))
+    answers = zip(ids, map(len, sets), smallest_ids(ids, sets, are_near), strict=True)
+    return Counter((doc_id, size, first, doc_id == first) for doc_id, size, first in answers)
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +21,8 @@ def rows():
     texts = [with_other_words(original, changes % 6, changes) for changes in range(24)]
     chain = [" ".join(story[start : start + 100]) for start in range(0, 300, 10)]
     # The first two share exactly three quarters of their shingles; the last two just under that.
-    borderline = [" ".join(prose(44, seed).split()[:words]) for seed, words in (("a", 44), ("a", 34), ("b", 44), ("b", 33))]
+    lengths = [("a", 44), ("a", 34), ("b", 44), ("b", 33)]
+    borderline = [" ".join(prose(44, seed).split()[:words]) for seed, words in lengths]
     return with_odd_rows([*texts, original.upper().replace(" ", "\n\t"), *chain, *borderline, "ONE", prose(30_000, 1)])
 
 

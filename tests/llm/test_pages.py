@@ -82,7 +82,8 @@ def test_message_passing_equals_summing_over_all_labellings():
     chances /= chances.sum()
     marginals, pairs = forest.expectations(own, potential)
     assert marginals == pytest.approx(chances @ labellings)
-    assert pairs.ravel() == pytest.approx([chances @ (2 * parents + children == state).sum(axis=1) for state in range(4)])
+    states = 2 * parents + children
+    assert pairs.ravel() == pytest.approx([chances @ (states == state).sum(axis=1) for state in range(4)])
 
 
 def test_unseen_pages_are_extracted_exactly(spark, model):

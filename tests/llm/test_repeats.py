@@ -96,4 +96,5 @@ def test_cleaning_keeps_whole_characters_and_drops_emptied_documents(spark):
     docs = documents(spark, [(*row, -1) for row in texts.items()], "doc_id bigint, text string, n_chars bigint")
     cleaned = repeats.remove_repeats(docs, min_length=20)
     assert cleaned.dtypes == docs.dtypes
-    assert {row[:3] for row in bag(cleaned)} == {(1, "ab", 2), (2, "cd", 2), (4, "clean", -1), (5, None, -1), (6, "", -1)}
+    untouched = {(4, "clean", -1), (5, None, -1), (6, "", -1)}
+    assert {row[:3] for row in bag(cleaned)} == {(1, "ab", 2), (2, "cd", 2), *untouched}
