@@ -55,7 +55,8 @@ def _named(saved_nodes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     left_slots = F.col("split.leftCategoriesOrThreshold").cast("array<int>")
     terms = F.get(constant(list(vocabulary.terms.values()), "array<array<string>>"), "split.featureIndex")
     mirrored = F.array_contains(left_slots, F.size(terms))
-    named_slots = F.when(mirrored, F.array_except(F.sequence(F.lit(0), F.size(terms)), left_slots)).otherwise(left_slots)
+    right_slots = F.array_except(F.sequence(F.lit(0), F.size(terms)), left_slots)
+    named_slots = F.when(mirrored, right_slots).otherwise(left_slots)
     children = F.array("leftChild", "rightChild")
 
     def pick(values: Column, places: Column) -> Column:
