@@ -55,8 +55,8 @@ def read_file(spark: SparkSession, location: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
-    A local session that names none gets a temporary folder. A cluster must name one, since a
-    folder on one machine would be invisible to the others and lost with that machine.
+    A local session that names none gets a temporary folder, which goes with the application. A
+    cluster must name one: a folder on one machine is invisible to the others, and is lost with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -64,6 +64,8 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="beatbook-")
+        file_system, path = _resolve(spark, folder)
+        file_system.deleteOnExit(path)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

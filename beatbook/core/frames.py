@@ -3,7 +3,7 @@
 Lineage is only ever cut into shared storage, so losing an executor loses no result.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +53,22 @@ def across_cores(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *(keys or scan.columns[:1]))
 
 
+def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``dropDuplicates`` for a stream, which Spark shuffles without merging equal rows first.
+
+    Each task drops the copies among its own rows, so a row that is delivered a million times does
+    not flood the one task that keeps its key.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            placed = pa.table(batch.select(keys)).append_column("_place", pa.array(range(len(batch)), pa.int64()))
+            firsts = placed.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame. They travel as Arrow, which needs no Python worker."""
     fields = StructType.fromDDL(schema)

@@ -39,7 +39,9 @@ def fit_tree(training: TrainingCells, max_depth: int = TREE_DEPTH, tasks: int =
         return Classifier(training.vocabulary, [])
     rows = _enough_rows(training, training.cells, training.count)
     cells = training.vocabulary.with_vectors(laid_out(rows, training.count, tasks))
-    learner = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, seed=SEED, **_settings(training))
+    # Caching node ids spares every task a copy of the large growing tree; MLlib checkpoints that cache.
+    settings = _settings(training) | {"cacheNodeIds": True}
+    learner = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, seed=SEED, **settings)
     return Classifier(training.vocabulary, [learner.fit(cells)])
 
 
@@ -147,13 +149,11 @@ def cross_validate_depth(
 
 
 def _settings(training: TrainingCells) -> dict:
-    """Caching node ids spares every task a copy of the growing trees; MLlib checkpoints that cache."""
     return {
         "labelCol": "class_no",
         "weightCol": "incidents",
         "maxBins": max(_most_slots(training), 32),
         "maxMemoryInMB": HISTOGRAM_MB,
-        "cacheNodeIds": True,
     }
 
 

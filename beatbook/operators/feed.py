@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatbook.core.folders import child
-from beatbook.core.frames import local_table, staged
+from beatbook.core.frames import local_table, staged, without_copies
 from beatbook.core.ranking import first_of_each
 from beatbook.sources.keyed import KeyedTable, Partitioning
 from beatbook.sources.tables import INCIDENT_FIELDS, schema_of
@@ -28,7 +28,7 @@ def is_live() -> Column:
 
 def new_reports(feed: DataFrame, *columns: str | Column) -> DataFrame:
     """``columns`` of the messages that open an incident, each once however often and late it is delivered."""
-    return feed.where(F.col("kind") == "open").select("message_id", *columns).dropDuplicates(["message_id"])
+    return without_copies(feed.where(F.col("kind") == "open").select("message_id", *columns), ["message_id"])
 
 
 def latest_messages(feed: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ class KeyedTable:
             slots = local_table(self._spark, [layer[:2] for layer in new], "part int, slot int")
             # A deletion is needed only above older rows. The newest stay, so that no layer comes out empty.
             is_needed = self._keep | (F.col("slot") > 1) | (F.col("written_by") == version)
-            self._write(changed.join(F.broadcast(slots), "part").where(is_needed), "dynamic")
+            self._write(changed.join(F.broadcast(slots), "part").where(is_needed).hint("rebalance", "part"), "dynamic")
         if absorbed:
             sizes = dict(self._scan(new).groupBy("part").count().collect())
             new = [layer._replace(rows=sizes[layer.part]) for layer in new]

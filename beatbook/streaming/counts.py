@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.core.folders import child
+from beatbook.core.frames import without_copies
 from beatbook.functions.clock import bin_start
 from beatbook.functions.places import has_finite_point
 from beatbook.operators.counting import tally, tidied
@@ -34,7 +35,7 @@ def stream_hour_bins(
 def stream_model_errors(spark: SparkSession, prediction_log: str, output: str) -> StreamJob:
     """Keep each classifier's daily ``counts`` of cases, failures and errors."""
     log = stream_table(spark, prediction_log, "prediction_log")
-    cases = log.drop("probabilities").dropDuplicates(["case_id", "model_name"])
+    cases = without_copies(log.drop("probabilities"), ["case_id", "model_name"])
     is_wrong = F.col("label") != F.col("prediction")
     days = cases.groupBy("model_name", F.col("scored_at").cast("date").alias("score_date")).agg(
         F.count("*").alias("cases"),
