@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from beatbook.core.components import component_roots
 from beatbook.core.folders import scratch_folder, scratch_scope
-from beatbook.core.joins import salted_join, with_group_values
+from beatbook.core.joins import lookup, salted_join, with_group_values
 from beatbook.llm.arrays import list_array, slices_by_bytes
 from beatbook.llm.documents import document_key, one_row_each, stored, stored_with_row_ids, utf8
 
@@ -112,9 +112,8 @@ def _members(texts: DataFrame, profiles: DataFrame, nodes: DataFrame, block_byte
     fetched = stored(one_row_each(texts, pivots.join(nodes.select("node", "size", "first.key"), "node"), profiles))
 
     members = fetched.select(F.explode("pivots").alias("pivot"), "node", "size", "text")
-    circles = members.groupBy("pivot").agg(F.count("*").alias("crowd"), _block_count(block_bytes).alias("blocks"))
-    large = stored(circles.where(F.col("blocks") > 1))
-    return salted_join(members, large, ["pivot"], "crowd").drop("crowd").fillna(1, "blocks")
+    circles = members.groupBy("pivot").agg(_block_count(block_bytes).alias("blocks"))
+    return lookup(members, stored(circles.where(F.col("blocks") > 1)), ["pivot"]).fillna(1, "blocks")
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -128,11 +127,10 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = members.where(F.col("blocks") > 1).join(roots, "node", "left")
     rooted = stored(rooted.withColumn("root", F.coalesce("root", "node")))
     circles = rooted.groupBy("pivot").agg(
-        F.count("*").alias("crowd"),
         F.max(F.when(F.col("node") == F.col("pivot"), F.col("root"))).alias("pivot_root"),
         (F.min("root") < F.max("root")).alias("divided"),
     )
-    divided = salted_join(rooted, stored(circles), ["pivot"], "crowd").where("divided")
+    divided = lookup(rooted, stored(circles), ["pivot"]).where("divided")
     outside = (F.col("root") != F.col("pivot_root")).alias("outside")
     return divided.where(F.col("node") != F.col("pivot")).select("pivot", "node", "size", "text", "root", outside)
 
@@ -141,12 +139,11 @@ def _block_pairs(members: DataFrame, block_bytes: int) -> DataFrame:
     """Pair each block of outsiders with every block of its circle. The outsiders' blocks are numbered first."""
     outside = F.col("outside")
     circles = members.groupBy("pivot").agg(
-        F.count("*").alias("crowd"),
         _block_count(block_bytes, outside).alias("outer"),
         _block_count(block_bytes, ~outside).alias("inner"),
     )
     outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("node")
-    dealt = salted_join(members, stored(circles), ["pivot"], "crowd").where(outer > 0)
+    dealt = lookup(members, stored(circles), ["pivot"]).where(outer > 0)
     dealt = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), outer + inner * outside.cast("int") - 1)))
     block = F.when(outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     return dealt.select("pivot", F.sort_array(F.array(block, "partner")).alias("task"), "root", "text")

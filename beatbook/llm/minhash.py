@@ -19,7 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.core.joins import with_group_values
+from beatbook.core.joins import lookup
 from beatbook.llm.arrays import list_array, odd_numbers, slices_by_bytes
 from beatbook.llm.documents import one_row_each, stored, wrapped
 from beatbook.llm.linking import BLOCK_BYTES, Profile, Similarity, linked_groups
@@ -174,5 +174,5 @@ def _contenders(members: DataFrame, settings: Settings) -> DataFrame:
     bounds = members.select("pivot", "node", "size").join(unshared, ["pivot", "node"], "left").fillna(0, "unshared")
     size, shared = F.col("size"), F.col("size") - F.col("unshared")
     hopeful = stored(bounds.where(settings.is_link(shared, size, shared)))
-    hopeful = with_group_values(hopeful, ["pivot"], {"smallest": (F.min, "size")})
+    hopeful = lookup(hopeful, stored(hopeful.groupBy("pivot").agg(F.min("size").alias("smallest"))), ["pivot"])
     return members.join(hopeful.where(settings.is_link(shared, size, F.col("smallest"))), ["pivot", "node"], "semi")
