@@ -63,6 +63,12 @@ def one_row_each(rows: DataFrame, findings: DataFrame, all_keys: DataFrame) -> D
     return joined.drop("repeated")
 
 
+def in_turn(frame: DataFrame, number: str) -> DataFrame:
+    """Deal consecutively numbered groups out to the partitions in turn; hashing would do so unevenly."""
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.withColumn(number, F.col(number).cast("int")).repartitionById(partitions, number)
+
+
 def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``frame`` to a new or given scratch folder, and free the shuffle files that led to it."""
     spark = frame.sparkSession

@@ -26,6 +26,7 @@ from beatbook.core.joins import lookup, salted_join
 from beatbook.llm.arrays import flat_bytes, list_array, odd_numbers, places_in_runs, slices_by_bytes
 from beatbook.llm.documents import (
     document_key,
+    in_turn,
     one_row_each,
     stored,
     stored_with_row_ids,
@@ -234,7 +235,7 @@ def _search_shards(witnesses: DataFrame, length: int, per_shard: int) -> DataFra
         return shard.select(["anchor", "content", "spare"]).append_column("runs", runs)
 
     shards = max(1, -(-witnesses.count() // per_shard))
-    sharded = witnesses.withColumn("shard", F.pmod(F.xxhash64("anchor"), shards)).groupBy("shard")
+    sharded = in_turn(witnesses.withColumn("shard", F.pmod(F.xxhash64("anchor"), shards)), "shard").groupBy("shard")
     schema = "anchor bigint, content bigint, spare boolean, runs array<struct<first: int, last: int>>"
     return sharded.applyInArrow(search_shard, schema).where(~F.col("spare") & (F.size("runs") > 0)).drop("spare")
 
