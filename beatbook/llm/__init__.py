@@ -1,5 +1,8 @@
 """Operators that turn raw text into training data for language models. See README.md in this folder.
 
+Every operator reads whole texts of any length, and gives an empty result for an empty table. What
+becomes of nulls, ties, repeated rows and further columns is told by each function.
+
 Nothing else in the library depends on this package.
 """
 

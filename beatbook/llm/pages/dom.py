@@ -31,13 +31,17 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_TELLING = re.compile("class|hidden|none", re.IGNORECASE)
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _END_TAGS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in OPAQUE}
 
 
 @dataclass(slots=True)
 class Node:
-    """An element with its class, id and role ``names``, or a block of ``text`` with so many characters ``linked``."""
+    """An element with its class, id and role ``names``, or a block of ``text`` with so many characters ``linked``.
+
+    A block that is all one inline element has the names of that.
+    """
 
     parent: int
     tag: str
@@ -93,9 +97,12 @@ class _Builder:
     def __init__(self):
         self.page, self.stack, self.open_tags = Page(), [_Open("", "", False, 0)], Counter()
         self.parts, self.linked, self.link_depth = [], 0, 0
+        self.covering_tag, self.block_names = "", ""
 
     def add_text(self, raw: str) -> None:
-        if not self.stack[-1].hidden:
+        if not self.stack[-1].hidden and (self.parts or raw.strip()):
+            if self.block_names and not self.covering_tag and raw.strip():
+                self.block_names = ""
             self.parts.append(unescape(raw))
             self.linked += len(self.parts[-1].strip()) if self.link_depth else 0
 
@@ -106,7 +113,7 @@ class _Builder:
         if tag in INLINE:
             if tag == "a":
                 self.link_depth = len(self.stack) if "href" in attributes.lower() else 0
-            if "hidden" not in attributes and "none" not in attributes:
+            if not _TELLING.search(attributes):
                 return
         elif not self.stack[-1].hidden or self.stack[-1].tag not in INLINE:
             self.end_block()
@@ -114,14 +121,20 @@ class _Builder:
                 self._pop()
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         hidden = "hidden" in values or "style" in values and bool(_NOT_SHOWN.search(values["style"]))
-        if tag not in VOID and (hidden or tag not in INLINE):
-            names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
+        names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
+        if tag in VOID:
+            return
+        if hidden or tag not in INLINE:
             self.stack.append(_Open(tag, names, hidden or self.stack[-1].hidden))
             self.open_tags[tag] += 1
+        elif not self.parts and not self.covering_tag:
+            self.covering_tag, self.block_names = tag, names
 
     def end(self, tag: str) -> None:
         if tag == "a":
             self.link_depth = 0
+        if tag == self.covering_tag:
+            self.covering_tag = ""
         is_open = self.open_tags.get(tag)
         if tag == "p" or is_open and tag not in INLINE:
             self.end_block()
@@ -131,8 +144,8 @@ class _Builder:
     def end_block(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
             parent = self._open_node()
-            self.page.nodes.append(Node(parent, TEXT, "", text, min(self.linked, len(text))))
-        self.parts, self.linked = [], 0
+            self.page.nodes.append(Node(parent, TEXT, self.block_names, text, min(self.linked, len(text))))
+        self.parts, self.linked, self.covering_tag, self.block_names = [], 0, "", ""
 
     def _open_node(self) -> int:
         depth = len(self.stack) - 1

@@ -22,6 +22,7 @@ from beatbook.llm.pages.features import describe
 from beatbook.llm.pages.tree_model import Forest, train
 
 BYTES_PER_FOREST = 1 << 20
+PARSING_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -61,13 +62,15 @@ class ContentModel:
 def fit(labelled: DataFrame, max_pages: int = 1000) -> ContentModel:
     """Learn from at most ``max_pages`` rows of ``html`` and its main ``text``, drawn by a hash of the page.
 
-    A block is content if it is a line of ``text``, and an element if it holds content. Rows with a null
-    in either column are left out, and other columns are ignored. A model of no pages extracts nothing.
+    A block is content if it is a line of ``text``, and an element if it holds content or is the root.
+    Rows with a null in either column are left out, and other columns are ignored. A model of no pages
+    extracts nothing.
     """
     pages = labelled.select("html", "text").dropna()
     sample = pages.orderBy(F.xxhash64("html"), "text").limit(max_pages).select(utf8("html").alias("html"), "text")
+    spread = sample.repartition(PARSING_TASKS, "html").sortWithinPartitions("html", "text")
     schema = "parents array<int>, features array<array<string>>, labels array<int>"
-    examples = sample.mapInArrow(_examples, schema).toArrow()
+    examples = spread.mapInArrow(_examples, schema).toArrow()
     if not len(examples):
         return ContentModel({}, [[0.0, 0.0], [0.0, 0.0]])
 
@@ -79,7 +82,10 @@ def fit(labelled: DataFrame, max_pages: int = 1000) -> ContentModel:
 
 
 def extract(pages: DataFrame, model: ContentModel) -> DataFrame:
-    """For each row, repeated or not: ``page_id``, ``url``, the main ``text`` and its code points, ``n_chars``."""
+    """For each row, repeated or not: ``page_id``, ``url``, the main ``text`` and its code points, ``n_chars``.
+
+    Null ids and addresses pass through, other columns are ignored, and an empty table gives an empty one.
+    """
     texts = pages.select("page_id", "url", model.main_text().alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -91,10 +97,10 @@ def _parents(page: Page) -> list[int]:
 def _labels(page: Page, main_text: str) -> list[int]:
     blocks = [number for number, node in enumerate(page.nodes) if node.text]
     matcher = SequenceMatcher(None, [page.nodes[n].text for n in blocks], main_text.split("\n"), autojunk=False)
-    labels = [0] * len(page.nodes)
+    labels = [1] + [0] * (len(page.nodes) - 1)
     for first, _, count in matcher.get_matching_blocks():
         for number in blocks[first : first + count]:
-            while number >= 0 and not labels[number]:
+            while not labels[number]:
                 labels[number], number = 1, page.nodes[number].parent
     return labels
 

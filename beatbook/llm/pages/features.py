@@ -2,32 +2,38 @@
 
 import re
 from collections import Counter
-from collections.abc import Sequence
 from string import digits
 
 from beatbook.llm.pages.dom import HEADINGS, TEXT, Node, Page
 
 # Elements that hold running text, and those that HTML means for the surroundings of an article.
 PROSE_TAGS = frozenset("blockquote dd dl dt li ol p pre ul".split())
+CHAPTER_TAGS = frozenset(["article", "section"])
 TABLE_TAGS = frozenset("caption table tbody td tfoot th thead tr".split())
 SURROUNDING_TAGS = frozenset("address aside button dialog fieldset footer form header label menu nav".split())
 
 # Words that sites commonly use in class names and ids. The longer ones also count as beginnings of words.
 _SURROUNDING_NAMES = re.compile(
-    r"\b(?:(?:ad|ads|foot|hdr|ftr|meta|nav|rail|side|tags|toc)\b|adsense|adslot|advert|alert|banner|breadcrumb|byline"
-    r"|comment(?!ary)|complementary|consent|contentinfo|cookie|copyright|disclaimer|discussion|disqus|footer|gdpr"
+    r"\b(?:(?:ad|ads|foot|hdr|ftr|meta|nav|rail|side|tags|toc)\b|ads(?:by|ense|lot)|advert|alert|banner|breadcrumb"
+    r"|byline|comment(?!ary)|complementary|consent|contentinfo|cookie|copyright|disclaimer|discussion|disqus|footer|gdpr"
     r"|legal|login|masthead|menu|modal|navbar|navig|newsletter|notice|overlay|pager|pagination|popular|popup|promo"
     r"|recommend|related|repl[iy]|respon[ds]e?s?\b|search|shar[ei]|sidebar|signup|social|sponsor|subscri|teaser"
     r"|toolbar|topbar|trending|widget)"
 )
 _CONTENT_NAMES = re.compile(r"\b(?:article|body|content|entry|main|post|prose|story|text)\b")
-_STATE_NAMES = re.compile(r"\S*\b(?:has|with|no|without)[-_]\S+")
+_STATE_NAMES = re.compile(r"\b(?:has|with|no|without)[-_]")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOTICE_WORDS = re.compile(r"©|cookie|advertis|sponsored|newsletter|subscribe|rights reserved|sign (?:in|up)|log in")
 NOTICE_CHARS = 300
 _SECTION_TITLES = re.compile(r"\b(?:comments?|repl(?:y|ies)|responses|related|most read|popular|read (?:also|more))\b")
 SECTION_TITLE_CHARS = 30
 
+# In the search for the core, markup for or against an element multiplies or divides its prose by the
+# first factor. The prose right after a headline, or after what may be just the site's name, counts more.
+MARKUP_FACTOR = 4
+HEADLINE_FACTOR = 32
+SITE_NAME_FACTOR = 2
+
 
 def describe(page: Page) -> list[tuple[str, ...]]:
     """The same number of feature names for every node."""
@@ -42,15 +48,18 @@ def describe(page: Page) -> list[tuple[str, ...]]:
             (
                 f"tag {node.tag if kind == 'surrounding' else kind} {story}",
                 f"hint {hint} {place in ('core', 'around')}",
+                f"near {place}",
                 f"place {kind} {place}",
                 f"story {kind} {story} {place}",
                 f"headline {kind} {outline.relation(number, outline.headline or outline.core)} {story}",
                 f"length {kind} {min(chars.bit_length() // 2, 6)}",
+                f"share {kind} {4 * chars // max(outline.chars[0], 1)} {story}",
                 f"links {kind} {links}",
                 f"linked {links} {story}",
                 f"blocks {kind} {min(blocks.bit_length(), 3)} {outline.openers[number]} {place}",
                 f"series {outline.in_series[number]} {outline.holds_series[number]} {outline.openers[number]} {story}",
                 f"wording {kind} {outline.wording[number]} {place}",
+                f"titled as surrounding {outline.in_side_section[number]}",
                 f"setting {kind} {story} {outline.story_kind}",
                 f"promise {outline.promise[number] > 0 or outline.titled[number]} {kind in ('heading', 'text')}",
             )
@@ -67,7 +76,7 @@ class _Outline:
 
     def __init__(self, page: Page):
         self.nodes = nodes = page.nodes
-        self.kinds = [_kind(node, nodes) for node in nodes]
+        self.kinds = [_kind(node) for node in nodes]
         self.hints = [_hint(node.names) if node.names else "none" for node in nodes]
         self._add_up()
         self._find_paragraph_boxes()
@@ -96,13 +105,14 @@ class _Outline:
         if node.parent == self.core:
             return "child"
         if node.parent == core.parent:
-            is_twin = (node.tag, node.names) == (core.tag, core.names) and (node.names or node.tag == "section")
+            is_twin = (node.tag, node.names) == (core.tag, core.names) and (node.names or node.tag in CHAPTER_TAGS)
             return "twin" if is_twin else f"sibling {relation}"
         if relation in ("before", "after") and self.relation(node.parent, self.core) != "around":
             return "in series" if self.within_series[number] else "nested"
         return relation
 
     def _add_up(self) -> None:
+        """Sum up each subtree. An element takes its ``wording`` and its opener, heading or prose, from its start."""
         nodes = self.nodes
         self.ends = list(range(1, len(nodes) + 1))
         self.chars, self.linked = [len(node.text) for node in nodes], [node.linked for node in nodes]
@@ -123,7 +133,10 @@ class _Outline:
                     self.openers[parent] = self.openers[number]
 
     def _find_paragraph_boxes(self) -> None:
-        """Count as prose the like boxes of one block each that follow one another, whether closed or not."""
+        """Count as prose the like boxes of one block each that follow one another, whether closed or not.
+
+        Text that stands in prose or in a heading is then no longer loose.
+        """
         previous, blocks_since = 0, 0
         for number, node in enumerate(self.nodes):
             blocks_since += node.tag == TEXT
@@ -134,6 +147,9 @@ class _Outline:
                     self.kinds[previous] = "prose"
                     self.kinds[number] = "prose" if self.blocks[number] == 1 else "box"
                 previous, blocks_since = number, 0
+        for number, node in enumerate(self.nodes):
+            if node.tag == TEXT and self.kinds[node.parent] in ("prose", "heading"):
+                self.kinds[number] = "text"
 
     def _find_series(self) -> None:
         """Mark siblings of one make with several blocks each, as comments, teasers and chapters are."""
@@ -147,9 +163,11 @@ class _Outline:
         for number, make in makes.items():
             if counts[make] > 1:
                 self.in_series[number] = self.holds_series[make[0]] = True
-        self.within_series = list(self.in_series)
+        self.within_series, self.in_side_section = list(self.in_series), [False] * len(self.nodes)
         for number, node in enumerate(self.nodes[1:], 1):
-            self.within_series[number] |= self.within_series[node.parent] or self.wording[node.parent] == "section"
+            self.within_series[number] |= self.within_series[node.parent]
+            opens_one = self.wording[number] == "section" and not self.titled[number]
+            self.in_side_section[number] = opens_one or self.in_side_section[node.parent]
 
     def _promise(self) -> list[float]:
         """How much prose counts in each node, going by the markup around it."""
@@ -159,9 +177,9 @@ class _Outline:
             if self.kinds[number] == "surrounding" or self.hints[number] in ("surrounding", "mixed"):
                 promise[number] = inherited if self._is_wrapper(number) else 0.0
             elif (self.in_series[number] or self.wording[number] == "section") and not self.titled[number]:
-                promise[number] = inherited / 4
+                promise[number] = inherited / MARKUP_FACTOR
             elif self.kinds[number] == "article" or self.hints[number] == "content":
-                promise[number] = min(inherited * 4, 64.0)
+                promise[number] = min(inherited * MARKUP_FACTOR, MARKUP_FACTOR**3)
         return promise
 
     def _is_wrapper(self, number: int) -> bool:
@@ -194,7 +212,7 @@ class _Outline:
                     first_after_headline = holder
         if first_after_headline is not None:
             is_site_name = self.nodes[self.headline + 1].text.count(" ") < 2 or self.linked[self.headline]
-            scores[first_after_headline] *= 2 if is_site_name else 32
+            scores[first_after_headline] *= SITE_NAME_FACTOR if is_site_name else HEADLINE_FACTOR
         return max(scores, key=scores.get, default=None)
 
     def _story(self) -> int | None:
@@ -206,10 +224,9 @@ class _Outline:
         return around or self.core
 
 
-def _kind(node: Node, nodes: Sequence[Node]) -> str:
+def _kind(node: Node) -> str:
     if node.tag == TEXT:
-        held_in = nodes[node.parent].tag
-        return "text" if held_in in PROSE_TAGS or held_in in HEADINGS else "loose text"
+        return "loose text"
     if node.tag in PROSE_TAGS:
         return "prose"
     if node.tag in HEADINGS:
@@ -222,7 +239,9 @@ def _kind(node: Node, nodes: Sequence[Node]) -> str:
 
 
 def _hint(names: str) -> str:
-    words = " ".join(_NAME_WORDS.findall(_STATE_NAMES.sub("", names[:1000]))).lower()
+    """What the names say that an element is. One like "has-sidebar" says something else."""
+    telling = " ".join(name for name in names.split() if not _STATE_NAMES.search(name))
+    words = " ".join(_NAME_WORDS.findall(telling)).lower()
     is_content = _CONTENT_NAMES.search(words)
     if _SURROUNDING_NAMES.search(words):
         return "mixed" if is_content else "surrounding"

@@ -45,7 +45,8 @@ def token_count(spark: SparkSession, text: str | Column, tokenizer: str, batch_b
 
     ``tokenizer`` is a SentencePiece ``.model`` or a tokenizers ``.json`` file. Special strings in a
     text are handled as that library does by default. Null and empty texts have 0 tokens, and a text
-    without any safe boundary is encoded in one piece. Only lengths leave the Python worker.
+    without any safe boundary is encoded in one piece, however long. Rows are independent, and only
+    lengths leave the Python worker.
     """
     load_codec = _shipped(spark, tokenizer)
 

@@ -1,46 +1,66 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns of ``docs``. A stage's result is written as Parquet and read again, so lost
-executors cost at most the stage at hand. Null, empty and repeated rows are handled as each stage's
-operator says, and an empty table gives an empty result.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept, and on whole
+texts of any length. All but the last return the columns of ``docs``, further ones of any name
+included. An empty table gives an empty result. A stage's result is written as Parquet and read
+again, so lost executors cost at most the stage at hand.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.core.folders import scratch_folder, scratch_scope
 from beatbook.llm import languages, minhash, mixing, queries, repeats
 from beatbook.llm.documents import load, prefer_small_batches, stored
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those that no language learned from the labelled ones clearly fits."""
+    """Drop the documents that no language, of those learned from the labelled ones, clearly fits.
+
+    Null texts and those without letters go, and everything does if no document has a label. Only the
+    text decides, so rows with other nulls and repeated rows stay.
+    """
     prefer_small_batches(spark)
     return languages.keep_identified(docs, languages.fit(docs.where(~queries.held_out())))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of exact and near copies."""
+    """Keep one row of each group of exact and near copies: one with the smallest id, where null is the largest.
+
+    Texts without words are copies of nothing, but of rows with the same id and text only one stays.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes or more that occurs twice, and drop the documents that this empties."""
+    """Cut out every passage of 200 bytes or more that occurs twice, and drop the documents that this empties.
+
+    Null and shorter texts stay as they are. Repeated rows are copies of each other, whatever their ids.
+    """
     return repeats.remove_repeats(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, up to three times, so that each source has its target share of words."""
+    """Leave out or repeat whole documents, up to three times, so that each source has its target share of words.
+
+    Texts without words go. Null is a source like any other, and repeated rows each count.
+    """
     measured = mixing.measure(docs)
     return mixing.mixed_documents(docs, measured, mixing.mix(measured, queries.cyclic_targets(measured)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats included, and give each piece its place in a sequence of 2,048 tokens."""
+    """Tokenize every row, and give each piece its place in a sequence of 2,048 tokens.
+
+    A null or empty text is the end token alone. Repeated rows are packed as often as they come.
+    """
     return queries.packing_plan(docs)
 
 
-STAGES = [
+STAGES: list[tuple[str, Stage]] = [
     ("language_id", keep_known_languages),
     ("minhash_near_dedup", drop_near_duplicates),
     ("suffix_array_dedup", remove_repeated_passages),
@@ -51,9 +71,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of the folder ``sf_dir``."""
-    docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        destination = scratch_folder(spark)
-        with scratch_scope():
-            docs = stored(stage(spark, docs, sf_dir), destination)
-    return docs
+    return _result(spark, sf_dir, [stage for _, stage in STAGES])
+
+
+def _result(spark: SparkSession, sf_dir: str, stages: Sequence[Stage]) -> DataFrame:
+    """What the last of ``stages`` leaves. Once that is written, the table of the one before it is removed."""
+    if not stages:
+        return load(spark, sf_dir, "documents")
+    destination = scratch_folder(spark)
+    with scratch_scope():
+        return stored(stages[-1](spark, _result(spark, sf_dir, stages[:-1]), sf_dir), destination)

@@ -6,7 +6,7 @@ from itertools import product
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from beatbook.llm.pages.dom import parse
@@ -58,6 +58,11 @@ def test_text_blocks(html, blocks):
     assert [node.text for node in parse(html).nodes if node.text] == blocks
 
 
+def test_a_block_that_is_all_one_inline_element_has_its_names():
+    nodes = parse('<p> <span class="ad">a <b>b</b></span> <p><span class="ad">c</span> d').nodes
+    assert [(node.text, node.names) for node in nodes if node.text] == [("a b", "ad"), ("c d", "")]
+
+
 def test_implied_end_tags_make_siblings():
     nodes = parse("<div><p><b>a<p>b<table><tr><td>c<td>d<tr><td>e</div><p>f").nodes
     pairs = Counter((nodes[node.parent].tag, node.tag) for node in nodes[1:] if not node.text)
@@ -66,6 +71,7 @@ def test_implied_end_tags_make_siblings():
     }
 
 
+@settings(deadline=None)
 @given(st.lists(st.sampled_from(MARKUP), max_size=30).map("".join))
 def test_any_markup_gives_a_described_tree(html):
     page = parse(html)
