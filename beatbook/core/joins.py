@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StringType, StructType
 
@@ -84,8 +84,9 @@ def with_group_values(
     exact_columns = [field.name for field in frame.schema if not isinstance(field.dataType, DoubleType)]
     salted = frame.withColumn("_salt", F.pmod(F.xxhash64(*exact_columns), F.lit(_piece_count(frame))))
     pieces = salted.groupBy(*by, "_salt").agg(*(merge(of).alias(name) for name, (merge, of) in values.items()))
-    group = Window.partitionBy(*by)
-    merged = pieces.withColumns({name: merge(name).over(group) for name, (merge, _) in values.items()})
+    totals = [merge(name).alias(name) for name, (merge, _) in values.items()]
+    merged = pieces.groupBy(*by).agg(F.collect_list("_salt").alias("_salt"), *totals)
+    merged = merged.withColumn("_salt", F.explode("_salt"))
     return salted.join(merged, [*by, "_salt"]).select(*frame.columns, *values)
 
 
