@@ -55,7 +55,9 @@ def heavy_addresses(incidents: DataFrame, min_share: float = 0.002) -> DataFrame
     addresses = _to_sketch(incidents.select("address"))
     tracked = math.ceil(COUNTERS_PER_HEAVY_ADDRESS / min_share)
     sketches = addresses.groupBy("batch").agg(F.expr(f"approx_top_k_accumulate(address, {tracked})").alias("sketch"))
-    summary = sketches.selectExpr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked}) AS top")
+    # Spark cannot combine no sketches, which an aggregation without a group would ask of every empty partition.
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked})")
+    summary = sketches.groupBy(F.lit("all")).agg(top.alias("top"))
     candidates = checkpointed(summary.select(F.explode("top.item").alias("address")))
     marked = lookup(addresses.drop("batch"), candidates.withColumn("candidate", F.col("address")), ["address"])
     counts = with_total(checkpointed(counted(marked, "candidate"))).dropna()

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from beatbook.core.session import configured
 from beatbook.models.clusters import location_clusters
 from beatbook.operators import estimates, itemsets
 from beatbook.plans import patterns, places
@@ -97,6 +98,13 @@ def test_sketches_of_many_tasks_merge_in_two_levels(spark, monkeypatch):
     assert overall == (None, None, 400_000, pytest.approx(266_270, rel=0.04))
 
 
+@pytest.mark.parametrize("name", ["approx_distinct_addresses", "approx_heavy_addresses", "approx_coordinate_quantiles"])
+def test_empty_partitions_do_not_disturb_the_sketches(spark, small_warehouse, name):
+    expected = getattr(places, name)(spark, small_warehouse).toArrow()
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"}):
+        assert_same(getattr(places, name)(spark, small_warehouse), expected)
+
+
 def test_centres_that_do_not_settle_are_an_error(spark, monkeypatch):
     monkeypatch.setattr("beatbook.models.clusters.MAX_SETTLING_PASSES", 0)
     with pytest.raises(RuntimeError, match="not settled"):
