@@ -9,7 +9,6 @@ A fingerprint samples what several such walks write, over the whole text. As in
 EmbedJoin (2017), bands of these samples propose candidates, and the true edit distance verifies them.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -83,13 +82,15 @@ def edit_groups(
     def verifier(texts: Sequence[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
         decoded = [text.decode(errors="replace") for text in texts]
         lengths = np.array([len(text) for text in decoded])
-
-        def is_link(one: str, other: str) -> bool:
-            return within_edits(one, other, min(max_edits, math.floor(max_share * max(len(one), len(other)))))
+        letters = np.array([np.bincount(symbols_of(text), minlength=SYMBOLS) for text in texts], np.int32)
+        letters = letters[:, letters.any(axis=0)]
 
         def linked(one: int, others: np.ndarray) -> np.ndarray:
-            others = others[abs(lengths[others] - lengths[one]) <= max_edits]
-            return others[[is_link(decoded[one], decoded[other]) for other in others]]
+            limits = np.minimum(max_share * np.maximum(lengths, lengths[one]), max_edits).astype(int)
+            # An edit takes away at most one letter and brings at most one, which rules out most pairs cheaply.
+            differences = abs(letters[others] - letters[one]).sum(axis=1) + abs(lengths[others] - lengths[one])
+            others = others[differences <= 2 * limits[others]]
+            return others[[within_edits(decoded[one], decoded[other], limits[other]) for other in others]]
 
         return linked
 
@@ -172,15 +173,17 @@ def symbols_of(text: bytes) -> np.ndarray:
 def within_edits(one: str, other: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn ``one`` into ``other``.
 
-    Ukkonen's method: for each number of edits, find how far along each diagonal they reach.
+    Ukkonen's method: for each number of edits, find how far they reach along each diagonal from which
+    the remaining edits still lead to the last cell.
     """
-    reach = {0: _match(one, other, 0, 0)}
+    goal, reach = len(other) - len(one), {0: _match(one, other, 0, 0)}
     for edits in range(1, limit + 1):
         before, reach = reach, {}
-        for shift in range(max(-edits, -len(one)), min(edits, len(other)) + 1):
+        spare = limit - edits
+        for shift in range(max(-edits, -len(one), goal - spare), min(edits, len(other), goal + spare) + 1):
             furthest = max(before.get(shift, -1) + 1, before.get(shift + 1, -1) + 1, before.get(shift - 1, -1))
             reach[shift] = _match(one, other, min(furthest, len(one), len(other) - shift), shift)
-    return reach.get(len(other) - len(one)) == len(one)
+    return reach.get(goal) == len(one)
 
 
 def _match(one: str, other: str, place: int, shift: int) -> int:
