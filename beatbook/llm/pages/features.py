@@ -15,9 +15,9 @@ SURROUNDING_TAGS = frozenset("address aside button dialog fieldset footer form h
 # Words that sites commonly use in class names and ids. The longer ones also count as beginnings of words.
 _SURROUNDING_NAMES = re.compile(
     r"\b(?:(?:ad|ads|foot|hdr|ftr|meta|nav|rail|side|tags|toc)\b|ads(?:by|ense|lot)|advert|alert|banner|breadcrumb"
-    r"|byline|comment(?!ary)|complementary|consent|contentinfo|cookie|copyright|disclaimer|discussion|disqus|footer|gdpr"
-    r"|legal|login|masthead|menu|modal|navbar|navig|newsletter|notice|overlay|pager|pagination|popular|popup|promo"
-    r"|recommend|related|repl[iy]|respon[ds]e?s?\b|search|shar[ei]|sidebar|signup|social|sponsor|subscri|teaser"
+    r"|byline|comment(?!ary)|complementary|consent|contentinfo|cookie|copyright|disclaimer|discussion|disqus|footer"
+    r"|gdpr|legal|login|masthead|menu|modal|navbar|navig|newsletter|notice|overlay|pager|pagination|popular|popup"
+    r"|promo|recommend|related|repl[iy]|respon[ds]e?s?\b|search|shar[ei]|sidebar|signup|social|sponsor|subscri|teaser"
     r"|toolbar|topbar|trending|widget)"
 )
 _CONTENT_NAMES = re.compile(r"\b(?:article|body|content|entry|main|post|prose|story|text)\b")
