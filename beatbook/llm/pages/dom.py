@@ -13,7 +13,17 @@ INLINE = frozenset(
     "small source span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-OPAQUE = frozenset("iframe noembed noframes noscript script select style svg template textarea title".split())
+OPAQUE = frozenset(
+    "audio canvas datalist iframe noembed noframes noscript script select style svg template textarea title "
+    "video".split()
+)
+NESTING = frozenset(["svg", "template"])
+# The standard's blocks, line breaks and form controls. An element of any other name may stand within a line.
+BREAKING = HEADINGS | frozenset(
+    "address article aside blockquote br button caption center dd details dialog dir div dl dt fieldset figcaption "
+    "figure footer form head header hgroup hr input label legend li main menu nav ol p pre search section summary "
+    "table tbody td tfoot th thead tr ul".split()
+)
 
 # The open elements that a start tag ends. Any other block element ends a paragraph and the head.
 _ALWAYS_ENDED = frozenset(["p", "head"])
@@ -26,14 +36,16 @@ _ENDED_BY = {
 }
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
+    r"""<!--(?:-?> | .*?(?:--!?>|\Z)) | <[!?][^>]*+>?
       | <(/?)([a-zA-Z][^\s/>]*+) ((?:[^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | =)*+) >?""",
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _TELLING = re.compile("class|hidden|none", re.IGNORECASE)
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_END_TAGS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in OPAQUE}
+_TAGS_NAMED = {tag: re.compile(rf"<(/?){tag}(?![^\s/>])([^>]*+)>?", re.IGNORECASE) for tag in OPAQUE}
+# Eight digits already exceed every code point, and Python refuses to convert thousands.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
 
 @dataclass(slots=True)
@@ -73,16 +85,38 @@ def parse(html: str) -> Page:
             builder.end(tag)
         elif tag not in OPAQUE:
             builder.start(tag, attributes)
-        elif not attributes.endswith("/"):
-            end_tag = _END_TAGS[tag].search(html, place)
+        else:
+            content_end, place = _end_tag(html, place, tag, self_closed=attributes.endswith("/"))
             if tag == "title":
-                builder.page.title = " ".join(unescape(html[place : end_tag.start()]).split())
-            place = end_tag.end()
+                builder.page.title = " ".join(_decoded(html[markup.end() : content_end]).split())
     builder.add_text(html[place:])
     builder.end_block()
     return builder.page
 
 
+def _end_tag(html: str, place: int, tag: str, self_closed: bool) -> tuple[int, int]:
+    """The span of the tag that ends the opaque element whose content begins at ``place``.
+
+    A start tag with a closing slash stands alone, unless the next tag of its name is an end tag.
+    """
+    depth = 1
+    for found in _TAGS_NAMED[tag].finditer(html, place):
+        closing, attributes = found.groups()
+        if closing:
+            depth -= 1
+        elif self_closed:
+            break
+        elif tag in NESTING and not attributes.endswith("/"):
+            depth += 1
+        if not depth:
+            return found.span()
+    return (place, place) if self_closed else (len(html), len(html))
+
+
+def _decoded(raw: str) -> str:
+    return unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
+
+
 @dataclass(slots=True)
 class _Open:
     """An element that has not ended. It gets its ``node`` only when text turns up inside it."""
@@ -91,6 +125,7 @@ class _Open:
     names: str
     hidden: bool
     node: int | None = None
+    inline: bool = False
 
 
 class _Builder:
@@ -103,19 +138,20 @@ class _Builder:
         if not self.stack[-1].hidden and (self.parts or raw.strip()):
             if self.block_names and not self.covering_tag and raw.strip():
                 self.block_names = ""
-            self.parts.append(unescape(raw))
+            self.parts.append(_decoded(raw))
             self.linked += len(self.parts[-1].strip()) if self.link_depth else 0
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in ("html", "body"):
             self.end("head")
             return
-        if tag in INLINE:
+        inline = tag in INLINE or tag not in BREAKING and self._is_within_line()
+        if inline:
             if tag == "a":
                 self.link_depth = len(self.stack) if "href" in attributes.lower() else 0
             if not _TELLING.search(attributes):
                 return
-        elif not self.stack[-1].hidden or self.stack[-1].tag not in INLINE:
+        elif not self.stack[-1].inline:
             self.end_block()
             while tag not in VOID and self.stack[-1].tag in _ENDED_BY.get(tag, _ALWAYS_ENDED):
                 self._pop()
@@ -124,8 +160,8 @@ class _Builder:
         names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
         if tag in VOID:
             return
-        if hidden or tag not in INLINE:
-            self.stack.append(_Open(tag, names, hidden or self.stack[-1].hidden))
+        if hidden or not inline:
+            self.stack.append(_Open(tag, names, hidden or self.stack[-1].hidden, inline=inline))
             self.open_tags[tag] += 1
         elif not self.parts and not self.covering_tag:
             self.covering_tag, self.block_names = tag, names
@@ -136,7 +172,8 @@ class _Builder:
         if tag == self.covering_tag:
             self.covering_tag = ""
         is_open = self.open_tags.get(tag)
-        if tag == "p" or is_open and tag not in INLINE:
+        inline = tag in INLINE or self.stack[-1].tag == tag and self.stack[-1].inline
+        if tag == "p" or is_open and not inline:
             self.end_block()
         while is_open and self._pop() != tag:
             pass
@@ -147,6 +184,9 @@ class _Builder:
             self.page.nodes.append(Node(parent, TEXT, self.block_names, text, min(self.linked, len(text))))
         self.parts, self.linked, self.covering_tag, self.block_names = [], 0, "", ""
 
+    def _is_within_line(self) -> bool:
+        return bool(self.parts) or self.stack[-1].tag == "p" or self.stack[-1].tag in HEADINGS
+
     def _open_node(self) -> int:
         depth = len(self.stack) - 1
         while self.stack[depth].node is None:

@@ -27,6 +27,8 @@ _NOTICE_WORDS = re.compile(r"©|cookie|advertis|sponsored|newsletter|subscribe|r
 NOTICE_CHARS = 300
 _SECTION_TITLES = re.compile(r"\b(?:comments?|repl(?:y|ies)|responses|related|most read|popular|read (?:also|more))\b")
 SECTION_TITLE_CHARS = 30
+# Anything longer is no page title, and too costly to look for every heading in.
+PAGE_TITLE_CHARS = 1000
 
 # In the search for the core, markup for or against an element multiplies or divides its prose by the
 # first factor. The prose right after a headline, or after what may be just the site's name, counts more.
@@ -82,7 +84,7 @@ class _Outline:
         self._find_paragraph_boxes()
         self._find_series()
         self.promise = self._promise()
-        self.headline = self._headline(page.title)
+        self.headline = self._headline(page.title if len(page.title) <= PAGE_TITLE_CHARS else "")
         self.core = self._core()
         self.story = self._story()
         self.story_kind = None if self.story is None else self.kinds[self.story]

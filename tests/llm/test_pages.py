@@ -17,7 +17,7 @@ from tests.llm.corpora import bag, documents, prose
 
 PAGES = "page_id bigint, url string, html string"
 MARKUP = """<p> </p> <div> </div> <h1> <a\thref> </a> <li> <br> <td> <article> <nav> <b\thidden> </b> <script> <title>
-    </title> <!-- --> < > = " ' &amp; &#99999999; text""".split()
+    </title> <!-- --> < > = " ' &amp; &#99999999; text <x-y> <x-y\thidden> </x-y> <svg> <svg/> </svg>""".split()
 
 
 def labelled_page(seed: int) -> tuple[str, str]:
@@ -52,6 +52,12 @@ def model(spark):
         ("<div title='a>b'>1 < 2<br>x<hr>y</span></div>z", ["1 < 2", "x", "y", "z"]),
         ('<p>a<span hidden>b</span>c<p style="display: none">d<p class="hidden-xs">e', ["ac", "e"]),
         ("<UL><LI>a<li>b</ul>c<script>never closed<p>d", ["a", "b", "c"]),
+        ("<p>a<svg><svg/><svg></svg><text>x</text></svg>b<template><template></template>y</template>c", ["abc"]),
+        ("<script src=a/>x</script>a<script/>b<script>'</script-x>'</script >c<video>y</video><svg/>d", ["abcd"]),
+        ("<p>a<!-->b<!--->c<!-- x --!>d", ["abcd"]),
+        ("<p><x-term>a</x-term> <math><mi>x</mi><mo>=</mo></math>1<o:p></o:p><x-y hidden>z</x-y>.", ["a x=1."]),
+        ("<x-menu>a</x-menu><x-story>b</x-story>", ["a", "b"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};&#{'0' * 5000};", ["A\ufffd\ufffd"], id="endless numbers"),
     ],
 )
 def test_text_blocks(html, blocks):
@@ -63,6 +69,11 @@ def test_a_block_that_is_all_one_inline_element_has_its_names():
     assert [(node.text, node.names) for node in nodes if node.text] == [("a b", "ad"), ("c d", "")]
 
 
+def test_an_endless_title_counts_as_none():
+    headings = "<h2>a b</h2><p>c" * 2000
+    assert describe(parse(f"<title>{'a b ' * 100_000}</title>{headings}")) == describe(parse(headings))
+
+
 def test_implied_end_tags_make_siblings():
     nodes = parse("<div><p><b>a<p>b<table><tr><td>c<td>d<tr><td>e</div><p>f").nodes
     pairs = Counter((nodes[node.parent].tag, node.tag) for node in nodes[1:] if not node.text)
