@@ -24,6 +24,7 @@ BLOCK_COMPONENTS = 1 << 21
 OPENING_ROWS = 256
 # Below this squared length, no inner product can overflow 64 bits.
 MAX_SQUARED_LENGTH = 2.0**62
+MAX_SCORE = 2**63 - 1
 
 
 def quantised(vector: str | Column, scale: int) -> Column:
@@ -49,9 +50,9 @@ def top_k(
     the smaller ``vec_id``. Every block of queries meets every shard of rows in one task; the last two
     arguments size them, and neither side is broadcast.
 
-    Rows take no part if their id, vector or a component is null, or if the vector is so long (2³¹)
-    that a score could overflow. Shorter vectors count as padded with zeros. Repeated candidates each
-    take a rank. A repeated query is answered once, and different queries with one id separately.
+    Rows take no part if their id, vector or a component is null. Shorter vectors count as padded with
+    zeros, and a score beyond ±(2⁶³ - 1) counts as that bound. Repeated candidates each take a rank.
+    A repeated query is answered once, and different queries with one id separately.
     """
     rows = stored_with_row_ids(_usable(vectors, "vec_id"))
     asked = stored(_usable(queries, "query_id").distinct().withColumn("query", F.xxhash64("query_id", "vector")))
@@ -80,15 +81,25 @@ def top_k(
 
 
 class Shard:
-    """The postings of some rows. Embeddings are dense, so a term's postings hold a value for every row."""
+    """The postings of some rows. Embeddings are dense, so a term's postings hold a value for every row.
+
+    Vectors that could overflow a score stay out of the bounds, and are scored in unbounded integers.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.postings = ids, np.ascontiguousarray(vectors.T)
-        self.highest, self.lowest = vectors.max(axis=0, initial=0), vectors.min(axis=0, initial=0)
+        self.huge = _is_huge(vectors)
+        ordinary = vectors[~self.huge]
+        self.highest, self.lowest = ordinary.max(axis=0, initial=0), ordinary.min(axis=0, initial=0)
 
     def best(self, weights: np.ndarray, k: int, own_id: int) -> np.ndarray:
         """The ids and scores of the ``k`` best rows but those with ``own_id``, as rows of a matrix."""
-        rows, scores = self.competitive(weights, k, np.flatnonzero(self.ids != own_id))
+        others, huge = self.ids != own_id, self.huge | _is_huge(weights)
+        rows, scores = self.competitive(weights, k, np.flatnonzero(others & ~huge))
+        if len(apart := np.flatnonzero(others & huge)):
+            unbounded = weights.astype(object) @ self.postings[:, apart].astype(object)
+            rows = np.append(rows, apart)
+            scores = np.append(scores, unbounded.clip(-MAX_SCORE, MAX_SCORE).astype(np.int64))
         order = np.lexsort((self.ids[rows], -scores))[:k]
         return np.column_stack([self.ids[rows[order]], scores[order]])
 
@@ -116,11 +127,13 @@ class Shard:
         return int(np.partition(weights @ self.postings[:, rows], -k)[-k])
 
 
+def _is_huge(vectors: np.ndarray) -> np.ndarray:
+    return np.square(vectors, dtype=float).sum(axis=-1) >= MAX_SQUARED_LENGTH
+
+
 def _usable(frame: DataFrame, id_column: str) -> DataFrame:
-    """A null vector or component makes the squared length null, which fails the comparison."""
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     rows = frame.select(F.col(id_column).cast("bigint"), F.col("vector").cast("array<bigint>"))
-    return rows.where(F.col(id_column).isNotNull() & (squared < MAX_SQUARED_LENGTH))
+    return rows.where(F.col(id_column).isNotNull() & F.forall("vector", F.isnotnull))
 
 
 def _parts(rows: DataFrame, components: int) -> int:

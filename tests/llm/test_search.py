@@ -34,8 +34,8 @@ def test_a_shard_finds_the_best_rows(count, terms, value_range, chooser):
 @pytest.mark.parametrize("sizes", [{}, {"shard_components": 500, "block_components": 40}])
 def test_merged_shards_give_the_exact_ranking(spark, sizes):
     rows = list(enumerate(np.random.default_rng(0).integers(-3, 4, (400, 8)).tolist()))
-    rows += [rows[7], (0, [3] * 8), (400, [0] * 8), (425, [9, 9]), (450, [])]
-    unusable = [(475, None), (500, [1, None]), (None, [9] * 8), (525, [2**40] * 8)]
+    rows += [rows[7], (0, [3] * 8), (400, [0] * 8), (425, [9, 9]), (450, []), (525, [2**40] * 8)]
+    unusable = [(475, None), (500, [1, None]), (None, [9] * 8)]
     queries = [row for row in rows if row[0] % 25 == 0]
     expected = Counter(
         (query_id, rank, *hit)
@@ -51,6 +51,17 @@ def test_fewer_rows_than_asked_for(spark):
     assert top_k(spark, rows, [], 5) == top_k(spark, [], rows, 5) == {}
 
 
+def test_huge_vectors_take_part_and_their_scores_do_not_wrap_around(spark):
+    rows = [(0, [2**62, 2**62]), (1, [2**62, 1 - 2**62]), (2, [3, 0]), (3, [-3, 0]), (4, [1, -1]), (5, [9, 0])]
+    ranking = [(2, 2**63 - 1), (5, 2**63 - 1), (1, 2**62), (4, 0), (3, 1 - 2**63)]
+    assert top_k(spark, rows[:1], rows, 5) == {(0, rank, *hit): 1 for rank, hit in enumerate(ranking, 1)}
+
+
+def test_quantising_stops_at_64_bits(spark):
+    values = documents(spark, [([1e30, -1e30],)], "embedding array<float>")
+    assert values.select(search.quantised("embedding", 256)).first()[0] == [2**63 - 1, -(2**63)]
+
+
 def test_quantising_rounds_down_and_voids_what_is_not_finite(spark):
     values = documents(spark, [([0.999, -0.001, float("nan"), float("-inf"), None],)], "embedding array<float>")
     assert values.select(search.quantised("embedding", 256)).first()[0] == [255, -1, None, None, None]
