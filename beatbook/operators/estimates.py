@@ -22,6 +22,7 @@ PERCENTILES = (1, 25, 50, 75, 99)
 
 TASKS_PER_MERGE = 512
 
+HEAVY_SHARE = 0.002
 # With so many counters per address that could be heavy, a summary is off by under half a heavy one's count.
 COUNTERS_PER_HEAVY_ADDRESS = 8
 
@@ -46,20 +47,27 @@ def distinct_addresses(incidents: DataFrame, sketch_bits: int = 14) -> DataFrame
     return parts.agg(*figures).unionByName(sketches.agg(*figures), allowMissingColumns=True)
 
 
-def heavy_addresses(incidents: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """The addresses with at least ``min_share`` of the incidents that have an address.
+def heavy_address_estimates(incidents: DataFrame, min_share: float = HEAVY_SHARE) -> DataFrame:
+    """In one scan, the addresses whose ``estimate`` is at least ``min_share`` of the ``total`` with an address.
 
-    A Misra-Gries summary of fixed size names candidates and never misses a heavy address. A second
-    scan counts just those, so the answer is the same in any row order and no address is shuffled.
+    A Misra-Gries summary of fixed size never misses a heavy address, and no address is shuffled. Its
+    estimates depend on row order, but are never too low, and too high by under half of that share.
     """
-    addresses = _to_sketch(incidents.select("address"))
     tracked = math.ceil(COUNTERS_PER_HEAVY_ADDRESS / min_share)
-    sketches = addresses.groupBy("batch").agg(F.expr(f"approx_top_k_accumulate(address, {tracked})").alias("sketch"))
+    sketch = F.expr(f"approx_top_k_accumulate(address, {tracked})").alias("sketch")
+    sketches = _to_sketch(incidents.select("address")).groupBy("batch").agg(sketch, F.count("*").alias("incidents"))
     # Spark cannot combine no sketches, which an aggregation without a group would ask of every empty partition.
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked})")
-    summary = sketches.groupBy(F.lit("all")).agg(top.alias("top"))
-    candidates = checkpointed(summary.select(F.explode("top.item").alias("address")))
-    marked = lookup(addresses.drop("batch"), candidates.withColumn("candidate", F.col("address")), ["address"])
+    summary = sketches.groupBy(F.lit("all")).agg(top.alias("top"), F.sum("incidents").alias("total"))
+    counts = summary.select(F.inline("top").alias("address", "estimate"), "total")
+    return counts.where(is_frequent(F.col("estimate"), F.col("total"), min_share))
+
+
+def heavy_addresses(incidents: DataFrame, min_share: float = HEAVY_SHARE) -> DataFrame:
+    """Like :func:`heavy_address_estimates`, but exact in any row order: a second scan counts just those addresses."""
+    candidates = checkpointed(heavy_address_estimates(incidents, min_share).select("address"))
+    addresses = tidied(incidents.select("address")).dropna()
+    marked = lookup(addresses, candidates.withColumn("candidate", F.col("address")), ["address"])
     counts = with_total(checkpointed(counted(marked, "candidate"))).dropna()
     return counts.where(is_frequent(F.col("incidents"), F.col("total"), min_share)).toDF("address", "estimate", "total")
 

@@ -70,7 +70,7 @@ def approx_distinct_addresses(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def approx_heavy_addresses(spark: SparkSession, warehouse: str) -> DataFrame:
     """The addresses with at least 0.2% of all incidents, found without counting every address."""
-    return estimates.heavy_addresses(across_cores(load(spark, warehouse, "incidents")))
+    return estimates.heavy_address_estimates(across_cores(load(spark, warehouse, "incidents")))
 
 
 def approx_coordinate_quantiles(spark: SparkSession, warehouse: str) -> DataFrame:

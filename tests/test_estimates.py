@@ -63,6 +63,19 @@ def test_heavy_addresses_that_come_early_survive_a_long_tail(spark):
     assert heavy == [("Hot", 49_800, 150_000), ("Just", 300, 150_000)]
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_one_scan_estimates_heavy_addresses_within_its_bounds(spark, partitions):
+    found = rows_of(estimates.heavy_address_estimates(many_incidents(spark).repartition(partitions)))
+    assert [(address, total) for address, _, total in found] == [("Hot", 150_000), ("Just", 150_000)]
+    assert all(0 <= estimate - count < 150 for (_, estimate, _), count in zip(found, (49_800, 300)))
+
+
+def test_heavy_addresses_are_estimated_from_one_scan(spark, small_warehouse, capsys):
+    places.approx_heavy_addresses(spark, small_warehouse).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Scan ") == plan.count("FileScan parquet") == 1
+
+
 def test_itemset_preview_of_a_small_table_is_exact(spark, any_warehouse):
     exact = "SELECT items, freq / (SELECT count(*) FROM incidents) AS support FROM incident_itemsets"
     assert_same(patterns.approx_frequent_itemsets(spark, any_warehouse), ask(any_warehouse, exact))
