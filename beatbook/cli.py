@@ -1,16 +1,14 @@
-"""The command line. A job's parameters are its options, and its docstring is its help."""
+"""The command line of the incident jobs, streams and named queries."""
 
 import argparse
 import inspect
-import logging
-import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
-from beatbook.core.folders import child, scratch_folder
+from beatbook.core.commands import CommandLine, run_command
+from beatbook.core.folders import child
 from beatbook.core.frames import saved
-from beatbook.core.session import build_session
 from beatbook.jobs import (
     classifiers,
     comparison,
@@ -79,62 +77,33 @@ STREAMS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, stream or named query."""
-    options = vars(build_parser().parse_args(argv))
-    command, rows_to_show = options.pop("command"), options.pop("show")
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("beatbook").setLevel(logging.INFO)
-    spark = build_session(f"beatbook {command}")
-    # In a scratch folder, the run's checkpoints go when it ends.
-    spark.sparkContext.setCheckpointDir(scratch_folder(spark))
-
-    if command in JOBS:
-        result = JOBS[command](spark, **options)
-    elif command in STREAMS:
-        every, state_partitions = options.pop("every"), options.pop("state_partitions")
-        stream = STREAMS[command](spark, **options)
-        stream.start(every, state_partitions).awaitTermination()
-        result = stream.read()
-    else:
-        result = queries()[options["name"]](spark, options["warehouse"])
-        if options["output"]:
-            result = saved(result, child(options["output"], options["name"]))
-
-    if rows_to_show and isinstance(result, DataFrame):
-        result.show(rows_to_show, truncate=False)
+    run_command(build_parser(), argv, _execute)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One command per job and stream, and ``query`` for the named queries."""
-    parser = argparse.ArgumentParser(prog="beatbook", description="Incident analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    def add_command(name: str, text: str, rows_to_show: int = 0) -> argparse.ArgumentParser:
-        summary = text.partition("\n")[0].replace("%", "%%")
-        command = commands.add_parser(
-            name, help=summary, description=text, formatter_class=argparse.RawDescriptionHelpFormatter
-        )
-        command.add_argument("--show", type=int, default=rows_to_show, metavar="ROWS", help="print rows of the result")
-        return command
-
+    line = CommandLine("beatbook", "Incident analytics on Spark.")
     for name, job in (JOBS | STREAMS).items():
-        command = add_command(name, inspect.getdoc(job))
-        _add_parameters(command, job)
+        command = line.add_job(name, job)
         if name in STREAMS:
             command.add_argument("--every", help='keep running, looking for input at an interval such as "1 minute"')
             command.add_argument("--state-partitions", type=int, default=STATE_PARTITIONS, help="fixed at first start")
 
     listing = "\n".join(f"  {name}: {inspect.getdoc(query)}" for name, query in queries().items())
-    command = add_command("query", f"Run a named query on a warehouse folder.\n\n{listing}", rows_to_show=20)
+    command = line.add_command("query", f"Run a named query on a warehouse folder.\n\n{listing}", rows_to_show=20)
     command.add_argument("name", choices=queries(), metavar="NAME")
     command.add_argument("--warehouse", required=True)
     command.add_argument("--output", help="save the result in this folder, under the query's name")
-    return parser
+    return line.parser
 
 
-def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
-    for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        flag = "--" + parameter.name.replace("_", "-")
-        default = parameter.default
-        need = {"required": True} if default is parameter.empty else {"default": default, "help": f"default: {default}"}
-        value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-        command.add_argument(flag, type=value_type, **need)
+def _execute(spark: SparkSession, command: str, options: dict) -> object:
+    if command in JOBS:
+        return JOBS[command](spark, **options)
+    if command in STREAMS:
+        every, state_partitions = options.pop("every"), options.pop("state_partitions")
+        stream = STREAMS[command](spark, **options)
+        stream.start(every, state_partitions).awaitTermination()
+        return stream.read()
+    result = queries()[options["name"]](spark, options["warehouse"])
+    return saved(result, child(options["output"], options["name"])) if options["output"] else result
