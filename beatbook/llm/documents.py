@@ -15,8 +15,13 @@ WHILE_STORING = {BATCH_SETTING: "4m", "spark.sql.classic.shuffleDependency.fileC
 
 def load(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     """Read ``documents``, ``embeddings``, ``pages`` or ``conversations`` from a warehouse folder."""
+    return read(spark, child(warehouse, f"{table}.parquet"))
+
+
+def read(spark: SparkSession, location: str) -> DataFrame:
+    """A Parquet table, ready for costly work on every row."""
     prefer_small_batches(spark)
-    return across_cores(spark.read.parquet(child(warehouse, f"{table}.parquet")))
+    return across_cores(spark.read.parquet(location))
 
 
 def prefer_small_batches(spark: SparkSession) -> None:

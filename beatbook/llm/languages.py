@@ -5,6 +5,7 @@ machine within a family sees only its two languages, so it spends its weights on
 close relatives. Each machine is trained by its own task.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.core.folders import child, read_file, write_file
 from beatbook.core.frames import local_table
 from beatbook.core.ranking import first_of_each
 from beatbook.llm.arrays import list_array
@@ -38,6 +40,7 @@ FAMILIES = {
 FEATURE_BITS = 16
 LONGEST_GRAM = 4
 MAX_MACHINES = 1000
+MACHINE_SCHEMA = "machine int, weights binary"
 EXCERPT_WORDS = (2, 4, 12)
 COST = 1.0
 MAX_EPOCHS = 50
@@ -99,20 +102,29 @@ def fit(
     last_draws = drawn.groupBy("lang").agg(last_draw).limit(MAX_MACHINES + 2).collect()
 
     grouped = _by_family([lang for lang, _ in last_draws], families)
-    levels = [grouped, *([[lang] for lang in family] for family in grouped)]
-    contests = [pair for sides in levels for pair in combinations(sides, 2)]
+    contests = [pair for level in _contests(grouped) for pair in level]
     if len(contests) > MAX_MACHINES:
         raise ValueError(f"these labels need over {MAX_MACHINES} machines; group them into more even families")
 
-    weights = np.zeros((1 << FEATURE_BITS, len(contests)), np.float32)
-    if contests:
-        bounds = F.broadcast(local_table(spark, last_draws, "lang string, last_draw double"))
-        sample = drawn.join(bounds, "lang").where(F.col("draw") <= F.col("last_draw")).dropDuplicates(["lang", "draw"])
-        sample = first_of_each(sample, ["lang"], ["draw"], texts_per_language, "place")
-        for machine, trained in _train_machines(sample, contests, texts_per_language).collect():
-            weights[:, machine] = np.frombuffer(trained, np.float32)
-    ends = np.cumsum([len(sides) * (len(sides) - 1) // 2 for sides in levels])
-    return LanguageModel(grouped, [np.ascontiguousarray(part) for part in np.split(weights, ends[:-1], axis=1)])
+    if not contests:
+        return _assembled(grouped, [])
+    bounds = F.broadcast(local_table(spark, last_draws, "lang string, last_draw double"))
+    sample = drawn.join(bounds, "lang").where(F.col("draw") <= F.col("last_draw")).dropDuplicates(["lang", "draw"])
+    sample = first_of_each(sample, ["lang"], ["draw"], texts_per_language, "place")
+    return _assembled(grouped, _train_machines(sample, contests, texts_per_language).collect())
+
+
+def save_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Keep ``model`` in ``folder``, which must not hold one yet."""
+    machines = enumerate(column.tobytes() for level in model.weights for column in level.T)
+    local_table(spark, machines, MACHINE_SCHEMA).write.parquet(child(folder, "machines"))
+    write_file(spark, child(folder, "families.json"), json.dumps(model.families))
+
+
+def load_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The inverse of :func:`save_model`."""
+    machines = spark.read.schema(MACHINE_SCHEMA).parquet(child(folder, "machines"))
+    return _assembled(json.loads(read_file(spark, child(folder, "families.json"))), machines.collect())
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -166,6 +178,20 @@ def _by_family(langs: Sequence[str], families: Mapping[str, Sequence[str]]) -> l
     return list(grouped.values())
 
 
+def _contests(families: list[list[str]]) -> list[list[tuple[list[str], list[str]]]]:
+    """The two sides of every machine: first those between families, then those within each."""
+    levels = [families, *([[lang] for lang in family] for family in families)]
+    return [list(combinations(sides, 2)) for sides in levels]
+
+
+def _assembled(families: list[list[str]], machines: Sequence[tuple[int, bytes]]) -> LanguageModel:
+    ends = np.cumsum([len(level) for level in _contests(families)])
+    weights = np.zeros((1 << FEATURE_BITS, ends[-1]), np.float32)
+    for machine, trained in machines:
+        weights[:, machine] = np.frombuffer(trained, np.float32)
+    return LanguageModel(families, [np.ascontiguousarray(part) for part in np.split(weights, ends[:-1], axis=1)])
+
+
 def _train_machines(sample: DataFrame, contests: Sequence[tuple[list[str], list[str]]], per_side: int) -> DataFrame:
     """The weights of each contest's machine. The languages of a side share its ``per_side`` texts."""
     roles = [
@@ -187,7 +213,7 @@ def _train_machines(sample: DataFrame, contests: Sequence[tuple[list[str], list[
         return pa.table({"machine": group["machine"][:1], "weights": [weights.tobytes()]})
 
     dealt = examples.join(F.broadcast(cast), "lang").where(F.col("place") <= F.col("last_place"))
-    return dealt.groupBy("machine").applyInArrow(train, "machine int, weights binary")
+    return dealt.groupBy("machine").applyInArrow(train, MACHINE_SCHEMA)
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

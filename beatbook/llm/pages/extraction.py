@@ -4,17 +4,19 @@ Extraction is a single pass without a shuffle: a task parses a batch of pages, p
 their trees, and keeps the text blocks that are more likely content than not.
 """
 
+import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from difflib import SequenceMatcher
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.core.folders import child, read_file, write_file
 from beatbook.llm.arrays import slices_by_bytes
 from beatbook.llm.documents import utf8
 from beatbook.llm.pages.dom import Page, parse
@@ -81,6 +83,16 @@ def fit(labelled: DataFrame, max_pages: int = 1000) -> ContentModel:
     return ContentModel(dict(zip(names.dictionary.to_pylist(), weights.tolist(), strict=True)), potential.tolist())
 
 
+def save_model(spark: SparkSession, model: ContentModel, folder: str) -> None:
+    """Keep ``model`` in ``folder``, as readable text."""
+    write_file(spark, child(folder, "content_model.json"), json.dumps(asdict(model), indent=1, sort_keys=True))
+
+
+def load_model(spark: SparkSession, folder: str) -> ContentModel:
+    """The inverse of :func:`save_model`."""
+    return ContentModel(**json.loads(read_file(spark, child(folder, "content_model.json"))))
+
+
 def extract(pages: DataFrame, model: ContentModel) -> DataFrame:
     """For each row, repeated or not: ``page_id``, ``url``, the main ``text`` and its code points, ``n_chars``.
 

@@ -62,6 +62,14 @@ def test_the_model_does_not_depend_on_order_or_ids(spark, model, training):
     assert all(np.array_equal(*pair) for pair in zip(model.weights, again.weights, strict=True))
 
 
+def test_a_saved_model_is_loaded_unchanged(spark, model, tmp_path):
+    for name, given in {"trained": model, "untrained": languages.fit(documents(spark, [], SCHEMA))}.items():
+        languages.save_model(spark, given, str(tmp_path / name))
+        loaded = languages.load_model(spark, str(tmp_path / name))
+        assert loaded.families == given.families
+        assert all(np.array_equal(*pair) for pair in zip(given.weights, loaded.weights, strict=True))
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     rows = [(1, text, "da") for text in (None, "", " 12 ?! \U0001f600")]
     assert {tuple(row.found) for row in answers(spark, model, rows)} == {("und", 0.0)}
