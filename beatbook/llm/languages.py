@@ -9,6 +9,7 @@ import json
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -39,6 +40,7 @@ FAMILIES = {
 
 FEATURE_BITS = 16
 LONGEST_GRAM = 4
+BYTES_PER_STEP = 1 << 18
 MAX_MACHINES = 1000
 MACHINE_SCHEMA = "machine int, weights binary"
 EXCERPT_WORDS = (2, 4, 12)
@@ -135,13 +137,9 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 def features(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A sparse vector of length 1, as slots and values: the roots of the shares of the hashed n-grams."""
-    data = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8).astype(np.uint32)
-    grams = [data]
-    for length in range(1, LONGEST_GRAM):
-        grams.append(grams[-1][:-1] << 8 | data[length:])
-    hashed = np.concatenate(grams) * np.uint32(0x9E3779B1) >> (32 - FEATURE_BITS)
-    slots, counts = np.unique(hashed, return_counts=True)
-    return slots.astype(np.intp), np.sqrt(counts / len(hashed), dtype=np.float32)
+    data = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8)
+    slots, counts = reduce(_added, (_gram_counts(data[first:]) for first in range(0, len(data), BYTES_PER_STEP)))
+    return slots.astype(np.intp), np.sqrt(counts / counts.sum(), dtype=np.float32)
 
 
 def train_machine(vectors: Sequence[tuple[np.ndarray, np.ndarray]], signs: Sequence[int]) -> np.ndarray:
@@ -170,6 +168,20 @@ def _words(text: str) -> list[bytes]:
     return text.lower().encode().translate(_LETTERS_ONLY).split()
 
 
+def _gram_counts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slots and counts of the n-grams that begin within the first step of ``data``."""
+    grams = [data[: BYTES_PER_STEP + LONGEST_GRAM - 1].astype(np.uint32)]
+    for length in range(1, LONGEST_GRAM):
+        grams.append(grams[-1][:-1] << 8 | grams[0][length:])
+    hashed = np.concatenate([some[:BYTES_PER_STEP] for some in grams]) * np.uint32(0x9E3779B1) >> (32 - FEATURE_BITS)
+    return np.unique(hashed, return_counts=True)
+
+
+def _added(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    totals = sum(np.bincount(slots, counts, 1 << FEATURE_BITS) for slots, counts in parts)
+    return np.flatnonzero(totals), totals[totals > 0]
+
+
 def _by_family(langs: Sequence[str], families: Mapping[str, Sequence[str]]) -> list[list[str]]:
     relatives = {lang: tuple(members) for members in families.values() for lang in members}
     grouped = defaultdict(list)

@@ -70,6 +70,14 @@ def test_a_saved_model_is_loaded_unchanged(spark, model, tmp_path):
         assert all(np.array_equal(*pair) for pair in zip(given.weights, loaded.weights, strict=True))
 
 
+@pytest.mark.parametrize("step", [1, 3, 50])
+def test_a_long_text_loses_no_gram_between_its_steps(monkeypatch, step):
+    words = samples(1, 20, seed=3)[0][1].encode().split()
+    at_once = languages.features(words)
+    monkeypatch.setattr(languages, "BYTES_PER_STEP", step)
+    assert all(np.array_equal(*pair) for pair in zip(languages.features(words), at_once, strict=True))
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     rows = [(1, text, "da") for text in (None, "", " 12 ?! \U0001f600")]
     assert {tuple(row.found) for row in answers(spark, model, rows)} == {("und", 0.0)}
