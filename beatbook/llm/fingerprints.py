@@ -7,9 +7,15 @@ they meet again, and then agree for good. Few edits thus leave most of the writt
 
 A fingerprint samples what several such walks write, over the whole text. As in Zhang and Zhang's
 EmbedJoin (2017), bands of these samples propose candidates, and the true edit distance verifies them.
+
+Walks over a whole text bear only a few edits: after k of them they are out of step for some k² steps.
+So short walks also set out from anchors, places that the text's own content chooses. Whether two of
+those agree depends on the share of edited characters, and not on the length of the text.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +32,17 @@ SAMPLES_PER_WALK = 32
 SAMPLES = WALKS * SAMPLES_PER_WALK
 SAMPLES_PER_BAND = 8
 
+MAX_SHARE = 0.05
+# Sized for MAX_SHARE. An anchor is as many symbols as make one 64-bit number.
+ANCHORS = 96
+ANCHOR_LENGTH = 8
+SHORT_WALK = 64
+STEPS_PER_SAMPLE = 4
+LENGTH_CLASS = 1.3
+
+PAIR_BINS = 1021
+PIECE = 12
+
 # The coins repeat after this many steps, far more than similar texts drift apart.
 PERIOD = 2048
 SYMBOLS = 256
@@ -62,35 +79,49 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def edit_groups(
-    docs: DataFrame, max_edits: int = 8, max_share: float = 0.01, seed: int = 0, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, max_share: float = MAX_SHARE, seed: int = 0, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_chars`` and ``group_id``, the smallest id that links lead to.
 
-    Two texts are linked if their fingerprints share a band and at most ``max_edits`` edits of code
-    points, and at most ``max_share`` of the longer text, turn one into the other. No link is false;
-    a true one is missed if every walk fails to get back in step. Null and empty texts are linked with
-    nothing. Repeated rows each get their answer, a null id is never the smallest, and other columns
-    are ignored.
+    Two texts are linked if they share a band and edits of code points, at most ``max_share`` of the
+    longer text, turn one into the other. No link is false; a true one is missed if no band agrees,
+    which is rare up to the default share and ever likelier beyond it. Null and empty texts are linked
+    with nothing. Repeated rows each get their answer, a null id is never the smallest, and other
+    columns are ignored.
     """
+    if not 0 <= max_share < 1:
+        raise ValueError(f"max_share must be at least 0 and below 1, not {max_share}")
 
     def profiles(texts: Sequence[bytes]) -> Iterator[Profile]:
-        weighted = Walks(seed).fingerprints(texts) * odd_numbers(SAMPLES, seed=6)
-        bands = weighted.reshape(len(texts), -1, SAMPLES_PER_BAND).sum(axis=2)
-        for text, buckets in zip(texts, bands, strict=True):
+        for text, buckets in zip(texts, Walks(seed).bands(texts), strict=True):
             yield Profile(len(text.decode(errors="replace")), xxhash.xxh3_128_digest(text) if text else None, buckets)
 
     def verifier(texts: Sequence[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
         decoded = [text.decode(errors="replace") for text in texts]
         lengths = np.array([len(text) for text in decoded])
-        letters = np.array([np.bincount(symbols_of(text), minlength=SYMBOLS) for text in texts], np.int32)
-        letters = letters[:, letters.any(axis=0)]
+        pairs = np.array([_letter_pairs(text) for text in texts], np.int32)
+
+        @cache
+        def pieces(number: int) -> tuple[np.ndarray, np.ndarray]:
+            """The sorted hashes of a text's pieces: of those that lie end to end, and of those at every place."""
+            words = np.ndarray(lengths[number] - 7, "<u8", symbols_of(texts[number]), strides=1)
+            hashes = (_mixed(_mixed(words[: 8 - PIECE]) + words[PIECE - 8 :]) >> 32).astype(np.uint32)
+            return np.sort(hashes[::PIECE]), np.sort(hashes)
+
+        def is_near(one: int, other: int, limit: int) -> bool:
+            if min(lengths[one], lengths[other]) >= PIECE:
+                # Each piece that the other text lacks takes an edit of its own.
+                wanted, present = pieces(one)[0], pieces(other)[1]
+                if np.count_nonzero(present.take(present.searchsorted(wanted), mode="clip") != wanted) > limit:
+                    return False
+            return within_edits(decoded[one], decoded[other], limit)
 
         def linked(one: int, others: np.ndarray) -> np.ndarray:
-            limits = np.minimum(max_share * np.maximum(lengths, lengths[one]), max_edits).astype(int)
-            # An edit takes away at most one letter and brings at most one, which rules out most pairs cheaply.
-            differences = abs(letters[others] - letters[one]).sum(axis=1) + abs(lengths[others] - lengths[one])
-            others = others[differences <= 2 * limits[others]]
-            return others[[within_edits(decoded[one], decoded[other], limits[other]) for other in others]]
+            limits = (max_share * np.maximum(lengths, lengths[one])).astype(int)
+            others = others[abs(lengths[others] - lengths[one]) <= limits[others]]
+            # An edit takes away at most two letter pairs and brings at most two, which rules out most texts cheaply.
+            others = others[abs(pairs[others] - pairs[one]).sum(axis=1) <= 4 * limits[others]]
+            return others[[is_near(one, other, int(limits[other])) for other in others]]
 
         return linked
 
@@ -131,6 +162,42 @@ class Walks:
             prints[list(rows)] = self._sampled(symbols)
         return prints
 
+    def bands(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
+        """The buckets of each UTF-8 text: the bands of its fingerprint, and one for each short walk."""
+        weighted = self.fingerprints(texts) * odd_numbers(SAMPLES, seed=6)
+        whole = weighted.reshape(len(texts), -1, SAMPLES_PER_BAND).sum(axis=2)
+        together = CHARACTERS_PER_PASS // (ANCHORS * SHORT_WALK)
+        for first in range(0, len(texts), together):
+            short = self._short_bands([symbols_of(text) for text in texts[first : first + together]])
+            yield from map(np.union1d, whole[first : first + together], short)
+
+    def _short_bands(self, texts: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """For each anchor of each text, a hash of it, of the text's rough length and of the walk that follows it."""
+        # A text is read as a ring, so that a walk from its end tells as much as any other.
+        rings = [np.resize(text, len(text) + ANCHOR_LENGTH + SHORT_WALK) for text in texts]
+        anchors, places = zip(*map(_anchors, rings, map(len, texts)), strict=True)
+        counts = [len(found) for found in places]
+        starts = offsets_of([len(ring) for ring in rings])[:-1] + ANCHOR_LENGTH
+        symbols, anchors = np.concatenate(rings), np.concatenate(anchors)
+        places = np.concatenate(places) + np.repeat(starts, counts)
+
+        # Each anchor has its own coins and its own borders between lengths, so that bands fail independently.
+        draws = _mixed(anchors)
+        origins = (draws % (WALKS * PERIOD - SHORT_WALK)).astype(np.int64)
+        shifts = draws / 2.0**64
+        classes = np.floor(np.log(np.repeat([len(text) for text in texts], counts)) / np.log(LENGTH_CLASS) + shifts)
+        # A walk reads at most about a quarter of a text, or else one edit would be in the way of all.
+        durations = LENGTH_CLASS ** (classes - shifts) / 2
+
+        weights = odd_numbers(SHORT_WALK + 1, seed=7)
+        bands = anchors + classes.astype(np.uint64) * weights[-1]
+        for step in range(SHORT_WALK):
+            written = symbols[places]
+            if step % STEPS_PER_SAMPLE == 0:
+                bands += written * (step < durations) * weights[step]
+            places += self.coins.reshape(SYMBOLS, -1)[written, origins + step]
+        return np.split(bands, offsets_of(counts)[1:-1])
+
     def _sampled(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The samples of non-empty texts, which come longest first."""
         lengths = np.array([len(text) for text in texts])
@@ -173,17 +240,59 @@ def symbols_of(text: bytes) -> np.ndarray:
 def within_edits(one: str, other: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn ``one`` into ``other``.
 
-    Ukkonen's method: for each number of edits, find how far they reach along each diagonal from which
-    the remaining edits still lead to the last cell.
+    Myers's method (1999): a column of the distance table is two integers, whose bits tell where it rises
+    and falls. Each stretch of columns keeps only the rows that ``limit`` edits can pass through. Distances
+    never fall along a diagonal, so the one that ends in the last cell tells early when to give up.
     """
-    goal, reach = len(other) - len(one), {0: _match(one, other, 0, 0)}
-    for edits in range(1, limit + 1):
-        before, reach = reach, {}
-        spare = limit - edits
-        for shift in range(max(-edits, -len(one), goal - spare), min(edits, len(other), goal + spare) + 1):
-            furthest = max(before.get(shift, -1) + 1, before.get(shift + 1, -1) + 1, before.get(shift - 1, -1))
-            reach[shift] = _match(one, other, min(furthest, len(one), len(other) - shift), shift)
-    return reach.get(goal) == len(one)
+    goal = len(one) - len(other)
+    if abs(goal) > limit:
+        return False
+    if _greedy_edits(one, other, limit) <= limit:
+        return True
+    spare, stretch = (limit - abs(goal)) // 2, max(limit, STRIDE)
+    top = bottom = at_top = rises = falls = 0
+
+    def distance_at(row: int) -> int:
+        above = (1 << (row - top)) - 1
+        return at_top + (rises & above).bit_count() - (falls & above).bit_count()
+
+    for start in range(0, len(other), stretch):
+        end = min(start + stretch, len(other))
+        first, last = max(start + min(goal, 0) - spare, 0), min(end + max(goal, 0) + spare, len(one))
+        at_top, rows = distance_at(first), (1 << (last - first)) - 1
+        rises, falls = (rises | (-1 << (bottom - top))) >> (first - top) & rows, falls >> (first - top)
+        top, bottom = first, last
+
+        matches = defaultdict(int)
+        for row, letter in enumerate(one[top:bottom]):
+            matches[letter] |= 1 << row
+        for letter in other[start:end]:
+            match = matches[letter]
+            level = ((((match & rises) + rises) ^ rises) | match | falls) & rows
+            gains, losses = (falls | (rows ^ (level | rises))) << 1 | 1, (rises & level) << 1
+            rises, falls = (losses | (rows ^ (level | gains))) & rows, gains & level
+        at_top += end - start
+        if distance_at(end + goal) > limit:
+            return False
+    return True
+
+
+def _greedy_edits(one: str, other: str, limit: int) -> int:
+    """Edits that suffice, counted until they pass ``limit``: after each difference, skip to a common piece."""
+    edits = place = shift = 0
+    while edits <= limit:
+        place = _match(one, other, place, shift)
+        for onward in range(place, min(place + limit + PIECE, len(one) - PIECE + 1), 4):
+            found = other.find(one[onward : onward + PIECE], place + shift, 2 * onward - place + shift + 3 * PIECE)
+            if found >= 0:
+                break
+        else:
+            return edits + max(len(one), len(other) - shift) - place
+        while onward > place and found > place + shift and one[onward - 1] == other[found - 1]:
+            onward, found = onward - 1, found - 1
+        edits += max(onward, found - shift) - place
+        place, shift = onward, found - onward
+    return edits
 
 
 def _match(one: str, other: str, place: int, shift: int) -> int:
@@ -196,3 +305,25 @@ def _match(one: str, other: str, place: int, shift: int) -> int:
         else:
             step //= 2
     return place
+
+
+def _anchors(ring: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of the strings that begin at a ring's first ``length`` places, those of least hash: hash and first place."""
+    hashes = _mixed(np.ndarray(length, "<u8", ring, strides=1))
+    ranked = np.sort(hashes >> 32 << 32 | np.arange(length, dtype=np.uint64))
+    is_first = np.ones(length, bool)
+    is_first[1:] = (ranked[1:] ^ ranked[:-1]) >= 2**32
+    places = (ranked[is_first][:ANCHORS] % 2**32).astype(np.int64)
+    return hashes[places], places
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each number, with the multipliers of SplitMix64."""
+    numbers = numbers * np.uint64(0xBF58476D1CE4E5B9)
+    return (numbers ^ numbers >> 32) * np.uint64(0x94D049BB133111EB)
+
+
+def _letter_pairs(text: bytes) -> np.ndarray:
+    """How many pairs of neighbouring characters fall into each bin."""
+    symbols = symbols_of(text).astype(np.uint16)
+    return np.bincount((symbols[:-1] * 37 + symbols[1:]) % PAIR_BINS, minlength=PAIR_BINS)

@@ -37,9 +37,11 @@ def drop_near_duplicates(spark: SparkSession, documents: str, output: str, thres
     return _written(minhash.drop_near_duplicates(read(spark, documents), minhash.Settings(threshold=threshold)), output)
 
 
-def group_by_edits(spark: SparkSession, documents: str, output: str, max_edits: int = 8) -> DataFrame:
-    """Give each document the ``group_id`` of the texts that a few character edits lead to."""
-    return _written(fingerprints.edit_groups(read(spark, documents), max_edits), output)
+def group_by_edits(
+    spark: SparkSession, documents: str, output: str, max_share: float = fingerprints.MAX_SHARE
+) -> DataFrame:
+    """Give each document the ``group_id`` of the texts that editing up to ``max_share`` of the characters leads to."""
+    return _written(fingerprints.edit_groups(read(spark, documents), max_share), output)
 
 
 def remove_repeats(spark: SparkSession, documents: str, output: str, min_length: int = repeats.MIN_LENGTH) -> DataFrame:

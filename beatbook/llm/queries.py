@@ -18,7 +18,7 @@ def near_duplicates(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def edit_distance_groups(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Each document's group of texts that a few character edits lead to, found by banded edit fingerprints."""
+    """Each document's group of texts that editing up to 5% of the characters leads to, found by banded walks."""
     return fingerprints.edit_groups(load(spark, warehouse, "documents"))
 
 

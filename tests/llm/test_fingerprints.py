@@ -4,13 +4,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from beatbook.llm import fingerprints
 from beatbook.llm.fingerprints import PERIOD, SAMPLES, Walks, likeness, symbols_of, within_edits
-from tests.llm.corpora import bag, documents, prose, smallest_ids, with_odd_rows
+from tests.llm.corpora import bag, documents, prose, smallest_ids, with_odd_rows, with_other_words
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -23,6 +24,7 @@ def edit_distance(one: str, other: str) -> int:
 
 
 def mistyped(text: str, edits: int, seed: int) -> str:
+    # The typing errors are made up for the tests.
     chooser = random.Random(seed)
     for _ in range(edits):
         place = chooser.randrange(len(text))
@@ -75,12 +77,36 @@ def test_bounded_edit_distance(one, other, limit):
     assert within_edits(one, other, limit) == (edit_distance(one, other) <= limit)
 
 
+@pytest.mark.parametrize("edits, cut", [(1, 0), (25, 0), (25, 40), (200, 0), (10, 150)])
+def test_bounded_edit_distance_over_several_stretches(edits, cut):
+    one = prose(90, edits)
+    other = mistyped(one, edits, cut)[cut:] + prose(cut // 10, "end")
+    distance = edit_distance(one, other)
+    for pair in ((one, other), (other, one)):
+        assert within_edits(*pair, distance) and not within_edits(*pair, distance - 1)
+
+
+def test_texts_of_any_length_are_linked_up_to_a_twentieth_of_it(spark):
+    originals = [prose(length, length)[:length] for length in (20, 60, 200, 1400, 5000, 20_000, 100_000)]
+    pairs = [(text, mistyped(text, len(text) // 20, 0)) for text in originals]
+    pairs.append((prose(300, "words"), with_other_words(prose(300, "words"), 8, 0)))
+    groups = fingerprints.edit_groups(documents(spark, list(enumerate(text for pair in pairs for text in pair))))
+    assert {row.doc_id: row.group_id for row in groups.collect()} == {n: n - n % 2 for n in range(2 * len(pairs))}
+
+
+def test_one_edit_beyond_the_share_is_no_link(spark):
+    # Made up for the test: copies whose start or end is overwritten.
+    text = prose(400, 0)[:2000]
+    rows = [(0, text), (1, "#" * 100 + text[100:]), (2, text[:-101] + "#" * 101)]
+    assert bag(fingerprints.edit_groups(documents(spark, rows))) == Counter([(0, 2000, 0), (1, 2000, 0), (2, 2000, 2)])
+
+
 def test_groups_equal_those_of_all_pairs(spark):
     originals = [prose(200, seed) for seed in range(8)]
-    rows = with_odd_rows([mistyped(text, edits, edits) for text in originals for edits in (0, 1, 3, 6, 30)])
+    rows = with_odd_rows([mistyped(text, edits, edits) for text in originals for edits in (0, 1, 3, 6, 30, 55, 90)])
 
     def linked(one: str, other: str) -> bool:
-        return bool(one and other) and within_edits(one, other, min(8, max(len(one), len(other)) // 100))
+        return bool(one and other) and within_edits(one, other, max(len(one), len(other)) // 20)
 
     ids, texts = [doc_id for doc_id, _ in rows], [text or "" for _, text in rows]
     expected = zip(ids, map(len, texts), smallest_ids(ids, texts, linked), strict=True)
