@@ -39,7 +39,7 @@ def source_mix(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, warehouse: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    return packing_plan(load(spark, warehouse, "documents"))
+    return packing.pack(checksummed_pieces(load(spark, warehouse, "documents")).drop("ids"), SEQUENCE_LENGTH)
 
 
 def token_counts(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -83,7 +83,7 @@ def cyclic_targets(measured: DataFrame) -> DataFrame:
     return mixing.with_targets(ranked.withColumn("weight", F.col("place") % 3 + 1))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The packed pieces of ``docs``, with a checksum in place of their token ids."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs``, with their token ``ids`` and the checksum of those, ``ids_crc32``."""
     pieces = tokens.token_pieces(docs, tokens.tokenizer_path("byte_bpe_50k.json"), SEQUENCE_LENGTH, END_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

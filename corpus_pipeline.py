@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.core.folders import scratch_folder, scratch_scope
-from beatbook.llm import languages, minhash, mixing, queries, repeats
+from beatbook.llm import languages, minhash, mixing, packing, queries, repeats
 from beatbook.llm.documents import load, prefer_small_batches, stored
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -55,9 +55,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, and give each piece its place in a sequence of 2,048 tokens.
 
+    Pieces keep their token ``ids``, so :func:`beatbook.llm.packing.sequences` needs only this result.
     A null or empty text is the end token alone. Repeated rows are packed as often as they come.
     """
-    return queries.packing_plan(docs)
+    return packing.pack(queries.checksummed_pieces(docs), queries.SEQUENCE_LENGTH)
 
 
 STAGES: list[tuple[str, Stage]] = [

@@ -14,7 +14,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from beatbook.llm import definitions, queries
+from beatbook.llm import definitions, packing, queries
 from beatbook.llm.documents import load, stored
 from beatbook.llm.tokens import tokenizer_path
 from tests.helpers import assert_same, rows_of
@@ -130,7 +130,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, corpus, docs):
         assert frame.dtypes == columns
         frame = stored(stage(spark, frame, corpus))
         outputs.append(frame.toArrow().sort_by("doc_id").to_pylist())
-    identified, distinct, cleaned, mixed, _ = outputs
+    identified, distinct, cleaned, mixed, packed = outputs
 
     lettered = [doc for doc in docs if re.search(r"[^\W\d_]", doc["text"] or "")]
     assert all(doc in lettered for doc in identified) and all(doc in identified for doc in lettered if doc["lang"])
@@ -149,10 +149,21 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, corpus, docs):
     by_weight = [sum(map(words["after"].__getitem__, sorted(filter(None, words["before"]))[n::3])) for n in range(3)]
     assert by_weight[1] > 1.5 * by_weight[0] and by_weight[2] > 2 * by_weight[0]
 
-    assert Counter(piece[:5] for piece in rows_of(frame)) == expected_pieces(mixed)
+    assert Counter(piece[:5] for piece in rows_of(frame.drop("ids"))) == expected_pieces(mixed)
+    assert all(zlib.crc32(piece["ids"]) == piece["ids_crc32"] for piece in packed)
     assert bag(corpus_pipeline.run(spark, corpus)) == bag(frame)
 
 
+def test_the_last_stage_alone_gives_the_training_sequences(spark):
+    texts = ["the longer one of two short texts", "and the other"]
+    _, last_stage = corpus_pipeline.STAGES[-1]
+    packed = last_stage(spark, spark.createDataFrame(pa.table({"doc_id": [0, 1], "text": texts})), "")
+    (sequence,) = packing.sequences(packed).collect()
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    first, second = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*first, 0, *second, 0]
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_every_stage_takes_repeated_and_all_null_rows(spark, sample, stage):
     rows = sample[:20].to_pylist()
