@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from beatbook.llm import fingerprints
+from beatbook.llm.diagonals import each_within_edits
 from beatbook.llm.fingerprints import PERIOD, SAMPLES, Walks, likeness, symbols_of, within_edits
 from tests.llm.corpora import bag, documents, prose, smallest_ids, with_odd_rows, with_other_words
 
@@ -86,6 +87,21 @@ def test_bounded_edit_distance_over_several_stretches(edits, cut):
         assert within_edits(*pair, distance) and not within_edits(*pair, distance - 1)
 
 
+@settings(deadline=None)
+@given(st.text("abé", max_size=12), st.lists(st.tuples(st.text("abé", max_size=12), st.integers(0, 14))))
+def test_bounded_edit_distances_side_by_side(one, cases):
+    found = each_within_edits(one, [other for other, _ in cases], np.array([limit for _, limit in cases], int))
+    assert found.tolist() == [edit_distance(one, other) <= limit for other, limit in cases]
+
+
+@pytest.mark.parametrize("one", [prose(70, 0), "ab\U0001f600" * 140], ids=["prose", "periodic"])
+def test_distances_side_by_side_over_several_windows_and_passes(one):
+    others = [mistyped(one, edits, cut)[cut:] for edits, cut in [(1, 0), (25, 0), (25, 40), (200, 0), (3, 150)]]
+    distances = np.array([edit_distance(one, other) for other in others] * 30)
+    assert each_within_edits(one, others * 30, distances).all()
+    assert not each_within_edits(one, others * 30, distances - 1).any()
+
+
 def test_texts_of_any_length_are_linked_up_to_a_twentieth_of_it(spark):
     originals = [prose(length, length)[:length] for length in (20, 60, 200, 1400, 5000, 20_000, 100_000)]
     pairs = [(text, mistyped(text, len(text) // 20, 0)) for text in originals]
@@ -113,6 +129,16 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert bag(fingerprints.edit_groups(documents(spark, rows))) == Counter(expected)
 
 
+def test_no_link_is_lost_among_many_texts_around_the_share(spark):
+    original = prose(100, "form")
+    variants = [with_other_words(original, 3 + seed % 5, seed) for seed in range(40)]
+    texts = variants + [with_other_words(text, 3, "twin") for text in variants[::3]]
+    ids = list(range(len(texts)))
+    firsts = smallest_ids(ids, texts, lambda one, other: within_edits(one, other, max(len(one), len(other)) // 20))
+    found = fingerprints.edit_groups(documents(spark, list(enumerate(texts))), block_bytes=40_000)
+    assert 1 < len(set(firsts)) < len(texts) and bag(found) == Counter(zip(ids, map(len, texts), firsts, strict=True))
+
+
 def test_empty_table(spark):
     assert documents(spark, []).select(fingerprints.fingerprints("text")).isEmpty()
     assert fingerprints.edit_groups(documents(spark, [])).isEmpty()
