@@ -10,7 +10,7 @@ from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.core.frames import checkpointed, local_table
+from beatbook.core.frames import checkpointed, local_table, staged
 from beatbook.core.session import concurrently
 from beatbook.functions.measures import sum_where
 from beatbook.models.categorical import Classifier, TrainingCells
@@ -29,8 +29,12 @@ SPLIT_SEARCH_TASKS = 8
 # What one task of one fit may hold in histograms; several fits can share an executor.
 HISTOGRAM_MB = 32
 
-# Each tree of a forest gets a task for so many cells.
-CELLS_PER_TASK = 25_000
+# A task of the bootstrap holds the draws of all trees for so many cells.
+CELLS_PER_DRAW = 25_000
+
+# Each tree of a forest gets a task for so many of its cells. However few a task has, it ships all
+# histograms in every pass, which costs more than scanning them.
+CELLS_PER_TASK = 500_000
 
 
 def fit_tree(training: TrainingCells, max_depth: int = TREE_DEPTH, tasks: int = SPLIT_SEARCH_TASKS) -> Classifier:
@@ -39,9 +43,7 @@ def fit_tree(training: TrainingCells, max_depth: int = TREE_DEPTH, tasks: int =
         return Classifier(training.vocabulary, [])
     rows = _enough_rows(training, training.cells, training.count)
     cells = training.vocabulary.with_vectors(laid_out(rows, training.count, tasks))
-    # Caching node ids spares every task a copy of the large growing tree; MLlib checkpoints that cache.
-    settings = _settings(training) | {"cacheNodeIds": True}
-    learner = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, seed=SEED, **settings)
+    learner = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, seed=SEED, **_settings(training))
     return Classifier(training.vocabulary, [learner.fit(cells)])
 
 
@@ -59,12 +61,16 @@ def fit_forest(
     """
     if not training.count:
         return Classifier(training.vocabulary, [])
-    samples = bootstrap(laid_out(training.cells, training.count, max_rows_per_task=CELLS_PER_TASK), trees, seed)
-    drawn_cells = samples.agg(*(F.count_if(F.col("draws")[tree] > 0) for tree in range(trees))).first()
-    vectors = training.vocabulary.with_vectors(samples)
+    samples = bootstrap(laid_out(training.cells, training.count, max_rows_per_task=CELLS_PER_DRAW), trees, seed)
+    # With a column per tree, a fit reads only its own draws.
+    draws = {f"draws_{tree}": F.col("draws")[tree] for tree in range(trees)}
+    vectors = training.vocabulary.with_vectors(samples).withColumns(draws)
+    vectors = staged(vectors.select("features", "class_no", *draws))
+    drawn_cells = vectors.agg(*(F.count_if(F.col(name) > 0) for name in draws)).first()
 
     def grow(tree: int) -> RandomForestClassificationModel:
-        drawn = vectors.select("features", "class_no", F.col("draws")[tree].alias("incidents")).where("incidents > 0")
+        drawn = vectors.select("features", "class_no", F.col(f"draws_{tree}").alias("incidents")).where("incidents > 0")
+        drawn = drawn.coalesce(math.ceil(drawn_cells[tree] / CELLS_PER_TASK))
         learner = RandomForestClassifier(
             numTrees=1,
             bootstrap=False,
@@ -154,6 +160,8 @@ def _settings(training: TrainingCells) -> dict:
         "weightCol": "incidents",
         "maxBins": max(_most_slots(training), 32),
         "maxMemoryInMB": HISTOGRAM_MB,
+        # Caching node ids spares every task a copy of the large growing tree; MLlib checkpoints that cache.
+        "cacheNodeIds": True,
     }
 
 
