@@ -7,9 +7,10 @@ Likewise a model answers each combination once, and rows look their answer up.
 """
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.core.folders import child, read_file, write_file
-from beatbook.core.frames import across_cores, checkpointed
+from beatbook.core.frames import across_cores, checkpointed, staged
 from beatbook.core.joins import lookup
 from beatbook.core.session import concurrently
 from beatbook.functions.constants import constant
@@ -34,6 +35,9 @@ from beatbook.operators.itemsets import is_frequent
 # An address with less than this share of the training incidents is rare. At most 1,000 are not.
 RARE_SHARE = 0.001
 
+# A task is sent every tree that it asks, so a forest votes in panels of about so many nodes.
+NODES_PER_PANEL = 150_000
+
 MEMBER_TYPES = {
     model.__name__: model
     for model in (DecisionTreeClassificationModel, RandomForestClassificationModel, LogisticRegressionModel)
@@ -154,18 +158,40 @@ class Classifier:
     def _answered(self, rows: DataFrame, name: str, kept: Sequence[str | Column]) -> DataFrame:
         slots = self.vocabulary.slots
         slotted = self.vocabulary.with_slots(rows)
-        combinations = across_cores(checkpointed(slotted.select(slots).distinct()), *slots)
-        voted = self.vocabulary.with_vectors(combinations, one_hot=isinstance(self.members[0], LogisticRegressionModel))
-        votes = [f"vote_{number}" for number in range(len(self.members))]
-        for member, vote in zip(self.members, votes):
+        voted = self._voted(checkpointed(slotted.select(slots).distinct()))
+        likeliest = F.get(self._categories(), F.array_position("chances", F.array_max("chances")) - 1)
+        chances = F.transform("votes", lambda p: p / len(self.members))
+        answers = voted.withColumn("chances", chances).withColumn(name, likeliest)
+        return lookup(slotted, checkpointed(answers.select(*slots, name, *kept)), slots).drop(*slots)
+
+    def _voted(self, combinations: DataFrame) -> DataFrame:
+        """Each combination of slots with its ``votes``: the probabilities of all members, summed per category."""
+        spark, slots = combinations.sparkSession, self.vocabulary.slots
+        nodes = sum(getattr(member, "totalNumNodes", 1) for member in self.members)
+        panels = min(math.ceil(nodes / NODES_PER_PANEL), len(self.members))
+        if panels == 1:
+            return self._voted_by(self.members, across_cores(combinations, *slots))
+        dealt = combinations.repartition(math.ceil(spark.sparkContext.defaultParallelism / panels), *slots)
+
+        def ask(panel: int) -> DataFrame:
+            return staged(self._voted_by(self.members[panel::panels], dealt).withColumn("panel", F.lit(panel)))
+
+        voted = reduce(DataFrame.union, concurrently(spark, [partial(ask, panel) for panel in range(panels)]))
+        in_order = F.sort_array(F.collect_list(F.struct("panel", "votes")))["votes"]
+        return voted.groupBy(slots).agg(self._summed(in_order))
+
+    def _voted_by(self, members: Sequence[ProbabilisticClassificationModel], combinations: DataFrame) -> DataFrame:
+        voted = self.vocabulary.with_vectors(combinations, one_hot=isinstance(members[0], LogisticRegressionModel))
+        votes = [f"vote_{number}" for number in range(len(members))]
+        for member, vote in zip(members, votes):
             outputs = {member.probabilityCol: vote, member.rawPredictionCol: "", member.predictionCol: ""}
             voted = member.transform(voted, outputs)
-        ballots = F.array(*map(vector_to_array, votes))
+        return voted.select(*self.vocabulary.slots, self._summed(F.array(*map(vector_to_array, votes))))
+
+    def _summed(self, ballots: Column) -> Column:
         nothing = F.array_repeat(F.lit(0.0), len(self.vocabulary.categories))
         total = F.aggregate(ballots, nothing, lambda so_far, ballot: F.zip_with(so_far, ballot, lambda p, q: p + q))
-        likeliest = F.get(self._categories(), F.array_position("chances", F.array_max("chances")) - 1)
-        answers = voted.withColumn("chances", F.transform(total, lambda p: p / len(votes))).withColumn(name, likeliest)
-        return lookup(slotted, checkpointed(answers.select(*slots, name, *kept)), slots).drop(*slots)
+        return total.alias("votes")
 
 
 def member_folders(spark: SparkSession, folder: str) -> list[str]:

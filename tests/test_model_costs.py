@@ -2,11 +2,13 @@
 
 from unittest.mock import patch
 
+import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from beatbook.functions.features import PLACE_FEATURES
-from beatbook.models import trees
-from beatbook.models.categorical import TrainingCells
+from beatbook.models import categorical, trees
+from beatbook.models.categorical import Classifier, TrainingCells
+from tests.helpers import rows_of
 
 
 def watching(owner, method):
@@ -29,3 +31,14 @@ def test_a_tree_of_a_forest_takes_few_tasks_and_is_the_same_with_more(spark):
         assert fit.call_args.args[1].rdd.getNumPartitions() > 1
     one, other = (model.members[0].toDebugString.splitlines()[1:] for model in (forest, spread_out))
     assert one == other
+
+
+def test_a_large_forest_votes_in_panels(spark):
+    examples = place_examples(spark, 500)
+    forest = trees.fit_forest(TrainingCells(examples, PLACE_FEATURES), trees=5, max_depth=3)
+    together = rows_of(forest.assess(examples).select("id", "predicted", "p_category"))
+    nodes = sum(tree.totalNumNodes for tree in forest.members)
+    with patch.object(categorical, "NODES_PER_PANEL", nodes // 3 + 1), watching(Classifier, "_voted_by") as voted:
+        apart = rows_of(forest.assess(examples).select("id", "predicted", "p_category"))
+    assert sorted(len(call.args[1]) for call in voted.call_args_list) == [1, 2, 2]
+    assert apart == [(number, predicted, pytest.approx(chance, abs=1e-12)) for number, predicted, chance in together]
