@@ -8,7 +8,7 @@ from beatbook.core.frames import saved
 from beatbook.functions.features import CALENDAR_FEATURES, PLACE_FEATURES
 from beatbook.functions.measures import log_loss
 from beatbook.jobs.figures import Stopwatch, scores_by_side
-from beatbook.jobs.intake import export_examples, incident_examples, read_exports
+from beatbook.jobs.intake import export_examples, incident_counts, incident_examples, read_exports
 from beatbook.models import logistic, trees
 from beatbook.models.categorical import RARE_SHARE, Classifier, TrainingCells
 from beatbook.operators.splits import random_split
@@ -98,8 +98,7 @@ def validate_one_hot_logistic(
 
 def rank_features(spark: SparkSession, incidents: str, output: str, rare_share: float = RARE_SHARE) -> DataFrame:
     """Rank hour, weekday, district and address by how much a forest of all stored incidents relies on each."""
-    examples = incident_examples(spark, incidents, PLACE_FEATURES)
-    training = TrainingCells(examples, PLACE_FEATURES, rare_share=rare_share)
+    training = TrainingCells(incident_counts(spark, incidents, PLACE_FEATURES), PLACE_FEATURES, "incidents", rare_share)
     importance = trees.feature_importance(spark, trees.fit_forest(training))
     return saved(importance, child(output, "importance"))
 

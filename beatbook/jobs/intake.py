@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.core.frames import across_cores, staged
-from beatbook.functions.features import CODE_COLUMNS, PLACE_FEATURES
+from beatbook.functions.features import CODE_COLUMNS, PLACE_FEATURES, feature_columns
+from beatbook.operators.counting import tally
 from beatbook.operators.dictionaries import CodeBook, feature_values
 from beatbook.sources import exports as export_format
 from beatbook.sources import numeric as numeric_format
@@ -55,6 +56,12 @@ def incident_examples(spark: SparkSession, incidents: str, features: Sequence[st
     return staged(feature_values(stored, ["category", *features], "incident_id").dropna())
 
 
+def incident_counts(spark: SparkSession, incidents: str, features: Sequence[str], *by: Column) -> DataFrame:
+    """The :func:`incident_examples`, counted as ``incidents``: all that a job needs which answers no single one."""
+    stored = read_table(spark, incidents, "incidents")
+    return staged(tally(stored, "category", *feature_columns(features), *by).dropna())
+
+
 def unlabeled_values(spark: SparkSession, unlabeled: str) -> DataFrame:
     """``report_id`` and tidied hour, weekday, district and address of every report that waits for a category."""
     new_reports = across_cores(read_table(spark, unlabeled, "unlabeled_incidents"))

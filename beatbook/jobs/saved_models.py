@@ -9,7 +9,7 @@ from beatbook.core.folders import child, matching, write_file
 from beatbook.core.frames import saved, staged
 from beatbook.core.session import concurrently
 from beatbook.functions.features import CODED_FEATURES, FEATURE_CODES, PLACE_FEATURES
-from beatbook.jobs.intake import incident_examples, read_code_book, unlabeled_values
+from beatbook.jobs.intake import incident_counts, read_code_book, unlabeled_values
 from beatbook.models import logistic, trees
 from beatbook.models.categorical import RARE_SHARE, Classifier, TrainingCells
 from beatbook.operators.counting import term_counts
@@ -33,7 +33,7 @@ def train_model(
     """
     if kind not in KINDS:
         raise ValueError(f"the kinds of model are {', '.join(KINDS)}; there is no {kind!r}")
-    return _train(incident_examples(spark, incidents, PLACE_FEATURES), model, kind, rare_share)
+    return _train(incident_counts(spark, incidents, PLACE_FEATURES), model, kind, rare_share, "incidents")
 
 
 def score_reports(spark: SparkSession, model: str, unlabeled: str, output: str) -> DataFrame:
@@ -85,9 +85,11 @@ def retrain_and_promote(spark: SparkSession, incidents: str, feed: str, registry
     return saved(answers.select(*columns), child(registry, "comparison"))
 
 
-def _train(examples: DataFrame, folder: str, kind: str = "tree", rare_share: float = RARE_SHARE) -> Classifier:
-    classifier = KINDS[kind](TrainingCells(examples, PLACE_FEATURES, rare_share=rare_share))
-    saved(build_dictionaries(term_counts(examples, CODED_FEATURES)), child(folder, "dictionaries"))
+def _train(
+    examples: DataFrame, folder: str, kind: str = "tree", rare_share: float = RARE_SHARE, weight: str | None = None
+) -> Classifier:
+    classifier = KINDS[kind](TrainingCells(examples, PLACE_FEATURES, weight, rare_share))
+    saved(build_dictionaries(term_counts(examples, CODED_FEATURES, weight=weight)), child(folder, "dictionaries"))
     classifier.save(examples.sparkSession, folder)
     return classifier
 

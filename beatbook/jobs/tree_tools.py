@@ -1,19 +1,16 @@
 """Working with trees: choosing a depth, and reading what a tree or forest decides."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.core.folders import child
-from beatbook.core.frames import saved, staged
-from beatbook.functions.features import CALENDAR_FEATURES, PLACE_FEATURES, feature_columns
+from beatbook.core.frames import saved
+from beatbook.functions.features import CALENDAR_FEATURES, PLACE_FEATURES
+from beatbook.jobs.intake import incident_counts
 from beatbook.models import trees
 from beatbook.models.categorical import RARE_SHARE, TrainingCells
 from beatbook.models.tree_export import tree_nodes, tree_text
-from beatbook.operators.counting import tally
 from beatbook.operators.splits import fold
 from beatbook.sources.reports import write_report, write_reports_by, write_summary
-from beatbook.sources.tables import read_table
 
 
 def tune_tree_depth(spark: SparkSession, incidents: str, output: str, folds: int = 3) -> DataFrame:
@@ -21,7 +18,7 @@ def tune_tree_depth(spark: SparkSession, incidents: str, output: str, folds: int
 
     The incidents are read once, into counts per fold that all depths train and are judged on.
     """
-    counts = _counts(spark, incidents, CALENDAR_FEATURES, fold("incident_id", folds).alias("fold"))
+    counts = incident_counts(spark, incidents, CALENDAR_FEATURES, fold("incident_id", folds).alias("fold"))
     depths = trees.cross_validate_depth(counts, CALENDAR_FEATURES, folds)
     best = depths.where("is_best").first()
     write_summary(spark, output, {"best_depth": best.max_depth, "error_rate": best.error_rate})
@@ -30,7 +27,8 @@ def tune_tree_depth(spark: SparkSession, incidents: str, output: str, folds: int
 
 def dump_tree(spark: SparkSession, incidents: str, output: str, max_depth: int = trees.TREE_DEPTH) -> DataFrame:
     """Grow the calendar tree on all stored incidents, and write it as ``nodes`` and as if/else ``text``."""
-    training = TrainingCells(_counts(spark, incidents, CALENDAR_FEATURES), CALENDAR_FEATURES, weight="incidents")
+    counts = incident_counts(spark, incidents, CALENDAR_FEATURES)
+    training = TrainingCells(counts, CALENDAR_FEATURES, weight="incidents")
     trees.fit_tree(training, max_depth).save(spark, child(output, "model"))
     nodes = saved(tree_nodes(spark, child(output, "model")), child(output, "nodes"))
     write_report(child(output, "text"), tree_text(nodes).select("line"))
@@ -39,14 +37,8 @@ def dump_tree(spark: SparkSession, incidents: str, output: str, max_depth: int =
 
 def dump_forest(spark: SparkSession, incidents: str, output: str, rare_share: float = RARE_SHARE) -> DataFrame:
     """Grow the forest on all stored incidents, and write all its trees as ``nodes`` and each as if/else ``text``."""
-    training = TrainingCells(_counts(spark, incidents, PLACE_FEATURES), PLACE_FEATURES, "incidents", rare_share)
+    training = TrainingCells(incident_counts(spark, incidents, PLACE_FEATURES), PLACE_FEATURES, "incidents", rare_share)
     trees.fit_forest(training).save(spark, child(output, "model"))
     nodes = saved(tree_nodes(spark, child(output, "model")), child(output, "nodes"))
     write_reports_by(tree_text(nodes), "tree_no", child(output, "text"))
     return nodes.drop("incidents", "impurity")
-
-
-def _counts(spark: SparkSession, incidents: str, features: Sequence[str], *by: Column) -> DataFrame:
-    """None of these jobs answers single incidents, so one count over the table is all that they read."""
-    stored = read_table(spark, incidents, "incidents")
-    return staged(tally(stored, "category", *feature_columns(features), *by).dropna())

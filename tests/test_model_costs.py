@@ -6,9 +6,12 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from beatbook.functions.features import PLACE_FEATURES
+from beatbook.jobs import classifiers
 from beatbook.models import categorical, trees
 from beatbook.models.categorical import Classifier, TrainingCells
-from tests.helpers import rows_of
+from beatbook.sources.tables import table_path
+from tests.helpers import rows_of, write_warehouse
+from tests.test_classifiers import incident
 
 
 def watching(owner, method):
@@ -21,6 +24,13 @@ def place_examples(spark, count):
     return spark.range(count).selectExpr("id", *values, "string((int(address) + id % 2) % 5) AS category")
 
 
+def stored_incidents(folder):
+    """200 incidents at two addresses in three spellings, and 100 without an address."""
+    addresses = ["A ST", " a  st", "B ST", "B ST", None, " "]
+    rows = [incident(number, "THEFT", addresses[number % 6]) for number in range(300)]
+    return table_path(write_warehouse(folder, incidents=rows), "incidents")
+
+
 def test_a_tree_of_a_forest_takes_few_tasks_and_is_the_same_with_more(spark):
     training = TrainingCells(place_examples(spark, 70_000), PLACE_FEATURES)
     with watching(RandomForestClassifier, "fit") as fit:
@@ -42,3 +52,10 @@ def test_a_large_forest_votes_in_panels(spark):
         apart = rows_of(forest.assess(examples).select("id", "predicted", "p_category"))
     assert sorted(len(call.args[1]) for call in voted.call_args_list) == [1, 2, 2]
     assert apart == [(number, predicted, pytest.approx(chance, abs=1e-12)) for number, predicted, chance in together]
+
+
+def test_features_are_ranked_from_counted_incidents(spark, tmp_path, output):
+    with watching(TrainingCells, "__init__") as prepared:
+        classifiers.rank_features(spark, stored_incidents(tmp_path / "in"), output)
+    training, examples = prepared.call_args.args[:2]
+    assert (examples.count(), training.incidents) == (2, 200)
