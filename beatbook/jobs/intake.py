@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from beatbook.core.frames import across_cores, staged
 from beatbook.functions.features import CODE_COLUMNS, PLACE_FEATURES, feature_columns
-from beatbook.operators.counting import tally
+from beatbook.operators.counting import tally, tidied_by_spelling
 from beatbook.operators.dictionaries import CodeBook, feature_values
 from beatbook.sources import exports as export_format
 from beatbook.sources import numeric as numeric_format
@@ -53,7 +53,7 @@ def numeric_records(spark: SparkSession, dataset: str, output: str) -> Intake:
 def incident_examples(spark: SparkSession, incidents: str, features: Sequence[str]) -> DataFrame:
     """``incident_id``, category and tidied ``features`` of the stored incidents that have them all."""
     stored = across_cores(read_table(spark, incidents, "incidents"))
-    return staged(feature_values(stored, ["category", *features], "incident_id").dropna())
+    return staged(tidied_by_spelling(stored.select("incident_id", "category", *feature_columns(features))).dropna())
 
 
 def incident_counts(spark: SparkSession, incidents: str, features: Sequence[str], *by: Column) -> DataFrame:

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.core.frames import with_computed
-from beatbook.core.joins import with_group_values
+from beatbook.core.frames import staged, with_computed
+from beatbook.core.joins import lookup, size_in_bytes, with_group_values
 from beatbook.functions.features import feature_columns
 from beatbook.functions.text import tidy
 from beatbook.sources.tables import TEXT_FIELDS
@@ -24,6 +24,20 @@ def tidied(frame: DataFrame) -> DataFrame:
     return with_computed(frame, texts).select(frame.columns) if texts else frame
 
 
+def tidied_by_spelling(frame: DataFrame) -> DataFrame:
+    """Like :func:`tidied`, for a table whose texts recur: each spelling is tidied once, and the rows look it up."""
+    columns, texts = frame.columns, [name for name in frame.columns if name in FREE_TEXT_COLUMNS]
+    if not texts:
+        return frame
+    spellings = frame.unpivot([], texts, "field", "spelling").distinct()
+    spellings = staged(spellings.withColumn("term", tidy(F.col("spelling"))))
+    sizes = dict(spellings.groupBy("field").agg(size_in_bytes(spellings.drop("field"))).collect())
+    for name in texts:
+        terms = spellings.where(F.col("field") == name).drop("field").toDF(name, "_term")
+        frame = lookup(frame, terms, [name], sizes.get(name, 0)).withColumn(name, F.col("_term")).select(columns)
+    return frame
+
+
 def counted(frame: DataFrame, *keys: str | Column, weight: str | None = None) -> DataFrame:
     """One row per combination of ``keys``, with its count as ``incidents``.
 

@@ -4,11 +4,14 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import functions as F
 
 from beatbook.functions.features import PLACE_FEATURES
-from beatbook.jobs import classifiers
+from beatbook.functions.text import tidy
+from beatbook.jobs import classifiers, intake
 from beatbook.models import categorical, trees
 from beatbook.models.categorical import Classifier, TrainingCells
+from beatbook.operators import counting
 from beatbook.sources.tables import table_path
 from tests.helpers import rows_of, write_warehouse
 from tests.test_classifiers import incident
@@ -31,6 +34,12 @@ def stored_incidents(folder):
     return table_path(write_warehouse(folder, incidents=rows), "incidents")
 
 
+def counting_tidy(texts):
+    """Add every text that is tidied to the accumulator ``texts``."""
+    seen = F.udf(lambda text: texts.add(1) or text, "string")
+    return patch.object(counting, "tidy", lambda text: tidy(seen(text)))
+
+
 def test_a_tree_of_a_forest_takes_few_tasks_and_is_the_same_with_more(spark):
     training = TrainingCells(place_examples(spark, 70_000), PLACE_FEATURES)
     with watching(RandomForestClassifier, "fit") as fit:
@@ -59,3 +68,10 @@ def test_features_are_ranked_from_counted_incidents(spark, tmp_path, output):
         classifiers.rank_features(spark, stored_incidents(tmp_path / "in"), output)
     training, examples = prepared.call_args.args[:2]
     assert (examples.count(), training.incidents) == (2, 200)
+
+
+def test_examples_tidy_each_spelling_once(spark, tmp_path):
+    with counting_tidy(texts := spark.sparkContext.accumulator(0)):
+        examples = intake.incident_examples(spark, stored_incidents(tmp_path), ["address"])
+    assert rows_of(examples) == [(n, "Theft", "A St" if n % 6 < 2 else "B St") for n in range(300) if n % 6 < 4]
+    assert texts.value == 6
