@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from beatbook.core.frames import across_cores, staged
 from beatbook.functions.features import CODE_COLUMNS, PLACE_FEATURES, feature_columns
-from beatbook.operators.counting import tally, tidied_by_spelling
+from beatbook.operators.counting import counted, tidied_by_spelling
 from beatbook.operators.dictionaries import CodeBook, feature_values
 from beatbook.sources import exports as export_format
 from beatbook.sources import numeric as numeric_format
@@ -59,7 +59,8 @@ def incident_examples(spark: SparkSession, incidents: str, features: Sequence[st
 def incident_counts(spark: SparkSession, incidents: str, features: Sequence[str], *by: Column) -> DataFrame:
     """The :func:`incident_examples`, counted as ``incidents``: all that a job needs which answers no single one."""
     stored = read_table(spark, incidents, "incidents")
-    return staged(tally(stored, "category", *feature_columns(features), *by).dropna())
+    values = tidied_by_spelling(stored.select("category", *feature_columns(features), *by)).dropna()
+    return staged(counted(values, *values.columns))
 
 
 def unlabeled_values(spark: SparkSession, unlabeled: str) -> DataFrame:

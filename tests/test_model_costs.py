@@ -75,3 +75,10 @@ def test_examples_tidy_each_spelling_once(spark, tmp_path):
         examples = intake.incident_examples(spark, stored_incidents(tmp_path), ["address"])
     assert rows_of(examples) == [(n, "Theft", "A St" if n % 6 < 2 else "B St") for n in range(300) if n % 6 < 4]
     assert texts.value == 6
+
+
+def test_counts_tidy_each_spelling_once(spark, tmp_path):
+    with counting_tidy(texts := spark.sparkContext.accumulator(0)):
+        counts = intake.incident_counts(spark, stored_incidents(tmp_path), ["address"])
+    assert rows_of(counts) == [("Theft", "A St", 100), ("Theft", "B St", 100)]
+    assert texts.value == 6
