@@ -6,8 +6,10 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import product
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from beatbook.functions.constants import constant
 from beatbook.functions.features import FEATURE_CODES, PLACE_FEATURES
 from beatbook.functions.measures import spread
 from beatbook.models.categorical import Classifier, TrainingCells
+from beatbook.models.logistic_starts import starting_weights
 from beatbook.models.training import class_number, collect_for_model, laid_out
 from beatbook.operators.counting import counted
 
@@ -32,6 +35,9 @@ WEIGHT_PER_INCIDENT = 2.0**30
 # A fit is shared among up to this many tasks even when one could hold its rows.
 GRADIENT_TASKS = 5
 
+# Up to so many training records, scans are cheap enough for every trial of a sweep to start from zero.
+COLD_START_RECORDS = 250_000
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -142,11 +148,17 @@ def fit_logistic(
     intercept: bool = True,
     tolerance: float = TOLERANCE,
     max_iterations: int = 100,
+    start: np.ndarray | None = None,
 ) -> LogisticModel:
-    """Minimise the mean log loss plus ``penalty`` times half the summed squared weights, by L-BFGS."""
+    """Minimise the mean log loss plus ``penalty`` times half the summed squared weights, by L-BFGS.
+
+    The search sets out from ``start`` if given: a row per class, with its weights and then its intercept.
+    """
     if not codes.scaling.labels:
         return LogisticModel(codes.scaling)
     learner = _learner(regParam=penalty, fitIntercept=intercept, tol=tolerance, maxIter=max_iterations)
+    if start is not None:
+        _start_from(learner, start)
     fitted = learner.fit(codes.rows)
     iterations, objective = fitted.summary.totalIterations, fitted.summary.objectiveHistory[-1]
     converged = iterations < max_iterations
@@ -157,11 +169,14 @@ def sweep(split: DataFrame, penalties: Sequence[float] = SWEEP_PENALTIES) -> tup
     """Fit every penalty with and without intercepts, and count each trial's errors on the held-out records.
 
     The trials share one prepared training set, run side by side, and are validated in one scan.
+    On a large set they also share the scans that bring them close to their optima.
     Returns them with the model of the best one.
     """
     codes = ScaledCodes(split.where(~F.col("held_out")))
     settings = list(product(penalties, (True, False)))
-    fits = [partial(fit_logistic, codes, penalty, intercept) for penalty, intercept in settings]
+    is_large = sum(codes.scaling.counts) > COLD_START_RECORDS
+    starts = starting_weights(codes.rows, settings, TOLERANCE / 10) if is_large else [None] * len(settings)
+    fits = [partial(fit_logistic, codes, *setting, start=start) for setting, start in zip(settings, starts)]
     models = concurrently(split.sparkSession, fits)
 
     answered, errors = split.where("held_out"), []
@@ -204,6 +219,16 @@ def _learner(**settings) -> LogisticRegression:
     )
 
 
+def _start_from(learner: LogisticRegression, start: np.ndarray) -> None:
+    """MLlib takes an initial model, but only through its JVM interface."""
+    classes, features = len(start), start.shape[1] - 1
+    weights, intercepts = DenseMatrix(classes, features, start[:, :-1].ravel("F")), DenseVector(start[:, -1].copy())
+    model_type = "org.apache.spark.ml.classification.LogisticRegressionModel"
+    model = learner._new_java_obj(model_type, learner.uid, weights, intercepts, classes, True)
+    model.set(model.fitIntercept().w(learner.getFitIntercept()))
+    learner._java_obj.setInitialModel(model)
+
+
 def _portable(fitted: LogisticRegressionModel, rows: DataFrame) -> LogisticRegressionModel:
     """The training summary of a two-class model holds the session, which tasks cannot be sent. Saving sheds it."""
     if fitted.numClasses > 2:

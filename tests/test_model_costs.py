@@ -2,14 +2,15 @@
 
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from beatbook.functions.features import PLACE_FEATURES
+from beatbook.functions.features import FEATURE_CODES, PLACE_FEATURES
 from beatbook.functions.text import tidy
 from beatbook.jobs import classifiers, intake
-from beatbook.models import categorical, trees
+from beatbook.models import categorical, logistic, trees
 from beatbook.models.categorical import Classifier, TrainingCells
 from beatbook.operators import counting
 from beatbook.sources.tables import table_path
@@ -27,6 +28,13 @@ def place_examples(spark, count):
     return spark.range(count).selectExpr("id", *values, "string((int(address) + id % 2) % 5) AS category")
 
 
+def coded_split(spark, count):
+    """Labels of very uneven frequency that depend on the hour."""
+    codes = (f"pmod(xxhash64(id, '{code}'), 3) AS {code}" for code in FEATURE_CODES)
+    label = "bigint(log2(1 + pmod(xxhash64(id), 200) + 40 * hour_code)) AS label"
+    return spark.range(count).selectExpr(*codes, label, "id % 5 < 2 AS held_out")
+
+
 def stored_incidents(folder):
     """200 incidents at two addresses in three spellings, and 100 without an address."""
     addresses = ["A ST", " a  st", "B ST", "B ST", None, " "]
@@ -82,3 +90,16 @@ def test_counts_tidy_each_spelling_once(spark, tmp_path):
         counts = intake.incident_counts(spark, stored_incidents(tmp_path), ["address"])
     assert rows_of(counts) == [("Theft", "A St", 100), ("Theft", "B St", 100)]
     assert texts.value == 6
+
+
+def test_the_trials_of_a_large_sweep_start_at_their_optima(spark):
+    split = coded_split(spark, 3000)
+    codes, settings = logistic.ScaledCodes(split.where("NOT held_out")), [(0.01, True), (0.01, False), (1e5, True)]
+    starts = logistic.starting_weights(codes.rows, settings, logistic.TOLERANCE / 10)
+    for setting, start in zip(settings, starts):
+        warm, cold = (logistic.fit_logistic(codes, *setting, start=weights) for weights in (start, None))
+        assert warm.iterations <= 1 and cold.objective - 1e-5 < warm.objective <= cold.objective + 1e-10
+        matrices = (model.fitted.coefficientMatrix.toArray() for model in (warm, cold))
+        np.testing.assert_allclose(*matrices, atol=5e-3)
+    with patch.object(logistic, "COLD_START_RECORDS", 100):
+        assert logistic.sweep(split, [0.01])[1].iterations <= 1
