@@ -18,7 +18,7 @@ from beatbook.core.frames import checkpointed, local_table
 from beatbook.core.session import concurrently
 from beatbook.functions.constants import constant
 from beatbook.functions.features import FEATURE_CODES, PLACE_FEATURES
-from beatbook.functions.measures import spread
+from beatbook.functions.measures import spread, sum_where
 from beatbook.models.categorical import Classifier, TrainingCells
 from beatbook.models.logistic_starts import starting_weights
 from beatbook.models.training import class_number, collect_for_model, laid_out
@@ -179,11 +179,11 @@ def sweep(split: DataFrame, penalties: Sequence[float] = SWEEP_PENALTIES) -> tup
     fits = [partial(fit_logistic, codes, *setting, start=start) for setting, start in zip(settings, starts)]
     models = concurrently(split.sparkSession, fits)
 
-    answered, errors = split.where("held_out"), []
+    answered, errors = counted(split.where("held_out"), *FEATURE_CODES, "label"), []
     for trial, model in enumerate(models):
         answered = model.predict(answered, f"trial_{trial}")
-        errors.append(F.count_if(~F.col(f"trial_{trial}").eqNullSafe(F.col("label"))))
-    validated, *wrong = answered.agg(F.count("*"), *errors).first()
+        errors.append(sum_where(~F.col(f"trial_{trial}").eqNullSafe(F.col("label"))))
+    validated, *wrong = answered.agg(sum_where(F.lit(True)), *errors).first()
 
     records, best = validated + sum(codes.scaling.counts), wrong.index(min(wrong))
     trials = local_table(

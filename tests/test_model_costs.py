@@ -103,3 +103,13 @@ def test_the_trials_of_a_large_sweep_start_at_their_optima(spark):
         np.testing.assert_allclose(*matrices, atol=5e-3)
     with patch.object(logistic, "COLD_START_RECORDS", 100):
         assert logistic.sweep(split, [0.01])[1].iterations <= 1
+
+
+def test_a_sweep_answers_equal_records_once_and_counts_them_all(spark):
+    split = coded_split(spark, 3000)
+    held_out = split.where("held_out")
+    with watching(logistic.LogisticModel, "predict") as predict:
+        trials, winner = logistic.sweep(split, [1.0])
+    assert predict.call_args.args[1].count() == held_out.distinct().count() < 1200
+    wrong = winner.predict(held_out).where("prediction != label").count()
+    assert rows_of(trials.where("is_best").select("records", "validated", "wrong")) == [(3000, 1200, wrong)]
