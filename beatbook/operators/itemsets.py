@@ -3,18 +3,18 @@
 Incident baskets are short and, once rare items are gone, mostly repeats of each other. So equal
 baskets are counted first and only the distinct ones are expanded into their subsets. That work
 stops growing with the table, and it mines many groups at once as easily as one. Long baskets, such
-as the words of a description, are grown level by level instead.
+as the words of a description, have too many subsets for that and are grown item by item instead.
 """
 
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from beatbook.core.frames import across_cores, checkpointed
-from beatbook.core.joins import lookup, size_in_bytes
+from beatbook.core.joins import fits_broadcast, lookup, size_in_bytes
 from beatbook.functions.features import feature_columns
 from beatbook.functions.text import word_set
 from beatbook.operators.counting import counted, summed, tidied, with_total
@@ -63,18 +63,35 @@ def weighted_baskets(
     return checkpointed(summed(baskets, *by, "items"))
 
 
-def with_subsets(baskets: DataFrame, name: str) -> DataFrame:
-    """One row for each non-empty subset of a basket's ``items``, which stay in order."""
+def with_subsets(baskets: DataFrame, name: str, sizes: Sequence[int] = ()) -> DataFrame:
+    """One row for each non-empty subset of a basket's ``items``, which stay in order; if given, only of ``sizes``."""
     masks = F.explode(F.expr("sequence(1, shiftleft(1, size(items)) - 1)"))
     subset = F.filter("items", lambda _, place: F.getbit("_mask", place) == 1)
-    return baskets.where(F.size("items") > 0).withColumn("_mask", masks).withColumn(name, subset).drop("_mask")
+    masked = baskets.where(F.size("items") >= min(sizes, default=1)).withColumn("_mask", masks)
+    if sizes:
+        masked = masked.where(F.bit_count("_mask").isin(*sizes))
+    return masked.withColumn(name, subset).drop("_mask")
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT, by: Sequence[str] = ()) -> DataFrame:
-    """From :func:`weighted_baskets`: ``by``, ``items``, ``freq`` and the group's ``total`` of baskets."""
-    subsets = with_subsets(with_total(across_cores(baskets, "items"), by), "items")
-    counts = summed(subsets, *by, "items", "total", name="freq")
-    return counts.where(is_frequent(F.col("freq"), F.col("total"), min_support)).select(*by, "items", "freq", "total")
+    """From :func:`weighted_baskets`: ``by``, ``items``, ``freq`` and the group's ``total`` of baskets.
+
+    Nearly all large subsets are rare, and hardly merge before a shuffle. So after items and pairs one
+    size is counted at a time, without the subsets that the size before rules out. A group has at
+    most 20 / ``min_support`` frequent itemsets of one size from six fields, however large the table.
+    """
+    baskets = checkpointed(with_total(across_cores(baskets, "items"), by))
+    subsets, size, levels = with_subsets(baskets, "items", [1, 2]), 2, []
+    while True:
+        counts, measured = summed(subsets, *by, "items", "total", name="freq"), Observation()
+        frequent = counts.where(is_frequent(F.col("freq"), F.col("total"), min_support))
+        levels.append(checkpointed(frequent.observe(measured, size_in_bytes(frequent).alias("bytes"))))
+        if not (level_bytes := measured.get["bytes"]):
+            return reduce(DataFrame.union, levels).select(*by, "items", "freq", "total")
+        size += 1
+        subsets = with_subsets(baskets, "items", [size])
+        if fits_broadcast(levels[-1], level_bytes):
+            subsets = _with_frequent_ends(subsets, levels[-1], by)
 
 
 def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
@@ -114,6 +131,15 @@ def grown_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
     return reduce(DataFrame.union, levels)
 
 
+def _with_frequent_ends(subsets: DataFrame, frequent: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``subsets`` that are ``frequent`` in their group both without their last item and without their first."""
+    ends = F.broadcast(frequent.select(*by, F.col("items").alias("_end")))
+    for start in (1, 2):
+        end = F.slice("items", start, F.size("items") - 1)
+        subsets = subsets.withColumn("_end", end).join(ends, [*by, "_end"]).drop("_end")
+    return subsets
+
+
 def _common_spellings(rows: DataFrame, min_support: float, fields: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Each raw ``spelling`` whose tidied ``term`` may be frequent, in whatever fields it stands."""
     mentions = rows.unpivot(list(by), list(fields), "field", "spelling")

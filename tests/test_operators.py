@@ -148,6 +148,31 @@ def test_both_miners_agree_with_fp_growth(spark, small_warehouse):
     assert_same(itemsets.grown_itemsets(weighted, itemsets.MIN_SUPPORT), expected)
 
 
+@pytest.mark.parametrize("by, settings", [([], {}), (["pd_district"], {}), (["pd_district"], SHUFFLED)])
+def test_itemsets_with_nulls_and_repeats_agree_with_brute_force(spark, by, settings):
+    rng, fields = random.Random(3), ["category", "day_of_week", "resolution", "address"]
+    # Spellings made up for the test, each with its tidied form.
+    terms = {"A": "A", " a": "A", '"A"': "A", "b": "B", "C": "C", " ": None, None: None}
+    rows = [{name: rng.choice(list(terms)) for name in [*fields, "pd_district"]} for _ in range(120)]
+    rows += [{**rows[0], "incident_id": 0}] * 7 + [{}] * 5 + [{"address": "RARE", "pd_district": "A"}]
+    terms["RARE"] = "Rare"
+
+    totals, counts = Counter(), Counter()
+    for row in rows:
+        group = tuple(terms[row.get(name)] for name in by)
+        items = sorted(f"{name}={terms[row[name]]}" for name in fields if terms[row.get(name)])
+        if None not in group:
+            totals[group] += 1
+            counts.update((group, chosen) for size in range(4) for chosen in combinations(items, size + 1))
+    expected = [(*group, list(chosen), n, totals[group]) for (group, chosen), n in counts.items()]
+
+    with configured(spark, settings):
+        baskets = itemsets.weighted_baskets(incidents(spark, rows), 0.05, fields, by, tagged=True)
+        found = rows_of(itemsets.frequent_itemsets(baskets, 0.05, by))
+    assert found == sorted(row for row in expected if 20 * row[-2] >= row[-1])
+    assert max(len(row[-3]) for row in found) == len(fields)
+
+
 def test_descriptions_with_many_frequent_words(spark):
     rng, words = random.Random(2), [first + second for first in "abcde" for second in "vwxyz"]
     texts = [rng.sample(words, 4) for _ in range(150)] + [words[:7]] * 4 + [words]

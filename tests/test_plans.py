@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beatbook.core.joins import BROADCAST_SETTING, lookup
 from beatbook.core.session import configured
 from beatbook.jobs import describe
-from beatbook.operators import frequency
+from beatbook.operators import frequency, itemsets
 from beatbook.plans.catalog import queries
 from beatbook.sources import exports
 from beatbook.sources.exports import parse_exports
@@ -106,3 +106,16 @@ def test_all_reports_but_that_of_points_take_one_scan(spark, small_warehouse):
     incidents, scanned = load(spark, small_warehouse, "incidents"), spark.sparkContext.accumulator(0)
     frequency.frequency_reports(with_row_counter(incidents, scanned), frequency.point_counts(incidents)).collect()
     assert scanned.value == incidents.count()
+
+
+def test_subsets_with_a_rare_part_are_not_counted(spark, monkeypatch):
+    summed, sizes = itemsets.summed, []
+
+    def noting_sizes(rows, *keys, **options):
+        sizes.extend(size for (size,) in rows.select(F.size("items")).collect())
+        return summed(rows, *keys, **options)
+
+    monkeypatch.setattr(itemsets, "summed", noting_sizes)
+    baskets = spark.range(50).selectExpr("array('a', 'b', 'c', 'd' || id, 'e' || id) AS items", "1L AS incidents")
+    assert itemsets.frequent_itemsets(baskets, 0.5).count() == 7
+    assert [size for size in sizes if size > 2] == [3] * 50
