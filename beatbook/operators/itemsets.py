@@ -54,13 +54,10 @@ def weighted_baskets(
     """
     rows = incidents.select(*by, *feature_columns(fields))
     spellings = checkpointed(_common_spellings(rows, min_support, fields, by))
-    spelling_bytes = spellings.agg(size_in_bytes(spellings)).first()[0]
-    for name in fields:
-        found = lookup(rows, spellings.toDF(name, "term"), [name], spelling_bytes)
-        rows = found.drop(name).withColumnRenamed("term", name)
-    counts = counted(rows, *by, *fields)
+    counts = _counted_by_terms(rows, spellings, fields, by)
     baskets = tidied(counts.select(*by, basket(fields, tagged).alias("items"), "incidents"))
-    return checkpointed(summed(baskets, *by, "items"))
+    # Tagged items name their fields, so such baskets can only merge where tidying merges their groups.
+    return checkpointed(baskets if tagged and not by else summed(baskets, *by, "items"))
 
 
 def with_subsets(baskets: DataFrame, name: str, sizes: Sequence[int] = ()) -> DataFrame:
@@ -140,12 +137,35 @@ def _with_frequent_ends(subsets: DataFrame, frequent: DataFrame, by: Sequence[st
     return subsets
 
 
+def _counted_by_terms(rows: DataFrame, spellings: DataFrame, fields: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Count ``rows`` by the terms of their ``fields``, null for all but the common ``spellings``.
+
+    This shuffle grows with the table, so terms cross it as numbers if a broadcast can turn them back.
+    """
+    spelling_bytes = spellings.agg(size_in_bytes(spellings)).first()[0]
+
+    def replaced(frame: DataFrame, pairs: DataFrame) -> DataFrame:
+        for name in fields:
+            found = lookup(frame, pairs.toDF(name, "_new"), [name], spelling_bytes)
+            frame = found.drop(name).withColumnRenamed("_new", name)
+        return frame
+
+    if not fits_broadcast(spellings, spelling_bytes):
+        return counted(replaced(rows, spellings.select("spelling", "term")), *by, *fields)
+    counts = counted(replaced(rows, spellings.select("spelling", "term_no")), *by, *fields)
+    return replaced(counts, spellings.select("term_no", "term").distinct())
+
+
 def _common_spellings(rows: DataFrame, min_support: float, fields: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Each raw ``spelling`` whose tidied ``term`` may be frequent, in whatever fields it stands."""
+    """Each raw ``spelling`` whose tidied ``term`` may be frequent, in whatever fields it stands.
+
+    Each term has an arbitrary ``term_no``, which holds still only once the result is checkpointed.
+    """
     mentions = rows.unpivot(list(by), list(fields), "field", "spelling")
     counts = checkpointed(tidied(counted(mentions, *by, "spelling").withColumn("term", F.col("spelling"))))
     # Rows that lack a group form one of their own; a struct of nulls is a key like any other.
     group = {"_group": F.struct(*by)} if by else {}
     terms = with_total(summed(counts.withColumns(group), *group, "term"), list(group))
     common = terms.where(is_frequent(F.col("incidents") * len(fields), F.col("total"), min_support))
-    return counts.join(common, "term", "left_semi").select("spelling", "term").distinct()
+    numbers = common.select("term").distinct().withColumn("term_no", F.monotonically_increasing_id())
+    return counts.join(numbers, "term").select("spelling", "term", "term_no").distinct()

@@ -1,6 +1,7 @@
 """The physical plans keep the properties that the library's speed on large tables rests on."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,3 +120,14 @@ def test_subsets_with_a_rare_part_are_not_counted(spark, monkeypatch):
     baskets = spark.range(50).selectExpr("array('a', 'b', 'c', 'd' || id, 'e' || id) AS items", "1L AS incidents")
     assert itemsets.frequent_itemsets(baskets, 0.5).count() == 7
     assert [size for size in sizes if size > 2] == [3] * 50
+
+
+def test_tagged_baskets_take_one_shuffle_without_text(spark, small_warehouse, plan_of, monkeypatch):
+    counted, checkpointed = Mock(wraps=itemsets.counted), Mock(wraps=itemsets.checkpointed)
+    monkeypatch.setattr(itemsets, "counted", counted)
+    monkeypatch.setattr(itemsets, "checkpointed", checkpointed)
+    baskets = itemsets.weighted_baskets(load(spark, small_warehouse, "incidents"), tagged=True)
+
+    assert {kind for _, kind in counted.call_args.args[0].dtypes} == {"bigint"}
+    assert "hashpartitioning(items" not in plan_of(checkpointed.call_args.args[0])
+    assert baskets.count() == baskets.select("items").distinct().count()
