@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from beatbook.core.frames import with_computed
 from beatbook.functions.text import is_blank
-from beatbook.sources.quarantine import ACCEPTED, HEADER
+from beatbook.sources.quarantine import ACCEPTED, DROPPED, HEADER
 from beatbook.sources.tables import INCIDENT_FIELDS, TEXT_FIELDS
 
-DROPPED = (HEADER, "blanks")
 MALFORMED = ("bad_fields", "bad_ts", "bad_number")
 
 # One field and its comma. Matching stops at the first field whose quoting is broken.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from beatbook.core.folders import child
@@ -18,6 +18,9 @@ from beatbook.sources.lines import POSITION_COLUMNS, number_lines
 ACCEPTED = "accepted"
 HEADER = "headers"
 
+# The reasons to drop a row: it is counted, but neither used nor quarantined.
+DROPPED = (HEADER, "blanks")
+
 # The columns that tell where a line came from, as far as its source has them.
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "line")
 
@@ -71,9 +74,16 @@ def sort_out(
     origin: Sequence[str] = LINE_COLUMNS,
     has_headers: bool = False,
 ) -> Intake:
-    """Keep the ``fields`` of the accepted rows, write the rejected ones as ``quarantine``, and count all."""
-    table = land(rows, fields, reasons, origin, has_headers)
-    quarantine = partial(saved, rejected(table, reasons, origin), child(output, "quarantine"))
-    _, outcomes = concurrently(rows.sparkSession, [quarantine, table.groupBy("outcome").count().collect])
-    counts = dict.fromkeys([ACCEPTED, *reasons], 0) | dict(sorted(outcomes))
-    return Intake(accepted(table).select(*fields), {"total": sum(counts.values()), **counts})
+    """Keep the ``fields`` of the accepted rows, write the rejected ones as ``quarantine``, and count all.
+
+    The counts take no scan of their own: the total is observed while the rows are landed, and the few
+    that are not accepted while the quarantine is written. A writing task counts once, even if retried.
+    """
+    landed, set_aside = Observation(), Observation()
+    table = land(rows.observe(landed, F.count("*").alias("total")), fields, reasons, origin, has_headers)
+    tallies = [F.count_if(F.col("outcome") == name).alias(name) for name in (*reasons, *sorted(DROPPED))]
+    unused = table.where(F.col("outcome") != ACCEPTED).observe(set_aside, *tallies)
+    quarantine = partial(saved, rejected(unused, reasons, origin), child(output, "quarantine"))
+    _, total = concurrently(rows.sparkSession, [quarantine, lambda: landed.get["total"]])
+    counts = {name: count for name, count in set_aside.get.items() if count or name in reasons}
+    return Intake(accepted(table).select(*fields), {"total": total, ACCEPTED: total - sum(counts.values()), **counts})

@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -106,6 +107,21 @@ def file_times(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that, after the enclosed block, holds Spark's counters for each stage that the block ran."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages.extend(map(engine.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+
+
 @contextmanager
 def crash_before_commit(location_part):
     """Stop the enclosed run when it has written the rows of a matching table version but not committed them."""

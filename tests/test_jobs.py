@@ -9,6 +9,7 @@ from beatbook import cli
 from beatbook.jobs import describe, encoding, study
 from beatbook.jobs.match_reports import report_matches
 from beatbook.plans import ingest
+from beatbook.sources.quarantine import sort_out
 from beatbook.sources.tables import table_path
 from tests.awkward import HEADER, csv_line
 from tests.helpers import ask, assert_same, defined_result, file_times, report_lines, rows_of, summary
@@ -46,6 +47,26 @@ def test_ingest_accounts_for_every_line_of_its_files(spark, export_files, awkwar
     assert [(Path(file_name).name, *rest) for file_name, *rest in quarantined] == rows_of(bad)
 
 
+@pytest.mark.parametrize(
+    "outcomes, expected",
+    [
+        ([], {"total": 0, "accepted": 0, "bad": 0}),
+        (["bad"], {"total": 3, "accepted": 0, "bad": 3}),
+        (["accepted"], {"total": 3, "accepted": 3, "bad": 0}),
+        (["headers", "bad", "blanks", "accepted"], {"total": 12, "accepted": 3, "bad": 3, "blanks": 3, "headers": 3}),
+    ],
+)
+def test_sorting_out_keeps_null_and_repeated_rows(spark, output, outcomes, expected):
+    lines = [(None, None), (1, ""), (1, "")]
+    given = [(*line, outcome) for line in lines for outcome in outcomes]
+    rows = spark.createDataFrame(given, "line_id bigint, line string, outcome string")
+    records, counts = sort_out(rows, ["line_id", "line"], output, ["bad"])
+
+    assert list(counts.items()) == list(expected.items())
+    assert rows_of(records) == (lines if "accepted" in outcomes else [])
+    assert rows_of(spark.read.parquet(f"{output}/quarantine")) == [row for row in given if "bad" in row]
+
+
 def test_frequency_reports_replace_earlier_ones_and_nothing_else(spark, export_files, four_incidents, output):
     entries = rows_of(describe.report_frequencies(spark, export_files, output))
     for name in {report for report, *_ in entries}:

@@ -13,9 +13,10 @@ from beatbook.operators import frequency, itemsets
 from beatbook.plans.catalog import queries
 from beatbook.sources import exports
 from beatbook.sources.exports import parse_exports
-from beatbook.sources.quarantine import accepted
+from beatbook.sources.quarantine import accepted, sort_out
 from beatbook.sources.tables import load, table_path
 from beatbook.streaming import ingest, models
+from tests.helpers import stages_run
 
 
 @pytest.fixture
@@ -103,6 +104,15 @@ def test_each_line_is_parsed_once(spark, small_warehouse, output, monkeypatch, m
     assert parsed.value == load(spark, small_warehouse, table).count()
 
 
+def test_quarantine_and_counts_share_one_scan_of_the_landed_rows(spark, output):
+    rows = spark.range(1000, numPartitions=2).selectExpr("id AS line_id", "if(id % 100 = 0, 'bad', 'accepted') outcome")
+    with stages_run(spark) as stages:
+        _, counts = sort_out(rows, ["line_id"], output, ["bad"])
+
+    assert counts == {"total": 1000, "accepted": 990, "bad": 10}
+    assert [stage.inputRecords() for stage in stages] == [1000, 1000]
+
+
 def test_all_reports_but_that_of_points_take_one_scan(spark, small_warehouse):
     incidents, scanned = load(spark, small_warehouse, "incidents"), spark.sparkContext.accumulator(0)
     frequency.frequency_reports(with_row_counter(incidents, scanned), frequency.point_counts(incidents)).collect()
