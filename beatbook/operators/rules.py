co_reported_categories: shuffle categories as numbers

Symptom: Finding the categories reported together in 2 million incidents (0.03 GB) wrote and read 65 MB of shuffle.
Evidence: One stage wrote 64 MB of it. Reports hardly merge before they are grouped by time and address, and each of the 1.7 million rows carried its categories as text.
Fix: Each category spelling is tidied once and looked up as a number; the names are joined back to the final counts. The spellings are measured first and broadcast only within spark.beatbook.broadcastBytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 370 -> 328 s, shuffle 0.65 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 101 -> 34 MB; at 6 GB of input CPU 1158 -> 1124 s, shuffle 3.89 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.92 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 101 -> 67 MB; with hot keys, at 1 GB of input CPU 355 -> 330 s, shuffle 0.63 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 101 -> 35 MB.

@@ -133,22 +133,33 @@ def co_reported_categories(incidents: DataFrame) -> DataFrame:
     """Confidence and interest between categories that are reported at the same time and address.
 
     Occurrences with the same set of categories are counted first, so pairs are formed once per
-    distinct set, however many incidents or occurrences share it.
+    distinct set, however many incidents or occurrences share it. Reports hardly merge before they
+    are shuffled into occurrences, so their categories travel as numbers and are named at the end.
     """
-    reports = tidied(incidents.select("ts", "address", "category")).dropna()
-    occurrences = reports.groupBy("ts", "address").agg(F.sort_array(F.collect_set("category")).alias("items"))
+    categories = _numbered_categories(incidents)
+    numbers = categories.select(F.explode("spellings").alias("category"), "category_no")
+    reports = lookup(incidents.select("ts", "address", "category"), numbers, ["category"])
+    reports = tidied(reports.drop("category")).dropna()
+    occurrences = reports.groupBy("ts", "address").agg(F.sort_array(F.collect_set("category_no")).alias("items"))
     kinds = checkpointed(counted(occurrences, "items"))
 
-    members = kinds.withColumn("category", F.explode("items"))
-    singles = summed(members, "category", name="occurrences")
-    partners = members.withColumn("other_category", F.explode(F.array_remove("items", F.col("category"))))
+    members = kinds.withColumn("category_no", F.explode("items"))
+    singles = summed(members, "category_no", name="occurrences").join(categories.drop("spellings"), "category_no")
+    partners = members.withColumn("other_no", F.explode(F.array_remove("items", F.col("category_no"))))
     pairs = (
-        summed(partners, "category", "other_category", name="together")
-        .join(singles, "category")
-        .join(singles.toDF("other_category", "other_occurrences"), "other_category")
+        summed(partners, "category_no", "other_no", name="together")
+        .join(singles, "category_no")
+        .join(singles.toDF("other_no", "other_occurrences", "other_category"), "other_no")
     )
     confidence = F.col("together") / F.col("occurrences")
     interest = confidence - F.col("other_occurrences") / summed(kinds).scalar()
     return pairs.select(
         "category", "other_category", "together", confidence.alias("confidence"), interest.alias("interest")
     )
+
+
+def _numbered_categories(incidents: DataFrame) -> DataFrame:
+    """Each tidied ``category`` with its raw ``spellings`` and an arbitrary ``category_no``, fixed by a checkpoint."""
+    spellings = incidents.select("category").distinct().withColumn("spelling", F.col("category"))
+    categories = tidied(spellings).dropna().groupBy("category").agg(F.collect_list("spelling").alias("spellings"))
+    return checkpointed(categories.withColumn("category_no", F.monotonically_increasing_id()))

@@ -6,6 +6,8 @@ from math import log2
 import pytest
 from pytest import approx
 
+from beatbook.core.joins import BROADCAST_SETTING
+from beatbook.core.session import configured
 from beatbook.plans.catalog import queries
 from tests.helpers import rows_of, write_warehouse
 
@@ -104,6 +106,17 @@ def test_co_reported_categories_ignore_repeats(answer):
     assert answer("co_reported_categories", incidents=incidents + incidents[:1] * 3) == expected
 
 
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_SETTING: "0"}])
+def test_co_reported_categories_merge_spellings_and_skip_gaps(spark, answer, settings):
+    # Untidy spellings made up for the test.
+    complete = [at("X", "A", 2020), at("x ", ' "a"', 2020), at('"X"', "b", 2020), at("X", "a", 2021)]
+    gaps = [at("Y", None, 2020), at("X", '" "', 2020), at(" ", "A", 2020), at(None, "B", 2020), at("X", "C"), at(None)]
+    incidents = [{**row, "incident_id": 0} for row in complete + gaps] * 2
+    with configured(spark, settings):
+        assert answer("co_reported_categories", incidents=incidents) == [("A", "B", 1, 0.5, 0), ("B", "A", 1, 1, 0)]
+        assert answer("co_reported_categories", incidents=gaps) == []
+
+
 def test_probability_calibration(answer):
     cases = [(1, [0, 1.0]), (0, [0.1, 0.9]), (1, [0.7, 0.3]), (1, [1.0]), (1, [0, 1.5]), (1, [0, float("nan")])]
     log = [{"model_name": "m", "label": label, "prediction": 1, "probabilities": chances} for label, chances in cases]

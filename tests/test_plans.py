@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from beatbook.core.joins import BROADCAST_SETTING, lookup
 from beatbook.core.session import configured
 from beatbook.jobs import describe
-from beatbook.operators import frequency, itemsets
+from beatbook.operators import frequency, itemsets, rules
 from beatbook.plans.catalog import queries
 from beatbook.sources import exports
 from beatbook.sources.exports import parse_exports
@@ -141,3 +141,16 @@ def test_tagged_baskets_take_one_shuffle_without_text(spark, small_warehouse, pl
     assert {kind for _, kind in counted.call_args.args[0].dtypes} == {"bigint"}
     assert "hashpartitioning(items" not in plan_of(checkpointed.call_args.args[0])
     assert baskets.count() == baskets.select("items").distinct().count()
+
+
+@pytest.fixture
+def occurrence_plan(spark, small_warehouse, plan_of, monkeypatch):
+    """The plan that gathers reports into occurrences."""
+    counted = Mock(wraps=rules.counted)
+    monkeypatch.setattr(rules, "counted", counted)
+    rules.co_reported_categories(load(spark, small_warehouse, "incidents"))
+    return plan_of(counted.call_args.args[0])
+
+
+def test_categories_are_shuffled_into_occurrences_as_numbers(occurrence_plan):
+    assert re.search(r"partial_collect_set\(\w+#\d+L,", occurrence_plan)
