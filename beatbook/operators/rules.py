co_reported_categories: group occurrences by address first

Symptom: With categories as numbers, 2 million incidents (0.03 GB) still wrote and read 54 MB of shuffle.
Evidence: Each task writes its partial sets sorted by the grouping keys. With the time first, equal addresses lay far apart in the shuffle files and compressed badly.
Fix: Group by address, then time. The groups, the operators and the merging of hot keys before the shuffle stay as they were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 370 -> 328 s, shuffle 0.65 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 101 -> 34 MB; at 6 GB of input CPU 1158 -> 1124 s, shuffle 3.89 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.92 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 101 -> 67 MB; with hot keys, at 1 GB of input CPU 355 -> 330 s, shuffle 0.63 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 101 -> 35 MB.

@@ -140,7 +140,8 @@ def co_reported_categories(incidents: DataFrame) -> DataFrame:
     numbers = categories.select(F.explode("spellings").alias("category"), "category_no")
     reports = lookup(incidents.select("ts", "address", "category"), numbers, ["category"])
     reports = tidied(reports.drop("category")).dropna()
-    occurrences = reports.groupBy("ts", "address").agg(F.sort_array(F.collect_set("category_no")).alias("items"))
+    # Each task writes its sets sorted by these keys. With the address first, equal texts are adjacent and compress.
+    occurrences = reports.groupBy("address", "ts").agg(F.sort_array(F.collect_set("category_no")).alias("items"))
     kinds = checkpointed(counted(occurrences, "items"))
 
     members = kinds.withColumn("category_no", F.explode("items"))

@@ -154,3 +154,7 @@ def occurrence_plan(spark, small_warehouse, plan_of, monkeypatch):
 
 def test_categories_are_shuffled_into_occurrences_as_numbers(occurrence_plan):
     assert re.search(r"partial_collect_set\(\w+#\d+L,", occurrence_plan)
+
+
+def test_reports_are_shuffled_into_occurrences_in_order_of_address(occurrence_plan):
+    assert re.search(r"ObjectHashAggregate\(keys=\[address#.*partial_collect_set", occurrence_plan)
